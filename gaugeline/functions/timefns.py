@@ -29,7 +29,12 @@ def _col(c) -> Column:
 def floor_to(ts_ms, width_ms: int) -> Column:
     """Start of the epoch-aligned, half-open bucket of ``width_ms`` holding ``ts_ms``."""
     ts = _col(ts_ms)
-    return ts - F.pmod(ts, F.lit(width_ms).cast("bigint"))
+    return F.try_subtract(ts, F.pmod(ts, F.lit(width_ms).cast("bigint")))
+
+
+def bucket_end(start_ms, width_ms: int) -> Column:
+    """Exclusive end of the bucket starting at ``start_ms`` (null if it overflows)."""
+    return F.try_add(_col(start_ms), F.lit(width_ms).cast("bigint"))
 
 
 def minute_slot(ts_ms) -> Column:
@@ -85,8 +90,10 @@ def floor_in_local_hour(ts_ms, minutes: int = 2, zone: str = "UTC") -> Column:
 
 def utc_date(ts_ms) -> Column:
     """UTC calendar date of an epoch-millisecond instant (arithmetic, zone free)."""
-    days = F.floor(_col(ts_ms) / DAY_MS).cast("int")
-    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+    ms = _col(ts_ms)
+    days = F.floor(ms / DAY_MS).cast("int")
+    in_range = ms.between(_MIN_TS_MS, _MAX_TS_MS)
+    return F.when(in_range, F.date_add(F.lit("1970-01-01").cast("date"), F.when(in_range, days)))
 
 
 def utc_hour(ts_ms) -> Column:
