@@ -241,3 +241,8 @@ def late_data_counts(spark: SparkSession, folder: str) -> DataFrame:
         count_if(status == "dropped").alias("dropped"),
         F.count(F.lit(1)).alias("total"),
     )
+
+
+def device_reading_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings per device (the grouping every per-device aggregate is keyed by)."""
+    return _readings(spark, folder, keep=("seq",)).groupBy("urn").agg(F.count(F.lit(1)).alias("readings"))

@@ -1,0 +1,186 @@
+"""Constant-size keyed state for order-dependent window aggregates on streams.
+
+Spark's built-in streaming aggregation would keep a ``collect_list`` of every
+reading of a window in the state store for as long as the lateness allows.
+The functions here keep one small accumulator per key instead and update it
+as each micro-batch arrives (rows of a batch are taken in ``seq`` order):
+
+* ``pairwise``: the pairwise average ``(acc + x) / 2``,
+* ``int_mean``: the saturating 32-bit sum of the integer mean,
+
+plus the reading count and the smallest / first device time.  The stream's
+watermark is taken on the end of each reading's window and trails the latest
+window end by the allowed lateness: a key's state is removed by an
+event-time timeout once the watermark passes its window's end, and Spark then
+drops further readings of that window as late.  Watermarking the window end
+rather than the reading's own time means a reading is late only when its
+whole window has closed, and a zeroed device clock (1970) is not mistaken for
+late data before any watermark exists.
+
+:func:`fold_groups` emits one revised row per key and batch (update mode),
+:func:`running_groups` one row per reading with the running result, and
+:func:`final_groups` one row per key when its timeout fires (append mode).
+"""
+
+from __future__ import annotations
+
+import math
+from typing import Iterator
+
+import numpy as np
+import pandas as pd
+
+STATE_SCHEMA = "acc double, n long, min_ts long, first_seq long, first_ts long, last_seq long"
+
+INT_MIN = -2147483648
+INT_MAX = 2147483647
+
+
+def _step(kind: str, acc: float, x: float) -> float:
+    if kind == "pairwise":
+        return (acc + x) / 2
+    total = acc + x
+    if math.isnan(total):
+        return 0.0
+    return float(max(INT_MIN, min(INT_MAX, math.trunc(total)))) if math.isfinite(total) else float(
+        INT_MAX if total > 0 else INT_MIN
+    )
+
+
+def _start(kind: str, x: float) -> float:
+    return x if kind == "pairwise" else _step(kind, 0.0, x)
+
+
+def _value(kind: str, acc: float, n: int) -> float:
+    if kind == "pairwise":
+        return acc
+    q = abs(int(acc)) // n
+    return float(q if acc >= 0 else -q)
+
+
+def _batch_rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
+        return pd.DataFrame()
+    rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+    return rows.sort_values("seq", kind="stable")
+
+
+def _load(state):
+    if state.exists:
+        acc, n, min_ts, first_seq, first_ts, last_seq = state.get
+        return acc, n, min_ts, first_seq, first_ts, last_seq
+    return None
+
+
+def _advance(kind, current, rows: pd.DataFrame, per_row=None):
+    if current is None:
+        acc, n, min_ts, first_seq, first_ts, last_seq = None, 0, None, None, None, None
+    else:
+        acc, n, min_ts, first_seq, first_ts, last_seq = current
+    for seq, value, ts in zip(rows["seq"].to_numpy(), rows["value"].to_numpy(dtype=np.float64), rows["ts_ms"].to_numpy()):
+        seq, value, ts = int(seq), float(value), int(ts)
+        acc = _start(kind, value) if acc is None else _step(kind, acc, value)
+        n += 1
+        min_ts = ts if min_ts is None else min(min_ts, ts)
+        if first_seq is None or seq < first_seq:
+            first_seq, first_ts = seq, ts
+        last_seq = seq if last_seq is None else max(last_seq, seq)
+        if per_row is not None:
+            per_row.append((seq, n, _value(kind, acc, n)))
+    return acc, n, min_ts, first_seq, first_ts, last_seq
+
+
+def fold_groups(kind: str, key_names, window_ms: int, lateness_ms: int):
+    """State function emitting (keys..., value, n, min_ts, first_ts) per key and batch."""
+
+    def func(key, pdfs, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = _batch_rows(pdfs)
+        if rows.empty:
+            return
+        acc, n, min_ts, first_seq, first_ts, last_seq = _advance(kind, _load(state), rows)
+        state.update((acc, n, min_ts, first_seq, first_ts, last_seq))
+        _set_timeout(state, key, key_names, window_ms, lateness_ms)
+        out = dict(zip(key_names, key))
+        out.update(value=_value(kind, acc, n), n=n, min_ts=min_ts, first_ts=first_ts)
+        yield pd.DataFrame([out])
+
+    return func
+
+
+def running_groups(kind: str, key_names, window_ms: int, lateness_ms: int):
+    """State function emitting (keys..., seq, k, running) for every reading."""
+
+    def func(key, pdfs, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = _batch_rows(pdfs)
+        if rows.empty:
+            return
+        revisions: list = []
+        acc, n, min_ts, first_seq, first_ts, last_seq = _advance(kind, _load(state), rows, revisions)
+        state.update((acc, n, min_ts, first_seq, first_ts, last_seq))
+        _set_timeout(state, key, key_names, window_ms, lateness_ms)
+        if revisions:
+            out = pd.DataFrame(revisions, columns=["seq", "k", "running"])
+            for name, v in zip(key_names, key):
+                out[name] = v
+            yield out
+
+    return func
+
+
+def final_groups(kind: str, key_names, window_ms: int, lateness_ms: int):
+    """State function emitting one final (keys..., value, n, min_ts, first_ts) row on timeout."""
+
+    def func(key, pdfs, state):
+        if state.hasTimedOut:
+            acc, n, min_ts, first_seq, first_ts, last_seq = state.get
+            state.remove()
+            out = dict(zip(key_names, key))
+            out.update(value=_value(kind, acc, n), n=n, min_ts=min_ts, first_ts=first_ts)
+            yield pd.DataFrame([out])
+            return
+        rows = _batch_rows(pdfs)
+        if rows.empty:
+            return
+        state.update(_advance(kind, _load(state), rows))
+        _set_timeout(state, key, key_names, window_ms, lateness_ms)
+
+    return func
+
+
+def first_delivery(horizon_ms: int):
+    """State function keeping the lowest-seq delivery of a correlation ID never seen before.
+
+    The ID is remembered until the arrival-time watermark passes its last
+    arrival plus ``horizon_ms``.
+    """
+
+    def func(key, pdfs, state):
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = _batch_rows(pdfs)
+        if rows.empty:
+            return
+        if not state.exists:
+            state.update((int(rows["seq"].iloc[0]),))
+            yield rows.iloc[:1]
+        last_arrival = pd.Timestamp(rows["arrival_time"].max())
+        arrival_ms = int(last_arrival.value // 1_000_000)
+        state.setTimeoutTimestamp(max(arrival_ms + horizon_ms, state.getCurrentWatermarkMs() + 1))
+
+    return func
+
+
+def _set_timeout(state, key, key_names, window_ms, lateness_ms):
+    """Time the key out once the watermark (already ``lateness_ms`` behind) passes the window end."""
+    start_ms = int(key[list(key_names).index("window_start")])
+    end = start_ms + window_ms
+    # The timeout must lie after the current watermark or Spark rejects it.
+    state.setTimeoutTimestamp(max(end, state.getCurrentWatermarkMs() + 1))
