@@ -51,7 +51,16 @@ def _range_bucket(order: Column, bounds: list) -> Column:
 
 
 def with_watermark(rows: DataFrame, order: str = "seq", event: str = "ts_ms", bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Add ``wm``: the largest ``event`` among rows with a smaller ``order``."""
+    """Add ``wm``: the largest ``event`` among rows with a smaller ``order``.
+
+    Rows without an order value have no place in the sequence: their ``wm`` is
+    null and they do not move anyone else's.
+    """
+    unordered = rows.where(F.col(order).isNull()).withColumn("wm", F.lit(None).cast("bigint"))
+    return _ordered_watermark(rows.where(F.col(order).isNotNull()), order, event, bucket_rows).unionByName(unordered)
+
+
+def _ordered_watermark(rows: DataFrame, order: str, event: str, bucket_rows: int) -> DataFrame:
     spark = rows.sparkSession
     total = rows.count()
     ranges = max(spark.sparkContext.defaultParallelism, math.ceil(total / bucket_rows)) if total else 1
@@ -75,13 +84,15 @@ def lateness_status(ts_ms: Column, wm: Column, window_ms: int, lateness_ms: int)
     """'on_time', 'late' or 'dropped' for a reading of the window holding ``ts_ms``.
 
     Compared in exact decimal arithmetic, so extreme device times cannot
-    overflow.
+    overflow.  A reading without a device time belongs to no window and is
+    dropped.
     """
     start = ts_ms.cast("decimal(21,0)") - F.pmod(ts_ms, F.lit(window_ms).cast("bigint")).cast("decimal(21,0)")
     last = start + F.lit(window_ms - 1).cast("decimal(21,0)")
     w = wm.cast("decimal(21,0)")
     return (
-        F.when(wm.isNull() | (w < last), F.lit("on_time"))
+        F.when(ts_ms.isNull(), F.lit("dropped"))
+        .when(wm.isNull() | (w < last), F.lit("on_time"))
         .when(w < last + F.lit(lateness_ms).cast("decimal(21,0)"), F.lit("late"))
         .otherwise(F.lit("dropped"))
     )

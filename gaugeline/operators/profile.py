@@ -25,12 +25,15 @@ def with_slot(readings: DataFrame, ts: str = "ts_ms", name: str = "slot") -> Dat
 def distinct_counts(readings: DataFrame, device: str = "urn", slot: str = "slot") -> DataFrame:
     """One row: devices, slots and device_slots, counted exactly.
 
-    ``struct`` keeps pairs whose urn is null or empty in the pair count.
+    A null or empty urn counts as a device (``struct`` keeps nulls in the
+    count); a reading without a device time has no slot and adds no slot or
+    pair.
     """
+    has_slot = F.col(slot).isNotNull()
     return readings.agg(
         F.count_distinct(F.struct(device)).alias("devices"),
-        F.count_distinct(F.struct(slot)).alias("slots"),
-        F.count_distinct(F.struct(device, slot)).alias("device_slots"),
+        F.count_distinct(slot).alias("slots"),
+        F.count_distinct(F.when(has_slot, F.struct(device, slot))).alias("device_slots"),
     )
 
 

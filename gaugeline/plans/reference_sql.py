@@ -95,7 +95,7 @@ def _watermarked(source: str) -> str:
 def _status(width: int, lateness: int) -> str:
     start = f"(ts_ms - (((ts_ms % {width}) + {width}) % {width}))"
     return (
-        f"CASE WHEN wm IS NULL OR wm < {start} + {width - 1} THEN 'on_time' "
+        f"CASE WHEN ts_ms IS NULL THEN 'dropped' WHEN wm IS NULL OR wm < {start} + {width - 1} THEN 'on_time' "
         f"WHEN wm < {start} + {width - 1} + {lateness} THEN 'late' ELSE 'dropped' END"
     )
 
@@ -268,7 +268,8 @@ FROM event_readings GROUP BY urn, {_slot('ts_ms', 300000)}"""
 
 EVENTS_PROFILE_COUNTS_SQL = f"""WITH {EVENT_READINGS_CTE}
 SELECT count(DISTINCT urn) + max(CASE WHEN urn IS NULL THEN 1 ELSE 0 END) AS devices,
-       count(DISTINCT {_slot()}) AS slots, count(DISTINCT (urn, {_slot()})) AS device_slots
+       count(DISTINCT {_slot()}) AS slots,
+       count(DISTINCT (urn, {_slot()})) FILTER (WHERE ts_ms IS NOT NULL) AS device_slots
 FROM event_readings"""
 
 EVENTS_LATE_STATUS_SQL = f"""WITH {EVENT_READINGS_CTE},

@@ -49,8 +49,12 @@ TEN_SECONDS_MS = 10_000
 ARRIVAL_SLACK_MS = 600_000
 DEDUPE_HORIZON_MS = 7 * 86_400_000
 
-_FOLD_OUT = "urn string, window_start long, value double, n long, min_ts long, first_ts long"
-_RUNNING_OUT = "seq long, k long, running double, urn string, window_start long"
+_FOLD_OUT = "urn string, window_start long, value double, value_nan boolean, n long, min_ts long, first_ts long"
+_RUNNING_OUT = "seq long, k long, running double, running_nan boolean, urn string, window_start long"
+
+
+def _restore_nan(value: str, flag: str):
+    return F.when(F.col(flag), F.lit(float("nan"))).otherwise(F.col(value)).alias(value)
 
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "append", name: str | None = None):
@@ -114,10 +118,11 @@ def window_revisions(readings: DataFrame, kind: str = "pairwise", window_ms: int
     )
     keys = ["urn", "window_start"]
     clock = "event_time" if time == "event" else "arrival_time"
-    return keyed.select("urn", "window_start", "seq", "value", "ts_ms", clock).groupBy(*keys).applyInPandasWithState(
+    out = keyed.select("urn", "window_start", "seq", "value", "ts_ms", clock).groupBy(*keys).applyInPandasWithState(
         S.fold_groups(kind, keys, window_ms, lateness_ms), _FOLD_OUT, S.STATE_SCHEMA, "update",
         GroupStateTimeout.EventTimeTimeout,
     )
+    return out.select("urn", "window_start", _restore_nan("value", "value_nan"), "n", "min_ts", "first_ts")
 
 
 def start_window_average(spark: SparkSession, source: str, results: str, checkpoint: str, kind: str = "pairwise",
@@ -174,7 +179,7 @@ def start_running_average(spark: SparkSession, source: str, results: str, checkp
         S.running_groups(kind, keys, window_ms, lateness_ms), _RUNNING_OUT, S.STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout,
     )
-    out = out.select("seq", "urn", "window_start", "k", "running")
+    out = out.select("seq", "urn", "window_start", "k", _restore_nan("running", "running_nan"))
     return _writer(out, checkpoint, trigger).foreachBatch(fan_out([TableSink(results)])).start()
 
 
@@ -188,7 +193,7 @@ def start_final_average(spark: SparkSession, source: str, results: str, checkpoi
         S.final_groups(kind, keys, window_ms, lateness_ms), _FOLD_OUT, S.STATE_SCHEMA, "append",
         GroupStateTimeout.EventTimeTimeout,
     )
-    out = finals.select("urn", F.col("window_start").alias("ts_ms"), "value", "n")
+    out = finals.select("urn", F.col("window_start").alias("ts_ms"), _restore_nan("value", "value_nan"), "n")
     return _writer(out, checkpoint, trigger).format("parquet").start(results)
 
 

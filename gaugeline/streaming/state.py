@@ -25,12 +25,13 @@ late data before any watermark exists.
 from __future__ import annotations
 
 import math
+import struct
 from typing import Iterator
 
 import numpy as np
 import pandas as pd
 
-STATE_SCHEMA = "acc double, n long, min_ts long, first_seq long, first_ts long, last_seq long"
+STATE_SCHEMA = "acc_bits long, n long, min_ts long, first_seq long, first_ts long, last_seq long"
 
 INT_MIN = -2147483648
 INT_MAX = 2147483647
@@ -66,13 +67,33 @@ def _batch_rows(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return rows.sort_values("seq", kind="stable")
 
 
+def _to_bits(x: float) -> int:
+    return struct.unpack("<q", struct.pack("<d", x))[0]
+
+
+def _from_bits(b: int) -> float:
+    return struct.unpack("<d", struct.pack("<q", int(b)))[0]
+
+
 def _load(state):
+    """The accumulator tuple; the double is kept as its bit pattern so NaN and -0.0 survive."""
     if state.exists:
-        acc, n, min_ts, first_seq, first_ts, last_seq = state.get
-        return acc, n, min_ts, first_seq, first_ts, last_seq
+        bits, n, min_ts, first_seq, first_ts, last_seq = state.get
+        return _from_bits(bits), n, min_ts, first_seq, first_ts, last_seq
     return None
 
 
+def _save(state, acc, n, min_ts, first_seq, first_ts, last_seq):
+    state.update((_to_bits(acc), n, min_ts, first_seq, first_ts, last_seq))
+
+
+def _result(kind, acc, n) -> dict:
+    """Output value columns; pandas would turn NaN into null, so NaN travels as a flag."""
+    v = _value(kind, acc, n)
+    nan = math.isnan(v)
+    return {"value": 0.0 if nan else v, "value_nan": nan}
+
+
 def _advance(kind, current, rows: pd.DataFrame, per_row=None):
     if current is None:
         acc, n, min_ts, first_seq, first_ts, last_seq = None, 0, None, None, None, None
@@ -102,10 +123,10 @@ def fold_groups(kind: str, key_names, window_ms: int, lateness_ms: int):
         if rows.empty:
             return
         acc, n, min_ts, first_seq, first_ts, last_seq = _advance(kind, _load(state), rows)
-        state.update((acc, n, min_ts, first_seq, first_ts, last_seq))
+        _save(state, acc, n, min_ts, first_seq, first_ts, last_seq)
         _set_timeout(state, key, key_names, window_ms, lateness_ms)
         out = dict(zip(key_names, key))
-        out.update(value=_value(kind, acc, n), n=n, min_ts=min_ts, first_ts=first_ts)
+        out.update(_result(kind, acc, n), n=n, min_ts=min_ts, first_ts=first_ts)
         yield pd.DataFrame([out])
 
     return func
@@ -123,10 +144,12 @@ def running_groups(kind: str, key_names, window_ms: int, lateness_ms: int):
             return
         revisions: list = []
         acc, n, min_ts, first_seq, first_ts, last_seq = _advance(kind, _load(state), rows, revisions)
-        state.update((acc, n, min_ts, first_seq, first_ts, last_seq))
+        _save(state, acc, n, min_ts, first_seq, first_ts, last_seq)
         _set_timeout(state, key, key_names, window_ms, lateness_ms)
         if revisions:
             out = pd.DataFrame(revisions, columns=["seq", "k", "running"])
+            out["running_nan"] = out["running"].isna()
+            out["running"] = out["running"].fillna(0.0)
             for name, v in zip(key_names, key):
                 out[name] = v
             yield out
@@ -139,16 +162,16 @@ def final_groups(kind: str, key_names, window_ms: int, lateness_ms: int):
 
     def func(key, pdfs, state):
         if state.hasTimedOut:
-            acc, n, min_ts, first_seq, first_ts, last_seq = state.get
+            acc, n, min_ts, first_seq, first_ts, last_seq = _load(state)
             state.remove()
             out = dict(zip(key_names, key))
-            out.update(value=_value(kind, acc, n), n=n, min_ts=min_ts, first_ts=first_ts)
+            out.update(_result(kind, acc, n), n=n, min_ts=min_ts, first_ts=first_ts)
             yield pd.DataFrame([out])
             return
         rows = _batch_rows(pdfs)
         if rows.empty:
             return
-        state.update(_advance(kind, _load(state), rows))
+        _save(state, *_advance(kind, _load(state), rows))
         _set_timeout(state, key, key_names, window_ms, lateness_ms)
 
     return func
