@@ -47,8 +47,8 @@ def message_landing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _window_average(spark, source, root, **kw) -> DataFrame:
-    J.await_all(J.start_window_average(spark, source, f"{root}/revisions", f"{root}/cp", **kw))
-    return latest_per_key(spark, f"{root}/revisions", ["urn", "window_start"])
+    J.await_all(J.start_window_average(spark, source, f"{root}/results", f"{root}/cp", **kw))
+    return latest_per_key(spark, f"{root}/results/revisions", ["urn", "window_start"])
 
 
 def arrival_window_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,8 +69,7 @@ def event_window_average(spark: SparkSession, folder: str) -> DataFrame:
 def event_window_average_deduped(spark: SparkSession, folder: str) -> DataFrame:
     """The 5-minute pairwise average after broker redeliveries are removed by correlation ID."""
     root = scratch_dir(spark, "event-average-deduped")
-    J.await_all(J.start_dedupe(spark, _source(folder), f"{root}/deduped", f"{root}/cp-dedupe"))
-    out = _window_average(spark, f"{root}/deduped", root)
+    out = _window_average(spark, _source(folder), root, dedupe=True)
     return out.select("urn", "window_start", "window_end", "ts_ms", "value", "n")
 
 
@@ -82,7 +81,7 @@ def window_etl_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Outbound messages of the 5-minute pairwise average; the last one per device window."""
     root = scratch_dir(spark, "etl-publish")
     publisher = FilePublisher(f"{root}/published", RESULTS_EXCHANGE)
-    J.await_all(J.start_window_average(spark, _source(folder), f"{root}/revisions", f"{root}/cp",
+    J.await_all(J.start_window_average(spark, _source(folder), f"{root}/results", f"{root}/cp",
                                        publisher=publisher, require_sink=True))
     return _published(spark, root).select("exchange", "routing_key", "urn", "ts_ms", "body")
 
@@ -99,7 +98,7 @@ def window_etl_int_mean_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Outbound messages of the 5-minute saturating integer mean; the last one per device window."""
     root = scratch_dir(spark, "etl-int-mean-publish")
     publisher = FilePublisher(f"{root}/published", RESULTS_EXCHANGE)
-    J.await_all(J.start_window_average(spark, _source(folder), f"{root}/revisions", f"{root}/cp",
+    J.await_all(J.start_window_average(spark, _source(folder), f"{root}/results", f"{root}/cp",
                                        kind="int_mean", publisher=publisher, require_sink=True))
     return _published(spark, root).select("exchange", "routing_key", "urn", "ts_ms", "value", "body")
 
@@ -107,8 +106,8 @@ def window_etl_int_mean_publish(spark: SparkSession, folder: str) -> DataFrame:
 def running_pairwise_average(spark: SparkSession, folder: str) -> DataFrame:
     """For every parsed reading, the running pairwise average of its device window after it."""
     root = scratch_dir(spark, "running-average")
-    J.await_all(J.start_running_average(spark, _source(folder), f"{root}/revisions", f"{root}/cp"))
-    return read_batches(spark, f"{root}/revisions").select("seq", "urn", "window_start", "k", "running")
+    J.await_all(J.start_running_average(spark, _source(folder), f"{root}/results", f"{root}/cp"))
+    return read_batches(spark, f"{root}/results/rows").select("seq", "urn", "window_start", "k", "running")
 
 
 def event_window_average_append(spark: SparkSession, folder: str) -> DataFrame:

@@ -42,6 +42,7 @@ from ..operators import parse as P
 from ..operators.lateness import FIVE_MINUTES_MS, LATENESS_10000_DAYS_MS
 from ..schema import MESSAGE
 from ..sources.tables import message_stream
+from . import incremental as I
 from . import state as S
 from .sinks import FilePublisher, PrintSink, TableSink, fan_out
 
@@ -128,31 +129,53 @@ def window_revisions(readings: DataFrame, kind: str = "pairwise", window_ms: int
 def start_window_average(spark: SparkSession, source: str, results: str, checkpoint: str, kind: str = "pairwise",
                          window_ms: int = FIVE_MINUTES_MS, lateness_ms: int = LATENESS_10000_DAYS_MS,
                          time: str = "event", printed: str | None = None, publisher=None, require_sink=False,
-                         trigger=None, source_is_readings: bool = False):
+                         trigger=None, dedupe: bool = False, dedupe_horizon_ms: int = DEDUPE_HORIZON_MS):
     """Per device and tumbling window, the order-dependent aggregate revised as readings arrive.
 
-    ``time='event'`` windows device time with a watermark ``lateness_ms``
-    behind; ``time='arrival'`` windows arrival time, where the delay only
-    bounds how long state is kept.  Output rows carry the window start as
-    ``ts_ms`` (event time) or the smallest device time (arrival time).
+    ``time='event'`` windows device time and drops readings whose window closed
+    more than ``lateness_ms`` before the watermark; ``time='arrival'`` windows
+    arrival time and drops nothing.  Each batch's revised windows go to the
+    results table (``ts_ms`` is the window start for event time, the smallest
+    device time for arrival time), the printer and the publisher; the window
+    state lives in ``<results>/_windows``.  With ``dedupe`` redeliveries are
+    removed first (first delivery per correlation ID).
     """
     if require_sink and publisher is None:
         raise ValueError("this job publishes its results and needs a publisher sink")
-    msgs = message_stream(spark, source)
-    readings = readings_stream(msgs)
-    revisions = window_revisions(readings, kind, window_ms, lateness_ms, time)
-    stamped = revisions.withColumn(
-        "ts_ms", F.col("window_start") if time == "event" else F.col("min_ts")
-    ).withColumn("window_end", F.col("window_start") + F.lit(window_ms))
-    out = stamped.select(
+    spec = I.WindowSpec(kind, window_ms, lateness_ms if time == "event" else None, time)
+    readings = readings_stream(message_stream(spark, source))
+    log, progress = f"{results}/_windows", f"{results}/_progress"
+    sinks = [TableSink(f"{results}/revisions"), PrintSink(printed) if printed else None, publisher]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            rows = I.dedupe_batch(batch, batch_id, f"{results}/_ids", dedupe_horizon_ms) if dedupe else batch
+            revised = I.merge_batch(rows, batch_id, spec, log, progress)
+            out = _revision_rows(revised, spec)
+            fan_out(sinks)(out, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _writer(readings, checkpoint, trigger).foreachBatch(handle).start()
+
+
+def _revision_rows(revised: DataFrame, spec) -> DataFrame:
+    ts = F.col("window_start") if spec.clock == "event" else F.col("min_ts")
+    end = F.col("window_start") + F.lit(spec.window_ms)
+    return revised.select(
         "urn",
         ms_to_timestamp("window_start").alias("window_start"),
-        ms_to_timestamp("window_end").alias("window_end"),
-        "ts_ms", "value", "n",
-        printed_line("urn", "value", "ts_ms").alias("printed"),
-    )
-    sinks = [TableSink(results), PrintSink(printed) if printed else None, publisher]
-    return _writer(out, checkpoint, trigger, "update").foreachBatch(fan_out(sinks)).start()
+        ms_to_timestamp(end).alias("window_end"),
+        ts.alias("ts_ms"), "value", "n",
+    ).withColumn("printed", printed_line("urn", "value", "ts_ms"))
+
+
+def current_windows(spark: SparkSession, results: str, kind: str = "pairwise", window_ms: int = FIVE_MINUTES_MS,
+                    time: str = "event") -> DataFrame:
+    """The current result of every window of a window-average job (latest revision)."""
+    spec = I.WindowSpec(kind, window_ms, None, time)
+    return _revision_rows(I.latest_windows(spark, f"{results}/_windows", spec), spec).drop("printed")
 
 
 def start_window_mean(spark: SparkSession, source: str, results: str, checkpoint: str, publisher=None,
@@ -170,17 +193,27 @@ def start_window_mean(spark: SparkSession, source: str, results: str, checkpoint
 
 
 def start_running_average(spark: SparkSession, source: str, results: str, checkpoint: str, kind: str = "pairwise",
-                          window_ms: int = FIVE_MINUTES_MS, lateness_ms: int = LATENESS_10000_DAYS_MS, trigger=None):
-    """One row per reading: its window's running aggregate after the reading (seq, urn, window_start, k, running)."""
-    readings = readings_stream(message_stream(spark, source))
-    keyed = _event_keyed(readings, window_ms, lateness_ms)
-    keys = ["urn", "window_start"]
-    out = keyed.select("urn", "window_start", "seq", "value", "ts_ms", "event_time").groupBy(*keys).applyInPandasWithState(
-        S.running_groups(kind, keys, window_ms, lateness_ms), _RUNNING_OUT, S.STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    out = out.select("seq", "urn", "window_start", "k", _restore_nan("running", "running_nan"))
-    return _writer(out, checkpoint, trigger).foreachBatch(fan_out([TableSink(results)])).start()
+                          window_ms: int = FIVE_MINUTES_MS, trigger=None):
+    """One row per reading: its window's running aggregate after it (seq, urn, window_start, k, running).
+
+    Each window keeps one accumulator and count between batches (in
+    ``<results>/_windows``); within a batch the readings of a window are
+    scanned in seq order from that accumulator.  No reading is dropped.
+    """
+    spec = I.WindowSpec(kind, window_ms, None, "event")
+    readings = readings_stream(message_stream(spark, source), keep=("seq",))
+    log = f"{results}/_windows"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            out = I.running_batch(batch, batch_id, spec, log)
+            out.write.mode("overwrite").parquet(f"{results}/rows/batch_id={batch_id}")
+            I.save_running_state(spark.read.parquet(f"{results}/rows/batch_id={batch_id}"), batch_id, spec, log)
+        finally:
+            batch.unpersist()
+
+    return _writer(readings, checkpoint, trigger).foreachBatch(handle).start()
 
 
 def start_final_average(spark: SparkSession, source: str, results: str, checkpoint: str, kind: str = "pairwise",

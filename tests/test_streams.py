@@ -45,8 +45,12 @@ def _land(spark, folder, batch_index):
 
 
 def _run_event_average(spark, root, source, **kw):
-    J.await_all(J.start_window_average(spark, source, f"{root}/rev", f"{root}/cp", **kw))
-    return {r.ts_ms: (r.value, r.n) for r in latest_per_key(spark, f"{root}/rev", ["urn", "window_start"]).collect()}
+    J.await_all(J.start_window_average(spark, source, f"{root}/res", f"{root}/cp", **kw))
+    latest = latest_per_key(spark, f"{root}/res/revisions", ["urn", "window_start"])
+    current = {r.ts_ms: (r.value, r.n) for r in J.current_windows(spark, f"{root}/res").collect()}
+    got = {r.ts_ms: (r.value, r.n) for r in latest.collect()}
+    assert got == current
+    return got
 
 
 def _source_glob(folder):
@@ -75,17 +79,32 @@ def test_dedupe_stage_removes_the_redelivery(spark, tmp_path):
     J.await_all(J.start_dedupe(spark, _source_glob(src), f"{root}/deduped", f"{root}/cp-d"))
     kept = sorted(r.seq for r in spark.read.parquet(f"{root}/deduped").collect())
     assert kept == [1, 2, 3, 4, 6, 7]
-    final = _run_event_average(spark, root, f"{root}/deduped")
+    final = _run_event_average(spark, root + "-keyed", f"{root}/deduped")
     assert final[T0] == (27.5, 3) and final[T0 + 600000] == (8.0, 2)
 
 
+def test_dedupe_inside_the_window_job_across_batches(spark, tmp_path):
+    src = str(tmp_path / "src")
+    root = str(tmp_path / "job")
+    for i in range(3):
+        _land(spark, src, i)
+    _run_event_average(spark, root, _source_glob(src), dedupe=True)
+    _land(spark, src, 3)
+    final = _run_event_average(spark, root, _source_glob(src), dedupe=True)
+    assert final[T0] == (27.5, 3) and final[T0 + 600000] == (8.0, 2)
+    assert 0 not in final  # the zeroed clock is beyond the lateness once present-day data is seen
+
+
 def test_stream_matches_batch_on_the_table(spark, small):
     got = streams.event_window_average(spark, small)
     readings = messages._readings(spark, small, keep=("seq",))
     from gaugeline.operators.fold import pairwise_average
     from gaugeline.functions.timefns import floor_to
 
-    batch = pairwise_average(readings.withColumn("w", floor_to("ts_ms", 300000)), ["urn", "w"])
+    from gaugeline.operators.lateness import label_lateness
+
+    counted = label_lateness(readings).where(F.col("status") != "dropped")
+    batch = pairwise_average(counted.withColumn("w", floor_to("ts_ms", 300000)), ["urn", "w"])
     left = {(r.urn, r.ts_ms): _key((r.value, r.n)) for r in got.collect()}
     right = {(r.urn, r.w): _key((r.value, r.n)) for r in batch.collect()}
     assert left == right
