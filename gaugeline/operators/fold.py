@@ -207,12 +207,16 @@ def pairwise_average(
     extras=(),
     hot_rows: int = HOT_ROWS,
     chunk_rows: int = CHUNK_ROWS,
+    sequence=None,
 ) -> DataFrame:
     """Fold ``value`` pairwise in ``order`` for each group of ``keys``.
 
-    Returns ``keys + [value, n] + extras``.  ``order[0]`` must be a long column
-    that, together with the remaining order columns, gives the arrival order.
-    Exact for every group size; see the module notes for the plan.
+    Returns ``keys + [value, n] + extras``.  The ordinary path sorts by any
+    ``order`` columns.  The hot path cuts groups into ranges of a long order
+    column: ``order[0]`` itself, or, when the order is not a single number
+    (say file name and line), the ``_seq`` column that ``sequence(rows)`` adds;
+    it is only computed when a hot group exists.  Exact for every group size;
+    see the module notes for the plan.
     """
     keys = list(keys)
     order = list(order)
@@ -220,20 +224,25 @@ def pairwise_average(
     needed = list(dict.fromkeys(keys + order + [value] + [e.column for e in extras]))
     rows = rows.select(*needed)
     hashed = rows.withColumn("_h", F.xxhash64(*[F.col(k) for k in keys]))
-    counts = hashed.groupBy("_h").agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min(order[0]).alias("_lo"), F.max(order[0]).alias("_hi")
-    )
+    counts = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_cnt"))
     hot = counts.where(F.col("_cnt") >= hot_rows)
     stats = hot.agg(F.count(F.lit(1)).alias("groups"), F.max("_cnt").alias("largest")).first()
     if not stats or not stats["groups"]:
         return _ordinary(rows, keys, order, value, extras)
+    if sequence is not None:
+        hashed = sequence(hashed)
+        order = ["_seq"] + order
+    if stats["groups"] <= BROADCAST_HOT_LIMIT:
+        hot = F.broadcast(hot)
+    flagged = hashed.join(hot.select("_h", "_cnt"), "_h", "left")
+    hot_rows_df = flagged.where(F.col("_cnt").isNotNull())
+    spans = hot_rows_df.groupBy("_h").agg(F.min(order[0]).alias("_lo"), F.max(order[0]).alias("_hi"), F.first("_cnt").alias("_cnt"))
     span = (F.col("_hi") - F.col("_lo") + 1).cast("double")
     shift = F.greatest(F.lit(0), F.floor(F.log2(span * chunk_rows / F.col("_cnt")))).cast("int")
-    hot = hot.select("_h", shift.alias("_shift"))
+    shifts = spans.select("_h", shift.alias("_shift"))
     if stats["groups"] <= BROADCAST_HOT_LIMIT:
-        hot = F.broadcast(hot)
-    tagged = hashed.join(hot, "_h", "left")
-    ordinary = _ordinary(tagged.where(F.col("_shift").isNull()), keys, order, value, extras)
+        shifts = F.broadcast(shifts)
+    ordinary = _ordinary(flagged.where(F.col("_cnt").isNull()), keys, order, value, extras)
     levels = 1 + max(0, math.ceil(math.log(max(1.0, stats["largest"] / chunk_rows), 2) / FANOUT_BITS))
-    hot_result = _hot_path(tagged.where(F.col("_shift").isNotNull()), keys, order, value, extras, levels)
+    hot_result = _hot_path(hot_rows_df.join(shifts, "_h"), keys, order, value, extras, levels)
     return ordinary.unionByName(hot_result)

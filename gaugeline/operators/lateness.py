@@ -7,10 +7,11 @@ running maximum over the whole table in arrival order, computed without a
 single-partition window:
 
 1. ``seq`` is cut into contiguous ranges of about ``bucket_rows`` rows using
-   approximate quantiles (so bursts of arrivals do not overload a range);
+   approximate quantiles (so bursts of arrivals do not overload a range; at
+   most 4,096 ranges, so a range holds ``rows / 4096`` rows beyond 4 billion);
 2. the maximum of each range is taken (partial aggregation) and turned into an
-   exclusive prefix maximum over ranges -- a table with one row per range,
-   bounded by ``rows / bucket_rows`` and broadcast after that check;
+   exclusive prefix maximum over ranges -- a table of at most 4,096 rows,
+   broadcast;
 3. inside each range, an ordered window gives the running maximum of earlier
    rows, and the larger of the two is ``wm``.
 
@@ -23,31 +24,32 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.timefns import bucket_end, floor_to
 
 BUCKET_ROWS = 1 << 20
-BROADCAST_BUCKET_LIMIT = 2_000_000
+MAX_RANGES = 4096
 LATENESS_10000_DAYS_MS = 864_000_000_000
 LATENESS_90_MIN_MS = 5_400_000
 FIVE_MINUTES_MS = 300_000
 
 
 def _range_bucket(order: Column, bounds: list) -> Column:
-    """Index of the range holding ``order``, given sorted inner boundaries."""
-    if not bounds:
-        return F.lit(0)
-    edges = np.asarray(bounds, dtype=np.int64)
+    """Index of the range holding ``order``, given sorted inner boundaries.
 
-    @F.pandas_udf("int")
-    def locate(values: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(edges, values.to_numpy(dtype=np.int64), side="right").astype(np.int32))
+    A balanced tree of comparisons (a binary search written as nested
+    ``CASE`` expressions), so it stays inside generated JVM code.
+    """
+    def search(lo: int, hi: int) -> Column:
+        # ranges lo..hi; range i covers [bounds[i-1], bounds[i])
+        if lo == hi:
+            return F.lit(lo)
+        mid = (lo + hi + 1) // 2
+        return F.when(order < F.lit(bounds[mid - 1]), search(lo, mid - 1)).otherwise(search(mid, hi))
 
-    return locate(order)
+    return search(0, len(bounds))
 
 
 def with_watermark(rows: DataFrame, order: str = "seq", event: str = "ts_ms", bucket_rows: int = BUCKET_ROWS) -> DataFrame:
@@ -64,7 +66,7 @@ def _ordered_watermark(rows: DataFrame, order: str, event: str, bucket_rows: int
     spark = rows.sparkSession
     total = rows.count()
     ranges = max(spark.sparkContext.defaultParallelism, math.ceil(total / bucket_rows)) if total else 1
-    ranges = min(ranges, BROADCAST_BUCKET_LIMIT)
+    ranges = min(ranges, MAX_RANGES)
     bounds: list = []
     if ranges > 1:
         probs = [i / ranges for i in range(1, ranges)]

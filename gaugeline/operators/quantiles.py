@@ -62,6 +62,31 @@ def kth_smallest(rows: DataFrame, keys, value: str, rank: DataFrame, rank_col: s
     return state.select(*keys, _unsigned(F.col("_prefix")).alias(value))
 
 
-def lower_median_rank(counts: DataFrame, n: str = "n") -> Column:
-    """Rank of the lower median: ceil(n / 2)."""
-    return ((F.col(n) + 1) / 2).cast("bigint")
+HOT_GROUP_ROWS = 1 << 20
+
+
+def lower_median(rows: DataFrame, keys, value: str, counts: DataFrame, n: str = "n",
+                 hot_rows: int = HOT_GROUP_ROWS) -> DataFrame:
+    """keys + ``value``: the lower median (the ceil(n/2)-th smallest) of each group.
+
+    ``counts`` has one row per group with its size ``n``.  Groups up to
+    ``hot_rows`` rows are sorted in one aggregation (a list of at most
+    ``hot_rows`` values per group, exact for any 64-bit value); larger groups
+    use :func:`kth_smallest`, which never holds a group in one task.
+    """
+    keys = list(keys)
+
+    def in_group(df):
+        xs = F.sort_array(F.collect_list(value))
+        return df.groupBy(*keys).agg(F.element_at(xs, ((F.size(xs) + 1) / 2).cast("int")).alias(value))
+
+    hot = counts.where(F.col(n) > hot_rows)
+    if hot.limit(1).count() == 0:
+        return in_group(rows)
+    wanted = hot.select(*keys, ((F.col(n) + 1) / 2).cast("bigint").alias("k"))
+    hot_keys = hot.select(*keys)
+    if hot.count() <= BROADCAST_GROUPS:
+        hot_keys = F.broadcast(hot_keys)
+    big = kth_smallest(rows.join(hot_keys, keys), keys, value, wanted)
+    small = in_group(rows.join(hot.select(*keys), keys, "left_anti"))
+    return small.unionByName(big)

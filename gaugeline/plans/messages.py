@@ -21,7 +21,7 @@ from ..operators.lateness import (
     with_watermark,
 )
 from ..operators.profile import distinct_counts
-from ..operators.quantiles import kth_smallest
+from ..operators.quantiles import lower_median
 from ..sources.tables import read_messages
 
 ANCIENT_BEFORE_MS = 1_577_836_800_000  # 2020-01-01T00:00:00Z
@@ -141,8 +141,7 @@ def device_clock_offset(spark: SparkSession, folder: str) -> DataFrame:
         F.sum(F.when(F.col("delay") < 0, 1).otherwise(0)).cast("bigint").alias("future"),
         F.sum(F.when(F.col("ts_ms") < ANCIENT_BEFORE_MS, 1).otherwise(0)).cast("bigint").alias("ancient"),
     )
-    wanted = per_device.select("urn", ((F.col("n") + 1) / 2).cast("bigint").alias("k"))
-    median = kth_smallest(readings, ["urn"], "delay", wanted).withColumnRenamed("delay", "median_delay")
+    median = lower_median(readings, ["urn"], "delay", per_device).withColumnRenamed("delay", "median_delay")
     return per_device.join(median, "urn").select("urn", "n", "median_delay", "future", "ancient")
 
 

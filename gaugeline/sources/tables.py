@@ -18,9 +18,23 @@ ARCHIVE = "reading_archive"
 EVENTS = "events"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session has cores.
+
+    A large input arrives as many files and row groups, so its scan is already
+    parallel and is returned unchanged.  A small table stored as one row group
+    would otherwise be parsed by a single task; a round-robin repartition lets
+    every core work on it.  The check only plans the scan, it reads no data.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _read(spark: SparkSession, folder: str, table: str, schema, columns=None) -> DataFrame:
     df = spark.read.schema(schema).parquet(table_path(folder, table))
-    return df.select(*columns) if columns else df
+    return spread(df.select(*columns) if columns else df)
 
 
 def read_messages(spark: SparkSession, folder: str, columns=None) -> DataFrame:

@@ -72,3 +72,17 @@ def test_kth_smallest_matches_sorting(spark):
     for g in {r[0] for r in rows}:
         vals = sorted(v for gg, v in rows if gg == g)
         assert got[g] == vals[(len(vals) + 1) // 2 - 1]
+
+
+def test_lower_median_both_paths(spark):
+    from gaugeline.operators.quantiles import lower_median
+
+    rng = random.Random(9)
+    rows = [(f"g{rng.randint(0, 4)}", rng.choice([rng.randint(-(2**62), 2**62), rng.randint(-5, 5)])) for _ in range(1500)]
+    df = spark.createDataFrame(rows, "g string, v long")
+    counts = df.groupBy("g").agg(F.count(F.lit(1)).alias("n"))
+    for hot in (1 << 20, 100):
+        got = {r.g: r.v for r in lower_median(df, ["g"], "v", counts, hot_rows=hot).collect()}
+        for g in {r[0] for r in rows}:
+            vals = sorted(v for gg, v in rows if gg == g)
+            assert got[g] == vals[(len(vals) + 1) // 2 - 1]
