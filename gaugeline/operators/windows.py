@@ -105,7 +105,11 @@ def window_apply(rows: DataFrame, keys, func, schema, order=("seq",)) -> DataFra
     def ordered(pdf):
         return func(pdf.sort_values(order, kind="stable").reset_index(drop=True))
 
-    return rows.groupBy(*keys).applyInPandas(ordered, schema)
+    # An explicit hash partitioning on the keys is kept as is (AQE does not
+    # coalesce it), so small inputs still spread their groups over all Python
+    # workers; the grouping then needs no further shuffle.
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(parts, *keys).groupBy(*keys).applyInPandas(ordered, schema)
 
 
 def dense_order(rows: DataFrame, major: str = "file_name", minor: str = "line_no", name: str = "seq") -> DataFrame:

@@ -212,14 +212,41 @@ def dedupe_batch(batch: DataFrame, batch_id: int, ids_log: str, horizon_ms: int)
 _RUNNING_OUT = "seq long, urn string, window_start long, k long, running double, running_nan boolean"
 
 
+_INT_MIN = -2147483648
+_INT_MAX = 2147483647
+
+
+def _step(kind: str, acc: float, x: float) -> float:
+    """One fold step in Python: the pairwise average or the saturating 32-bit sum."""
+    import math
+
+    if kind == "pairwise":
+        return (acc + x) / 2
+    total = acc + x
+    if math.isnan(total):
+        return 0.0
+    if math.isinf(total):
+        return float(_INT_MAX if total > 0 else _INT_MIN)
+    return float(max(_INT_MIN, min(_INT_MAX, math.trunc(total))))
+
+
+def _start(kind: str, x: float) -> float:
+    return x if kind == "pairwise" else _step(kind, 0.0, x)
+
+
+def _value(kind: str, acc: float, n: int) -> float:
+    if kind == "pairwise":
+        return acc
+    q = abs(int(acc)) // n
+    return float(q if acc >= 0 else -q)
+
+
 def _scan_running(kind: str):
     """mapInPandas function: rows sorted by (urn, window_start, seq) -> running results per row."""
     import math
 
     import pandas as pd
 
-    from . import state as S
-
     def scan(batches):
         key = None
         acc = None
@@ -233,11 +260,11 @@ def _scan_running(kind: str):
                     has_old = n0 is not None and not (isinstance(n0, float) and math.isnan(n0))
                     acc = float(acc0) if has_old else None
                     k = int(n0) if has_old else 0
-                acc = S._start(kind, float(value)) if acc is None else S._step(kind, acc, float(value))
+                acc = _start(kind, float(value)) if acc is None else _step(kind, acc, float(value))
                 k += 1
                 out_seq.append(seq)
                 out_k.append(k)
-                out_v.append(S._value(kind, acc, k))
+                out_v.append(_value(kind, acc, k))
             out = pd.DataFrame({"seq": out_seq, "urn": pdf["urn"].tolist(), "window_start": pdf["window_start"].tolist(),
                                 "k": out_k, "running": out_v})
             out["running_nan"] = out["running"].isna()
@@ -275,3 +302,44 @@ def save_running_state(out: DataFrame, batch_id: int, spec: WindowSpec, log: str
     state = last.select(*keys, acc.alias("acc"), F.col("_l.k").alias("n"),
                         utc_date("window_start").alias("day"), F.lit(batch_id).alias("batch_id"))
     state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(log)
+
+
+def current_watermark(spark: SparkSession, progress: str, batch_id: int, include: bool):
+    """Largest device time seen by batches before ``batch_id`` (and by it, with ``include``)."""
+    if not _path_exists(spark, progress):
+        return None
+    cond = F.col("batch_id") <= batch_id if include else F.col("batch_id") < batch_id
+    return spark.read.parquet(progress).where(cond).agg(F.max("max_ts")).first()[0]
+
+
+def closed_windows(spark: SparkSession, batch_id: int, spec: WindowSpec, log: str, progress: str) -> DataFrame | None:
+    """Windows that the watermark closed during batch ``batch_id``, with their final value.
+
+    A window closes when the watermark reaches ``window_end - 1 + lateness``:
+    no later reading can join it.  Only the log days that can hold such
+    windows are read.
+    """
+    before = current_watermark(spark, progress, batch_id, include=False)
+    now = current_watermark(spark, progress, batch_id, include=True)
+    if now is None or not _path_exists(spark, log):
+        return None
+    w, lateness = spec.window_ms, spec.lateness_ms or 0
+    hi = now - lateness - w + 1  # windows starting at or below hi are closed now
+    lo = None if before is None else before - lateness - w + 1  # ... and these were closed already
+    if lo is not None and hi <= lo:
+        return None
+    cond = F.col("window_start") <= F.lit(hi)
+    day_cond = F.col("day") <= F.to_date(F.timestamp_millis(F.lit(max(hi, -62135596800000))))
+    if lo is not None:
+        cond = cond & (F.col("window_start") > F.lit(lo))
+        day_cond = day_cond & (F.col("day") >= F.to_date(F.timestamp_millis(F.lit(lo))))
+    history = spark.read.parquet(log).where(day_cond & (F.col("batch_id") <= batch_id)).where(cond)
+    keys = ["urn", "window_start"]
+    latest = history.groupBy(*keys).agg(F.max_by(F.struct(*_STATE_COLS), "batch_id").alias("_s"))
+    out = latest.select(*keys, *[F.col("_s")[c].alias(c) for c in _STATE_COLS])
+    return out.withColumn("value", result_value(spec))
+
+
+def deduped_batch_rows(batch: DataFrame, batch_id: int, target: str, ids_log: str, horizon_ms: int) -> None:
+    """Write the batch without redeliveries to ``target/batch_id=<n>``."""
+    dedupe_batch(batch, batch_id, ids_log, horizon_ms).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")

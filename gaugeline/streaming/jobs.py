@@ -34,7 +34,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions.text import message_body, printed_line
 from ..functions.timefns import floor_to, ms_to_timestamp
@@ -43,20 +42,14 @@ from ..operators.lateness import FIVE_MINUTES_MS, LATENESS_10000_DAYS_MS
 from ..schema import MESSAGE
 from ..sources.tables import message_stream
 from . import incremental as I
-from . import state as S
 from .sinks import FilePublisher, PrintSink, TableSink, fan_out
 
 TEN_SECONDS_MS = 10_000
 ARRIVAL_SLACK_MS = 600_000
 DEDUPE_HORIZON_MS = 7 * 86_400_000
 
-_FOLD_OUT = "urn string, window_start long, value double, value_nan boolean, n long, min_ts long, first_ts long"
-_RUNNING_OUT = "seq long, k long, running double, running_nan boolean, urn string, window_start long"
 
 
-def _restore_nan(value: str, flag: str):
-    return F.when(F.col(flag), F.lit(float("nan"))).otherwise(F.col(value)).alias(value)
-
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, mode: str = "append", name: str | None = None):
     w = df.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
@@ -97,35 +90,6 @@ def start_listen(spark: SparkSession, source: str, results: str, printed: str, c
     return _writer(out, checkpoint, trigger).foreachBatch(fan_out(sinks)).start()
 
 
-def _event_keyed(readings: DataFrame, window_ms: int, lateness_ms: int) -> DataFrame:
-    """Key readings by event-time window; the watermark runs on the window end."""
-    start = floor_to("ts_ms", window_ms)
-    keyed = readings.withColumn("window_start", start)
-    keyed = keyed.withColumn("event_time", ms_to_timestamp(F.col("window_start") + F.lit(window_ms)))
-    return keyed.withWatermark("event_time", f"{lateness_ms} milliseconds")
-
-
-def _arrival_keyed(readings: DataFrame, window_ms: int, slack_ms: int) -> DataFrame:
-    timed = readings.withWatermark("arrival_time", f"{slack_ms} milliseconds")
-    ms = F.unix_millis("arrival_time")
-    return timed.withColumn("window_start", ms - F.pmod(ms, F.lit(window_ms)))
-
-
-def window_revisions(readings: DataFrame, kind: str = "pairwise", window_ms: int = FIVE_MINUTES_MS,
-                     lateness_ms: int = LATENESS_10000_DAYS_MS, time: str = "event") -> DataFrame:
-    """Revised (urn, window_start, value, n, min_ts, first_ts) rows per batch, from keyed state."""
-    keyed = _event_keyed(readings, window_ms, lateness_ms) if time == "event" else _arrival_keyed(
-        readings, window_ms, lateness_ms
-    )
-    keys = ["urn", "window_start"]
-    clock = "event_time" if time == "event" else "arrival_time"
-    out = keyed.select("urn", "window_start", "seq", "value", "ts_ms", clock).groupBy(*keys).applyInPandasWithState(
-        S.fold_groups(kind, keys, window_ms, lateness_ms), _FOLD_OUT, S.STATE_SCHEMA, "update",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    return out.select("urn", "window_start", _restore_nan("value", "value_nan"), "n", "min_ts", "first_ts")
-
-
 def start_window_average(spark: SparkSession, source: str, results: str, checkpoint: str, kind: str = "pairwise",
                          window_ms: int = FIVE_MINUTES_MS, lateness_ms: int = LATENESS_10000_DAYS_MS,
                          time: str = "event", printed: str | None = None, publisher=None, require_sink=False,
@@ -178,6 +142,19 @@ def current_windows(spark: SparkSession, results: str, kind: str = "pairwise", w
     return _revision_rows(I.latest_windows(spark, f"{results}/_windows", spec), spec).drop("printed")
 
 
+def _event_keyed(readings: DataFrame, window_ms: int, lateness_ms: int) -> DataFrame:
+    """Key readings by event-time window for Spark's streaming aggregation.
+
+    The watermark runs on the window end: a reading is late only when its whole
+    window closed more than ``lateness_ms`` before the latest window end, and
+    a zeroed device clock is not taken for late data before any watermark
+    exists.
+    """
+    keyed = readings.withColumn("window_start", floor_to("ts_ms", window_ms))
+    keyed = keyed.withColumn("event_time", ms_to_timestamp(F.col("window_start") + F.lit(window_ms)))
+    return keyed.withWatermark("event_time", f"{lateness_ms} milliseconds")
+
+
 def start_window_mean(spark: SparkSession, source: str, results: str, checkpoint: str, publisher=None,
                       window_ms: int = FIVE_MINUTES_MS, lateness_ms: int = LATENESS_10000_DAYS_MS,
                       require_sink=True, trigger=None):
@@ -218,33 +195,51 @@ def start_running_average(spark: SparkSession, source: str, results: str, checkp
 
 def start_final_average(spark: SparkSession, source: str, results: str, checkpoint: str, kind: str = "pairwise",
                         window_ms: int = FIVE_MINUTES_MS, lateness_ms: int = 5_400_000, trigger=None):
-    """One final row per device window, emitted when the watermark passes the window's end."""
+    """One final row per device window (urn, ts_ms, value, n), emitted once the watermark closes it.
+
+    Readings merge into the window log as in :func:`start_window_average`
+    (late ones beyond ``lateness_ms`` are dropped); after each batch the
+    windows whose end plus the lateness the watermark has passed are appended
+    to ``<results>/final``.  Windows still open when the input ends stay
+    unemitted, as in any append-mode stream.
+    """
+    spec = I.WindowSpec(kind, window_ms, lateness_ms, "event")
     readings = readings_stream(message_stream(spark, source))
-    keyed = _event_keyed(readings, window_ms, lateness_ms)
-    keys = ["urn", "window_start"]
-    finals = keyed.select("urn", "window_start", "seq", "value", "ts_ms", "event_time").groupBy(*keys).applyInPandasWithState(
-        S.final_groups(kind, keys, window_ms, lateness_ms), _FOLD_OUT, S.STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
-    out = finals.select("urn", F.col("window_start").alias("ts_ms"), _restore_nan("value", "value_nan"), "n")
-    return _writer(out, checkpoint, trigger).format("parquet").start(results)
+    log, progress = f"{results}/_windows", f"{results}/_progress"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            I.merge_batch(batch, batch_id, spec, log, progress)
+            closed = I.closed_windows(spark, batch_id, spec, log, progress)
+            if closed is not None:
+                closed.select("urn", F.col("window_start").alias("ts_ms"), "value", "n").write.mode("overwrite").parquet(
+                    f"{results}/final/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return _writer(readings, checkpoint, trigger).foreachBatch(handle).start()
 
 
 def start_dedupe(spark: SparkSession, source: str, target: str, checkpoint: str,
                  horizon_ms: int = DEDUPE_HORIZON_MS, trigger=None):
-    """Deliveries without redeliveries, appended to a parquet table of the envelope schema.
+    """Deliveries without redeliveries, one folder per batch under ``target`` (envelope schema).
 
-    Deliveries with an ID go through keyed state that remembers each ID for
-    ``horizon_ms`` of arrival time and keeps the lowest-seq delivery within a
-    batch; deliveries without an ID are never merged and bypass the state.
+    The lowest-seq delivery of each correlation ID is kept; IDs seen by
+    earlier batches (within ``horizon_ms`` of arrival) are remembered in
+    ``<target>/../<name>_ids``; deliveries without an ID all pass.
     """
-    msgs = message_stream(spark, source).withWatermark("arrival_time", "0 seconds")
-    with_id = msgs.where(F.col("correlation_id").isNotNull())
-    kept = with_id.groupBy("correlation_id").applyInPandasWithState(
-        S.first_delivery(horizon_ms), MESSAGE, "seq long", "append", GroupStateTimeout.EventTimeTimeout
-    )
-    out = kept.select(*MESSAGE.fieldNames()).unionByName(msgs.where(F.col("correlation_id").isNull()))
-    return _writer(out, checkpoint, trigger).format("parquet").start(target)
+    msgs = message_stream(spark, source)
+    ids_log = target.rstrip("/") + "_ids"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            I.deduped_batch_rows(batch, batch_id, target, ids_log, horizon_ms)
+        finally:
+            batch.unpersist()
+
+    return _writer(msgs, checkpoint, trigger).foreachBatch(handle).start()
 
 
 def start_latest_reading(spark: SparkSession, source: str, table: str, checkpoint: str, trigger=None):

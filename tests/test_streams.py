@@ -79,7 +79,7 @@ def test_dedupe_stage_removes_the_redelivery(spark, tmp_path):
     J.await_all(J.start_dedupe(spark, _source_glob(src), f"{root}/deduped", f"{root}/cp-d"))
     kept = sorted(r.seq for r in spark.read.parquet(f"{root}/deduped").collect())
     assert kept == [1, 2, 3, 4, 6, 7]
-    final = _run_event_average(spark, root + "-keyed", f"{root}/deduped")
+    final = _run_event_average(spark, root + "-after", f"{root}/deduped/*")
     assert final[T0] == (27.5, 3) and final[T0 + 600000] == (8.0, 2)
 
 
@@ -124,6 +124,18 @@ def test_running_average_ends_on_the_batch_fold(spark, small):
     assert run.count() == readings.count()
 
 
+def test_final_rows_once_windows_close(spark, tmp_path):
+    src = str(tmp_path / "src")
+    root = str(tmp_path / "job")
+    for i in range(4):
+        _land(spark, src, i)
+    J.await_all(J.start_final_average(spark, _source_glob(src), root, f"{root}/cp", lateness_ms=60_000, trigger=None))
+    final = {r.ts_ms: (r.value, r.n) for r in spark.read.parquet(f"{root}/final").collect()}
+    # all four files arrive in one batch: the late reading and the zeroed clock are dropped by the
+    # per-reading watermark, the first window closes, the window at T0+600000 stays open
+    assert final == {T0: (15.0, 2)}
+
+
 def test_landing_round_trip(spark, small):
     landed = streams.message_landing(spark, small).drop("arrival_day")
     original = spark.read.parquet(os.path.join(small, "sensor_messages.parquet"))
