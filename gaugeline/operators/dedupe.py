@@ -4,26 +4,26 @@ A broker redelivers a message under the same correlation ID; the first
 delivery (smallest ``seq``) wins.  Rows without an ID are never merged with
 each other.
 
-The choice is one aggregation keyed by the ID that keeps the smallest
-``(seq, row)`` struct.  Spark pre-aggregates it on the map side, so each task
-ships at most one row per ID it has seen; IDs repeat only a few times, so no
-key is hot.  Rows without an ID bypass the shuffle entirely (a null key would
-otherwise send all of them to one task).
+The choice is one shuffle by ID and one sort: a ``row_number`` window
+partitioned by the ID and ordered by ``seq`` keeps the first row.  IDs repeat
+only a few times, so no partition of the window is large and map-side
+combining would save nothing (an aggregate keeping the smallest row struct
+would sort on both sides of the shuffle).  Rows without an ID bypass the
+shuffle entirely (a null key would otherwise send all of them to one task).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def first_per_key(rows: DataFrame, key: str = "correlation_id", order: str = "seq") -> DataFrame:
     """Keep each row whose ``key`` is null or first in ``order`` among rows sharing it."""
     cols = rows.columns
-    rest = [c for c in cols if c not in (key, order)]
     with_key = rows.where(F.col(key).isNotNull())
-    first = with_key.groupBy(key).agg(F.min(F.struct(order, *rest)).alias("_first"))
-    kept = first.select(key, *[F.col("_first")[c].alias(c) for c in [order] + rest])
+    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.col(order)))
+    kept = with_key.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
     without_key = rows.where(F.col(key).isNull())
     return kept.select(*cols).unionByName(without_key.select(*cols))
 

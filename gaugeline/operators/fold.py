@@ -208,6 +208,7 @@ def pairwise_average(
     hot_rows: int = HOT_ROWS,
     chunk_rows: int = CHUNK_ROWS,
     sequence=None,
+    bound=None,
 ) -> DataFrame:
     """Fold ``value`` pairwise in ``order`` for each group of ``keys``.
 
@@ -215,8 +216,11 @@ def pairwise_average(
     ``order`` columns.  The hot path cuts groups into ranges of a long order
     column: ``order[0]`` itself, or, when the order is not a single number
     (say file name and line), the ``_seq`` column that ``sequence(rows)`` adds;
-    it is only computed when a hot group exists.  Exact for every group size;
-    see the module notes for the plan.
+    it is only computed when a hot group exists.  ``bound`` is an optional
+    cheaper DataFrame with the key columns whose group sizes are at least the
+    real ones (say the rows before a filter); the hot-group count runs on it
+    instead of recomputing ``rows``.  Exact for every group size; see the
+    module notes for the plan.
     """
     keys = list(keys)
     order = list(order)
@@ -224,7 +228,8 @@ def pairwise_average(
     needed = list(dict.fromkeys(keys + order + [value] + [e.column for e in extras]))
     rows = rows.select(*needed)
     hashed = rows.withColumn("_h", F.xxhash64(*[F.col(k) for k in keys]))
-    counts = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_cnt"))
+    probe = hashed if bound is None else bound.select(F.xxhash64(*[F.col(k) for k in keys]).alias("_h"))
+    counts = probe.groupBy("_h").agg(F.count(F.lit(1)).alias("_cnt"))
     hot = counts.where(F.col("_cnt") >= hot_rows)
     stats = hot.agg(F.count(F.lit(1)).alias("groups"), F.max("_cnt").alias("largest")).first()
     if not stats or not stats["groups"]:
@@ -235,6 +240,10 @@ def pairwise_average(
     if stats["groups"] <= BROADCAST_HOT_LIMIT:
         hot = F.broadcast(hot)
     flagged = hashed.join(hot.select("_h", "_cnt"), "_h", "left")
+    # with a bound the counts may exceed the group; recount the hot groups exactly
+    if bound is not None:
+        exact = flagged.where(F.col("_cnt").isNotNull()).groupBy("_h").agg(F.count(F.lit(1)).alias("_cnt"))
+        flagged = hashed.join(F.broadcast(exact) if stats["groups"] <= BROADCAST_HOT_LIMIT else exact, "_h", "left")
     hot_rows_df = flagged.where(F.col("_cnt").isNotNull())
     spans = hot_rows_df.groupBy("_h").agg(F.min(order[0]).alias("_lo"), F.max(order[0]).alias("_hi"), F.first("_cnt").alias("_cnt"))
     span = (F.col("_hi") - F.col("_lo") + 1).cast("double")

@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from ..functions.timefns import bucket_end, floor_to
 
 BUCKET_ROWS = 1 << 20
-MAX_RANGES = 4096
 LATENESS_10000_DAYS_MS = 864_000_000_000
 LATENESS_90_MIN_MS = 5_400_000
 FIVE_MINUTES_MS = 300_000
@@ -62,15 +61,33 @@ def with_watermark(rows: DataFrame, order: str = "seq", event: str = "ts_ms", bu
     return _ordered_watermark(rows.where(F.col(order).isNotNull()), order, event, bucket_rows).unionByName(unordered)
 
 
+_MAX_RANGES = 4096
+
+
+def _range_bounds(rows: DataFrame, order: str, bucket_rows: int) -> list:
+    """Inner boundaries of contiguous ``order`` ranges of about ``bucket_rows`` rows.
+
+    The ranges only balance the work; any boundaries give the same result.
+    One aggregation yields the count and the extremes.  Up to ``bucket_rows``
+    rows per core, ranges of equal width (one per core) are cheap and good
+    enough; beyond that, approximate quantiles keep bursts of arrivals from
+    overloading a range (at most 4,096 ranges).
+    """
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")).first()
+    total, lo, hi = stats["n"] or 0, stats["lo"], stats["hi"]
+    if not total or lo is None or lo == hi:
+        return []
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if total <= cores * bucket_rows:
+        width = (hi - lo) / cores
+        return sorted(set(int(lo + width * i) + 1 for i in range(1, cores)))
+    ranges = min(_MAX_RANGES, math.ceil(total / bucket_rows))
+    probs = [i / ranges for i in range(1, ranges)]
+    return sorted(set(int(b) for b in rows.approxQuantile(order, probs, 1.0 / (4 * ranges))))
+
+
 def _ordered_watermark(rows: DataFrame, order: str, event: str, bucket_rows: int) -> DataFrame:
-    spark = rows.sparkSession
-    total = rows.count()
-    ranges = max(spark.sparkContext.defaultParallelism, math.ceil(total / bucket_rows)) if total else 1
-    ranges = min(ranges, MAX_RANGES)
-    bounds: list = []
-    if ranges > 1:
-        probs = [i / ranges for i in range(1, ranges)]
-        bounds = sorted(set(int(b) for b in rows.approxQuantile(order, probs, 1.0 / (4 * ranges))))
+    bounds = _range_bounds(rows, order, bucket_rows)
     bucketed = rows.withColumn("_bucket", _range_bucket(F.col(order), bounds))
     per_range = bucketed.groupBy("_bucket").agg(F.max(event).alias("_bmax"))
     before = per_range.withColumn(

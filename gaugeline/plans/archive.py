@@ -112,7 +112,8 @@ def archive_event_window_average(spark: SparkSession, folder: str, lateness_ms:
     """
     rows = read_archive(spark, folder, ["seq", "urn", "value", "ts_ms"])
     kept = label_lateness(rows, FIVE_MINUTES_MS, lateness_ms).where(F.col("status") != "dropped")
-    out = pairwise_average(kept, ["urn", "window_start"])
+    every = rows.withColumn("window_start", floor_to("ts_ms", FIVE_MINUTES_MS))
+    out = pairwise_average(kept, ["urn", "window_start"], bound=every)
     return out.select("urn", F.col("window_start").alias("ts_ms"), "value", "n")
 
 

@@ -83,12 +83,12 @@ def counted_readings(batch: DataFrame, spec: WindowSpec, prior_max) -> DataFrame
     return rows.withColumn("day", utc_date("window_start"))
 
 
-def _fold_fresh(rows: DataFrame, spec: WindowSpec) -> DataFrame:
+def _fold_fresh(rows: DataFrame, spec: WindowSpec, bound: DataFrame | None = None) -> DataFrame:
     """Accumulators of windows with no earlier state (skew-safe for the pairwise fold)."""
     if spec.kind != "pairwise":
         return _fold_continued(rows, None, spec)
     extras = [Extra("min_ts", "min", "ts_ms"), Extra("first_ts", "first", "ts_ms"), Extra("first_seq", "min", "seq")]
-    out = pairwise_average(rows, ["urn", "window_start"], extras=extras)
+    out = pairwise_average(rows, ["urn", "window_start"], extras=extras, bound=bound)
     return out.withColumnRenamed("value", "acc")
 
 
@@ -157,7 +157,8 @@ def merge_batch(batch: DataFrame, batch_id: int, spec: WindowSpec, log: str, pro
         old = latest.select(*keys, *[F.col("_s")[c].alias(c) for c in _STATE_COLS])
         if old.limit(1).count() == 0:
             old = None
-    merged = _fold_fresh(rows, spec) if old is None else _fold_continued(rows, old, spec)
+    bound = batch.withColumn("window_start", _window_start(spec))
+    merged = _fold_fresh(rows, spec, bound) if old is None else _fold_continued(rows, old, spec)
     merged = merged.withColumn("day", utc_date("window_start")).withColumn("batch_id", F.lit(batch_id))
     merged = merged.select("urn", "window_start", *_STATE_COLS, "day", "batch_id")
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
