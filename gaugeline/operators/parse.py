@@ -4,7 +4,7 @@ Messages carry ``urn,value,timestamp``; CSV lines carry ``urn,timestamp,value``.
 Both are split at every comma with no quoting.  A message with fewer than three
 fields (after trailing commas are dropped) cannot become a reading: it is
 flagged with ``parse_error = 'too_few_fields'`` and can be set aside as a
-quarantine table, or made to fail the job as the original jobs did.
+quarantine table, or (strict mode) made to fail the whole job.
 """
 
 from __future__ import annotations

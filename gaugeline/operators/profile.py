@@ -3,7 +3,7 @@
 * :func:`distinct_counts` -- exact numbers of distinct devices, slots and
   (device, slot) pairs, in one aggregation.  Spark plans the three distinct
   counts over one scan (an ``Expand`` node feeding a two-phase aggregate), so
-  the input is read once even though the original job ran three jobs.
+  the input is read once for all three counts.
 * :func:`slot_summary` -- count, mean, extremes, sum and sample variance per
   (device, slot); every statistic is algebraic, so Spark combines partial
   results before the shuffle and a busy device costs no more than any other.

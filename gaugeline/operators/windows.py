@@ -2,7 +2,7 @@
 
 * :func:`window_mean` -- arithmetic mean, stamped with the first arrival's
   timestamp.  Fully algebraic: Spark merges partial sums before the shuffle.
-* :func:`window_int_mean` -- the integer mean of the original ETL job: a
+* :func:`window_int_mean` -- the integer mean used by the ETL jobs: a
   32-bit sum, truncated toward zero and saturated at each step (NaN resets it
   to 0), then integer division by the count.  The step is order dependent and
   not contracting, so it is folded over the arrival-ordered list of each

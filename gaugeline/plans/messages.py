@@ -46,7 +46,7 @@ def parse_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_messages_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages parsed as the original job did: one short message fails the whole job."""
+    """Messages parsed strictly: one message with fewer than three fields fails the whole job."""
     return P.fail_on_short_messages(read_messages(spark, folder, ["seq", "payload"]))
 
 

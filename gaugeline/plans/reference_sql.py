@@ -249,7 +249,7 @@ BATCH_PROFILE_COUNTS_SQL = f"""WITH {CSV_LINES_CTE}
 SELECT count(DISTINCT urn) AS devices, count(DISTINCT {_slot()}) AS slots,
        count(DISTINCT (urn, {_slot()})) AS device_slots FROM csv_readings"""
 
-BATCH_PROFILE_REFERENCE_LINES_SQL = f"""WITH {CSV_LINES_CTE},
+BATCH_PROFILE_PRINTED_LINES_SQL = f"""WITH {CSV_LINES_CTE},
 s AS (SELECT DISTINCT urn, {_slot()} AS slot FROM csv_readings)
 SELECT urn, slot, 'SensorData{{urn=''' || urn || ''', value=0.0, time=' ||
        strftime(make_timestamp(slot * 1000), '%a %b %d %H:%M:%S UTC %Y') || '}}' AS line
@@ -279,7 +279,7 @@ s AS (SELECT {_status(3600000, 5400000)} AS status FROM w)
 SELECT count(*) FILTER (WHERE status = 'on_time') AS on_time, count(*) FILTER (WHERE status = 'late') AS late,
        count(*) FILTER (WHERE status = 'dropped') AS dropped FROM s"""
 
-ORACLES = {
+JOB_SQL = {
     "parse_messages": PARSE_MESSAGES_SQL,
     "message_quarantine": MESSAGE_QUARANTINE_SQL,
     "dedupe_messages": DEDUPE_MESSAGES_SQL,
@@ -307,7 +307,7 @@ ORACLES = {
     "csv_ingest": CSV_INGEST_SQL,
     "csv_quarantine": CSV_QUARANTINE_SQL,
     "batch_profile_counts": BATCH_PROFILE_COUNTS_SQL,
-    "batch_profile_reference_lines": BATCH_PROFILE_REFERENCE_LINES_SQL,
+    "batch_profile_printed_lines": BATCH_PROFILE_PRINTED_LINES_SQL,
     "csv_window_average": CSV_WINDOW_AVERAGE_SQL,
     "events_window_average": EVENTS_WINDOW_AVERAGE_SQL,
     "events_profile_counts": EVENTS_PROFILE_COUNTS_SQL,

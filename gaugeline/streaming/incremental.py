@@ -147,22 +147,26 @@ def merge_batch(batch: DataFrame, batch_id: int, spec: WindowSpec, log: str, pro
     """
     spark = batch.sparkSession
     prior = _prior_max(spark, progress, batch_id)
-    rows = counted_readings(batch, spec, prior)
-    days = [r.day for r in rows.select("day").distinct().collect()]
-    old = None
-    if days and _path_exists(spark, log):
-        history = spark.read.parquet(log).where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
-        keys = ["urn", "window_start"]
-        latest = history.groupBy(*keys).agg(F.max_by(F.struct(*_STATE_COLS), "batch_id").alias("_s"))
-        old = latest.select(*keys, *[F.col("_s")[c].alias(c) for c in _STATE_COLS])
-        if old.limit(1).count() == 0:
-            old = None
-    bound = batch.withColumn("window_start", _window_start(spec))
-    merged = _fold_fresh(rows, spec, bound) if old is None else _fold_continued(rows, old, spec)
-    merged = merged.withColumn("day", utc_date("window_start")).withColumn("batch_id", F.lit(batch_id))
-    merged = merged.select("urn", "window_start", *_STATE_COLS, "day", "batch_id")
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "batch_id").parquet(log))
+    rows = counted_readings(batch, spec, prior).persist()
+    try:
+        bound = batch.withColumn("window_start", _window_start(spec))
+        # the touched days, from all readings of the batch (a superset of the counted ones)
+        days = [r.day for r in bound.select(utc_date("window_start").alias("day")).distinct().collect()]
+        old = None
+        if days and _path_exists(spark, log):
+            history = spark.read.parquet(log).where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+            keys = ["urn", "window_start"]
+            latest = history.groupBy(*keys).agg(F.max_by(F.struct(*_STATE_COLS), "batch_id").alias("_s"))
+            old = latest.select(*keys, *[F.col("_s")[c].alias(c) for c in _STATE_COLS])
+            if old.limit(1).count() == 0:
+                old = None
+        merged = _fold_fresh(rows, spec, bound) if old is None else _fold_continued(rows, old, spec)
+        merged = merged.withColumn("day", utc_date("window_start")).withColumn("batch_id", F.lit(batch_id))
+        merged = merged.select("urn", "window_start", *_STATE_COLS, "day", "batch_id")
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day", "batch_id").parquet(log))
+    finally:
+        rows.unpersist()
     batch_max = batch.agg(F.max("ts_ms")).first()[0]
     top = max([v for v in (prior, batch_max) if v is not None], default=None)
     spark.createDataFrame([(batch_id, top)], "batch_id long, max_ts long").write.mode("overwrite").option(

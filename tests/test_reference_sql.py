@@ -3,7 +3,7 @@
 import pytest
 
 from gaugeline.plans import archive, csv, events, messages
-from gaugeline.plans.reference_sql import ORACLES
+from gaugeline.plans.reference_sql import JOB_SQL
 from gaugeline.testing.compare import compare, duckdb_rows
 
 MODULES = (messages, archive, csv, events)
@@ -16,17 +16,17 @@ def _job(name):
     raise KeyError(name)
 
 
-@pytest.mark.parametrize("name", sorted(ORACLES))
+@pytest.mark.parametrize("name", sorted(JOB_SQL))
 def test_small_scale(spark, small, name):
     rows = [tuple(r) for r in _job(name)(spark, small).collect()]
-    _, ref = duckdb_rows(ORACLES[name], small)
+    _, ref = duckdb_rows(JOB_SQL[name], small)
     ok, msg = compare(rows, ref)
     assert ok, msg
 
 
-@pytest.mark.parametrize("name", sorted(ORACLES))
+@pytest.mark.parametrize("name", sorted(JOB_SQL))
 def test_odd_rows(spark, odd, name):
     rows = [tuple(r) for r in _job(name)(spark, odd).collect()]
-    _, ref = duckdb_rows(ORACLES[name], odd)
+    _, ref = duckdb_rows(JOB_SQL[name], odd)
     ok, msg = compare(rows, ref)
     assert ok, msg
