@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from ..functions.timefns import floor_to, utc_date
 from ..operators.fold import Extra, _order_struct, pairwise_average
 from ..operators.lateness import lateness_status, with_watermark
+from ..operators.running import running_pairwise, running_pairwise_from
 from ..operators.windows import int_mean_step
 
 _STATE_COLS = ["acc", "n", "min_ts", "first_seq", "first_ts"]
@@ -214,97 +215,36 @@ def dedupe_batch(batch: DataFrame, batch_id: int, ids_log: str, horizon_ms: int)
     return firsts.unionByName(batch.where(F.col("correlation_id").isNull()))
 
 
-_RUNNING_OUT = "seq long, urn string, window_start long, k long, running double, running_nan boolean"
-
-
-_INT_MIN = -2147483648
-_INT_MAX = 2147483647
-
-
-def _step(kind: str, acc: float, x: float) -> float:
-    """One fold step in Python: the pairwise average or the saturating 32-bit sum."""
-    import math
-
-    if kind == "pairwise":
-        return (acc + x) / 2
-    total = acc + x
-    if math.isnan(total):
-        return 0.0
-    if math.isinf(total):
-        return float(_INT_MAX if total > 0 else _INT_MIN)
-    return float(max(_INT_MIN, min(_INT_MAX, math.trunc(total))))
-
-
-def _start(kind: str, x: float) -> float:
-    return x if kind == "pairwise" else _step(kind, 0.0, x)
-
-
-def _value(kind: str, acc: float, n: int) -> float:
-    if kind == "pairwise":
-        return acc
-    q = abs(int(acc)) // n
-    return float(q if acc >= 0 else -q)
-
-
-def _scan_running(kind: str):
-    """mapInPandas function: rows sorted by (urn, window_start, seq) -> running results per row."""
-    import math
-
-    import pandas as pd
-
-    def scan(batches):
-        key = None
-        acc = None
-        k = 0
-        for pdf in batches:
-            out_seq, out_k, out_v = [], [], []
-            for urn, ws, seq, value, acc0, n0 in zip(pdf["urn"], pdf["window_start"], pdf["seq"], pdf["value"],
-                                                     pdf["acc"], pdf["n"]):
-                if (urn, ws) != key:
-                    key = (urn, ws)
-                    has_old = n0 is not None and not (isinstance(n0, float) and math.isnan(n0))
-                    acc = float(acc0) if has_old else None
-                    k = int(n0) if has_old else 0
-                acc = _start(kind, float(value)) if acc is None else _step(kind, acc, float(value))
-                k += 1
-                out_seq.append(seq)
-                out_k.append(k)
-                out_v.append(_value(kind, acc, k))
-            out = pd.DataFrame({"seq": out_seq, "urn": pdf["urn"].tolist(), "window_start": pdf["window_start"].tolist(),
-                                "k": out_k, "running": out_v})
-            out["running_nan"] = out["running"].isna()
-            out["running"] = out["running"].fillna(0.0)
-            yield out
-
-    return scan
-
-
 def running_batch(batch: DataFrame, batch_id: int, spec: WindowSpec, log: str) -> DataFrame:
-    """Per reading, the running aggregate of its window after it; updates the window log."""
+    """Per reading, the running pairwise average of its window after it (seq, urn, window_start, k, running).
+
+    Windows seen by earlier batches continue from their logged accumulator and
+    count; with no earlier state (a first batch or a backfill) hot windows are
+    spread over many tasks (:func:`running_pairwise`).
+    """
     spark = batch.sparkSession
     keys = ["urn", "window_start"]
     rows = batch.withColumn("window_start", _window_start(spec)).withColumn("day", utc_date("window_start"))
     days = [r.day for r in rows.select("day").distinct().collect()]
-    state_schema = "urn string, window_start bigint, acc double, n bigint"
-    old = spark.createDataFrame([], state_schema)
+    old = None
     if days and _path_exists(spark, log):
         history = spark.read.parquet(log).where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
         latest = history.groupBy(*keys).agg(F.max_by(F.struct("acc", "n"), "batch_id").alias("_s"))
-        old = latest.select(*keys, F.col("_s.acc").alias("acc"), F.col("_s.n").alias("n"))
-    joined = rows.select(*keys, "seq", "value").join(old, keys, "left")
-    ordered = joined.repartition(*keys).sortWithinPartitions(*keys, "seq")
-    out = ordered.mapInPandas(_scan_running(spec.kind), _RUNNING_OUT)
-    out = out.select("seq", "urn", "window_start", "k",
-                     F.when(F.col("running_nan"), F.lit(float("nan"))).otherwise(F.col("running")).alias("running"))
-    return out
+        old = latest.select(*keys, F.col("_s.acc").alias("acc0"), F.col("_s.n").alias("k0"))
+        if old.limit(1).count() == 0:
+            old = None
+    if old is None:
+        out = running_pairwise(rows, keys)
+    else:
+        out = running_pairwise_from(rows, keys, old)
+    return out.select("seq", "urn", "window_start", "k", "running")
 
 
 def save_running_state(out: DataFrame, batch_id: int, spec: WindowSpec, log: str) -> None:
     """Record each touched window's last running value (as accumulator) and count."""
     keys = ["urn", "window_start"]
     last = out.groupBy(*keys).agg(F.max_by(F.struct("k", "running"), "seq").alias("_l"))
-    acc = F.col("_l.running") if spec.kind == "pairwise" else F.lit(None).cast("double")
-    state = last.select(*keys, acc.alias("acc"), F.col("_l.k").alias("n"),
+    state = last.select(*keys, F.col("_l.running").alias("acc"), F.col("_l.k").alias("n"),
                         utc_date("window_start").alias("day"), F.lit(batch_id).alias("batch_id"))
     state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(log)
 

@@ -169,7 +169,7 @@ def start_window_mean(spark: SparkSession, source: str, results: str, checkpoint
     return _writer(out, checkpoint, trigger, "update").foreachBatch(fan_out(sinks)).start()
 
 
-def start_running_average(spark: SparkSession, source: str, results: str, checkpoint: str, kind: str = "pairwise",
+def start_running_average(spark: SparkSession, source: str, results: str, checkpoint: str,
                           window_ms: int = FIVE_MINUTES_MS, trigger=None):
     """One row per reading: its window's running aggregate after it (seq, urn, window_start, k, running).
 
@@ -177,7 +177,7 @@ def start_running_average(spark: SparkSession, source: str, results: str, checkp
     ``<results>/_windows``); within a batch the readings of a window are
     scanned in seq order from that accumulator.  No reading is dropped.
     """
-    spec = I.WindowSpec(kind, window_ms, None, "event")
+    spec = I.WindowSpec("pairwise", window_ms, None, "event")
     readings = readings_stream(message_stream(spark, source), keep=("seq",))
     log = f"{results}/_windows"
 

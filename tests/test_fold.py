@@ -135,3 +135,22 @@ def test_fold_is_independent_of_partitioning(spark):
     b = pairwise_average(df.repartition(13), ["urn"]).first().value
     assert a == b == fs.fold([v for _, _, v in rows])
     assert min(v for *_, v in rows) <= a <= max(v for *_, v in rows)
+
+
+@pytest.mark.parametrize("hot_rows", [1 << 20, 50, 2])
+def test_running_fold_matches_the_sequential_scan(spark, hot_rows):
+    from gaugeline.operators.running import running_pairwise
+
+    rng = random.Random(11)
+    rows = [(urn, 5 if urn != "" else None, seq, v) for urn, seq, v in _odd_groups(rng)]
+    df = spark.createDataFrame(rows, "urn string, w long, seq long, value double").repartition(5)
+    got = {r.seq: (r.urn, r.w, r.k, r.running) for r in running_pairwise(df, ["urn", "w"], hot_rows=hot_rows, max_runs=7).collect()}
+    assert len(got) == len(rows)
+    for urn in {r[0] for r in rows}:
+        state, k = None, 0
+        for u, w, seq, v in sorted((r for r in rows if r[0] == urn), key=lambda r: r[2]):
+            state = v if state is None else (state + v) / 2
+            k += 1
+            gu, gw, gk, gv = got[seq]
+            assert (gu, gw, gk) == (u, w, k)
+            assert _same(gv, state), (urn, seq, gv, state)
