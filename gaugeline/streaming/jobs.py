@@ -93,7 +93,8 @@ def start_listen(spark: SparkSession, source: str, results: str, printed: str, c
 def start_window_average(spark: SparkSession, source: str, results: str, checkpoint: str, kind: str = "pairwise",
                          window_ms: int = FIVE_MINUTES_MS, lateness_ms: int = LATENESS_10000_DAYS_MS,
                          time: str = "event", printed: str | None = None, publisher=None, require_sink=False,
-                         trigger=None, dedupe: bool = False, dedupe_horizon_ms: int = DEDUPE_HORIZON_MS):
+                         trigger=None, dedupe: bool = False, dedupe_horizon_ms: int = DEDUPE_HORIZON_MS,
+                         files_per_trigger: int | None = None):
     """Per device and tumbling window, the order-dependent aggregate revised as readings arrive.
 
     ``time='event'`` windows device time and drops readings whose window closed
@@ -107,7 +108,7 @@ def start_window_average(spark: SparkSession, source: str, results: str, checkpo
     if require_sink and publisher is None:
         raise ValueError("this job publishes its results and needs a publisher sink")
     spec = I.WindowSpec(kind, window_ms, lateness_ms if time == "event" else None, time)
-    readings = readings_stream(message_stream(spark, source))
+    readings = readings_stream(message_stream(spark, source, files_per_trigger))
     log, progress = f"{results}/_windows", f"{results}/_progress"
     sinks = [TableSink(f"{results}/revisions"), PrintSink(printed) if printed else None, publisher]
 
@@ -170,7 +171,7 @@ def start_window_mean(spark: SparkSession, source: str, results: str, checkpoint
 
 
 def start_running_average(spark: SparkSession, source: str, results: str, checkpoint: str,
-                          window_ms: int = FIVE_MINUTES_MS, trigger=None):
+                          window_ms: int = FIVE_MINUTES_MS, trigger=None, files_per_trigger: int | None = None):
     """One row per reading: its window's running aggregate after it (seq, urn, window_start, k, running).
 
     Each window keeps one accumulator and count between batches (in
@@ -178,7 +179,7 @@ def start_running_average(spark: SparkSession, source: str, results: str, checkp
     scanned in seq order from that accumulator.  No reading is dropped.
     """
     spec = I.WindowSpec("pairwise", window_ms, None, "event")
-    readings = readings_stream(message_stream(spark, source), keep=("seq",))
+    readings = readings_stream(message_stream(spark, source, files_per_trigger), keep=("seq",))
     log = f"{results}/_windows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -242,14 +243,15 @@ def start_dedupe(spark: SparkSession, source: str, target: str, checkpoint: str,
     return _writer(msgs, checkpoint, trigger).foreachBatch(handle).start()
 
 
-def start_latest_reading(spark: SparkSession, source: str, table: str, checkpoint: str, trigger=None):
+def start_latest_reading(spark: SparkSession, source: str, table: str, checkpoint: str, trigger=None,
+                         files_per_trigger: int | None = None):
     """Merge each batch into a per-device snapshot of the newest reading (largest ts_ms, then seq).
 
     Batch ``n`` reads snapshot ``n-1`` (the newest complete one below ``n``) and
     writes snapshot ``n`` with overwrite, so a retried batch rewrites the same
     snapshot from the same input.
     """
-    readings = readings_stream(message_stream(spark, source), keep=("seq",))
+    readings = readings_stream(message_stream(spark, source, files_per_trigger), keep=("seq",))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession

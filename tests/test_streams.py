@@ -164,3 +164,49 @@ def test_latest_reading_table(spark, small):
     for r in best.collect():
         g = got[r.urn]
         assert (g.ts_ms, g.seq, g.readings) == (r.b.ts_ms, r.b.seq, r.n)
+
+
+@pytest.fixture(scope="module")
+def split_messages(spark, small, tmp_path_factory):
+    """The small message table cut into four files by arrival order, written oldest first."""
+    folder = str(tmp_path_factory.mktemp("split"))
+    df = spark.read.parquet(os.path.join(small, "sensor_messages.parquet"))
+    bounds = df.approxQuantile("seq", [0.25, 0.5, 0.75], 0.0)
+    edges = [None] + bounds + [None]
+    for i in range(4):
+        part = df
+        if edges[i] is not None:
+            part = part.where(F.col("seq") > edges[i])
+        if edges[i + 1] is not None:
+            part = part.where(F.col("seq") <= edges[i + 1])
+        part.coalesce(1).write.parquet(f"{folder}/part{i}")
+        time.sleep(1.1)
+    return f"{folder}/part*"
+
+
+def test_event_average_does_not_depend_on_batch_boundaries(spark, small, split_messages, tmp_path):
+    one = streams.event_window_average(spark, small)
+    root = str(tmp_path / "four")
+    J.await_all(J.start_window_average(spark, split_messages, f"{root}/res", f"{root}/cp", files_per_trigger=1))
+    four = latest_per_key(spark, f"{root}/res/revisions", ["urn", "window_start"])
+    assert read_batches(spark, f"{root}/res/revisions").select("batch_id").distinct().count() == 4
+    a = {(r.urn, r.ts_ms): _key((r.value, r.n)) for r in one.collect()}
+    b = {(r.urn, r.ts_ms): _key((r.value, r.n)) for r in four.collect()}
+    assert a == b
+
+
+def test_running_average_does_not_depend_on_batch_boundaries(spark, small, split_messages, tmp_path):
+    one = {r.seq: _key((r.k, r.running)) for r in streams.running_pairwise_average(spark, small).collect()}
+    root = str(tmp_path / "four")
+    J.await_all(J.start_running_average(spark, split_messages, f"{root}/res", f"{root}/cp", files_per_trigger=1))
+    four = {r.seq: _key((r.k, r.running)) for r in read_batches(spark, f"{root}/res/rows").collect()}
+    assert one == four
+
+
+def test_latest_reading_does_not_depend_on_batch_boundaries(spark, small, split_messages, tmp_path):
+    one = {r.urn: _key(tuple(r)) for r in streams.device_latest_reading(spark, small).collect()}
+    root = str(tmp_path / "four")
+    J.await_all(J.start_latest_reading(spark, split_messages, f"{root}/devices", f"{root}/cp", files_per_trigger=1))
+    snap = J.latest_snapshot(spark, f"{root}/devices").select("urn", "seq", "ts_ms", "value", "readings")
+    four = {r.urn: _key(tuple(r)) for r in snap.collect()}
+    assert one == four
