@@ -39,17 +39,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Uses ``spark.checkpoint.dir`` when the session names one.  Otherwise a
-    local folder is created once per process and registered as the session's
+    local folder is created once per process and registered as the context's
     checkpoint directory, which is only appropriate for local runs.
     """
     global _LOCAL_SCRATCH
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.conf.get(
+        "spark.checkpoint.dir", None
+    )
     if configured:
         return configured.rstrip("/")
     if _LOCAL_SCRATCH is None:
         _LOCAL_SCRATCH = tempfile.mkdtemp(prefix="gaugeline-")
-        spark.conf.set("spark.checkpoint.dir", _LOCAL_SCRATCH)
-    spark.sparkContext.setCheckpointDir(_LOCAL_SCRATCH)
+        spark.sparkContext.setCheckpointDir(_LOCAL_SCRATCH)
     return _LOCAL_SCRATCH
 
 

@@ -86,3 +86,18 @@ def test_lower_median_both_paths(spark):
         for g in {r[0] for r in rows}:
             vals = sorted(v for gg, v in rows if gg == g)
             assert got[g] == vals[(len(vals) + 1) // 2 - 1]
+
+
+def test_device_slots_equal_summary_rows(spark, small):
+    from gaugeline.plans import archive, csv
+
+    assert csv.batch_profile_counts(spark, small).first().device_slots == csv.batch_profile_slots(spark, small).count()
+    assert archive.archive_profile_counts(spark, small).first().device_slots == archive.archive_slot_summary(spark, small).count()
+
+
+def test_command_line_runs_a_job(spark, small, tmp_path):
+    from gaugeline.__main__ import main
+
+    out = str(tmp_path / "out")
+    assert main(["run", "archive_profile_counts", "--tables", small, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == 1
