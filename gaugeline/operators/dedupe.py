@@ -26,16 +26,3 @@ def first_per_key(rows: DataFrame, key: str = "correlation_id", order: str = "se
     kept = with_key.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
     without_key = rows.where(F.col(key).isNull())
     return kept.select(*cols).unionByName(without_key.select(*cols))
-
-
-def repeats_per_key(rows: DataFrame, key: str = "correlation_id", order: str = "seq") -> DataFrame:
-    """Flag each row ``_repeat`` = true when an earlier row carries the same non-null key.
-
-    Joins the first ``order`` per key back to the rows; the join is on a key
-    that is nearly unique, so neither side is skewed.
-    """
-    firsts = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(order).alias("_first_seq"))
-    joined = rows.join(firsts, key, "left")
-    return joined.withColumn(
-        "_repeat", F.coalesce(F.col(order) > F.col("_first_seq"), F.lit(False))
-    ).drop("_first_seq")

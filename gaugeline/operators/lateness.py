@@ -27,7 +27,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.timefns import bucket_end, floor_to
+from ..functions.timefns import floor_to
 
 BUCKET_ROWS = 1 << 20
 LATENESS_10000_DAYS_MS = 864_000_000_000
@@ -124,9 +124,3 @@ def label_lateness(rows: DataFrame, window_ms: int = FIVE_MINUTES_MS, lateness_m
     return marked.withColumn("window_start", floor_to(event, window_ms)).withColumn(
         "status", lateness_status(F.col(event), F.col("wm"), window_ms, lateness_ms)
     )
-
-
-def window_bounds(ts_ms: str, window_ms: int):
-    """(start, end) columns in ms of the epoch-aligned window of ``window_ms``."""
-    start = floor_to(ts_ms, window_ms)
-    return start, bucket_end(start, window_ms)

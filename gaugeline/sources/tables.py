@@ -69,21 +69,19 @@ def message_stream(spark: SparkSession, path: str, files_per_trigger: int | None
     return reader.parquet(path)
 
 
-def export_line_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """CSV lines landed as parquet files (file_name, line_no, line), read as a stream."""
-    reader = spark.readStream.schema(EXPORT_LINE)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
-
-
 def csv_file_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Raw CSV files under ``path`` as a stream of (file_name, line) text rows.
+    """Raw CSV files under ``path`` as a stream of (file_name, line_no, line) rows.
 
-    Each new file is read once; the file source records processed files in the
-    checkpoint, so a restart does not load a file twice.
+    Each file is read whole and cut at line feeds, so line numbers are exact
+    whatever the file size; a carriage return stays in its line and a final
+    line feed ends the last line rather than starting an empty one.  The file
+    source records processed files in the checkpoint, so a restart does not
+    load a file twice.
     """
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("wholetext", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.load(path).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
+    files = reader.load(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("text"))
+    body = F.regexp_replace("text", "\n\\z", "")
+    lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"))
+    return lines.select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")

@@ -40,7 +40,7 @@ from ..functions.timefns import floor_to, ms_to_timestamp
 from ..operators import parse as P
 from ..operators.lateness import FIVE_MINUTES_MS, LATENESS_10000_DAYS_MS
 from ..schema import MESSAGE
-from ..sources.tables import message_stream
+from ..sources.tables import csv_file_stream, message_stream
 from . import incremental as I
 from .sinks import FilePublisher, PrintSink, TableSink, fan_out
 
@@ -243,6 +243,28 @@ def start_dedupe(spark: SparkSession, source: str, target: str, checkpoint: str,
     return _writer(msgs, checkpoint, trigger).foreachBatch(handle).start()
 
 
+def start_csv_ingest(spark: SparkSession, source: str, target: str, checkpoint: str, trigger=None,
+                     files_per_trigger: int | None = None):
+    """Load new CSV files as they appear: good lines to ``<target>/readings``, bad ones to ``<target>/quarantine``.
+
+    Lines are numbered by their position in the file.  The file source
+    records every processed file in the checkpoint,
+    so a file is loaded once, also across restarts; each batch overwrites its
+    own ``batch_id`` folders, so a retried batch writes the same rows again.
+    """
+    lines = csv_file_stream(spark, source, files_per_trigger)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            P.ingest_csv_lines(batch).write.mode("overwrite").parquet(f"{target}/readings/batch_id={batch_id}")
+            P.quarantine_csv_lines(batch).write.mode("overwrite").parquet(f"{target}/quarantine/batch_id={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return _writer(lines, checkpoint, trigger).foreachBatch(handle).start()
+
+
 def start_latest_reading(spark: SparkSession, source: str, table: str, checkpoint: str, trigger=None,
                          files_per_trigger: int | None = None):
     """Merge each batch into a per-device snapshot of the newest reading (largest ts_ms, then seq).

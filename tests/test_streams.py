@@ -210,3 +210,19 @@ def test_latest_reading_does_not_depend_on_batch_boundaries(spark, small, split_
     snap = J.latest_snapshot(spark, f"{root}/devices").select("urn", "seq", "ts_ms", "value", "readings")
     four = {r.urn: _key(tuple(r)) for r in snap.collect()}
     assert one == four
+
+
+def test_csv_files_load_once_with_line_numbers(spark, tmp_path):
+    # two made-up export files; the second arrives after a restart
+    src = tmp_path / "csv"
+    src.mkdir()
+    (src / "a.csv").write_bytes("\ufeffurn,timestamp,value\r\nu,1704067200000,1.5\r\n\r\nu,x,2\r\n".encode("utf-8"))
+    root = str(tmp_path / "job")
+    J.await_all(J.start_csv_ingest(spark, str(src), root, f"{root}/cp"))
+    time.sleep(1.1)
+    (src / "b.csv").write_text("v,1704067260000,3e0\nv,1704067260001,NaN")
+    J.await_all(J.start_csv_ingest(spark, str(src), root, f"{root}/cp"))
+    good = sorted((os.path.basename(r.file_name), r.line_no, r.urn, r.value) for r in read_batches(spark, f"{root}/readings").collect())
+    bad = sorted((os.path.basename(r.file_name), r.line_no) for r in read_batches(spark, f"{root}/quarantine").collect())
+    assert [g[:3] for g in good] == [("a.csv", 2, "u"), ("b.csv", 1, "v"), ("b.csv", 2, "v")]
+    assert bad == [("a.csv", 1), ("a.csv", 4)]
