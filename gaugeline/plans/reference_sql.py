@@ -313,3 +313,61 @@ JOB_SQL = {
     "events_profile_counts": EVENTS_PROFILE_COUNTS_SQL,
     "events_late_status": EVENTS_LATE_STATUS_SQL,
 }
+
+# --- floating-point aggregates ------------------------------------------------
+# Means and variances depend on summation order; these agree with the jobs
+# within a relative tolerance rather than bit for bit.
+
+
+def _slot_stats(source: str, slot: str) -> str:
+    return f"""SELECT urn, {slot} AS slot, count(*) AS n, avg(value) AS value, min(value) AS minimum,
+       max(value) AS maximum, sum(value) AS total,
+       CASE WHEN count(*) = 1 THEN 0.0 ELSE var_samp(value) END AS variance,
+       sqrt(CASE WHEN count(*) = 1 THEN 0.0 ELSE var_samp(value) END) AS stddev
+FROM {source} GROUP BY urn, {slot}"""
+
+
+ARCHIVE_WINDOW_MEAN_SQL = f"""SELECT urn, make_timestamp({_slot('ts_ms', 300000)} * 1000) AS window_start,
+       avg(value) AS value, arg_min(ts_ms, seq) AS ts_ms, count(*) AS n
+FROM reading_archive GROUP BY urn, {_slot('ts_ms', 300000)}"""
+
+ARCHIVE_SLOT_SUMMARY_SQL = _slot_stats("reading_archive", _slot())
+
+BATCH_PROFILE_SLOTS_SQL = f"""WITH {CSV_LINES_CTE}
+{_slot_stats("csv_readings", _slot())}"""
+
+_HISTORY_CTE = f"""kept AS ({DEDUPE_ARCHIVE_SQL}),
+history AS (SELECT *, CAST(((ts_ms // 3600000) % 24 + 24) % 24 AS INTEGER) AS hour FROM kept WHERE ts_ms > 0),
+profile AS (
+  SELECT urn, hour, count(value) FILTER (WHERE isfinite(value)) AS n,
+         avg(value) FILTER (WHERE isfinite(value)) AS mean,
+         stddev_samp(value) FILTER (WHERE isfinite(value)) AS stddev
+  FROM history GROUP BY urn, hour
+)"""
+
+HOUR_OF_DAY_PROFILE_SQL = f"""WITH {_HISTORY_CTE} SELECT urn, hour, n, mean, stddev FROM profile"""
+
+SLOT_BASELINE_OUTLIERS_SQL = f"""WITH {_HISTORY_CTE}
+SELECT h.seq, h.urn, h.ts_ms, h.value, (h.value - p.mean) / p.stddev AS score
+FROM history h JOIN profile p ON h.urn = p.urn AND h.hour = p.hour
+WHERE isfinite(h.value) AND p.n >= 30 AND p.stddev > 0 AND abs(h.value - p.mean) > 3 * p.stddev"""
+
+DEVICE_DAILY_SUMMARY_SQL = f"""WITH {DEDUPED_MESSAGES_CTE},
+msg_fields AS (SELECT *, string_split(regexp_replace(payload, ',+$', ''), ',') AS f FROM deduped),
+r AS (SELECT f[1] AS urn, COALESCE({_strict_double('f[2]')}, 0.0) AS value,
+             COALESCE({_strict_long('f[3]')}, 0) AS ts_ms FROM msg_fields WHERE len(f) >= 3)
+SELECT urn, CAST(make_timestamp(ts_ms * 1000) AS DATE) AS day, count(*) AS n,
+       count(value) FILTER (WHERE isfinite(value)) AS finite_n,
+       avg(value) FILTER (WHERE isfinite(value)) AS mean,
+       min(value) FILTER (WHERE isfinite(value)) AS minimum,
+       max(value) FILTER (WHERE isfinite(value)) AS maximum
+FROM r GROUP BY 1, 2"""
+
+TOLERANT_SQL = {
+    "archive_window_mean": ARCHIVE_WINDOW_MEAN_SQL,
+    "archive_slot_summary": ARCHIVE_SLOT_SUMMARY_SQL,
+    "batch_profile_slots": BATCH_PROFILE_SLOTS_SQL,
+    "hour_of_day_profile": HOUR_OF_DAY_PROFILE_SQL,
+    "slot_baseline_outliers": SLOT_BASELINE_OUTLIERS_SQL,
+    "device_daily_summary": DEVICE_DAILY_SUMMARY_SQL,
+}
