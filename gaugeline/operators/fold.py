@@ -37,8 +37,8 @@ from pyspark.sql import types as T
 
 from . import foldsummary as fs
 
-HOT_ROWS = 1 << 17
-CHUNK_ROWS = 1 << 16
+HOT_ROWS = 1 << 21
+CHUNK_ROWS = 1 << 18
 FANOUT_BITS = 8
 BROADCAST_HOT_LIMIT = 1_000_000
 

@@ -62,7 +62,7 @@ def kth_smallest(rows: DataFrame, keys, value: str, rank: DataFrame, rank_col: s
     return state.select(*keys, _unsigned(F.col("_prefix")).alias(value))
 
 
-HOT_GROUP_ROWS = 1 << 20
+HOT_GROUP_ROWS = 1 << 21
 
 
 def lower_median(rows: DataFrame, keys, value: str, counts: DataFrame, n: str = "n",

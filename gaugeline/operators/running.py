@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 
 from .fold import _summarize_runs, _to_summary
 
-HOT_ROWS = 1 << 20
+HOT_ROWS = 1 << 22
 MAX_RUNS = 1024
 
 _OUT = "seq long, _part string, k long, running double, running_nan boolean"
