@@ -105,12 +105,25 @@ def _extra_finals(extras):
     return [(F.col(e.name)["_v"] if e.kind == "first" else F.col(e.name)).alias(e.name) for e in extras]
 
 
-def _ordinary(rows: DataFrame, keys, order, value, extras) -> DataFrame:
+def _ordinary(rows: DataFrame, keys, order, value, extras, initial: DataFrame | None = None) -> DataFrame:
     xs = F.sort_array(F.collect_list(_order_struct(order, value)))
     agg = rows.groupBy(*keys).agg(
-        fold_pairwise(xs).alias("value"), F.count(F.lit(1)).alias("n"), *_extra_exprs(extras, order)
+        xs.alias("_xs"), F.count(F.lit(1)).alias("n"), *_extra_exprs(extras, order)
     )
-    return agg.select(*keys, "value", "n", *_extra_finals(extras))
+    folded = fold_pairwise(F.col("_xs"))
+    if initial is not None:
+        agg = _join_initial(agg, initial, keys)
+        continued = F.aggregate("_xs", F.col("_acc0"), lambda acc, x: (acc + x["_v"]) / 2)
+        folded = F.when(F.col("_has0"), continued).otherwise(folded)
+    return agg.select(*keys, folded.alias("value"), "n", *_extra_finals(extras))
+
+
+def _join_initial(df: DataFrame, initial: DataFrame, keys) -> DataFrame:
+    """Attach ``_acc0`` / ``_has0`` from ``initial`` (keys + ``acc0``), matching keys null-safely."""
+    renamed = initial.select(*[F.col(k).alias(f"_i_{k}") for k in keys], F.col("acc0").alias("_acc0"))
+    cond = [F.col(k).eqNullSafe(F.col(f"_i_{k}")) for k in keys]
+    joined = df.join(renamed, cond, "left").drop(*[f"_i_{k}" for k in keys])
+    return joined.withColumn("_has0", F.col("_acc0").isNotNull() | F.isnan("_acc0"))
 
 
 @F.pandas_udf(_SUMMARY)
@@ -164,7 +177,25 @@ def _finish(value_col: Column) -> Column:
     )
 
 
-def _hot_path(rows: DataFrame, keys, order, value, extras, levels: int) -> DataFrame:
+_APPLIED = T.StructType([T.StructField("v", T.DoubleType()), T.StructField("nan", T.BooleanType())])
+
+
+@F.pandas_udf(_APPLIED)
+def _continue_from(summary: pd.DataFrame, acc0: pd.Series, has0: pd.Series, nan: pd.Series, pinf: pd.Series,
+                   ninf: pd.Series) -> pd.DataFrame:
+    from .running import _apply_run
+
+    out = []
+    for i in range(len(acc0)):
+        s = _to_summary({c: summary[c].iloc[i] for c in ("prefix", "tin", "tout", "start")})
+        state = float(acc0.iloc[i]) if bool(has0.iloc[i]) else None
+        r = _apply_run(state, (bool(nan.iloc[i]), bool(pinf.iloc[i]), bool(ninf.iloc[i])), s)
+        r = float("nan") if r is None else r
+        out.append((0.0 if math.isnan(r) else r, math.isnan(r)))
+    return pd.DataFrame(out, columns=["v", "nan"])
+
+
+def _hot_path(rows: DataFrame, keys, order, value, extras, levels: int, initial: DataFrame | None = None) -> DataFrame:
     v = F.col(value)
     finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
     run = F.expr(f"shiftright(`{order[0]}`, _shift)")
@@ -196,7 +227,13 @@ def _hot_path(rows: DataFrame, keys, order, value, extras, levels: int) -> DataF
         F.sort_array(F.collect_list(F.struct(F.col("_run").alias("r"), F.col("_s").alias("s")))).alias("_p"), *merges
     )
     top = top.withColumn("_s", _compose_runs("_p"))
-    return top.select(*keys, _finish(F.col("_s")["start"]).alias("value"), "n", *_extra_finals(extras))
+    if initial is None:
+        return top.select(*keys, _finish(F.col("_s")["start"]).alias("value"), "n", *_extra_finals(extras))
+    top = _join_initial(top, initial, keys)
+    applied = _continue_from("_s", F.coalesce("_acc0", F.lit(0.0)), "_has0", "_nan", "_pinf", "_ninf")
+    top = top.withColumn("_a", applied)
+    value_col = F.when(F.col("_a.nan"), F.lit(float("nan"))).otherwise(F.col("_a.v"))
+    return top.select(*keys, value_col.alias("value"), "n", *_extra_finals(extras))
 
 
 def pairwise_average(
@@ -209,6 +246,7 @@ def pairwise_average(
     chunk_rows: int = CHUNK_ROWS,
     sequence=None,
     bound=None,
+    initial: DataFrame | None = None,
 ) -> DataFrame:
     """Fold ``value`` pairwise in ``order`` for each group of ``keys``.
 
@@ -219,7 +257,9 @@ def pairwise_average(
     it is only computed when a hot group exists.  ``bound`` is an optional
     cheaper DataFrame with the key columns whose group sizes are at least the
     real ones (say the rows before a filter); the hot-group count runs on it
-    instead of recomputing ``rows``.  Exact for every group size; see the
+    instead of recomputing ``rows``.  ``initial`` (keys + ``acc0``) continues
+    the fold of the listed groups from an earlier accumulator instead of
+    starting from their first value.  Exact for every group size; see the
     module notes for the plan.
     """
     keys = list(keys)
@@ -233,7 +273,7 @@ def pairwise_average(
     hot = counts.where(F.col("_cnt") >= hot_rows)
     stats = hot.agg(F.count(F.lit(1)).alias("groups"), F.max("_cnt").alias("largest")).first()
     if not stats or not stats["groups"]:
-        return _ordinary(rows, keys, order, value, extras)
+        return _ordinary(rows, keys, order, value, extras, initial)
     if sequence is not None:
         hashed = sequence(hashed)
         order = ["_seq"] + order
@@ -251,7 +291,7 @@ def pairwise_average(
     shifts = spans.select("_h", shift.alias("_shift"))
     if stats["groups"] <= BROADCAST_HOT_LIMIT:
         shifts = F.broadcast(shifts)
-    ordinary = _ordinary(flagged.where(F.col("_cnt").isNull()), keys, order, value, extras)
+    ordinary = _ordinary(flagged.where(F.col("_cnt").isNull()), keys, order, value, extras, initial)
     levels = 1 + max(0, math.ceil(math.log(max(1.0, stats["largest"] / chunk_rows), 2) / FANOUT_BITS))
-    hot_result = _hot_path(hot_rows_df.join(shifts, "_h"), keys, order, value, extras, levels)
+    hot_result = _hot_path(hot_rows_df.join(shifts, "_h"), keys, order, value, extras, levels, initial)
     return ordinary.unionByName(hot_result)

@@ -84,13 +84,29 @@ def counted_readings(batch: DataFrame, spec: WindowSpec, prior_max) -> DataFrame
     return rows.withColumn("day", utc_date("window_start"))
 
 
-def _fold_fresh(rows: DataFrame, spec: WindowSpec, bound: DataFrame | None = None) -> DataFrame:
-    """Accumulators of windows with no earlier state (skew-safe for the pairwise fold)."""
-    if spec.kind != "pairwise":
-        return _fold_continued(rows, None, spec)
-    extras = [Extra("min_ts", "min", "ts_ms"), Extra("first_ts", "first", "ts_ms"), Extra("first_seq", "min", "seq")]
-    out = pairwise_average(rows, ["urn", "window_start"], extras=extras, bound=bound)
-    return out.withColumnRenamed("value", "acc")
+def _fold_pairwise(rows: DataFrame, old: DataFrame | None, bound: DataFrame | None) -> DataFrame:
+    """Window accumulators for the pairwise average: new windows start from their
+    first reading, touched windows continue from their logged accumulator; hot
+    windows are split either way (:func:`pairwise_average`)."""
+    keys = ["urn", "window_start"]
+    extras = [Extra("_min_ts", "min", "ts_ms"), Extra("_first_ts", "first", "ts_ms"), Extra("_first_seq", "min", "seq")]
+    initial = None if old is None else old.select(*keys, F.col("acc").alias("acc0"))
+    folded = pairwise_average(rows, keys, extras=extras, bound=bound, initial=initial)
+    if old is None:
+        return folded.select(*keys, F.col("value").alias("acc"), "n", F.col("_min_ts").alias("min_ts"),
+                             F.col("_first_seq").alias("first_seq"), F.col("_first_ts").alias("first_ts"))
+    prev = old.select(*[F.col(k).alias(f"_p_{k}") for k in keys], *[F.col(c).alias(f"_p_{c}") for c in _STATE_COLS])
+    cond = [F.col(k).eqNullSafe(F.col(f"_p_{k}")) for k in keys]
+    joined = folded.join(prev, cond, "left")
+    has_old = F.col("_p_n").isNotNull()
+    return joined.select(
+        *keys,
+        F.col("value").alias("acc"),
+        (F.coalesce(F.col("_p_n"), F.lit(0)) + F.col("n")).alias("n"),
+        F.least(F.col("_p_min_ts"), F.col("_min_ts")).alias("min_ts"),
+        F.when(has_old, F.col("_p_first_seq")).otherwise(F.col("_first_seq")).alias("first_seq"),
+        F.when(has_old, F.col("_p_first_ts")).otherwise(F.col("_first_ts")).alias("first_ts"),
+    )
 
 
 def _pairwise_step(acc, x):
@@ -102,7 +118,11 @@ def _int_step(acc, x):
 
 
 def _fold_continued(rows: DataFrame, old: DataFrame | None, spec: WindowSpec) -> DataFrame:
-    """Continue each touched window's accumulator with the batch's readings in seq order."""
+    """Continue each touched window's accumulator with the batch's readings in seq order.
+
+    Used for the integer mean, whose step does not compress, so a window's
+    readings of one batch are folded in one task.
+    """
     keys = ["urn", "window_start"]
     grouped = rows.groupBy(*keys).agg(
         F.sort_array(F.collect_list(_order_struct(["seq"], "value"))).alias("_xs"),
@@ -161,7 +181,10 @@ def merge_batch(batch: DataFrame, batch_id: int, spec: WindowSpec, log: str, pro
             old = latest.select(*keys, *[F.col("_s")[c].alias(c) for c in _STATE_COLS])
             if old.limit(1).count() == 0:
                 old = None
-        merged = _fold_fresh(rows, spec, bound) if old is None else _fold_continued(rows, old, spec)
+        if spec.kind == "pairwise":
+            merged = _fold_pairwise(rows, old, bound)
+        else:
+            merged = _fold_continued(rows, old, spec)
         merged = merged.withColumn("day", utc_date("window_start")).withColumn("batch_id", F.lit(batch_id))
         merged = merged.select("urn", "window_start", *_STATE_COLS, "day", "batch_id")
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -154,3 +154,17 @@ def test_running_fold_matches_the_sequential_scan(spark, hot_rows):
             gu, gw, gk, gv = got[seq]
             assert (gu, gw, gk) == (u, w, k)
             assert _same(gv, state), (urn, seq, gv, state)
+
+
+@pytest.mark.parametrize("hot_rows", [1 << 21, 3])
+def test_fold_continues_from_an_initial_accumulator(spark, hot_rows):
+    rng = random.Random(5)
+    rows = _odd_groups(rng)
+    df = spark.createDataFrame(rows, "urn string, seq long, value double").repartition(4)
+    starts = {"d1": 10.0, "d3": float("nan"), "d5": float("inf"), "d6": -2.5}
+    initial = spark.createDataFrame(list(starts.items()), "urn string, acc0 double")
+    got = {r.urn: r.value for r in pairwise_average(df, ["urn"], hot_rows=hot_rows, chunk_rows=16, initial=initial).collect()}
+    for urn in {r[0] for r in rows}:
+        vals = [v for _, _, v in sorted((r for r in rows if r[0] == urn), key=lambda r: r[1])]
+        expected = fs.fold_from(starts[urn], vals) if urn in starts else fs.fold(vals)
+        assert _same(got[urn], expected), (urn, got[urn], expected)
