@@ -5,9 +5,10 @@
 * :func:`window_int_mean` -- the integer mean used by the ETL jobs: a
   32-bit sum, truncated toward zero and saturated at each step (NaN resets it
   to 0), then integer division by the count.  The step is order dependent and
-  not contracting, so it is folded over the arrival-ordered list of each
-  group in the JVM; a group's list is bounded by the device's readings per
-  window.
+  not contracting (runs of it do not compress), so ordinary groups are folded
+  over their arrival-ordered list in the JVM, and groups above ``hot_rows``
+  stream through a sorted partition in one task whose memory does not depend
+  on the group's size.
 * :func:`window_reduce` -- a caller's two-argument reducer (a ``Column``
   lambda) applied in arrival order.  When the caller declares it
   associative, the reduction runs in two levels over ranges of the order
@@ -46,11 +47,54 @@ def int_mean_step(acc: Column, x: Column) -> Column:
     return F.greatest(F.lit(INT_MIN), F.least(F.lit(INT_MAX), total)).cast("int")
 
 
-def window_int_mean(rows: DataFrame, keys, order=("seq",), value: str = "value", first_of: str = "ts_ms") -> DataFrame:
+INT_MEAN_HOT_ROWS = 1 << 21
+
+
+def _int_mean_scan(keys):
+    """mapInPandas: rows sorted by (_part, seq) -> one integer-mean row per group."""
+    import math
+
+    import pandas as pd
+
+    def step(s, x):
+        total = s + x
+        if math.isnan(total):
+            return 0
+        if math.isinf(total):
+            return 2147483647 if total > 0 else -2147483648
+        return max(-2147483648, min(2147483647, math.trunc(total)))
+
+    def scan(batches):
+        part, s, n, first = None, 0, 0, None
+        done = []
+        for pdf in batches:
+            for p, seq, value, ts in zip(pdf["_part"], pdf["seq"], pdf["value"], pdf["ts"]):
+                if p != part:
+                    if part is not None:
+                        done.append((part, s, n, first))
+                    part, s, n, first = p, 0, 0, ts
+                s = step(s, float(value))
+                n += 1
+            if done:
+                yield pd.DataFrame(done, columns=["_part", "_sum", "n", "_first"])
+                done = []
+        if part is not None:
+            yield pd.DataFrame([(part, s, n, first)], columns=["_part", "_sum", "n", "_first"])
+
+    return scan
+
+
+def window_int_mean(rows: DataFrame, keys, order=("seq",), value: str = "value", first_of: str = "ts_ms",
+                    hot_rows: int = INT_MEAN_HOT_ROWS) -> DataFrame:
     """keys + value (integer mean as double), n and ``first_of`` at the smallest order."""
     order = list(order)
+    keys = list(keys)
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
+    hot = counts.where(F.col("_cnt") >= hot_rows).select(*keys)
+    has_hot = hot.limit(1).count() > 0
+    ordinary_rows = rows.join(hot, keys, "left_anti") if has_hot else rows
     xs = F.sort_array(F.collect_list(_order_struct(order, value)))
-    agg = rows.groupBy(*keys).agg(
+    agg = ordinary_rows.groupBy(*keys).agg(
         xs.alias("_xs"),
         F.count(F.lit(1)).alias("n"),
         F.min(_order_struct(order, first_of)).alias("_first"),
@@ -58,7 +102,20 @@ def window_int_mean(rows: DataFrame, keys, order=("seq",), value: str = "value",
     total = F.aggregate("_xs", F.lit(0).cast("int"), lambda acc, x: int_mean_step(acc, x["_v"]))
     with_total = agg.withColumn("_total", total.cast("bigint"))
     mean = F.expr("_total div n")  # integral division truncates toward zero
-    return with_total.select(*keys, mean.cast("double").alias("value"), "n", F.col("_first")["_v"].alias(first_of))
+    ordinary = with_total.select(*keys, mean.cast("double").alias("value"), "n", F.col("_first")["_v"].alias(first_of))
+    if not has_hot:
+        return ordinary
+    part = F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000")) for k in keys])
+    hot_rows_df = rows.join(F.broadcast(hot) if hot.count() <= 100_000 else hot, keys)
+    prepared = hot_rows_df.select(part.alias("_part"), F.col(order[0]).alias("seq"), F.col(value).alias("value"),
+                                  F.col(first_of).alias("ts"))
+    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scanned = prepared.repartition(parts, "_part").sortWithinPartitions("_part", "seq").mapInPandas(
+        _int_mean_scan(keys), "_part string, _sum long, n long, _first long")
+    names = hot_rows_df.select(part.alias("_part"), *keys).distinct()
+    hot_out = scanned.join(names, "_part").select(
+        *keys, F.expr("_sum div n").cast("double").alias("value"), "n", F.col("_first").alias(first_of))
+    return ordinary.unionByName(hot_out)
 
 
 def window_reduce(rows: DataFrame, keys, reducer, order=("seq",), value: str = "value",

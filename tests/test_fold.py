@@ -168,3 +168,13 @@ def test_fold_continues_from_an_initial_accumulator(spark, hot_rows):
         vals = [v for _, _, v in sorted((r for r in rows if r[0] == urn), key=lambda r: r[1])]
         expected = fs.fold_from(starts[urn], vals) if urn in starts else fs.fold(vals)
         assert _same(got[urn], expected), (urn, got[urn], expected)
+
+
+def test_int_mean_hot_groups_stream_through_one_scan(spark):
+    rng = random.Random(2)
+    rows = [(f"g{i % 3}", i, rng.choice([rng.uniform(-50, 50), 3e9, float("nan"), -1.5]), 100 + i) for i in range(3000)]
+    rng.shuffle(rows)
+    df = spark.createDataFrame(rows, "urn string, seq long, value double, ts_ms long")
+    a = {r.urn: (r.value, r.n, r.ts_ms) for r in window_int_mean(df, ["urn"]).collect()}
+    b = {r.urn: (r.value, r.n, r.ts_ms) for r in window_int_mean(df, ["urn"], hot_rows=500).collect()}
+    assert a == b and len(a) == 3
