@@ -118,13 +118,20 @@ def window_int_mean(rows: DataFrame, keys, order=("seq",), value: str = "value",
     return ordinary.unionByName(hot_out)
 
 
+REDUCE_HOT_ROWS = 1 << 21
+REDUCE_RUN_ROWS = 1 << 18
+
+
 def window_reduce(rows: DataFrame, keys, reducer, order=("seq",), value: str = "value",
-                  associative: bool = False, run_bits: int = 24) -> DataFrame:
+                  associative: bool = False, hot_rows: int = REDUCE_HOT_ROWS, run_rows: int = REDUCE_RUN_ROWS) -> DataFrame:
     """Fold ``value`` with ``reducer(acc, x)`` in ``order`` per group; keys + value, n.
 
-    With ``associative=True`` each group is first reduced per range of
-    ``2**run_bits`` order values and the partial results are reduced again in
-    order, which is exact for associative reducers.
+    Groups are reduced over their arrival-ordered list.  With
+    ``associative=True``, groups of at least ``hot_rows`` readings are first
+    reduced per contiguous range of ``order[0]`` (sized to about ``run_rows``
+    readings from the group's density) and the partial results are reduced
+    again in order, which is exact for associative reducers and keeps every
+    list bounded.
     """
     order = list(order)
     keys = list(keys)
@@ -136,12 +143,25 @@ def window_reduce(rows: DataFrame, keys, reducer, order=("seq",), value: str = "
             lambda acc, x: reducer(acc, x["_v"]),
         )
 
-    if not associative:
-        agg = rows.groupBy(*keys).agg(
+    def plain(df: DataFrame) -> DataFrame:
+        agg = df.groupBy(*keys).agg(
             F.sort_array(F.collect_list(_order_struct(order, value))).alias("_xs"), F.count(F.lit(1)).alias("n")
         )
         return agg.select(*keys, reduce_sorted(F.col("_xs")).alias("value"), "n")
-    runs = rows.withColumn("_run", F.shiftright(F.col(order[0]), run_bits))
+
+    if not associative:
+        return plain(rows)
+    stats = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_cnt"), F.min(order[0]).alias("_lo"), F.max(order[0]).alias("_hi")
+    ).where(F.col("_cnt") >= hot_rows)
+    if stats.limit(1).count() == 0:
+        return plain(rows)
+    span = (F.col("_hi") - F.col("_lo") + 1).cast("double")
+    shift = F.greatest(F.lit(0), F.floor(F.log2(span * run_rows / F.col("_cnt")))).cast("int")
+    hot = stats.select(*keys, shift.alias("_shift"))
+    ordinary = plain(rows.join(hot.select(*keys), keys, "left_anti"))
+    runs = rows.join(F.broadcast(hot) if hot.count() <= 100_000 else hot, keys).withColumn(
+        "_run", F.expr(f"shiftright(`{order[0]}`, _shift)"))
     partial = runs.groupBy(*keys, "_run").agg(
         F.sort_array(F.collect_list(_order_struct(order, value))).alias("_xs"), F.count(F.lit(1)).alias("_n")
     ).select(*keys, "_run", reduce_sorted(F.col("_xs")).alias("_r"), "_n")
@@ -149,7 +169,7 @@ def window_reduce(rows: DataFrame, keys, reducer, order=("seq",), value: str = "
         F.sort_array(F.collect_list(F.struct(F.col("_run").alias("_o0"), F.col("_r").alias("_v")))).alias("_xs"),
         F.sum("_n").alias("n"),
     )
-    return merged.select(*keys, reduce_sorted(F.col("_xs")).alias("value"), "n")
+    return ordinary.unionByName(merged.select(*keys, reduce_sorted(F.col("_xs")).alias("value"), "n"))
 
 
 def window_apply(rows: DataFrame, keys, func, schema, order=("seq",)) -> DataFrame:

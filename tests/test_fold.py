@@ -64,7 +64,7 @@ def test_window_reduce_associative_and_not(windows):
     plain = {r.urn: r.value for r in window_reduce(windows, ["urn"], lambda a, x: (a + x) / 2).collect()}
     for g, (_vals, pair, *_r) in enumerate(WINDOW_CASES):
         assert _same(plain[f"g{g}"], pair)
-    peak = {r.urn: r.value for r in window_reduce(windows, ["urn"], F.greatest, associative=True, run_bits=1).collect()}
+    peak = {r.urn: r.value for r in window_reduce(windows, ["urn"], F.greatest, associative=True, hot_rows=2, run_rows=1).collect()}
     for g, (vals, *_r) in enumerate(WINDOW_CASES):
         if not any(math.isnan(v) for v in vals):
             assert peak[f"g{g}"] == max(vals)
