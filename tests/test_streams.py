@@ -226,3 +226,28 @@ def test_csv_files_load_once_with_line_numbers(spark, tmp_path):
     bad = sorted((os.path.basename(r.file_name), r.line_no) for r in read_batches(spark, f"{root}/quarantine").collect())
     assert [g[:3] for g in good] == [("a.csv", 2, "u"), ("b.csv", 1, "v"), ("b.csv", 2, "v")]
     assert bad == [("a.csv", 1), ("a.csv", 4)]
+
+
+def test_listen_and_landing_resume_without_loss_or_duplicates(spark, tmp_path):
+    src = str(tmp_path / "src")
+    root = str(tmp_path / "job")
+    for i in range(2):
+        _land(spark, src, i)
+
+    def run():
+        J.await_all(
+            J.start_listen(spark, _source_glob(src), f"{root}/readings", f"{root}/printed", f"{root}/cp-listen"),
+            J.start_landing(spark, _source_glob(src), f"{root}/raw", f"{root}/cp-land"),
+        )
+
+    run()
+    for i in range(2, 4):
+        _land(spark, src, i)
+    run()
+    run()  # nothing new: a third start adds nothing
+    seqs = sorted(r.seq for r in read_batches(spark, f"{root}/readings").collect())
+    assert seqs == [1, 2, 3, 4, 5, 6, 7]
+    landed = sorted(r.seq for r in spark.read.parquet(f"{root}/raw").collect())
+    assert landed == [1, 2, 3, 4, 5, 6, 7]
+    printed = spark.read.text(f"{root}/printed").count()
+    assert printed == 7
