@@ -21,7 +21,7 @@ from ..operators.lateness import (
     with_watermark,
 )
 from ..operators.profile import distinct_counts
-from ..operators.quantiles import lower_median
+from ..operators.quantiles import HOT_GROUP_ROWS, lower_median
 from ..sources.tables import read_messages
 
 ANCIENT_BEFORE_MS = 1_577_836_800_000  # 2020-01-01T00:00:00Z
@@ -134,13 +134,23 @@ def frequent_devices(spark: SparkSession, folder: str, share: float = 0.01) -> D
 
 
 def device_clock_offset(spark: SparkSession, folder: str) -> DataFrame:
-    """Per device: readings, exact lower-median delay, future-stamped and pre-2020 readings."""
+    """Per device: readings, exact lower-median delay, future-stamped and pre-2020 readings.
+
+    When no device has more readings than one task sorts comfortably, one
+    aggregation computes everything; otherwise the busy devices' medians come
+    from the radix selection and are joined to the per-device counts.
+    """
     readings = _with_arrival_ms(_readings(spark, folder)).withColumn("delay", F.col("arrival_ms") - F.col("ts_ms"))
-    per_device = readings.groupBy("urn").agg(
+    counts = [
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.when(F.col("delay") < 0, 1).otherwise(0)).cast("bigint").alias("future"),
-        F.sum(F.when(F.col("ts_ms") < ANCIENT_BEFORE_MS, 1).otherwise(0)).cast("bigint").alias("ancient"),
-    )
+        count_if(F.col("delay") < 0).alias("future"),
+        count_if(F.col("ts_ms") < ANCIENT_BEFORE_MS).alias("ancient"),
+    ]
+    per_device = readings.groupBy("urn").agg(*counts)
+    if per_device.where(F.col("n") > HOT_GROUP_ROWS).limit(1).count() == 0:
+        xs = F.sort_array(F.collect_list("delay"))
+        one = readings.groupBy("urn").agg(*counts, F.element_at(xs, ((F.size(xs) + 1) / 2).cast("int")).alias("median_delay"))
+        return one.select("urn", "n", "median_delay", "future", "ancient")
     median = lower_median(readings, ["urn"], "delay", per_device).withColumnRenamed("delay", "median_delay")
     return per_device.join(median, "urn").select("urn", "n", "median_delay", "future", "ancient")
 
