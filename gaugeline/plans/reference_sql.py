@@ -371,3 +371,56 @@ TOLERANT_SQL = {
     "slot_baseline_outliers": SLOT_BASELINE_OUTLIERS_SQL,
     "device_daily_summary": DEVICE_DAILY_SUMMARY_SQL,
 }
+
+# --- streaming jobs run over the whole table ---------------------------------
+
+
+def _event_windows(source: str) -> str:
+    return f"""w AS ({_watermarked(source)}),
+kept AS (SELECT * FROM w WHERE {_status(300000, 864000000000)} <> 'dropped')
+SELECT urn, make_timestamp({_slot('ts_ms', 300000)} * 1000) AS window_start,
+       make_timestamp(({_slot('ts_ms', 300000)} + 300000) * 1000) AS window_end,
+       {_slot('ts_ms', 300000)} AS ts_ms, {_fold('value', 'seq')} AS value, count(*) AS n
+FROM kept GROUP BY urn, {_slot('ts_ms', 300000)}"""
+
+
+EVENT_WINDOW_AVERAGE_SQL = f"""WITH {PARSED_MESSAGES_CTE},
+{_event_windows('parsed')}"""
+
+EVENT_WINDOW_AVERAGE_DEDUPED_SQL = f"""WITH {PARSED_MESSAGES_CTE},
+firsts AS (SELECT correlation_id, min(seq) AS s FROM sensor_messages WHERE correlation_id IS NOT NULL GROUP BY 1),
+kept_msgs AS (SELECT p.* FROM parsed p LEFT JOIN firsts f ON p.correlation_id = f.correlation_id
+              WHERE p.correlation_id IS NULL OR p.seq = f.s),
+{_event_windows('kept_msgs')}"""
+
+ARRIVAL_WINDOW_AVERAGE_SQL = f"""WITH {PARSED_MESSAGES_CTE},
+a AS (SELECT *, epoch_us(arrival_time) // 1000 - (epoch_us(arrival_time) // 1000) % 10000 AS w FROM parsed)
+SELECT urn, make_timestamp(w * 1000) AS window_start, make_timestamp((w + 10000) * 1000) AS window_end,
+       {_fold('value', 'seq')} AS value, min(ts_ms) AS ts_ms, count(*) AS n
+FROM a GROUP BY urn, w"""
+
+RUNNING_PAIRWISE_AVERAGE_SQL = f"""WITH {PARSED_MESSAGES_CTE},
+r AS (SELECT seq, urn, {_slot('ts_ms', 300000)} AS window_start,
+             count(*) OVER (PARTITION BY urn, {_slot('ts_ms', 300000)} ORDER BY seq) AS k,
+             list(value) OVER (PARTITION BY urn, {_slot('ts_ms', 300000)} ORDER BY seq
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS xs
+      FROM parsed)
+SELECT seq, urn, window_start, k, list_reduce(xs, lambda a, x: (a + x) / 2) AS running FROM r"""
+
+DEVICE_LATEST_READING_SQL = f"""WITH {PARSED_MESSAGES_CTE}
+SELECT urn, arg_max(seq, (ts_ms, seq)) AS seq, max(ts_ms) AS ts_ms, arg_max(value, (ts_ms, seq)) AS value,
+       count(*) AS readings
+FROM parsed GROUP BY urn"""
+
+MESSAGE_LANDING_SQL = """SELECT seq, queue, correlation_id, redelivered, payload, arrival_time,
+       CAST(timezone('UTC', arrival_time) AS DATE) AS arrival_day
+FROM sensor_messages"""
+
+STREAM_SQL = {
+    "event_window_average": EVENT_WINDOW_AVERAGE_SQL,
+    "event_window_average_deduped": EVENT_WINDOW_AVERAGE_DEDUPED_SQL,
+    "arrival_window_average": ARRIVAL_WINDOW_AVERAGE_SQL,
+    "running_pairwise_average": RUNNING_PAIRWISE_AVERAGE_SQL,
+    "device_latest_reading": DEVICE_LATEST_READING_SQL,
+    "message_landing": MESSAGE_LANDING_SQL,
+}

@@ -2,8 +2,8 @@
 
 import pytest
 
-from gaugeline.plans import archive, csv, events, messages
-from gaugeline.plans.reference_sql import JOB_SQL
+from gaugeline.plans import archive, csv, events, messages, streams
+from gaugeline.plans.reference_sql import JOB_SQL, STREAM_SQL
 from gaugeline.testing.compare import compare, duckdb_rows
 
 MODULES = (messages, archive, csv, events)
@@ -30,3 +30,15 @@ def test_odd_rows(spark, odd, name):
     _, ref = duckdb_rows(JOB_SQL[name], odd)
     ok, msg = compare(rows, ref)
     assert ok, msg
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_SQL))
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_streaming_jobs(spark, data_dir, name, scale):
+    import os
+
+    folder = os.path.join(data_dir, scale)
+    rows = [tuple(r) for r in getattr(streams, name)(spark, folder).collect()]
+    _, ref = duckdb_rows(STREAM_SQL[name], folder)
+    ok, msg = compare(rows, ref)
+    assert ok, msg
