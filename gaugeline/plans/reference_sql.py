@@ -424,3 +424,19 @@ STREAM_SQL = {
     "device_latest_reading": DEVICE_LATEST_READING_SQL,
     "message_landing": MESSAGE_LANDING_SQL,
 }
+
+WINDOW_ETL_INT_MEAN_PUBLISH_SQL = f"""WITH {PARSED_MESSAGES_CTE},
+w AS ({_watermarked('parsed')}),
+kept AS (SELECT * FROM w WHERE {_status(300000, 864000000000)} <> 'dropped'),
+m AS (SELECT urn, {_slot('ts_ms', 300000)} AS ts_ms,
+             CAST(trunc({_int_mean_sum('value', 'seq')} / count(*)) AS DOUBLE) AS value
+      FROM kept GROUP BY urn, {_slot('ts_ms', 300000)})
+SELECT 'window-results' AS exchange, 'window-results' AS routing_key, urn, ts_ms, value,
+       encode(urn || ',' || printf('%.6f', value) || ',' || CAST(ts_ms AS VARCHAR)) AS body
+FROM m"""
+
+WINDOW_REDUCE_PEAK_SQL = f"""SELECT urn, {_slot('ts_ms', 300000)} AS window_start, max(value) AS value, count(*) AS n
+FROM reading_archive GROUP BY urn, {_slot('ts_ms', 300000)}"""
+
+STREAM_SQL["window_etl_int_mean_publish"] = WINDOW_ETL_INT_MEAN_PUBLISH_SQL
+JOB_SQL["window_reduce_peak"] = WINDOW_REDUCE_PEAK_SQL
