@@ -153,6 +153,21 @@ def _fold_continued(rows: DataFrame, old: DataFrame | None, spec: WindowSpec) ->
     )
 
 
+def _write_log(revisions: DataFrame, log: str, days: int) -> None:
+    """Write a batch's revisions into its (day, batch_id) partitions of the log.
+
+    Rows are first hash-partitioned on the day and a bucket of the device
+    hash, with as many buckets per day as leave every task one slice of one
+    day: a few files per day when a batch touches many days (a backfill), wide
+    parallelism when it touches one or two (a live stream).
+    """
+    parts = int(revisions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(1, parts // max(1, days))
+    spread = revisions.repartition(parts, "day", F.pmod(F.xxhash64("urn"), F.lit(buckets)))
+    (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "batch_id").parquet(log))
+
+
 def result_value(spec: WindowSpec) -> F.Column:
     """The window's value from its accumulator: the fold itself, or sum / n truncated."""
     if spec.kind == "pairwise":
@@ -187,8 +202,7 @@ def merge_batch(batch: DataFrame, batch_id: int, spec: WindowSpec, log: str, pro
             merged = _fold_continued(rows, old, spec)
         merged = merged.withColumn("day", utc_date("window_start")).withColumn("batch_id", F.lit(batch_id))
         merged = merged.select("urn", "window_start", *_STATE_COLS, "day", "batch_id")
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("day", "batch_id").parquet(log))
+        _write_log(merged, log, len(days))
     finally:
         rows.unpersist()
     batch_max = batch.agg(F.max("ts_ms")).first()[0]

@@ -40,7 +40,7 @@ from ..functions.timefns import floor_to, ms_to_timestamp
 from ..operators import parse as P
 from ..operators.lateness import FIVE_MINUTES_MS, LATENESS_10000_DAYS_MS
 from ..schema import MESSAGE
-from ..sources.tables import csv_file_stream, message_stream
+from ..sources.tables import csv_file_stream, message_stream, spread
 from . import incremental as I
 from .sinks import FilePublisher, PrintSink, TableSink, fan_out
 
@@ -80,14 +80,19 @@ def start_quarantine(spark: SparkSession, source: str, target: str, checkpoint:
 def start_listen(spark: SparkSession, source: str, results: str, printed: str, checkpoint: str,
                  publisher=None, trigger=None):
     """Every parsed reading with its outbound body and printed line, to each sink."""
-    readings = readings_stream(message_stream(spark, source), keep=("seq", "correlation_id"))
-    out = readings.select(
-        "seq", "correlation_id", "urn", "value", "ts_ms",
-        message_body("urn", "value", "ts_ms").alias("body"),
-        printed_line("urn", "value", "ts_ms").alias("printed"),
-    )
+    messages = message_stream(spark, source)
     sinks = [TableSink(results), PrintSink(printed), publisher]
-    return _writer(out, checkpoint, trigger).foreachBatch(fan_out(sinks)).start()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        readings = readings_stream(spread(batch), keep=("seq", "correlation_id"))
+        out = readings.select(
+            "seq", "correlation_id", "urn", "value", "ts_ms",
+            message_body("urn", "value", "ts_ms").alias("body"),
+            printed_line("urn", "value", "ts_ms").alias("printed"),
+        )
+        fan_out(sinks)(out, batch_id)
+
+    return _writer(messages, checkpoint, trigger).foreachBatch(handle).start()
 
 
 def start_window_average(spark: SparkSession, source: str, results: str, checkpoint: str, kind: str = "pairwise",
@@ -108,21 +113,23 @@ def start_window_average(spark: SparkSession, source: str, results: str, checkpo
     if require_sink and publisher is None:
         raise ValueError("this job publishes its results and needs a publisher sink")
     spec = I.WindowSpec(kind, window_ms, lateness_ms if time == "event" else None, time)
-    readings = readings_stream(message_stream(spark, source, files_per_trigger))
+    messages = message_stream(spark, source, files_per_trigger)
     log, progress = f"{results}/_windows", f"{results}/_progress"
     sinks = [TableSink(f"{results}/revisions"), PrintSink(printed) if printed else None, publisher]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        raw = spread(batch)
+        if dedupe:
+            raw = I.dedupe_batch(raw, batch_id, f"{results}/_ids", dedupe_horizon_ms)
+        rows = readings_stream(raw).persist()
         try:
-            rows = I.dedupe_batch(batch, batch_id, f"{results}/_ids", dedupe_horizon_ms) if dedupe else batch
             revised = I.merge_batch(rows, batch_id, spec, log, progress)
             out = _revision_rows(revised, spec)
             fan_out(sinks)(out, batch_id)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
-    return _writer(readings, checkpoint, trigger).foreachBatch(handle).start()
+    return _writer(messages, checkpoint, trigger).foreachBatch(handle).start()
 
 
 def _revision_rows(revised: DataFrame, spec) -> DataFrame:
@@ -179,19 +186,19 @@ def start_running_average(spark: SparkSession, source: str, results: str, checkp
     scanned in seq order from that accumulator.  No reading is dropped.
     """
     spec = I.WindowSpec("pairwise", window_ms, None, "event")
-    readings = readings_stream(message_stream(spark, source, files_per_trigger), keep=("seq",))
+    messages = message_stream(spark, source, files_per_trigger)
     log = f"{results}/_windows"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        rows = readings_stream(spread(batch), keep=("seq",)).persist()
         try:
-            out = I.running_batch(batch, batch_id, spec, log)
+            out = I.running_batch(rows, batch_id, spec, log)
             out.write.mode("overwrite").parquet(f"{results}/rows/batch_id={batch_id}")
             I.save_running_state(spark.read.parquet(f"{results}/rows/batch_id={batch_id}"), batch_id, spec, log)
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
-    return _writer(readings, checkpoint, trigger).foreachBatch(handle).start()
+    return _writer(messages, checkpoint, trigger).foreachBatch(handle).start()
 
 
 def start_final_average(spark: SparkSession, source: str, results: str, checkpoint: str, kind: str = "pairwise",
@@ -205,21 +212,21 @@ def start_final_average(spark: SparkSession, source: str, results: str, checkpoi
     unemitted, as in any append-mode stream.
     """
     spec = I.WindowSpec(kind, window_ms, lateness_ms, "event")
-    readings = readings_stream(message_stream(spark, source))
+    messages = message_stream(spark, source)
     log, progress = f"{results}/_windows", f"{results}/_progress"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        rows = readings_stream(spread(batch)).persist()
         try:
-            I.merge_batch(batch, batch_id, spec, log, progress)
+            I.merge_batch(rows, batch_id, spec, log, progress)
             closed = I.closed_windows(spark, batch_id, spec, log, progress)
             if closed is not None:
                 closed.select("urn", F.col("window_start").alias("ts_ms"), "value", "n").write.mode("overwrite").parquet(
                     f"{results}/final/batch_id={batch_id}")
         finally:
-            batch.unpersist()
+            rows.unpersist()
 
-    return _writer(readings, checkpoint, trigger).foreachBatch(handle).start()
+    return _writer(messages, checkpoint, trigger).foreachBatch(handle).start()
 
 
 def start_dedupe(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -273,9 +280,10 @@ def start_latest_reading(spark: SparkSession, source: str, table: str, checkpoin
     writes snapshot ``n`` with overwrite, so a retried batch rewrites the same
     snapshot from the same input.
     """
-    readings = readings_stream(message_stream(spark, source, files_per_trigger), keep=("seq",))
+    messages = message_stream(spark, source, files_per_trigger)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge(raw: DataFrame, batch_id: int) -> None:
+        batch = readings_stream(spread(raw), keep=("seq",))
         session = batch.sparkSession
         best = batch.groupBy("urn").agg(
             F.max(F.struct("ts_ms", "seq", "value")).alias("_b"), F.count(F.lit(1)).alias("readings")
@@ -288,7 +296,7 @@ def start_latest_reading(spark: SparkSession, source: str, table: str, checkpoin
                            F.col("_b.value").alias("value"), F.col("readings").cast("bigint").alias("readings"))
         snap.write.mode("overwrite").parquet(f"{table.rstrip('/')}/snapshot={batch_id:012d}")
 
-    return _writer(readings, checkpoint, trigger).foreachBatch(merge).start()
+    return _writer(messages, checkpoint, trigger).foreachBatch(merge).start()
 
 
 def latest_snapshot(spark: SparkSession, table: str, before: int | None = None):
