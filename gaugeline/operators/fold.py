@@ -22,7 +22,9 @@ Two plans are combined:
 
 Non-finite values do not need the order: any NaN, or both infinities, make the
 result NaN; otherwise any infinity is the result.  Only all-finite groups use
-the fold.
+the fold.  The hot-group summaries assume no sum of two consecutive states
+leaves the double range (values below about 8.9e307 in magnitude); the
+ordinary path replays every IEEE step and has no such bound.
 """
 
 from __future__ import annotations

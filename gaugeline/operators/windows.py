@@ -175,7 +175,10 @@ def window_reduce(rows: DataFrame, keys, reducer, order=("seq",), value: str = "
 def window_apply(rows: DataFrame, keys, func, schema, order=("seq",)) -> DataFrame:
     """Call ``func(pandas.DataFrame) -> pandas.DataFrame`` once per group, rows in ``order``.
 
-    ``schema`` is the output schema (DDL string or StructType).
+    ``schema`` is the output schema (DDL string or StructType).  The function
+    sees the whole group.  On the way back Arrow reads a pandas NaN as null, so
+    a function that must keep NaN apart from a missing value returns a flag
+    column for it.
     """
     order = list(order)
 
