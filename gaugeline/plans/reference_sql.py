@@ -440,3 +440,14 @@ FROM reading_archive GROUP BY urn, {_slot('ts_ms', 300000)}"""
 
 STREAM_SQL["window_etl_int_mean_publish"] = WINDOW_ETL_INT_MEAN_PUBLISH_SQL
 JOB_SQL["window_reduce_peak"] = WINDOW_REDUCE_PEAK_SQL
+
+EVENT_WINDOW_AVERAGE_APPEND_SQL = f"""WITH {PARSED_MESSAGES_CTE},
+w AS ({_watermarked('parsed')}),
+kept AS (SELECT * FROM w WHERE {_status(300000, 5400000)} <> 'dropped'),
+t AS (SELECT max(ts_ms) AS top FROM parsed)
+SELECT urn, {_slot('ts_ms', 300000)} AS ts_ms, {_fold('value', 'seq')} AS value, count(*) AS n
+FROM kept, t
+GROUP BY urn, {_slot('ts_ms', 300000)}, t.top
+HAVING {_slot('ts_ms', 300000)} <= t.top - 5400000 - 300000 + 1"""
+
+STREAM_SQL["event_window_average_append"] = EVENT_WINDOW_AVERAGE_APPEND_SQL

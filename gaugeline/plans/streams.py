@@ -113,9 +113,9 @@ def running_pairwise_average(spark: SparkSession, folder: str) -> DataFrame:
 def event_window_average_append(spark: SparkSession, folder: str) -> DataFrame:
     """One final pairwise average per device window once closed, with a 90-minute lateness."""
     root = scratch_dir(spark, "event-average-final")
-    J.await_all(J.start_final_average(spark, _source(folder), f"{root}/final", f"{root}/cp",
+    J.await_all(J.start_final_average(spark, _source(folder), f"{root}/results", f"{root}/cp",
                                       lateness_ms=LATENESS_90_MIN_MS))
-    return spark.read.parquet(f"{root}/final")
+    return read_batches(spark, f"{root}/results/final").select("urn", "ts_ms", "value", "n")
 
 
 def device_latest_reading(spark: SparkSession, folder: str) -> DataFrame:

@@ -202,7 +202,8 @@ def start_running_average(spark: SparkSession, source: str, results: str, checkp
 
 
 def start_final_average(spark: SparkSession, source: str, results: str, checkpoint: str, kind: str = "pairwise",
-                        window_ms: int = FIVE_MINUTES_MS, lateness_ms: int = 5_400_000, trigger=None):
+                        window_ms: int = FIVE_MINUTES_MS, lateness_ms: int = 5_400_000, trigger=None,
+                        files_per_trigger: int | None = None):
     """One final row per device window (urn, ts_ms, value, n), emitted once the watermark closes it.
 
     Readings merge into the window log as in :func:`start_window_average`
@@ -212,7 +213,7 @@ def start_final_average(spark: SparkSession, source: str, results: str, checkpoi
     unemitted, as in any append-mode stream.
     """
     spec = I.WindowSpec(kind, window_ms, lateness_ms, "event")
-    messages = message_stream(spark, source)
+    messages = message_stream(spark, source, files_per_trigger)
     log, progress = f"{results}/_windows", f"{results}/_progress"
 
     def handle(batch: DataFrame, batch_id: int) -> None:

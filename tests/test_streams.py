@@ -251,3 +251,14 @@ def test_listen_and_landing_resume_without_loss_or_duplicates(spark, tmp_path):
     assert landed == [1, 2, 3, 4, 5, 6, 7]
     printed = spark.read.text(f"{root}/printed").count()
     assert printed == 7
+
+
+def test_final_rows_do_not_depend_on_batch_boundaries(spark, small, split_messages, tmp_path):
+    one = {(r.urn, r.ts_ms): _key((r.value, r.n)) for r in streams.event_window_average_append(spark, small).collect()}
+    root = str(tmp_path / "four")
+    src = split_messages
+    query = J.start_final_average(spark, src, f"{root}/res", f"{root}/cp", lateness_ms=5_400_000, files_per_trigger=1)
+    J.await_all(query)
+    four = {(r.urn, r.ts_ms): _key((r.value, r.n)) for r in read_batches(spark, f"{root}/res/final").collect()}
+    assert read_batches(spark, f"{root}/res/final").select("batch_id").distinct().count() > 1
+    assert one == four
