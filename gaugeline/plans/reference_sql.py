@@ -451,3 +451,32 @@ GROUP BY urn, {_slot('ts_ms', 300000)}, t.top
 HAVING {_slot('ts_ms', 300000)} <= t.top - 5400000 - 300000 + 1"""
 
 STREAM_SQL["event_window_average_append"] = EVENT_WINDOW_AVERAGE_APPEND_SQL
+
+
+def _six_decimals(v: str) -> str:
+    """Text of a double with six decimals: half-up rounding of its shortest decimal form."""
+    rounded = f"ROUND(CAST(CAST({v} AS VARCHAR) AS DECIMAL(38,20)), 6)"
+    text = f"CAST(CAST({rounded} AS DECIMAL(38,6)) AS VARCHAR)"
+    negative_zero = f"(({v} < 0 OR ({v} = 0 AND 1 / {v} < 0)) AND {rounded} = 0)"
+    return (
+        f"CASE WHEN isnan({v}) THEN 'NaN' WHEN {v} = 'Infinity'::DOUBLE THEN 'Infinity' "
+        f"WHEN {v} = '-Infinity'::DOUBLE THEN '-Infinity' "
+        f"WHEN {negative_zero} THEN '-' || {text} ELSE {text} END"
+    )
+
+
+WINDOW_ETL_PUBLISH_SQL = f"""WITH {PARSED_MESSAGES_CTE},
+w AS ({_watermarked('parsed')}),
+kept AS (SELECT * FROM w WHERE {_status(300000, 864000000000)} <> 'dropped'),
+m AS (SELECT urn, {_slot('ts_ms', 300000)} AS ts_ms, {_fold('value', 'seq')} AS value
+      FROM kept GROUP BY urn, {_slot('ts_ms', 300000)})
+SELECT 'window-results' AS exchange, 'window-results' AS routing_key, urn, ts_ms,
+       encode(urn || ',' || {_six_decimals('value')} || ',' || CAST(ts_ms AS VARCHAR)) AS body
+FROM m"""
+
+STREAM_SQL["window_etl_publish"] = WINDOW_ETL_PUBLISH_SQL
+
+ENCODE_MESSAGES_SQL = f"""SELECT seq, urn || ',' || {_six_decimals('value')} || ',' || CAST(ts_ms AS VARCHAR) AS body
+FROM reading_archive"""
+
+JOB_SQL["encode_messages"] = ENCODE_MESSAGES_SQL
