@@ -454,13 +454,19 @@ STREAM_SQL["event_window_average_append"] = EVENT_WINDOW_AVERAGE_APPEND_SQL
 
 
 def _six_decimals(v: str) -> str:
-    """Text of a double with six decimals: half-up rounding of its shortest decimal form."""
-    rounded = f"ROUND(CAST(CAST({v} AS VARCHAR) AS DECIMAL(38,20)), 6)"
+    """Text of a double with six decimals: half-up rounding of its shortest decimal form.
+
+    Stated exactly for magnitudes below 1e17 (the decimal arithmetic's range);
+    larger values fall back to C formatting of the binary value.
+    """
+    small = f"CASE WHEN abs({v}) < 1e17 THEN {v} ELSE 0 END"
+    rounded = f"ROUND(CAST(CAST({small} AS VARCHAR) AS DECIMAL(38,20)), 6)"
     text = f"CAST(CAST({rounded} AS DECIMAL(38,6)) AS VARCHAR)"
     negative_zero = f"(({v} < 0 OR ({v} = 0 AND 1 / {v} < 0)) AND {rounded} = 0)"
     return (
         f"CASE WHEN isnan({v}) THEN 'NaN' WHEN {v} = 'Infinity'::DOUBLE THEN 'Infinity' "
         f"WHEN {v} = '-Infinity'::DOUBLE THEN '-Infinity' "
+        f"WHEN abs({v}) >= 1e17 THEN printf('%.6f', {v}) "
         f"WHEN {negative_zero} THEN '-' || {text} ELSE {text} END"
     )
 
@@ -480,3 +486,47 @@ ENCODE_MESSAGES_SQL = f"""SELECT seq, urn || ',' || {_six_decimals('value')} ||
 FROM reading_archive"""
 
 JOB_SQL["encode_messages"] = ENCODE_MESSAGES_SQL
+
+
+def _double_text(v: str) -> str:
+    """A double as printed readings show it: plain between 1e-3 and 1e7, else ``d.dddE<exp>``."""
+    shortest = f"CAST(abs({v}) AS VARCHAR)"
+    # significant digits of the shortest form, without sign, point, exponent or padding zeros
+    digits = (
+        f"rtrim(ltrim(regexp_replace(regexp_replace({shortest}, 'e.*$', ''), '\\.', ''), '0'), '0')"
+    )
+    exponent = (
+        f"(CASE WHEN {shortest} LIKE '%e%' THEN CAST(regexp_extract({shortest}, 'e(.*)$', 1) AS INTEGER) "
+        f"+ length(regexp_extract({shortest}, '^([0-9]*)', 1)) - 1 "
+        f"ELSE length(regexp_extract({shortest}, '^([0-9]*)', 1)) - 1 END)"
+    )
+    small_exponent = (
+        f"(CASE WHEN {shortest} LIKE '%e%' THEN CAST(regexp_extract({shortest}, 'e(.*)$', 1) AS INTEGER) "
+        f"ELSE -1 - length(regexp_extract({shortest}, '^0\\.(0*)', 1)) END)"
+    )
+    sci_exp = f"(CASE WHEN abs({v}) >= 1 THEN {exponent} ELSE {small_exponent} END)"
+    mantissa = f"substr({digits}, 1, 1) || '.' || CASE WHEN length({digits}) > 1 THEN substr({digits}, 2) ELSE '0' END"
+    sign = f"CASE WHEN {v} < 0 THEN '-' ELSE '' END"
+    return (
+        f"CASE WHEN isnan({v}) THEN 'NaN' WHEN {v} = 'Infinity'::DOUBLE THEN 'Infinity' "
+        f"WHEN {v} = '-Infinity'::DOUBLE THEN '-Infinity' "
+        f"WHEN {v} = 0 THEN CASE WHEN 1 / {v} < 0 THEN '-0.0' ELSE '0.0' END "
+        f"WHEN abs({v}) >= 0.001 AND abs({v}) < 10000000 THEN CAST({v} AS VARCHAR) "
+        f"ELSE {sign} || {mantissa} || 'E' || CAST({sci_exp} AS VARCHAR) END"
+    )
+
+
+RENDER_READINGS_SQL = f"""SELECT seq, 'SensorData{{urn=''' || urn || ''', value=' || {_double_text('value')} ||
+       ', time=' || strftime(make_timestamp(ts_ms * 1000), '%a %b %d %H:%M:%S UTC %Y') || '}}' AS line
+FROM reading_archive"""
+
+JOB_SQL["render_readings"] = RENDER_READINGS_SQL
+
+LISTEN_READINGS_SQL = f"""WITH {PARSED_MESSAGES_CTE}
+SELECT seq, correlation_id, urn, value, ts_ms,
+       urn || ',' || {_six_decimals('value')} || ',' || CAST(ts_ms AS VARCHAR) AS body,
+       'SensorData{{urn=''' || urn || ''', value=' || {_double_text('value')} ||
+       ', time=' || strftime(make_timestamp(ts_ms * 1000), '%a %b %d %H:%M:%S UTC %Y') || '}}' AS printed
+FROM parsed"""
+
+STREAM_SQL["listen_readings"] = LISTEN_READINGS_SQL
