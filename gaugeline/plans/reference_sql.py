@@ -530,3 +530,25 @@ SELECT seq, correlation_id, urn, value, ts_ms,
 FROM parsed"""
 
 STREAM_SQL["listen_readings"] = LISTEN_READINGS_SQL
+
+FREQUENT_DEVICES_SQL = f"""WITH {PARSED_MESSAGES_CTE},
+c AS (SELECT urn, count(*) AS readings FROM parsed GROUP BY urn)
+SELECT urn, readings FROM c WHERE readings >= 0.01 * (SELECT count(*) FROM parsed)"""
+
+DEVICE_READING_COUNTS_SQL = f"""WITH {PARSED_MESSAGES_CTE}
+SELECT urn, count(*) AS readings FROM parsed GROUP BY urn"""
+
+PUBLISHED_READINGS_SQL = f"""WITH {PARSED_MESSAGES_CTE}
+SELECT 'window-results' AS exchange, 'window-results' AS routing_key,
+       encode(urn || ',' || {_six_decimals('value')} || ',' || CAST(ts_ms AS VARCHAR)) AS body
+FROM parsed"""
+
+PRINTED_READINGS_SQL = f"""WITH {PARSED_MESSAGES_CTE}
+SELECT 'SensorData{{urn=''' || urn || ''', value=' || {_double_text('value')} ||
+       ', time=' || strftime(make_timestamp(ts_ms * 1000), '%a %b %d %H:%M:%S UTC %Y') || '}}' AS line
+FROM parsed"""
+
+JOB_SQL["frequent_devices"] = FREQUENT_DEVICES_SQL
+JOB_SQL["device_reading_counts"] = DEVICE_READING_COUNTS_SQL
+STREAM_SQL["publish_sink"] = PUBLISHED_READINGS_SQL
+STREAM_SQL["print_sink"] = PRINTED_READINGS_SQL

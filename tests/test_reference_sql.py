@@ -10,7 +10,7 @@ MODULES = (messages, archive, csv, events)
 
 
 def _job(name):
-    for m in MODULES:
+    for m in MODULES + (streams,):
         if hasattr(m, name):
             return getattr(m, name)
     raise KeyError(name)
