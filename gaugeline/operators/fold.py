@@ -83,11 +83,28 @@ def fold_pairwise(xs: Column) -> Column:
     )
 
 
+def first_by(col: str, order) -> Column:
+    """Value of ``col`` at the smallest ``order``.
+
+    With one order column this is ``min_by``, whose buffer is two primitives,
+    so Spark keeps a hash aggregate; a struct minimum (needed for several
+    order columns) would fall back to a sort-based aggregate.
+    """
+    order = list(order)
+    if len(order) == 1:
+        return F.min_by(col, order[0])
+    return F.min(_order_struct(order, col))["_v"]
+
+
 def _extra_exprs(extras, order):
     out = []
     for e in extras:
         if e.kind == "first":
-            out.append(F.min(_order_struct(order, e.column)).alias(e.name))
+            if len(order) == 1:
+                out.append(F.min_by(e.column, order[0]).alias(e.name))
+                out.append(F.min(order[0]).alias(f"{e.name}__o"))
+            else:
+                out.append(F.min(_order_struct(order, e.column)).alias(e.name))
         elif e.kind in ("min", "max", "sum"):
             out.append(getattr(F, e.kind)(e.column).alias(e.name))
         else:
@@ -95,16 +112,26 @@ def _extra_exprs(extras, order):
     return out
 
 
-def _extra_merges(extras):
+def _extra_merges(extras, order):
     out = []
     for e in extras:
+        if e.kind == "first" and len(order) == 1:
+            out.append(F.min_by(e.name, f"{e.name}__o").alias(e.name))
+            out.append(F.min(f"{e.name}__o").alias(f"{e.name}__o"))
+            continue
         fn = {"first": F.min, "min": F.min, "max": F.max, "sum": F.sum}[e.kind]
         out.append(fn(e.name).alias(e.name))
     return out
 
 
-def _extra_finals(extras):
-    return [(F.col(e.name)["_v"] if e.kind == "first" else F.col(e.name)).alias(e.name) for e in extras]
+def _extra_finals(extras, order):
+    out = []
+    for e in extras:
+        if e.kind == "first" and len(order) > 1:
+            out.append(F.col(e.name)["_v"].alias(e.name))
+        else:
+            out.append(F.col(e.name).alias(e.name))
+    return out
 
 
 def _ordinary(rows: DataFrame, keys, order, value, extras, initial: DataFrame | None = None) -> DataFrame:
@@ -117,7 +144,7 @@ def _ordinary(rows: DataFrame, keys, order, value, extras, initial: DataFrame |
         agg = _join_initial(agg, initial, keys)
         continued = F.aggregate("_xs", F.col("_acc0"), lambda acc, x: (acc + x["_v"]) / 2)
         folded = F.when(F.col("_has0"), continued).otherwise(folded)
-    return agg.select(*keys, folded.alias("value"), "n", *_extra_finals(extras))
+    return agg.select(*keys, folded.alias("value"), "n", *_extra_finals(extras, order))
 
 
 def _join_initial(df: DataFrame, initial: DataFrame, keys) -> DataFrame:
@@ -215,7 +242,7 @@ def _hot_path(rows: DataFrame, keys, order, value, extras, levels: int, initial:
         F.max("_nan").alias("_nan"),
         F.max("_pinf").alias("_pinf"),
         F.max("_ninf").alias("_ninf"),
-        *_extra_merges(extras),
+        *_extra_merges(extras, order),
     ]
     for _ in range(levels - 1):
         cur = (
@@ -230,12 +257,12 @@ def _hot_path(rows: DataFrame, keys, order, value, extras, levels: int, initial:
     )
     top = top.withColumn("_s", _compose_runs("_p"))
     if initial is None:
-        return top.select(*keys, _finish(F.col("_s")["start"]).alias("value"), "n", *_extra_finals(extras))
+        return top.select(*keys, _finish(F.col("_s")["start"]).alias("value"), "n", *_extra_finals(extras, order))
     top = _join_initial(top, initial, keys)
     applied = _continue_from("_s", F.coalesce("_acc0", F.lit(0.0)), "_has0", "_nan", "_pinf", "_ninf")
     top = top.withColumn("_a", applied)
     value_col = F.when(F.col("_a.nan"), F.lit(float("nan"))).otherwise(F.col("_a.v"))
-    return top.select(*keys, value_col.alias("value"), "n", *_extra_finals(extras))
+    return top.select(*keys, value_col.alias("value"), "n", *_extra_finals(extras, order))
 
 
 def pairwise_average(

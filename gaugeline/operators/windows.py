@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from .fold import Extra, _order_struct
+from .fold import Extra, _order_struct, first_by
 
 INT_MIN = -2147483648.0
 INT_MAX = 2147483647.0
@@ -36,9 +36,9 @@ def window_mean(rows: DataFrame, keys, order=("seq",), value: str = "value", fir
     agg = rows.groupBy(*keys).agg(
         F.avg(value).alias("value"),
         F.count(F.lit(1)).alias("n"),
-        F.min(_order_struct(order, first_of)).alias("_first"),
+        first_by(first_of, order).alias("_first"),
     )
-    return agg.select(*keys, "value", "n", F.col("_first")["_v"].alias(first_of))
+    return agg.select(*keys, "value", "n", F.col("_first").alias(first_of))
 
 
 def int_mean_step(acc: Column, x: Column) -> Column:
@@ -97,12 +97,12 @@ def window_int_mean(rows: DataFrame, keys, order=("seq",), value: str = "value",
     agg = ordinary_rows.groupBy(*keys).agg(
         xs.alias("_xs"),
         F.count(F.lit(1)).alias("n"),
-        F.min(_order_struct(order, first_of)).alias("_first"),
+        first_by(first_of, order).alias("_first"),
     )
     total = F.aggregate("_xs", F.lit(0).cast("int"), lambda acc, x: int_mean_step(acc, x["_v"]))
     with_total = agg.withColumn("_total", total.cast("bigint"))
     mean = F.expr("_total div n")  # integral division truncates toward zero
-    ordinary = with_total.select(*keys, mean.cast("double").alias("value"), "n", F.col("_first")["_v"].alias(first_of))
+    ordinary = with_total.select(*keys, mean.cast("double").alias("value"), "n", F.col("_first").alias(first_of))
     if not has_hot:
         return ordinary
     part = F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000")) for k in keys])

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.timefns import floor_to, utc_date
-from ..operators.fold import Extra, _order_struct, pairwise_average
+from ..operators.fold import Extra, _order_struct, first_by, pairwise_average
 from ..operators.lateness import lateness_status, with_watermark
 from ..operators.running import running_pairwise, running_pairwise_from
 from ..operators.windows import int_mean_step
@@ -128,7 +128,8 @@ def _fold_continued(rows: DataFrame, old: DataFrame | None, spec: WindowSpec) ->
         F.sort_array(F.collect_list(_order_struct(["seq"], "value"))).alias("_xs"),
         F.count(F.lit(1)).alias("_n"),
         F.min("ts_ms").alias("_min_ts"),
-        F.min(_order_struct(["seq"], "ts_ms")).alias("_first"),
+        F.min("seq").alias("_first_seq"),
+        first_by("ts_ms", ["seq"]).alias("_first_ts"),
     )
     if old is None:
         old = rows.sparkSession.createDataFrame(
@@ -148,8 +149,8 @@ def _fold_continued(rows: DataFrame, old: DataFrame | None, spec: WindowSpec) ->
         F.when(has_old, cont).otherwise(fresh).alias("acc"),
         (F.coalesce(F.col("n"), F.lit(0)) + F.col("_n")).alias("n"),
         F.least(F.col("min_ts"), F.col("_min_ts")).alias("min_ts"),
-        F.when(has_old, F.col("first_seq")).otherwise(F.col("_first")["_o0"]).alias("first_seq"),
-        F.when(has_old, F.col("first_ts")).otherwise(F.col("_first")["_v"]).alias("first_ts"),
+        F.when(has_old, F.col("first_seq")).otherwise(F.col("_first_seq")).alias("first_seq"),
+        F.when(has_old, F.col("first_ts")).otherwise(F.col("_first_ts")).alias("first_ts"),
     )
 
 
