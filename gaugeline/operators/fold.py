@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ship_package
 from . import foldsummary as fs
 
 HOT_ROWS = 1 << 21
@@ -294,6 +295,7 @@ def pairwise_average(
     keys = list(keys)
     order = list(order)
     extras = list(extras)
+    ship_package(rows.sparkSession)
     needed = list(dict.fromkeys(keys + order + [value] + [e.column for e in extras]))
     rows = rows.select(*needed)
     hashed = rows.withColumn("_h", F.xxhash64(*[F.col(k) for k in keys]))

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import ship_package
 from .fold import _summarize_runs, _to_summary
 
 HOT_ROWS = 1 << 22
@@ -125,6 +126,7 @@ def running_pairwise(rows: DataFrame, keys, order: str = "seq", value: str = "va
     """``rows`` (keys, order, value) -> keys + order + k + running, one row per reading."""
     keys = list(keys)
     spark = rows.sparkSession
+    ship_package(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = rows.select(*keys, order, value).withColumn("_h", F.xxhash64(*[F.col(k) for k in keys]))
     part = F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000")) for k in keys])
@@ -193,6 +195,7 @@ def running_pairwise_from(rows: DataFrame, keys, start: DataFrame, order: str =
     """
     keys = list(keys)
     spark = rows.sparkSession
+    ship_package(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     part = F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000")) for k in keys])
     renamed = start.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "acc0", "k0")

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..session import checkpoint_root, ship_package
 from .fold import Extra, _order_struct, first_by
 
 INT_MIN = -2147483648.0
@@ -105,6 +105,7 @@ def window_int_mean(rows: DataFrame, keys, order=("seq",), value: str = "value",
     ordinary = with_total.select(*keys, mean.cast("double").alias("value"), "n", F.col("_first").alias(first_of))
     if not has_hot:
         return ordinary
+    ship_package(rows.sparkSession)
     part = F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000")) for k in keys])
     hot_rows_df = rows.join(F.broadcast(hot) if hot.count() <= 100_000 else hot, keys)
     prepared = hot_rows_df.select(part.alias("_part"), F.col(order[0]).alias("seq"), F.col(value).alias("value"),
@@ -188,6 +189,7 @@ def window_apply(rows: DataFrame, keys, func, schema, order=("seq",)) -> DataFra
     # An explicit hash partitioning on the keys is kept as is (AQE does not
     # coalesce it), so small inputs still spread their groups over all Python
     # workers; the grouping then needs no further shuffle.
+    ship_package(rows.sparkSession)
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(parts, *keys).groupBy(*keys).applyInPandas(ordered, schema)
 

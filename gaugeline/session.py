@@ -63,3 +63,32 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
 def table_path(folder: str, table: str) -> str:
     """Path of a named parquet table inside a data folder."""
     return os.path.join(folder, f"{table}.parquet")
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make the package importable by Python workers (once per context).
+
+    Operators that run pandas functions on executors call this before they
+    build their plan: the package is zipped and added with ``addPyFile``, so
+    executors import it whatever their own ``PYTHONPATH`` says.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="gaugeline-pkg-")
+    archive = os.path.join(folder, "gaugeline.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.join("gaugeline", os.path.relpath(path, package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
