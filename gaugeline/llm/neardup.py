@@ -6,15 +6,15 @@ from Poisson processes: the shingles' arrivals are generated in order of time
 and stop once they can no longer change the signature.
 
 Equal texts are one class, so copies cost nothing.  Texts that share a band
-are linked in three passes, none of which lists all pairs of a group:
+are linked in two passes, and neither lists the pairs of a group:
 
 1. each text is compared with the first text of its band group;
-2. texts still apart from their group's main component are compared with the
-   likeliest partner in every other component of the group;
-3. whatever remains apart is compared with every partner that the signatures
-   leave possible.
+2. texts still apart from their group's main component are compared with all
+   other components of the group, block by block; a block returns no more
+   links than connect its texts.
 
-Every link is verified on the whole texts.
+Every link is verified on the whole texts.  Signatures only rule out pairs
+that are four standard errors below the limit.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .components import components
-from .store import stored
+from .store import rows_with, stored
 from .texthash import mix, shingles, words
 
 
@@ -40,7 +40,7 @@ class Settings:
     bands: int = 24
     rows: int = 6
     #: Groups are compared in blocks of this many texts.
-    block: int = 1000
+    block: int = 500
     #: Signatures may understate a pair's similarity by this much (four standard errors).
     slack: float = 0.14
 
@@ -100,25 +100,27 @@ def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, n
 
 
 def sketch(texts: DataFrame, settings: Settings) -> DataFrame:
-    """``(id, bands array<bigint>, marks binary)`` of every text that has words.
+    """``(id, h1, h2, bands array<bigint>, marks binary)`` of every text.
 
-    ``marks`` holds one byte of each signature component.
+    ``h1`` and ``h2`` pass through.  ``marks`` holds one byte of each signature
+    component.  A text without words has no bands.
     """
     bands, rows, size = settings.bands, settings.rows, settings.shingle_words
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         salt = np.arange(bands, dtype=np.uint64)
         for batch in batches:
-            out = []
-            for key, text in zip(batch["id"], batch["text"], strict=True):
+            found, marks = [], []
+            for text in batch["text"]:
                 items, times = weighted_shingles(text, size)
-                if len(items):
-                    own = signature(items, times, bands * rows)
-                    band = shingles_of_rows(own.reshape(bands, rows), salt)
-                    out.append((key, band.view(np.int64), (own >> np.uint64(40)).astype(np.uint8).tobytes()))
-            yield pd.DataFrame(out, columns=["id", "bands", "marks"])
+                own = signature(items, times, bands * rows)
+                band = shingles_of_rows(own.reshape(bands, rows), salt) if len(items) else own[:0]
+                found.append(band.view(np.int64))
+                marks.append((own >> np.uint64(40)).astype(np.uint8).tobytes())
+            yield batch[["id", "h1", "h2"]].assign(bands=found, marks=marks)
 
-    return texts.select("id", "text").mapInPandas(run, "id bigint, bands array<bigint>, marks binary")
+    schema = "id bigint, h1 bigint, h2 bigint, bands array<bigint>, marks binary"
+    return texts.select("id", "h1", "h2", "text").mapInPandas(run, schema)
 
 
 def shingles_of_rows(parts: np.ndarray, salt: np.ndarray) -> np.ndarray:
@@ -148,50 +150,87 @@ def verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFram
     return pairs.join(left, "a").join(right, "b").mapInPandas(check, "a bigint, b bigint")
 
 
-def _across(members: DataFrame, settings: Settings, every: bool) -> DataFrame:
-    """Likely pairs between the components of each band group.
+def _dealt(members: DataFrame, block: int) -> DataFrame:
+    """Deal each band group to blocks in which texts of different components meet.
 
-    ``members`` has (band, id, marks, component).  Texts outside a group's
-    main component meet all its texts, block by block.  Each gets its
-    likeliest partner in every other component, or all possible ones if
-    ``every``.
+    ``members`` has ``band``, ``id`` and ``component``.  Groups with one
+    component are left out.  Every text is a target in its own block; texts
+    outside the main component are also probes, sent to all target blocks.
     """
-    block, cut = settings.block, settings.similarity - settings.slack
-    groups = members.groupBy("band").agg(
+    main = members.groupBy("band").agg(
         F.min("component").alias("main"), F.max("component").alias("_far"), F.count("*").alias("n")
     )
-    open_groups = stored(groups.where("main <> _far").drop("_far"), "groups")
-    rows = stored(members.join(open_groups, "band"), "apart")
+    rows = members.join(main.where("main <> _far").drop("_far"), "band")
     outer = rows.where("component <> main").groupBy("band").agg(F.count("*").alias("k"))
-    rows = rows.join(outer, "band").withColumns(
-        {"n_blocks": F.ceil(F.col("n") / block).cast("int"), "k_blocks": F.ceil(F.col("k") / block).cast("int")}
-    )
-    spot = lambda blocks: F.pmod(F.hash("id"), F.col(blocks))
-    kept = ["band", "id", "marks", "component"]
-    targets = rows.select(
-        *kept, F.lit(False).alias("probe"), spot("n_blocks").alias("t"), F.explode(F.expr("sequence(0, k_blocks - 1)")).alias("p")
-    )
-    probes = rows.where("component <> main").select(
-        *kept, F.lit(True).alias("probe"), F.explode(F.expr("sequence(0, n_blocks - 1)")).alias("t"), spot("k_blocks").alias("p")
-    )
+    rows = rows.join(outer, "band")
+    rows = rows.withColumns({f"{c}_blocks": F.ceil(F.col(c) / block).cast("int") for c in ("n", "k")})
+
+    def placed(df: DataFrame, probe: bool) -> DataFrame:
+        own, other = ("k", "n") if probe else ("n", "k")
+        spots = {own: F.pmod(F.hash("id"), F.col(f"{own}_blocks")), other: F.explode(F.expr(f"sequence(0, {other}_blocks - 1)"))}
+        return df.select(*members.columns, F.lit(probe).alias("probe"), spots["n"].alias("t"), spots["k"].alias("p"))
+
+    return placed(rows, False).unionByName(placed(rows.where("component <> main"), True))
+
+
+def _alike(marks: np.ndarray, mark: np.ndarray) -> np.ndarray:
+    """Estimated similarity from one-byte marks, which agree by chance once in 256."""
+    return ((marks == mark).mean(axis=1) - 1 / 256) * 256 / 255
+
+
+def similar_to(one: tuple, others: list[tuple], least: float) -> np.ndarray:
+    """Which of ``others`` reach the similarity with ``one``."""
+    sizes = np.array([len(x[0]) for x in others])
+    flat = np.concatenate([x[0] for x in others])
+    at = np.minimum(np.searchsorted(one[0], flat), len(one[0]) - 1)
+    shared = np.add.reduceat((one[0][at] == flat).astype(np.int64), np.cumsum(sizes) - sizes)
+    similar = shared / (len(one[0]) + sizes - shared) >= least
+    # without repeated shingles this is the probability Jaccard index already
+    once = one[1].max() == 1
+    for i, other in enumerate(others):
+        if not once or other[1].max() > 1:
+            similar[i] = probability_jaccard(one, other) >= least
+    return similar
+
+
+def _across(members: DataFrame, texts: DataFrame, settings: Settings) -> DataFrame:
+    """Links between the components of each band group.
+
+    ``members`` has (band, id, marks, component).  Only texts whose marks
+    leave a partner possible are fetched and compared.
+    """
+    cut, least, size = settings.similarity - settings.slack, settings.similarity, settings.shingle_words
+
+    def possible(batch: pd.DataFrame) -> pd.DataFrame:
+        probe, group = batch["probe"].to_numpy(), batch["component"].to_numpy()
+        marks = np.frombuffer(b"".join(batch["marks"]), np.uint8).reshape(len(batch), -1)
+        goals, met = np.flatnonzero(~probe), np.zeros(len(batch), bool)
+        for i in np.flatnonzero(probe):
+            near = goals[(group[goals] != group[i]) & (_alike(marks[goals], marks[i]) >= cut)]
+            met[near] = True
+            met[i] |= len(near) > 0
+        return batch.loc[met, ["band", "id"]]
 
     def compare(batch: pd.DataFrame) -> pd.DataFrame:
-        probe = batch["probe"].to_numpy()
+        probe, ids = batch["probe"].to_numpy(), batch["id"].to_numpy()
         marks = np.frombuffer(b"".join(batch["marks"]), np.uint8).reshape(len(batch), -1)
-        ids, group = batch["id"].to_numpy(), batch["component"].to_numpy()
-        others, goal, own = marks[~probe], ids[~probe], group[~probe]
-        found = []
-        for mark, a, component in zip(marks[probe], ids[probe], group[probe], strict=True):
-            alike = ((others == mark).mean(axis=1) - 1 / 256) * 256 / 255
-            near = np.flatnonzero((own != component) & (alike >= cut))
-            if not every and len(near):
-                near = near[np.argsort(-alike[near], kind="stable")]
-                near = near[np.unique(own[near], return_index=True)[1]]
-            found += [(max(a, b), min(a, b)) for b in goal[near]]
+        sets = [weighted_shingles(t, size) for t in batch["text"]]
+        _, part = np.unique(batch["component"].to_numpy(), return_inverse=True)
+        goals, label, found = np.flatnonzero(~probe), np.arange(part.max() + 1), []
+        for i in np.flatnonzero(probe):
+            near = goals[(label[part[goals]] != label[part[i]]) & (_alike(marks[goals], marks[i]) >= cut)]
+            if len(near):
+                near = near[similar_to(sets[i], [sets[j] for j in near], least)]
+            joined, first = np.unique(label[part[near]], return_index=True)
+            found += [(ids[i], ids[j]) for j in near[first]]
+            label[np.isin(label, joined)] = label[part[i]]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    both = targets.unionByName(probes)
-    return both.groupBy("band", "t", "p").applyInPandas(compare, "a bigint, b bigint").distinct()
+    rows = stored(members, "apart")
+    block = ["band", "t", "p"]
+    left = _dealt(rows, settings.block).groupBy(block).applyInPandas(possible, "band bigint, id bigint").distinct()
+    rows = rows.join(stored(left, "possible"), ["band", "id"]).join(texts, "id")
+    return _dealt(stored(rows, "compared"), settings.block).groupBy(block).applyInPandas(compare, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -203,29 +242,25 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
     must be unique; other columns of ``docs`` are ignored.
     """
     ship_package(docs.sparkSession)
-    print_of = [F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(7), F.col("text")).alias("h2")]
-    marked = docs.where("text IS NOT NULL").select("doc_id", *print_of)
-    classes = stored(marked.groupBy("h1", "h2").agg(F.min("doc_id").alias("id")), "classes")
-    members = marked.join(classes, ["h1", "h2"]).select("doc_id", "id")
-    texts = docs.select(F.col("doc_id").alias("id"), "text").join(classes.select("id"), "id")
-    sketches = stored(sketch(texts, settings), "sketches")
+    texts = docs.select(F.col("doc_id").alias("id"), "text").where("text IS NOT NULL")
+    prints = {"h1": F.xxhash64("text"), "h2": F.xxhash64(F.lit(7), "text")}
+    every = stored(sketch(texts.withColumns(prints), settings), "sketches")
+    classes = stored(every.groupBy("h1", "h2").agg(F.min("id").alias("id")), "classes")
+    members = every.select(F.col("id").alias("doc_id"), "h1", "h2").join(classes, ["h1", "h2"]).select("doc_id", "id")
+    sketches = every.join(classes.select("id"), "id", "left_semi")
 
     rows = sketches.select("id", F.explode("bands").alias("band"))
     groups = rows.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
     shared = stored(rows.join(groups, "band"), "shared")
     alike = stored(shared.select("id").distinct(), "alike")
-    texts = stored(docs.select(F.col("doc_id").alias("id"), "text").join(alike, "id"), "texts")
+    texts = stored(rows_with(texts, alike, "id"), "texts")
     marks = sketches.select("id", "marks").join(alike, "id")
     pairs = shared.where("id <> first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct()
     links = stored(verified(pairs, texts, settings), "links")
     found = components(links)
-    for every in (False, True):
-        placed = marks.join(found, "id", "left").withColumn("component", F.coalesce("component_id", "id"))
-        apart = shared.select("band", "id").join(placed.select("id", "marks", "component"), "id")
-        more = stored(verified(_across(apart, settings, every), texts, settings), "links")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            found = components(links)
+    placed = marks.join(found, "id", "left").select("id", "marks", F.coalesce("component_id", "id").alias("component"))
+    apart = shared.select("band", "id").join(placed, "id")
+    found = components(links.unionByName(stored(_across(apart, texts, settings), "links")))
     grouped = members.join(found, "id", "left").select("doc_id", F.coalesce("component_id", "id").alias("group_id"))
     alone = docs.where("text IS NULL").select("doc_id", F.col("doc_id").alias("group_id"))
     return grouped.unionByName(alone).withColumn("kept", F.col("doc_id") == F.col("group_id"))

@@ -171,8 +171,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: Settings = Setting
     vectors = word_vectors(docs, settings)
     marks = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     counts = {r[0]: r[1] for r in marks.groupBy("quality").count().collect()}
+    # a bounded sample, so the documents stay where they are
     chosen = bounded_sample(marks, "quality", "doc_id", settings.sample)
-    rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(chosen, "doc_id").select("text", "quality")
+    rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").select("text", "quality")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -39,6 +39,19 @@ def bounded_sample(df: DataFrame, stratum: str, key: str, limit: int) -> DataFra
     return df.where(F.col(stratum).isNotNull() & (draw < share))
 
 
+#: Ids up to this many are broadcast (16 MB of keys); more are joined with a shuffle.
+BROADCAST_IDS = 2_000_000
+
+
+def rows_with(table: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """Rows of ``table`` whose ``key`` is in ``ids``, without moving the table if the ids are few.
+
+    ``ids`` must be cheap to count, such as a stored table.
+    """
+    few = ids.count() <= BROADCAST_IDS
+    return table.join(F.broadcast(ids) if few else ids, key, "left_semi")
+
+
 def fold_of(key: str, folds: int) -> F.Column:
     """Fold number of a row: CRC-32 of the key's text modulo ``folds``."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds

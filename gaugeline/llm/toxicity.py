@@ -128,8 +128,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settin
     """
     ship_package(docs.sparkSession)
     marks = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # a bounded sample, so the documents stay where they are
     chosen = bounded_sample(marks, "toxic", "doc_id", settings.sample)
-    rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(chosen, "doc_id").select("text", "toxic")
+    rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
