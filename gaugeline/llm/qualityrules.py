@@ -28,10 +28,10 @@ WINDOW = 5
 
 #: Signals compared with their group's fences, per word so that long texts are not penalised.
 SIGNALS = {
-    "symbol_rate": "n_symbols / n_words",
-    "word_length": "word_chars / n_words",
-    "dup_line_rate": "n_dup_lines / n_words",
-    "repeat_rate": "n_repeat_words / n_words",
+    "symbol_rate": "try_divide(n_symbols, n_words)",
+    "word_length": "try_divide(word_chars, n_words)",
+    "dup_line_rate": "try_divide(n_dup_lines, n_words)",
+    "repeat_rate": "try_divide(n_repeat_words, n_words)",
 }
 
 

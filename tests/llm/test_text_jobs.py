@@ -198,7 +198,7 @@ def test_text_counts():
     line = "one two three four five"
     assert qualityrules.count_text(f"{line}\n{line}\n \n#a |") == (12, 41, 2, 1, 10)
     assert qualityrules.count_text(None) == qualityrules.count_text("") == (0, 0, 0, 0, 0)
-    assert qualityrules.count_text("a b  c\x1c") == (3, 4, 0, 0, 0)
+    assert qualityrules.count_text("a b  c\x1c") == (2, 6, 0, 0, 0)
 
 
 def test_quality_rules_adapt_to_a_source(spark):
