@@ -203,8 +203,8 @@ def test_text_counts():
 
 def test_quality_rules_adapt_to_a_source(spark):
     rng = np.random.default_rng(8)
-    rows = [(i, phrase(rng, 40) + " |" * (12 if i % 2 else 0), "en", "table" if i % 2 else "prose") for i in range(600)]
-    rows += [(900, phrase(rng, 40) + " |" * 12, "en", "prose"), (901, None, None, None), (902, "a b", "xx", "prose")]
+    rows = [(i, phrase(rng, 40).replace(" ", "| " if i % 2 else " "), "en", "table" if i % 2 else "prose") for i in range(600)]
+    rows += [(900, phrase(rng, 40).replace(" ", "| "), "en", "prose"), (901, None, None, None), (902, "a b", "xx", "prose")]
     got = qualityrules.judge_quality(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string"))
     kept = {r.doc_id: r.kept for r in got.collect()}
     assert all(kept[i] for i in range(600))
