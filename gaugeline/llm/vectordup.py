@@ -97,7 +97,8 @@ class Index:
 
 def fit_index(sample: np.ndarray, rows: int, settings: Settings) -> Index:
     """Fit both quantisers on ``sample``; ``rows`` is the number of vectors to index."""
-    lists = int(np.clip(np.sqrt(rows), 1, min(settings.most_lists, max(1, len(sample) // 8))))
+    # few, large lists: a vector is sent to every list it probes
+    lists = int(np.clip(np.sqrt(rows) / 4, 1, min(settings.most_lists, max(1, len(sample) // 8))))
     centres = cluster(sample, lists)
     rest = sample - centres[nearest(sample, centres)]
     edges = np.linspace(0, sample.shape[1], min(settings.subspaces, sample.shape[1]) + 1).astype(int)
