@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from .timefns import ms_to_timestamp
 
-PRINT_TIME_FORMAT = "EEE MMM dd HH:mm:ss 'UTC' yyyy"
 
 
 def _col(c) -> Column:
@@ -39,7 +38,11 @@ def message_bytes(urn, value, ts_ms) -> Column:
 def utc_print_time(ts_ms) -> Column:
     """Calendar text of an epoch-millisecond instant in UTC, e.g. ``Mon Jan 01 00:00:07 UTC 2024``."""
     wall_clock = F.convert_timezone(None, F.lit("UTC"), ms_to_timestamp(ts_ms))
-    return F.date_format(wall_clock, PRINT_TIME_FORMAT)
+    # Formatting a wall-clock time passes through the session zone, where the hour may not exist;
+    # only the date is formatted, and the hour is taken from the time's own text.
+    day = F.to_date(wall_clock)
+    time = F.regexp_extract(wall_clock.cast("string"), r" (\d\d:\d\d:\d\d)", 1)
+    return F.concat(F.date_format(day, "EEE MMM dd "), time, F.date_format(day, " 'UTC' yyyy"))
 
 
 def printed_line(urn, value, ts_ms) -> Column:

@@ -235,6 +235,7 @@ def _hot_path(rows: DataFrame, keys, order, value, extras, levels: int, initial:
         F.max(F.isnan(v)).alias("_nan"),
         F.max(v == F.lit(float("inf"))).alias("_pinf"),
         F.max(v == F.lit(float("-inf"))).alias("_ninf"),
+        F.max(v.isNull()).alias("_null"),
         *_extra_exprs(extras, order),
     )
     cur = level1.withColumn("_s", _summarize_runs(F.transform("_xs", lambda x: x["_v"]))).drop("_xs")
@@ -243,6 +244,7 @@ def _hot_path(rows: DataFrame, keys, order, value, extras, levels: int, initial:
         F.max("_nan").alias("_nan"),
         F.max("_pinf").alias("_pinf"),
         F.max("_ninf").alias("_ninf"),
+        F.max("_null").alias("_null"),
         *_extra_merges(extras, order),
     ]
     for _ in range(levels - 1):
@@ -258,12 +260,14 @@ def _hot_path(rows: DataFrame, keys, order, value, extras, levels: int, initial:
     )
     top = top.withColumn("_s", _compose_runs("_p"))
     if initial is None:
-        return top.select(*keys, _finish(F.col("_s")["start"]).alias("value"), "n", *_extra_finals(extras, order))
+        # as in an ordinary group, a missing value leaves the result missing
+        whole = F.when(~F.col("_null"), _finish(F.col("_s")["start"]))
+        return top.select(*keys, whole.alias("value"), "n", *_extra_finals(extras, order))
     top = _join_initial(top, initial, keys)
     applied = _continue_from("_s", F.coalesce("_acc0", F.lit(0.0)), "_has0", "_nan", "_pinf", "_ninf")
     top = top.withColumn("_a", applied)
     value_col = F.when(F.col("_a.nan"), F.lit(float("nan"))).otherwise(F.col("_a.v"))
-    return top.select(*keys, value_col.alias("value"), "n", *_extra_finals(extras, order))
+    return top.select(*keys, F.when(~F.col("_null"), value_col).alias("value"), "n", *_extra_finals(extras, order))
 
 
 def pairwise_average(

@@ -210,19 +210,29 @@ def window_reduce_peak(spark: SparkSession, folder: str) -> DataFrame:
     return out.select("urn", F.col("_wstart").alias("window_start"), "value", "n")
 
 
-_CHANGES_SCHEMA = "urn string, window_start bigint, seq bigint, ts_ms bigint, value double, previous double"
+_CHANGES_SCHEMA = "urn string, window_start bigint, seq bigint, ts_ms bigint, value double, previous double, nan boolean, previous_nan boolean"
 
 
 def _value_changes(pdf: pd.DataFrame) -> pd.DataFrame:
     """Readings whose value differs from the previous reading of the window (the first always counts)."""
     prev = pdf["value"].shift(1)
-    changed = prev.isna() | (pdf["value"] != prev)
+    same = (pdf["value"] == prev) | (pdf["value"].isna() & prev.isna())
+    changed = ~same | (pdf.index == 0)
     out = pdf.loc[changed, ["urn", "_wstart", "seq", "ts_ms", "value"]].copy()
     out["previous"] = prev[changed]
-    return out.rename(columns={"_wstart": "window_start"})
+    # stored readings always have a value, so a missing one here is not-a-number
+    return out.assign(nan=out["value"].isna(), previous_nan=out["previous"].isna() & (out.index > 0)).rename(
+        columns={"_wstart": "window_start"}
+    )
 
 
 def window_apply_changes(spark: SparkSession, folder: str) -> DataFrame:
     """A caller's function per device and one-minute slot: here the readings that change the value."""
     rows = read_archive(spark, folder, ["seq", "urn", "value", "ts_ms"]).withColumn("_wstart", minute_slot("ts_ms"))
-    return window_apply(rows, ["urn", "_wstart"], _value_changes, _CHANGES_SCHEMA)
+    out = window_apply(rows, ["urn", "_wstart"], _value_changes, _CHANGES_SCHEMA)
+    nan = F.lit(float("nan"))
+    return out.select(
+        "urn", "window_start", "seq", "ts_ms",
+        F.when(F.col("nan"), nan).otherwise(F.col("value")).alias("value"),
+        F.when(F.col("previous_nan"), nan).otherwise(F.col("previous")).alias("previous"),
+    )

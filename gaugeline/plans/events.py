@@ -30,7 +30,10 @@ def events_as_readings(events: DataFrame) -> DataFrame:
     )
     late = F.pmod(F.col("event_id"), F.lit(10)) == 0
     df = df.withColumn("arrival_ms", F.col("ts_ms") + F.when(late, F.lit(DELAY_MS)).otherwise(F.lit(0)))
-    return df.withColumn("seq", (F.col("arrival_ms") - F.lit(EPOCH_2024_MS)) * F.lit(1_000_000) + F.col("event_id"))
+    # arrival more than 292 years from 2024 takes the end of the range, in event_id order
+    ms = F.greatest(F.lit(-9_200_000_000_000), F.least(F.lit(9_200_000_000_000), F.col("arrival_ms") - F.lit(EPOCH_2024_MS)))
+    ms = F.when(F.col("arrival_ms").isNotNull(), ms)
+    return df.withColumn("seq", ms * F.lit(1_000_000) + F.col("event_id"))
 
 
 def events_window_average(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,10 +62,10 @@ def dedupe_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def _flag_repeats(df: DataFrame) -> DataFrame:
     """``_repeat``: an earlier row has the same non-null correlation_id (one shuffle by ID)."""
-    with_id = df.where(F.col("correlation_id").isNotNull())
-    first = F.min("seq").over(Window.partitionBy("correlation_id"))
-    flagged = with_id.withColumn("_repeat", F.col("seq") > first)
-    return flagged.unionByName(df.where(F.col("correlation_id").isNull()).withColumn("_repeat", F.lit(False)))
+    # rows without an ID are spread by seq, so they need neither a second scan nor one common task
+    alone = F.when(F.col("correlation_id").isNull(), F.col("seq"))
+    first = F.min("seq").over(Window.partitionBy("correlation_id", alone))
+    return df.withColumn("_repeat", F.col("correlation_id").isNotNull() & (F.col("seq") > first))
 
 
 def delivery_quality_by_queue(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,10 +111,15 @@ def approx_devices_per_day(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _delay() -> F.Column:
+    """Arrival minus device time, at most the largest 64-bit number: a device time may lie at the far end of the range."""
+    return F.coalesce(F.try_subtract("arrival_ms", "ts_ms"), F.lit(2**63 - 1))
+
+
 def arrival_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Per queue: exact count and approximate p50/p90/p99 of arrival minus device time."""
     readings = _with_arrival_ms(_readings(spark, folder))
-    delay = F.col("arrival_ms") - F.col("ts_ms")
+    delay = _delay()
     q = readings.groupBy("queue").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(delay, [0.5, 0.9, 0.99], 10000).alias("_q"),
@@ -140,7 +145,7 @@ def device_clock_offset(spark: SparkSession, folder: str) -> DataFrame:
     aggregation computes everything; otherwise the busy devices' medians come
     from the radix selection and are joined to the per-device counts.
     """
-    readings = _with_arrival_ms(_readings(spark, folder)).withColumn("delay", F.col("arrival_ms") - F.col("ts_ms"))
+    readings = _with_arrival_ms(_readings(spark, folder)).withColumn("delay", _delay())
     counts = [
         F.count(F.lit(1)).alias("n"),
         count_if(F.col("delay") < 0).alias("future"),
@@ -177,8 +182,9 @@ def queue_minute_throughput(spark: SparkSession, folder: str) -> DataFrame:
 def retransmission_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per device: parsed messages, repeats caught by correlation ID and repeated payloads missed by it."""
     msgs = read_messages(spark, folder, ["seq", "correlation_id", "payload"])
-    parsed = P.parsed_readings(msgs, keep=("seq", "correlation_id", "payload"))
-    flagged = _flag_repeats(parsed)
+    # an ID's first delivery counts even if it is too short to be parsed
+    parsed = P.parse_messages(msgs, keep=("seq", "correlation_id", "payload"))
+    flagged = _flag_repeats(parsed).where(F.col("parse_error").isNull())
     per_payload = flagged.groupBy("urn", "payload").agg(
         F.count(F.lit(1)).alias("_m"),
         F.sum(F.col("_repeat").cast("int")).alias("_r"),

@@ -12,17 +12,24 @@ import os
 import tempfile
 import uuid
 
+from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 _LOCAL_SCRATCH: str | None = None
 
 
-def build_session(master: str = "local[*]", app: str = "gaugeline", partitions: int = 8) -> SparkSession:
-    """Create (or return) a session with the settings the jobs are tuned for."""
+def build_session(master: str | None = None, app: str = "gaugeline", partitions: int | None = None) -> SparkSession:
+    """Create (or return) a session with the settings the jobs are tuned for.
+
+    The master and the number of shuffle partitions are the caller's, as given
+    here or to ``spark-submit``; a session without either runs locally.
+    """
+    submitted = SparkConf().get("spark.master", None)
+    builder = SparkSession.builder.master(master or submitted or "local[*]")
+    if partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(partitions))
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app)
-        .config("spark.sql.shuffle.partitions", str(partitions))
+        builder.appName(app)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")

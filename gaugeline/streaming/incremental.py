@@ -32,7 +32,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.timefns import floor_to, utc_date
+from ..functions.timefns import DAY_MS, floor_to
 from ..operators.fold import Extra, _order_struct, first_by, pairwise_average
 from ..operators.lateness import lateness_status, with_watermark
 from ..operators.running import running_pairwise, running_pairwise_from
@@ -51,6 +51,17 @@ class WindowSpec:
     clock: str = "event"  # "event" (ts_ms) or "arrival" (arrival_time)
 
 
+#: Log partition of windows before 1970, after 2100 or without a start: faulty clocks can't make a folder each.
+OTHER_DAYS = -1
+
+
+def window_day() -> F.Column:
+    """Log partition of a window: the number of its UTC day since 1970."""
+    start = F.col("window_start")
+    plausible = start.between(0, 47_482 * DAY_MS)
+    return F.when(plausible, F.floor(start / F.lit(DAY_MS)).cast("int")).otherwise(F.lit(OTHER_DAYS))
+
+
 def _path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -81,7 +92,7 @@ def counted_readings(batch: DataFrame, spec: WindowSpec, prior_max) -> DataFrame
         status = lateness_status(F.col("ts_ms"), F.col("wm"), spec.window_ms, spec.lateness_ms)
         rows = marked.where(status != "dropped").drop("wm")
     rows = rows.withColumn("window_start", _window_start(spec))
-    return rows.withColumn("day", utc_date("window_start"))
+    return rows.withColumn("day", window_day())
 
 
 def _fold_pairwise(rows: DataFrame, old: DataFrame | None, bound: DataFrame | None) -> DataFrame:
@@ -188,7 +199,7 @@ def merge_batch(batch: DataFrame, batch_id: int, spec: WindowSpec, log: str, pro
     try:
         bound = batch.withColumn("window_start", _window_start(spec))
         # the touched days, from all readings of the batch (a superset of the counted ones)
-        days = [r.day for r in bound.select(utc_date("window_start").alias("day")).distinct().collect()]
+        days = [r.day for r in bound.select(window_day().alias("day")).distinct().collect()]
         old = None
         if days and _path_exists(spark, log):
             history = spark.read.parquet(log).where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
@@ -201,7 +212,7 @@ def merge_batch(batch: DataFrame, batch_id: int, spec: WindowSpec, log: str, pro
             merged = _fold_pairwise(rows, old, bound)
         else:
             merged = _fold_continued(rows, old, spec)
-        merged = merged.withColumn("day", utc_date("window_start")).withColumn("batch_id", F.lit(batch_id))
+        merged = merged.withColumn("day", window_day()).withColumn("batch_id", F.lit(batch_id))
         merged = merged.select("urn", "window_start", *_STATE_COLS, "day", "batch_id")
         _write_log(merged, log, len(days))
     finally:
@@ -225,31 +236,21 @@ def latest_windows(spark: SparkSession, log: str, spec: WindowSpec) -> DataFrame
     return out.withColumn("value", result_value(spec))
 
 
-def dedupe_batch(batch: DataFrame, batch_id: int, ids_log: str, horizon_ms: int) -> DataFrame:
+def dedupe_batch(batch: DataFrame, batch_id: int, ids_log: str) -> DataFrame:
     """The batch without redeliveries: first delivery per correlation ID, across batches.
 
-    IDs seen by earlier batches are kept in a log partitioned by arrival day
-    and batch id; only the days within ``horizon_ms`` of this batch's first
-    arrival are read back.  Deliveries without an ID all pass.
+    All IDs of earlier batches are kept, however long ago they came, in a log
+    partitioned by batch.  Deliveries without an ID all pass.
     """
     from ..operators.dedupe import first_per_key
 
     spark = batch.sparkSession
-    with_id = batch.where(F.col("correlation_id").isNotNull())
-    firsts = first_per_key(with_id)
-    earliest = batch.agg(F.min("arrival_time")).first()[0]
-    if earliest is not None and _path_exists(spark, ids_log):
-        horizon_days = horizon_ms // 86_400_000 + 1
-        seen = (
-            spark.read.parquet(ids_log)
-            .where((F.col("batch_id") < batch_id)
-                   & (F.col("arrival_day") >= F.date_sub(F.lit(earliest.date()), horizon_days)))
-            .select("correlation_id")
-        )
+    firsts = first_per_key(batch.where(F.col("correlation_id").isNotNull()))
+    if _path_exists(spark, ids_log):
+        seen = spark.read.parquet(ids_log).where(F.col("batch_id") < batch_id).select("correlation_id")
         firsts = firsts.join(seen, "correlation_id", "left_anti")
-    day = F.to_date(F.convert_timezone(None, F.lit("UTC"), "arrival_time"))
-    ids = firsts.select("correlation_id", day.alias("arrival_day"), F.lit(batch_id).alias("batch_id"))
-    ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("arrival_day", "batch_id").parquet(ids_log)
+    ids = firsts.select("correlation_id", F.lit(batch_id).alias("batch_id"))
+    ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(ids_log)
     return firsts.unionByName(batch.where(F.col("correlation_id").isNull()))
 
 
@@ -262,7 +263,7 @@ def running_batch(batch: DataFrame, batch_id: int, spec: WindowSpec, log: str) -
     """
     spark = batch.sparkSession
     keys = ["urn", "window_start"]
-    rows = batch.withColumn("window_start", _window_start(spec)).withColumn("day", utc_date("window_start"))
+    rows = batch.withColumn("window_start", _window_start(spec)).withColumn("day", window_day())
     days = [r.day for r in rows.select("day").distinct().collect()]
     old = None
     if days and _path_exists(spark, log):
@@ -283,7 +284,7 @@ def save_running_state(out: DataFrame, batch_id: int, spec: WindowSpec, log: str
     keys = ["urn", "window_start"]
     last = out.groupBy(*keys).agg(F.max_by(F.struct("k", "running"), "seq").alias("_l"))
     state = last.select(*keys, F.col("_l.running").alias("acc"), F.col("_l.k").alias("n"),
-                        utc_date("window_start").alias("day"), F.lit(batch_id).alias("batch_id"))
+                        window_day().alias("day"), F.lit(batch_id).alias("batch_id"))
     state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(log)
 
 
@@ -312,10 +313,11 @@ def closed_windows(spark: SparkSession, batch_id: int, spec: WindowSpec, log: st
     if lo is not None and hi <= lo:
         return None
     cond = F.col("window_start") <= F.lit(hi)
-    day_cond = F.col("day") <= F.to_date(F.timestamp_millis(F.lit(max(hi, -62135596800000))))
+    day_cond = F.col("day") <= hi // DAY_MS
     if lo is not None:
         cond = cond & (F.col("window_start") > F.lit(lo))
-        day_cond = day_cond & (F.col("day") >= F.to_date(F.timestamp_millis(F.lit(lo))))
+        day_cond = day_cond & (F.col("day") >= lo // DAY_MS)
+    day_cond = day_cond | (F.col("day") == OTHER_DAYS)
     history = spark.read.parquet(log).where(day_cond & (F.col("batch_id") <= batch_id)).where(cond)
     keys = ["urn", "window_start"]
     latest = history.groupBy(*keys).agg(F.max_by(F.struct(*_STATE_COLS), "batch_id").alias("_s"))
@@ -323,6 +325,6 @@ def closed_windows(spark: SparkSession, batch_id: int, spec: WindowSpec, log: st
     return out.withColumn("value", result_value(spec))
 
 
-def deduped_batch_rows(batch: DataFrame, batch_id: int, target: str, ids_log: str, horizon_ms: int) -> None:
+def deduped_batch_rows(batch: DataFrame, batch_id: int, target: str, ids_log: str) -> None:
     """Write the batch without redeliveries to ``target/batch_id=<n>``."""
-    dedupe_batch(batch, batch_id, ids_log, horizon_ms).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+    dedupe_batch(batch, batch_id, ids_log).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")

@@ -46,7 +46,6 @@ from .sinks import FilePublisher, PrintSink, TableSink, fan_out
 
 TEN_SECONDS_MS = 10_000
 ARRIVAL_SLACK_MS = 600_000
-DEDUPE_HORIZON_MS = 7 * 86_400_000
 
 
 
@@ -98,7 +97,7 @@ def start_listen(spark: SparkSession, source: str, results: str, printed: str, c
 def start_window_average(spark: SparkSession, source: str, results: str, checkpoint: str, kind: str = "pairwise",
                          window_ms: int = FIVE_MINUTES_MS, lateness_ms: int = LATENESS_10000_DAYS_MS,
                          time: str = "event", printed: str | None = None, publisher=None, require_sink=False,
-                         trigger=None, dedupe: bool = False, dedupe_horizon_ms: int = DEDUPE_HORIZON_MS,
+                         trigger=None, dedupe: bool = False,
                          files_per_trigger: int | None = None):
     """Per device and tumbling window, the order-dependent aggregate revised as readings arrive.
 
@@ -108,7 +107,8 @@ def start_window_average(spark: SparkSession, source: str, results: str, checkpo
     results table (``ts_ms`` is the window start for event time, the smallest
     device time for arrival time), the printer and the publisher; the window
     state lives in ``<results>/_windows``.  With ``dedupe`` redeliveries are
-    removed first (first delivery per correlation ID).
+    removed first (first delivery per correlation ID).  Messages with too few
+    fields are set aside in ``<results>/quarantine``.
     """
     if require_sink and publisher is None:
         raise ValueError("this job publishes its results and needs a publisher sink")
@@ -120,7 +120,9 @@ def start_window_average(spark: SparkSession, source: str, results: str, checkpo
     def handle(batch: DataFrame, batch_id: int) -> None:
         raw = spread(batch)
         if dedupe:
-            raw = I.dedupe_batch(raw, batch_id, f"{results}/_ids", dedupe_horizon_ms)
+            raw = I.dedupe_batch(raw, batch_id, f"{results}/_ids")
+        short = P.quarantine_messages(batch.drop("batch_id"))
+        short.write.mode("overwrite").parquet(f"{results}/quarantine/batch_id={batch_id}")
         rows = readings_stream(raw).persist()
         try:
             revised = I.merge_batch(rows, batch_id, spec, log, progress)
@@ -231,11 +233,11 @@ def start_final_average(spark: SparkSession, source: str, results: str, checkpoi
 
 
 def start_dedupe(spark: SparkSession, source: str, target: str, checkpoint: str,
-                 horizon_ms: int = DEDUPE_HORIZON_MS, trigger=None):
+                 trigger=None):
     """Deliveries without redeliveries, one folder per batch under ``target`` (envelope schema).
 
     The lowest-seq delivery of each correlation ID is kept; IDs seen by
-    earlier batches (within ``horizon_ms`` of arrival) are remembered in
+    earlier batches are remembered in
     ``<target>/../<name>_ids``; deliveries without an ID all pass.
     """
     msgs = message_stream(spark, source)
@@ -244,7 +246,7 @@ def start_dedupe(spark: SparkSession, source: str, target: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            I.deduped_batch_rows(batch, batch_id, target, ids_log, horizon_ms)
+            I.deduped_batch_rows(batch, batch_id, target, ids_log)
         finally:
             batch.unpersist()
 
