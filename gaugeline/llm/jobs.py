@@ -13,7 +13,7 @@ from .packing import pack_documents
 from .pieces import decode_ids, encode_texts, read_pieces
 from .quality import fit_quality, score_quality
 from .qualityrules import judge_quality
-from .store import fold_of, read_table, stored
+from .store import fold_of, read_table
 from .toxicity import fit_toxicity, grade_toxicity
 from .urlrules import Rule, judge_urls
 from .vectordup import near_vectors
@@ -53,8 +53,7 @@ def score_documents(spark: SparkSession, folder: str) -> DataFrame:
 def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document, with the length and digest of the text they decode to."""
     pieces = read_pieces(tokenizer_file("piece_bpe_32k.model"))
-    encoded = stored(encode_texts(read_table(spark, folder, "documents"), pieces), "encoded")
-    whole = decode_ids(encoded, pieces)
+    whole = decode_ids(encode_texts(read_table(spark, folder, "documents"), pieces), pieces)
     return whole.select(
         "doc_id", "ids", F.length("decoded").cast("bigint").alias("decoded_chars"), F.sha2("decoded", 256).alias("decoded_sha256")
     )

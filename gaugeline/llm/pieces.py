@@ -1,25 +1,27 @@
-"""SentencePiece encoding and decoding as relational operations.
+"""SentencePiece encoding and decoding.
 
-Texts are cut into words, which no piece crosses, and every distinct word is
-encoded once: its substrings are joined to the piece table, the matches form a
-lattice, and a fold over the word's positions keeps the best path to each.
+Texts are cut into words, which no piece crosses.  The pieces found in a word
+form a lattice, and a fold over its positions keeps the best path to each.
+Every task encodes a word once and remembers it, so texts are never moved.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from .store import stored
 
 SPACE = "▁"
-#: A cut before each run of space marks and around line feeds, which occur in no longer piece.
-CUT = f"(?<=[^{SPACE}])(?={SPACE})|(?<=\n)|(?=\n)"
+#: A cut before each run of space marks.
+CUT = re.compile(f"(?<=[^{SPACE}])(?={SPACE})")
+CACHED_WORDS = 400_000
 
 
 def read_pieces(model: str) -> list[tuple[str, int, float]]:
@@ -40,60 +42,72 @@ def read_pieces(model: str) -> list[tuple[str, int, float]]:
     return [(sp.id_to_piece(i), i, scores[i]) for i in plain] + [(sp.id_to_piece(i), i, 0.0) for i in every if sp.is_byte(i)]
 
 
-def encode_words(words: DataFrame, pieces: list[tuple[str, int, float]]) -> DataFrame:
-    """``(word, ids)`` of the best path through each distinct word's lattice.
+class WordEncoder:
+    """Best paths through the lattices of words, with a cache of recent words.
 
     A character without a piece of its own becomes its UTF-8 bytes, at a score
     below every piece's.  Of equally good paths the one with the longer last
     piece wins.
     """
-    spark = words.sparkSession
-    plain = [p for p in pieces if not (len(p[0]) == 6 and p[0].startswith("<0x"))]
-    first_byte = min(p[1] for p in pieces if p[0].startswith("<0x") and len(p[0]) == 6)
-    longest, unknown = max(len(p[0]) for p in plain), min(p[2] for p in plain) - 10
-    # the piece table is the model's vocabulary, which does not grow with the data
-    table = F.broadcast(spark.createDataFrame(plain, "part string, id int, score double"))
-    spots = words.select("word", F.explode(F.expr("sequence(1, length(word))")).alias("start"))
-    spans = spots.select(
-        "word", "start", F.explode(F.expr(f"sequence(1, least({longest}, length(word) - start + 1))")).alias("size")
-    )
-    parts = spans.withColumn("part", F.expr("substring(word, start, size)")).join(table, "part", "left").where("id IS NOT NULL OR size = 1")
-    as_bytes = F.expr(
-        f"transform(sequence(0, octet_length(part) - 1), i -> CAST(conv(substring(hex(part), 2 * i + 1, 2), 16, 10) AS INT) + {first_byte})"
-    )
-    edge = F.struct(
-        (F.col("start") - 1).alias("start"),
-        F.coalesce("score", F.lit(unknown)).alias("score"),
-        F.when(F.col("id").isNotNull(), F.array("id")).otherwise(as_bytes).alias("ids"),
-    )
-    ends = parts.groupBy("word", (F.col("start") + F.col("size") - 1).alias("end")).agg(F.collect_list(edge).alias("edges"))
-    lattice = ends.groupBy("word").agg(F.sort_array(F.collect_list(F.struct("end", "edges"))).alias("ends"))
-    # the state holds, for every position so far, the best score, the piece's start and all ids up to there
-    path = lambda best, e: (
-        f"named_struct('score', element_at({best}, {e}.start + 1).score + {e}.score, 'start', -{e}.start,"
-        f" 'ids', concat(element_at({best}, {e}.start + 1).ids, {e}.ids))"
-    )
-    fold = (
-        "aggregate(ends, array(named_struct('score', 0D, 'start', 0, 'ids', CAST(array() AS array<int>))),"
-        f" (best, at) -> concat(best, array(array_max(transform(at.edges, e -> {path('best', 'e')})))),"
-        " best -> element_at(best, -1).ids)"
-    )
-    return lattice.select("word", F.expr(fold).alias("ids"))
+
+    def __init__(self, pieces: list[tuple[str, int, float]]):
+        is_byte = lambda piece: len(piece) == 6 and piece.startswith("<0x")
+        self.table = {p: (i, s) for p, i, s in pieces if not is_byte(p)}
+        self.first_byte = min(i for p, i, _ in pieces if is_byte(p))
+        self.longest = max(map(len, self.table))
+        self.unknown = min(s for _, s in self.table.values()) - 10
+        self.known: dict[str, bytes] = {}
+
+    def path(self, word: str) -> bytes:
+        """Ids of the best path, as 32-bit numbers."""
+        table, scores, steps = self.table, [0.0], []
+        for end in range(1, len(word) + 1):
+            best, step = -math.inf, (end - 1, None)
+            for start in range(max(0, end - self.longest), end):
+                found = table.get(word[start:end])
+                if found and scores[start] + found[1] > best:
+                    best, step = scores[start] + found[1], (start, found[0])
+            if word[end - 1] not in table and scores[end - 1] + self.unknown > best:
+                best, step = scores[end - 1] + self.unknown, (end - 1, None)
+            scores.append(best)
+            steps.append(step)
+        ids, end = [], len(word)
+        while end:
+            start, piece = steps[end - 1]
+            own = [piece] if piece is not None else [b + self.first_byte for b in word[start:end].encode()]
+            ids.append(own)
+            end = start
+        return np.array([i for own in reversed(ids) for i in own], np.int32).tobytes()
+
+    def __call__(self, text: str | None) -> np.ndarray:
+        if not text:
+            return np.zeros(0, np.int32)
+        if "  " in text or text[0] == " " or SPACE in text:
+            words = CUT.split(SPACE + text.replace(" ", SPACE))
+        else:
+            words = [SPACE + w for w in text.split(" ")]
+        known = self.known
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        for word in words:
+            if word not in known:
+                known[word] = self.path(word)
+        return np.frombuffer(b"".join([known[w] for w in words]), np.int32)
 
 
 def encode_texts(docs: DataFrame, pieces: list[tuple[str, int, float]]) -> DataFrame:
     """``(doc_id, ids)`` of every row of ``docs``.
 
-    Null and empty texts have no ids.  ``doc_id`` must be unique; other
-    columns are ignored.
+    Null and empty texts have no ids.  Other columns are ignored.
     """
-    marked = F.concat(F.lit(SPACE), F.translate("text", " ", SPACE))
-    cut = docs.where("text <> ''").select("doc_id", F.posexplode(F.split(marked, CUT)).alias("pos", "word")).where("word <> ''")
-    known = stored(encode_words(cut.select("word").distinct(), pieces), "words")
-    joined = cut.join(known, "word")
-    whole = joined.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("pos", "ids"))).alias("parts"))
-    empty = docs.where("text IS NULL OR text = ''").select("doc_id", F.expr("CAST(array() AS array<int>)").alias("ids"))
-    return whole.select("doc_id", F.flatten("parts.ids").alias("ids")).unionByName(empty)
+    ship_package(docs.sparkSession)
+
+    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        own = WordEncoder(pieces)
+        for batch in texts:
+            yield pd.Series([own(t) for t in batch], dtype="object")
+
+    return docs.select("doc_id", F.pandas_udf(encode, "array<int>")("text").alias("ids"))
 
 
 def decode_ids(encoded: DataFrame, pieces: list[tuple[str, int, float]]) -> DataFrame:
