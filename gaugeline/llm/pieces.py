@@ -52,28 +52,34 @@ class WordEncoder:
 
     def __init__(self, pieces: list[tuple[str, int, float]]):
         is_byte = lambda piece: len(piece) == 6 and piece.startswith("<0x")
-        self.table = {p: (i, s) for p, i, s in pieces if not is_byte(p)}
+        plain = {p: (i, s) for p, i, s in pieces if not is_byte(p)}
+        # beginnings of pieces are in the table too, without an id
+        self.table = {p[:n]: (None, 0.0) for p in plain for n in range(1, len(p))} | plain
         self.first_byte = min(i for p, i, _ in pieces if is_byte(p))
-        self.longest = max(map(len, self.table))
-        self.unknown = min(s for _, s in self.table.values()) - 10
+        self.unknown = min(s for _, s in plain.values()) - 10
         self.known: dict[str, bytes] = {}
 
     def path(self, word: str) -> bytes:
         """Ids of the best path, as 32-bit numbers."""
-        table, scores, steps = self.table, [0.0], []
-        for end in range(1, len(word) + 1):
-            best, step = -math.inf, (end - 1, None)
-            for start in range(max(0, end - self.longest), end):
+        table, size = self.table, len(word)
+        scores, steps = [0.0] + [-math.inf] * size, [(0, None)] * (size + 1)
+        for start in range(size):
+            base = scores[start]
+            for end in range(start + 1, size + 1):
                 found = table.get(word[start:end])
-                if found and scores[start] + found[1] > best:
-                    best, step = scores[start] + found[1], (start, found[0])
-            if word[end - 1] not in table and scores[end - 1] + self.unknown > best:
-                best, step = scores[end - 1] + self.unknown, (end - 1, None)
-            scores.append(best)
-            steps.append(step)
+                if found and found[0] is not None:
+                    score, step = base + found[1], (start, found[0])
+                elif end == start + 1:
+                    score, step = base + self.unknown, (start, None)
+                else:
+                    score = -math.inf
+                if score > scores[end]:
+                    scores[end], steps[end] = score, step
+                if not found:  # no longer piece starts like this
+                    break
         ids, end = [], len(word)
         while end:
-            start, piece = steps[end - 1]
+            start, piece = steps[end]
             own = [piece] if piece is not None else [b + self.first_byte for b in word[start:end].encode()]
             ids.append(own)
             end = start
