@@ -1,27 +1,32 @@
 """SentencePiece encoding and decoding.
 
-Texts are cut into words, which no piece crosses.  The pieces found in a word
-form a lattice, and a fold over its positions keeps the best path to each.
-Every task encodes a word once and remembers it, so texts are never moved.
+A text is cut into words before each run of spaces, where no piece can cross.
+The pieces found in a word form a lattice, and a fold over its edges keeps the
+best path to each position.  Every task remembers the words it met last, so
+texts are never moved.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
 
 SPACE = "▁"
-#: A cut before each run of space marks.
-CUT = re.compile(f"(?<=[^{SPACE}])(?={SPACE})")
-CACHED_WORDS = 400_000
+WORD = re.compile(" +[^ ]*")
+CACHED_WORDS = 150_000
+#: Longer words are not remembered, which bounds the memory of the cache.
+LONG = 48
 
 
 def read_pieces(model: str) -> list[tuple[str, int, float]]:
@@ -51,54 +56,55 @@ class WordEncoder:
     """
 
     def __init__(self, pieces: list[tuple[str, int, float]]):
-        is_byte = lambda piece: len(piece) == 6 and piece.startswith("<0x")
-        plain = {p: (i, s) for p, i, s in pieces if not is_byte(p)}
-        # beginnings of pieces are in the table too, without an id
-        self.table = {p[:n]: (None, 0.0) for p in plain for n in range(1, len(p))} | plain
+        plain = {p.replace(SPACE, " "): (s, self.packed(i)) for p, i, s in pieces if not is_byte(p)}
         self.first_byte = min(i for p, i, _ in pieces if is_byte(p))
-        self.unknown = min(s for _, s in plain.values()) - 10
-        self.known: dict[str, bytes] = {}
+        self.unknown = min(s for s, _ in plain.values()) - 10
+        spelled = {c: (self.unknown, self.spelled(c)) for c in set("".join(plain))}
+        self.edges = Automaton()
+        for piece, (score, ids) in (spelled | plain).items():
+            self.edges.add_word(piece, (len(piece), score, ids))
+        self.edges.make_automaton()
+        self.known = lru_cache(CACHED_WORDS)(self.path)
+
+    def packed(self, *ids: int) -> bytes:
+        return array("i", ids).tobytes()
+
+    def spelled(self, char: str) -> bytes:
+        """Ids of a character's bytes."""
+        return self.packed(*(b + self.first_byte for b in char.encode()))
 
     def path(self, word: str) -> bytes:
         """Ids of the best path, as 32-bit numbers."""
-        table, size = self.table, len(word)
-        scores, steps = [0.0] + [-math.inf] * size, [(0, None)] * (size + 1)
-        for start in range(size):
-            base = scores[start]
-            for end in range(start + 1, size + 1):
-                found = table.get(word[start:end])
-                if found and found[0] is not None:
-                    score, step = base + found[1], (start, found[0])
-                elif end == start + 1:
-                    score, step = base + self.unknown, (start, None)
-                else:
-                    score = -math.inf
-                if score > scores[end]:
-                    scores[end], steps[end] = score, step
-                if not found:  # no longer piece starts like this
-                    break
-        ids, end = [], len(word)
+        scores, steps, reached = [0.0] + [-math.inf] * len(word), [(0, b"")] * (len(word) + 1), 0
+
+        def spell_until(end: int) -> None:
+            # no edge leads across a character that is in no piece
+            for at in range(reached, end):
+                if scores[at + 1] == -math.inf:
+                    scores[at + 1], steps[at + 1] = scores[at] + self.unknown, (at, self.spelled(word[at]))
+
+        for last, (size, score, ids) in self.edges.iter(word):  # by last character, longest piece first
+            start = last + 1 - size
+            if start > reached:
+                spell_until(start)
+                reached = start
+            score += scores[start]
+            if score > scores[last + 1]:
+                scores[last + 1], steps[last + 1] = score, (start, ids)
+        spell_until(len(word))
+        found, end = [], len(word)
         while end:
-            start, piece = steps[end]
-            own = [piece] if piece is not None else [b + self.first_byte for b in word[start:end].encode()]
-            ids.append(own)
-            end = start
-        return np.array([i for own in reversed(ids) for i in own], np.int32).tobytes()
-
-    def __call__(self, text: str | None) -> np.ndarray:
-        if not text:
-            return np.zeros(0, np.int32)
-        if "  " in text or text[0] == " " or SPACE in text:
-            words = CUT.split(SPACE + text.replace(" ", SPACE))
-        else:
-            words = [SPACE + w for w in text.split(" ")]
-        known = self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        for word in words:
-            if word not in known:
-                known[word] = self.path(word)
-        return np.frombuffer(b"".join([known[w] for w in words]), np.int32)
+            end, ids = steps[end]
+            found.append(ids)
+        return b"".join(reversed(found))
+
+    def __call__(self, text: str | None) -> bytes:
+        words = WORD.findall(" " + text) if text else []
+        return b"".join([self.known(w) if len(w) < LONG else self.path(w) for w in words])
+
+
+def is_byte(piece: str) -> bool:
+    return len(piece) == 6 and piece.startswith("<0x")
 
 
 def encode_texts(docs: DataFrame, pieces: list[tuple[str, int, float]]) -> DataFrame:
@@ -108,22 +114,26 @@ def encode_texts(docs: DataFrame, pieces: list[tuple[str, int, float]]) -> DataF
     """
     ship_package(docs.sparkSession)
 
-    def encode(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = WordEncoder(pieces)
         for batch in texts:
-            yield pd.Series([own(t) for t in batch], dtype="object")
+            found = [own(t.as_py()) for t in batch]
+            ends = np.cumsum([0] + [len(ids) // 4 for ids in found])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
-    return docs.select("doc_id", F.pandas_udf(encode, "array<int>")("text").alias("ids"))
+    return docs.select("doc_id", encode("text").alias("ids"))
 
 
 def decode_ids(encoded: DataFrame, pieces: list[tuple[str, int, float]]) -> DataFrame:
     """Every row of ``encoded`` with ``decoded``, the text its ``ids`` stand for."""
     ship_package(encoded.sparkSession)
-    raw = {i: bytes([int(p[3:5], 16)]) if p.startswith("<0x") and len(p) == 6 else p.encode() for p, i, _ in pieces}
+    raw = {i: bytes([int(p[3:5], 16)]) if is_byte(p) else p.replace(SPACE, " ").encode() for p, i, _ in pieces}
 
-    def decode(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in ids:
-            whole = [b"".join([raw[i] for i in row]).decode("utf-8", "replace").replace(SPACE, " ")[1:] for row in batch]
-            yield pd.Series(whole, dtype="object")
+            whole = [b"".join(map(raw.__getitem__, row.values.to_numpy().tolist())) for row in batch]
+            yield pa.array([text.decode("utf-8", "replace")[1:] for text in whole], pa.string())
 
-    return encoded.withColumn("decoded", F.pandas_udf(decode, "string")("ids"))
+    return encoded.withColumn("decoded", decode("ids"))
