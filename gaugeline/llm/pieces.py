@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding.
 
 A text is cut into words before each run of spaces, where no piece can cross.
-The pieces found in a word form a lattice, and a fold over its edges keeps the
-best path to each position.  Every task remembers the words it met last, so
+The pieces found in a word form a lattice, and a fold over its positions keeps
+the best path to each.  Tasks fold many words at once and remember them, so
 texts are never moved.
 """
 
@@ -10,23 +10,25 @@ from __future__ import annotations
 
 import math
 import re
-from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
+from .texthash import code_points
 
 SPACE = "▁"
 WORD = re.compile(" +[^ ]*")
-CACHED_WORDS = 150_000
+CACHED_WORDS = 300_000
 #: Longer words are not remembered, which bounds the memory of the cache.
 LONG = 48
+#: Texts and words that are encoded at once.
+TEXTS, BLOCK = 200, 5000
+#: A code that no character has, and an odd factor for hashes.
+GAP, BASE = 0x110000, np.uint64(0x9E3779B97F4A7C15)
 
 
 def read_pieces(model: str) -> list[tuple[str, int, float]]:
@@ -47,60 +49,98 @@ def read_pieces(model: str) -> list[tuple[str, int, float]]:
     return [(sp.id_to_piece(i), i, scores[i]) for i in plain] + [(sp.id_to_piece(i), i, 0.0) for i in every if sp.is_byte(i)]
 
 
+def hashed(codes: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """Hashes of every run of 1, 2, ... ``longest`` code points."""
+    codes, total = codes.astype(np.uint64), np.zeros(len(codes) + 1, np.uint64)
+    for n in range(min(longest, len(codes))):
+        total = (total[:-1] + codes[n:]) * BASE
+        yield total
+
+
 class WordEncoder:
-    """Best paths through the lattices of words, with a cache of recent words.
+    """Best paths through the lattices of words, many words at a time.
 
     A character without a piece of its own becomes its UTF-8 bytes, at a score
     below every piece's.  Of equally good paths the one with the longer last
-    piece wins.
+    piece wins.  Recent words are remembered.
     """
 
     def __init__(self, pieces: list[tuple[str, int, float]]):
-        plain = {p.replace(SPACE, " "): (s, self.packed(i)) for p, i, s in pieces if not is_byte(p)}
+        plain = [(p.replace(SPACE, " "), i, s) for p, i, s in pieces if not is_byte(p)]
+        self.longest = max(len(p) for p, _, _ in plain)
+        keys = np.array([list(hashed(code_points(p), len(p)))[-1][0] for p, _, _ in plain])
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.likely = np.zeros(1 << 20, bool)
+        self.likely[keys >> np.uint64(44)] = True
+        # after the pieces: a character spelled in bytes, and no edge
+        self.spelled, self.none = len(plain), len(plain) + 1
+        self.ids = np.array([plain[i][1] for i in order] + [0, 0], np.int32)
+        scores = [plain[i][2] for i in order]
+        self.scores = np.array([*scores, min(scores) - 10, -np.inf])
         self.first_byte = min(i for p, i, _ in pieces if is_byte(p))
-        self.unknown = min(s for s, _ in plain.values()) - 10
-        spelled = {c: (self.unknown, self.spelled(c)) for c in set("".join(plain))}
-        self.edges = Automaton()
-        for piece, (score, ids) in (spelled | plain).items():
-            self.edges.add_word(piece, (len(piece), score, ids))
-        self.edges.make_automaton()
-        self.known = lru_cache(CACHED_WORDS)(self.path)
-
-    def packed(self, *ids: int) -> bytes:
-        return array("i", ids).tobytes()
-
-    def spelled(self, char: str) -> bytes:
-        """Ids of a character's bytes."""
-        return self.packed(*(b + self.first_byte for b in char.encode()))
-
-    def path(self, word: str) -> bytes:
-        """Ids of the best path, as 32-bit numbers."""
-        scores, steps, reached = [0.0] + [-math.inf] * len(word), [(0, b"")] * (len(word) + 1), 0
-
-        def spell_until(end: int) -> None:
-            # no edge leads across a character that is in no piece
-            for at in range(reached, end):
-                if scores[at + 1] == -math.inf:
-                    scores[at + 1], steps[at + 1] = scores[at] + self.unknown, (at, self.spelled(word[at]))
-
-        for last, (size, score, ids) in self.edges.iter(word):  # by last character, longest piece first
-            start = last + 1 - size
-            if start > reached:
-                spell_until(start)
-                reached = start
-            score += scores[start]
-            if score > scores[last + 1]:
-                scores[last + 1], steps[last + 1] = score, (start, ids)
-        spell_until(len(word))
-        found, end = [], len(word)
-        while end:
-            end, ids = steps[end]
-            found.append(ids)
-        return b"".join(reversed(found))
-
-    def __call__(self, text: str | None) -> bytes:
-        words = WORD.findall(" " + text) if text else []
-        return b"".join([self.known(w) if len(w) < LONG else self.path(w) for w in words])
+        self.known: dict[str, bytes] = {}
+
+    def edges(self, codes: np.ndarray) -> np.ndarray:
+        """The piece that ends before each code point, for every length from the longest to one."""
+        found = np.full((len(codes) + 1, self.longest), self.none, np.int32)
+        found[1:, -1] = self.spelled
+        for n, spans in enumerate(hashed(codes, self.longest), 1):
+            start = np.flatnonzero(self.likely[spans >> np.uint64(44)])
+            own = spans[start]
+            at = np.minimum(np.searchsorted(self.keys, own), len(self.keys) - 1)
+            same = self.keys[at] == own
+            found[start[same] + n, -n] = at[same]
+        return found
+
+    def paths(self, words: list[str]) -> list[bytes]:
+        """Ids of each word's best path, as 32-bit numbers."""
+        size = np.array([len(w) for w in words])
+        # a gap that no piece crosses stands before each word, and room for the longest piece before the first
+        codes = np.concatenate((np.full(self.longest, GAP, np.uint32), code_points("|".join(["", *words]))))
+        begin = self.longest + np.cumsum(size + 1) - size
+        codes[begin - 1] = GAP
+        edges = self.edges(codes)
+        best, step = np.full(len(codes) + 1, -np.inf), np.zeros(len(codes) + 1, np.int64)
+        best[begin] = 0
+        before = np.lib.stride_tricks.sliding_window_view(best, self.longest)
+        order = np.argsort(-size, kind="stable")
+        active = np.searchsorted(-size[order], -np.arange(size.max() + 1), "right")
+        for n in range(1, len(active)):
+            end = begin[order[: active[n]]] + n
+            total = before[end - self.longest] + self.scores[edges[end]]
+            step[end] = total.argmax(axis=1)
+            best[end] = total.max(axis=1)
+        taken, first, end = np.full(len(codes) + 1, self.none), begin, begin + size
+        while len(end):
+            taken[end] = edges[end, step[end]]
+            end = end - self.longest + step[end]
+            first, end = first[end > first], end[end > first]
+        ends = np.flatnonzero(taken != self.none)
+        spelled = taken[ends] == self.spelled
+        chars = codes[ends[spelled] - 1]
+        width = np.ones(len(ends), np.int64)
+        width[spelled] += (chars > 0x7F).astype(int) + (chars > 0x7FF) + (chars > 0xFFFF)
+        ids = np.repeat(self.ids[taken[ends]], width)
+        spelling = chars.tobytes().decode("utf-32-le").encode()
+        ids[np.repeat(spelled, width)] = np.frombuffer(spelling, np.uint8).astype(np.int32) + self.first_byte
+        cuts = 4 * np.concatenate(([0], np.cumsum(width)))[np.searchsorted(ends, begin + size, "right")]
+        data, cuts = ids.tobytes(), [0, *cuts.tolist()]
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text, as 32-bit numbers."""
+        split = [WORD.findall(" " + t) if t else [] for t in texts]
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        new = list(set().union(*split) - self.known.keys())
+        for i in range(0, len(new), BLOCK):
+            self.known.update(zip(new[i : i + BLOCK], self.paths(new[i : i + BLOCK])))
+        found = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > LONG:
+                del self.known[word]
+        return found
 
 
 def is_byte(piece: str) -> bool:
@@ -118,7 +158,7 @@ def encode_texts(docs: DataFrame, pieces: list[tuple[str, int, float]]) -> DataF
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = WordEncoder(pieces)
         for batch in texts:
-            found = [own(t.as_py()) for t in batch]
+            found = [ids for i in range(0, len(batch), TEXTS) for ids in own(batch[i : i + TEXTS].to_pylist())]
             ends = np.cumsum([0] + [len(ids) // 4 for ids in found])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
