@@ -151,7 +151,7 @@ def test_pieces_follow_the_best_path_and_decode(spark):
             best.append(max(best[s] + (known[p][1] if p in known else worst) for s, p in parts if p in known or len(p) == 1))
         return best[-1]
 
-    texts = ["Hello world", "", None, " two  gaps \n\n", "日本語 😀x", "\t", "internationalization of the same of"]
+    texts = ["Hello world", "", None, " two  gaps \n\n", "日本語 😀x", "\t", "internationalization of the same of", "a ▁b", "abcx" * 40]
     score = {i: s for _, i, s in table}
     encoded = pieces.decode_ids(pieces.encode_texts(documents(spark, texts), table), table)
     for row in encoded.collect():
