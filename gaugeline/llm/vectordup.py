@@ -2,11 +2,14 @@
 
 Vectors are scaled to length one, so a cosine limit is a distance limit.  A
 coarse quantiser deals them to lists; residuals are stored as subspace codes
-together with the exact error of each code.  A vector is compared with every
-list that can hold a partner: those whose boundary with its own list is within
-the distance limit.  Within a list, distances come from lookup tables; a pair
-whose table distance exceeds the limit by more than the code's error cannot
-link.  All others are compared by exact cosine, so the index loses no link.
+together with the exact error of each code.  A vector probes the lists whose
+boundary with its own list is near.  Of two partners in different lists, the
+one closer to the boundary is at most half their difference along its normal
+away from it, and finds the other.  In many dimensions that part of a
+difference is small, so few lists are probed; ``Settings.spread`` says how
+unusual a difference must be to be missed.  Within a list, distances come from
+lookup tables; a pair whose table distance exceeds the limit by more than the
+code's error cannot link.  All others are compared by exact cosine.
 
 Equal vectors are one class with a multiplicity.  Tasks return counts of links
 and one connecting edge for each vector, never the pairs of a group.
@@ -31,8 +34,12 @@ from .store import stored
 class Settings:
     cosine: float = 0.95
     #: The quantisers are fitted on at most about this many vectors; all are indexed.
-    sample: int = 20_000
-    most_lists: int = 1024
+    sample: int = 40_000
+    #: Lists hold about this many vectors, until there are ``most_lists``.
+    list_size: int = 300
+    most_lists: int = 4096
+    #: Probes cover differences of up to so many standard deviations along a boundary's normal.
+    spread: float = 3.0
     subspaces: int = 8
     #: Lists are compared in blocks of this many vectors.
     block: int = 2000
@@ -71,6 +78,7 @@ class Index:
     books: list[np.ndarray]
     cuts: list[slice]
     radius: float
+    margin: float
 
     def encode(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """List, subspace codes and code error of every vector."""
@@ -81,11 +89,11 @@ class Index:
         return own, codes.astype(np.uint8), np.linalg.norm(rest - decoded, axis=1)
 
     def probes(self, x: np.ndarray, own: np.ndarray) -> list[np.ndarray]:
-        """Every list that can hold a vector within the radius, found from its boundary with the own list."""
+        """Every list whose boundary with the own list is within the margin, the own list included."""
         far = squares(x, self.centres)
         gap = np.sqrt(squares(self.centres[own], self.centres))
         beyond = (far - far[np.arange(len(x)), own][:, None]) / 2
-        return [np.flatnonzero(row) for row in beyond <= (self.radius + 1e-6) * gap + 1e-9]
+        return [np.flatnonzero(row) for row in beyond <= (self.margin + 1e-6) * gap + 1e-9]
 
     def possible(self, queries: np.ndarray, at: int, codes: np.ndarray, errors: np.ndarray) -> np.ndarray:
         """Which pairs of queries and coded vectors of one list may be within the radius."""
@@ -97,14 +105,16 @@ class Index:
 
 def fit_index(sample: np.ndarray, rows: int, settings: Settings) -> Index:
     """Fit both quantisers on ``sample``; ``rows`` is the number of vectors to index."""
-    # few, large lists: a vector is sent to every list it probes
-    lists = int(np.clip(np.sqrt(rows) / 4, 1, min(settings.most_lists, max(1, len(sample) // 8))))
+    lists = int(np.clip(rows / settings.list_size, 1, min(settings.most_lists, max(1, len(sample) // 8))))
     centres = cluster(sample, lists)
     rest = sample - centres[nearest(sample, centres)]
     edges = np.linspace(0, sample.shape[1], min(settings.subspaces, sample.shape[1]) + 1).astype(int)
     cuts = [slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
     books = [cluster(rest[:, c], 256) for c in cuts]
-    return Index(centres, books, cuts, float(np.sqrt(2 - 2 * settings.cosine)))
+    radius = float(np.sqrt(2 - 2 * settings.cosine))
+    # dimensions that the vectors really fill: 1 if all are parallel, all of them if no direction is preferred
+    filled = 1 / np.square(sample.T @ sample / len(sample)).sum()
+    return Index(centres, books, cuts, radius, radius / 2 * min(1.0, settings.spread / np.sqrt(filled)))
 
 
 def _joined(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -178,21 +188,25 @@ def _search(distinct: DataFrame, n: int, settings: Settings) -> DataFrame:
                 part = batch.iloc[i : i + 2048]
                 x = unit_rows(part["embedding"])
                 own, codes, errors = index.encode(x)
-                yield part.assign(list=own, code=[c.tobytes() for c in codes], error=errors, probes=index.probes(x, own))
+                yield part.assign(own=own, code=[c.tobytes() for c in codes], error=errors, probes=index.probes(x, own))
 
-    schema = "id bigint, copies bigint, embedding array<float>, list int, code binary, error double, probes array<int>"
-    coded = distinct.select(F.col("vec_id").alias("id"), "copies", F.col("embedding").cast("array<float>").alias("embedding"))
+    kind = distinct.schema["embedding"].dataType.simpleString()
+    schema = f"id bigint, copies bigint, embedding {kind}, own int, code binary, error double, probes array<int>"
+    coded = distinct.select(F.col("vec_id").alias("id"), "copies", "embedding")
     coded = stored(coded.mapInPandas(deal, schema), "coded")
-    queries = coded.select("id", "embedding", "copies", F.explode("probes").alias("list"))
+    listed = coded.withColumn("list", F.col("own"))
+    queries = coded.select("id", "embedding", "copies", "own", F.explode("probes").alias("list"))
     blocks = lambda df, name: df.groupBy("list").agg(F.ceil(F.count("*") / settings.block).cast("int").alias(name))
     # one row for each list, so at most most_lists rows
-    sizes = F.broadcast(stored(blocks(coded, "tb").join(blocks(queries, "qb"), "list"), "lists"))
+    sizes = F.broadcast(stored(blocks(listed, "tb").join(blocks(queries, "qb"), "list"), "lists"))
     spot = lambda count: F.pmod(F.hash("id"), F.col(count))
-    targets = coded.join(sizes, "list").select(
-        "id", "embedding", "copies", "list", "code", "error", spot("tb").alias("t"), F.explode(F.expr("sequence(0, qb - 1)")).alias("q")
+    targets = listed.join(sizes, "list").select(
+        "id", "embedding", "copies", "own", "list", "code", "error", "probes",
+        spot("tb").alias("t"), F.explode(F.expr("sequence(0, qb - 1)")).alias("q"),
     )
     asked = queries.join(sizes, "list").select(
-        "id", "embedding", "copies", "list", F.lit(None).cast("binary").alias("code"), F.lit(None).cast("double").alias("error"),
+        "id", "embedding", "copies", "own", "list",
+        F.lit(None).cast("binary").alias("code"), F.lit(None).cast("double").alias("error"), F.lit(None).cast("array<int>").alias("probes"),
         F.explode(F.expr("sequence(0, tb - 1)")).alias("t"), spot("qb").alias("q"),
     )
 
@@ -203,24 +217,29 @@ def _search(distinct: DataFrame, n: int, settings: Settings) -> DataFrame:
         ids, copies, x = batch["id"].to_numpy(), batch["copies"].to_numpy(), unit_rows(batch["embedding"])
         goals, asks = np.flatnonzero(target), np.flatnonzero(~target)
         codes = np.frombuffer(b"".join(batch["code"][target]), np.uint8).reshape(len(goals), -1)
-        errors, goal = batch["error"].to_numpy()[goals], x[goals]
+        errors, own = batch["error"].to_numpy()[goals], batch["own"].to_numpy()
+        returned = np.zeros((len(goals), len(index.centres)), bool)
+        for i, lists in enumerate(batch["probes"][target]):
+            returned[i, lists] = True
         a, b = [], []
         for i in range(0, len(asks), 256):
             part = asks[i : i + 256]
             possible = index.possible(x[part], keys[0], codes, errors)
             for j in np.flatnonzero(possible.any(axis=1)):
                 near = np.flatnonzero(possible[j])
-                near = goals[near[goal[near] @ x[part[j]] >= settings.cosine]]
-                near = near[ids[near] != ids[part[j]]]
+                # a pair that probes each other's lists is met twice and counts for the smaller id
+                near = near[(ids[goals[near]] > ids[part[j]]) | ~returned[near, own[part[j]]]]
+                near = goals[near]
+                near = near[x[near] @ x[part[j]] >= settings.cosine]
                 a.append(np.full(len(near), part[j]))
                 b.append(near)
         a, b = (np.concatenate(v) if v else np.zeros(0, int) for v in (a, b))
         # a vector can stand in a block both as a query and as a target
         names, node = np.unique(ids, return_inverse=True)
         low = _joined(node[a], node[b], names)
-        links = np.bincount(node[a], weights=copies[b], minlength=len(names)).astype(np.int64)
+        links = np.bincount(np.concatenate((node[a], node[b])), weights=np.concatenate((copies[b], copies[a])), minlength=len(names))
         used = np.unique(np.concatenate((node[a], node[b])))
-        return pd.DataFrame({"id": names[used], "links": links[used], "low": low[used]})
+        return pd.DataFrame({"id": names[used], "links": links[used].astype(np.int64), "low": low[used]})
 
     both = targets.unionByName(asked)
     return stored(both.groupBy("list", "t", "q").applyInPandas(compare, "id bigint, links bigint, low bigint"), "near")

@@ -96,13 +96,27 @@ def test_near_vectors_match_brute_force(spark):
     low = np.arange(len(x))
     for _ in x:
         low = np.array([min(low[i], *low[linked[i]]) if linked[i].any() else low[i] for i in range(len(x))])
-    got = {r.vec_id: r for r in vectordup.near_vectors(table, vectordup.Settings(block=7)).collect()}
+    # a wide spread probes every list that could hold a partner
+    settings = vectordup.Settings(block=7, list_size=5, spread=100)
+    got = {r.vec_id: r for r in vectordup.near_vectors(table, settings).collect()}
     assert [got[i].n_links for i in range(len(x))] == linked.sum(axis=1).tolist()
     assert [got[i].component_id for i in range(len(x))] == low.tolist()
     assert all(got[i].n_links == 0 and got[i].kept for i in range(200, 206))
     assert vectordup.near_vectors(table.limit(0)).count() == 0
 
 
+def test_near_vectors_find_links_across_many_lists(spark):
+    rng = np.random.default_rng(8)
+    base = rng.normal(size=(400, 64))
+    x = np.vstack([base + rng.normal(size=base.shape) * 0.2 for _ in range(4)])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    found = vectordup.near_vectors(table, vectordup.Settings(list_size=20)).orderBy("vec_id").toPandas()
+    assert (found.n_links <= linked).all()
+    assert found.n_links.sum() >= 0.98 * linked.sum() > 0
+
+
 def test_packing_is_gapless_and_close_to_the_bound(spark, odd_texts):
     from tokenizers import Tokenizer
 
