@@ -13,8 +13,8 @@ Two plans are combined:
   most ``hot_rows`` entries.
 * **Hot groups** (a busy device, or the window every zeroed clock falls into)
   are found with a count per group hash, which Spark pre-aggregates before the
-  shuffle.  Their rows are cut into runs by ranges of the order column sized
-  to about ``chunk_rows`` readings, each run is summarised exactly
+  shuffle.  Their rows are cut into runs of at most ``chunk_rows`` consecutive
+  readings (:mod:`runs`), each run is summarised exactly
   (:mod:`foldsummary`), and the summaries are merged in a tree of bounded
   fan-out, so no task ever holds a whole hot group.  The set of hot group
   hashes is broadcast only after its size is checked; above the limit it is
@@ -39,6 +39,7 @@ from pyspark.sql import types as T
 
 from ..session import ship_package
 from . import foldsummary as fs
+from .runs import number_runs
 
 HOT_ROWS = 1 << 21
 CHUNK_ROWS = 1 << 18
@@ -228,8 +229,7 @@ def _continue_from(summary: pd.DataFrame, acc0: pd.Series, has0: pd.Series, nan:
 def _hot_path(rows: DataFrame, keys, order, value, extras, levels: int, initial: DataFrame | None = None) -> DataFrame:
     v = F.col(value)
     finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
-    run = F.expr(f"shiftright(`{order[0]}`, _shift)")
-    level1 = rows.withColumn("_run", run).groupBy(*keys, "_shift", "_run").agg(
+    level1 = rows.groupBy(*keys, "_run").agg(
         F.sort_array(F.collect_list(F.when(finite, _order_struct(order, value)))).alias("_xs"),
         F.count(F.lit(1)).alias("n"),
         F.max(F.isnan(v)).alias("_nan"),
@@ -251,7 +251,7 @@ def _hot_path(rows: DataFrame, keys, order, value, extras, levels: int, initial:
         cur = (
             cur.withColumn("_sub", F.col("_run"))
             .withColumn("_run", F.shiftright("_run", FANOUT_BITS))
-            .groupBy(*keys, "_shift", "_run")
+            .groupBy(*keys, "_run")
             .agg(F.sort_array(F.collect_list(F.struct(F.col("_sub").alias("r"), F.col("_s").alias("s")))).alias("_p"), *merges)
         )
         cur = cur.withColumn("_s", _compose_runs("_p")).drop("_p")
@@ -278,17 +278,14 @@ def pairwise_average(
     extras=(),
     hot_rows: int = HOT_ROWS,
     chunk_rows: int = CHUNK_ROWS,
-    sequence=None,
     bound=None,
     initial: DataFrame | None = None,
 ) -> DataFrame:
     """Fold ``value`` pairwise in ``order`` for each group of ``keys``.
 
-    Returns ``keys + [value, n] + extras``.  The ordinary path sorts by any
-    ``order`` columns.  The hot path cuts groups into ranges of a long order
-    column: ``order[0]`` itself, or, when the order is not a single number
-    (say file name and line), the ``_seq`` column that ``sequence(rows)`` adds;
-    it is only computed when a hot group exists.  ``bound`` is an optional
+    Returns ``keys + [value, n] + extras``, for any ``order`` columns.  Groups
+    of ``hot_rows`` readings or more are cut into runs of at most
+    ``chunk_rows``.  ``bound`` is an optional
     cheaper DataFrame with the key columns whose group sizes are at least the
     real ones (say the rows before a filter); the hot-group count runs on it
     instead of recomputing ``rows``.  ``initial`` (keys + ``acc0``) continues
@@ -306,27 +303,13 @@ def pairwise_average(
     probe = hashed if bound is None else bound.select(F.xxhash64(*[F.col(k) for k in keys]).alias("_h"))
     counts = probe.groupBy("_h").agg(F.count(F.lit(1)).alias("_cnt"))
     hot = counts.where(F.col("_cnt") >= hot_rows)
-    stats = hot.agg(F.count(F.lit(1)).alias("groups"), F.max("_cnt").alias("largest")).first()
+    stats = hot.agg(F.count(F.lit(1)).alias("groups"), F.sum("_cnt").alias("total")).first()
     if not stats or not stats["groups"]:
         return _ordinary(rows, keys, order, value, extras, initial)
-    if sequence is not None:
-        hashed = sequence(hashed)
-        order = ["_seq"] + order
     if stats["groups"] <= BROADCAST_HOT_LIMIT:
         hot = F.broadcast(hot)
     flagged = hashed.join(hot.select("_h", "_cnt"), "_h", "left")
-    # with a bound the counts may exceed the group; recount the hot groups exactly
-    if bound is not None:
-        exact = flagged.where(F.col("_cnt").isNotNull()).groupBy("_h").agg(F.count(F.lit(1)).alias("_cnt"))
-        flagged = hashed.join(F.broadcast(exact) if stats["groups"] <= BROADCAST_HOT_LIMIT else exact, "_h", "left")
-    hot_rows_df = flagged.where(F.col("_cnt").isNotNull())
-    spans = hot_rows_df.groupBy("_h").agg(F.min(order[0]).alias("_lo"), F.max(order[0]).alias("_hi"), F.first("_cnt").alias("_cnt"))
-    span = (F.col("_hi") - F.col("_lo") + 1).cast("double")
-    shift = F.greatest(F.lit(0), F.floor(F.log2(span * chunk_rows / F.col("_cnt")))).cast("int")
-    shifts = spans.select("_h", shift.alias("_shift"))
-    if stats["groups"] <= BROADCAST_HOT_LIMIT:
-        shifts = F.broadcast(shifts)
     ordinary = _ordinary(flagged.where(F.col("_cnt").isNull()), keys, order, value, extras, initial)
-    levels = 1 + max(0, math.ceil(math.log(max(1.0, stats["largest"] / chunk_rows), 2) / FANOUT_BITS))
-    hot_result = _hot_path(hot_rows_df.join(shifts, "_h"), keys, order, value, extras, levels, initial)
+    runs, bits = number_runs(flagged.where(F.col("_cnt").isNotNull()), keys, [*order, value], chunk_rows, stats["total"])
+    hot_result = _hot_path(runs, keys, order, value, extras, math.ceil(bits / FANOUT_BITS), initial)
     return ordinary.unionByName(hot_result)

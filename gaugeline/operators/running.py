@@ -7,14 +7,13 @@ row per reading, so the work is a scan in arrival order:
 * **Ordinary groups** are hash-partitioned by key, sorted by key and order
   within each partition, and scanned by a vectorised pandas function that
   streams through the partition (memory does not depend on group size).
-* **Hot groups** (at least ``hot_rows`` readings) are cut into at most
-  ``max_runs`` contiguous ranges of the order column.  Every range is
-  summarised exactly in parallel (:mod:`foldsummary`; a range holding NaN or
+* **Hot groups** (at least ``hot_rows`` readings) are cut into runs of
+  at most ``run_rows`` consecutive readings (:mod:`runs`).  Every run is
+  summarised exactly in parallel (:mod:`foldsummary`; a run holding NaN or
   an infinity reduces to the fixed rules of non-finite arithmetic).  One
-  short ordered pass over a group's range summaries gives the state entering
-  each range and the count before it, and then every range is scanned from
-  its entering state in parallel.  A hot group is thus spread over up to
-  ``max_runs`` tasks instead of one.
+  short ordered pass over a group's run summaries gives the state entering
+  each run and the count before it, and then every run is scanned from its
+  entering state in parallel.
 
 Callers may also give an initial state per group (``acc0``, ``k0``) to
 continue from earlier results, as the streaming job does.
@@ -29,11 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..session import ship_package
-from .fold import _summarize_runs, _to_summary
+from ..session import checkpoint_root, ship_package
+from .fold import BROADCAST_HOT_LIMIT, CHUNK_ROWS, _summarize_runs, _to_summary
+from .runs import group_text, number_runs
 
 HOT_ROWS = 1 << 22
-MAX_RUNS = 1024
 
 _OUT = "seq long, _part string, k long, running double, running_nan boolean"
 
@@ -122,28 +121,28 @@ def _entering_states(runs: pd.Series) -> pd.Series:
 
 
 def running_pairwise(rows: DataFrame, keys, order: str = "seq", value: str = "value",
-                     hot_rows: int = HOT_ROWS, max_runs: int = MAX_RUNS) -> DataFrame:
+                     hot_rows: int = HOT_ROWS, run_rows: int = CHUNK_ROWS) -> DataFrame:
     """``rows`` (keys, order, value) -> keys + order + k + running, one row per reading."""
     keys = list(keys)
     spark = rows.sparkSession
     ship_package(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = rows.select(*keys, order, value).withColumn("_h", F.xxhash64(*[F.col(k) for k in keys]))
-    part = F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000")) for k in keys])
-    hot = base.groupBy("_h").agg(F.count(F.lit(1)).alias("_cnt"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
-    hot = hot.where(F.col("_cnt") >= hot_rows)
-    if hot.limit(1).count() == 0:
+    part = group_text(keys)
+    hot = base.groupBy("_h").agg(F.count(F.lit(1)).alias("_cnt")).where(F.col("_cnt") >= hot_rows)
+    found = hot.agg(F.count(F.lit(1)).alias("groups"), F.sum("_cnt").alias("total")).first()
+    if not found["groups"]:
         prepared = base.withColumn("_part", part).withColumnRenamed(order, "seq").withColumnRenamed(value, "value")
         scanned = _scan_parts(prepared.select("_part", "seq", "value"), parts)
         return _decode_keys(scanned, rows, keys, order)
-    span = (F.col("_hi") - F.col("_lo") + 1).cast("double")
-    shift = F.greatest(F.lit(0), F.ceil(F.log2(span / max_runs))).cast("int")
-    hot = F.broadcast(hot.select("_h", shift.alias("_shift")))
-    tagged = base.join(hot, "_h", "left").withColumnRenamed(order, "seq").withColumnRenamed(value, "value")
-    tagged = tagged.withColumn("_run", F.when(F.col("_shift").isNotNull(), F.expr("shiftright(seq, _shift)")))
-    tagged = tagged.withColumn("_part", F.when(F.col("_run").isNull(), part).otherwise(
-        F.concat_ws("\u0002", part, F.col("_run").cast("string"))))
-    hot_rows_df = tagged.where(F.col("_run").isNotNull())
+    hot = F.broadcast(hot) if found["groups"] <= BROADCAST_HOT_LIMIT else hot
+    named = base.withColumnRenamed(order, "seq").withColumnRenamed(value, "value")
+    hot_rows_df, _ = number_runs(named.join(hot, "_h", "left_semi"), keys, ["seq"], run_rows, found["total"])
+    # the runs are read twice: for their summaries and for the scan
+    checkpoint_root(spark)
+    hot_rows_df = hot_rows_df.checkpoint()
+    tagged = named.join(hot, "_h", "left_anti").withColumn("_run", F.lit(None).cast("bigint")).unionByName(hot_rows_df)
+    tagged = tagged.withColumn("_part", F.concat_ws("\u0002", part, F.col("_run").cast("string")))
     v = F.col("value")
     finite = ~F.isnan(v) & (F.abs(v) != F.lit(float("inf")))
     runs = hot_rows_df.groupBy(*keys, "_run").agg(
@@ -175,13 +174,9 @@ def running_pairwise(rows: DataFrame, keys, order: str = "seq", value: str = "va
 
 
 def _decode_keys(scanned: DataFrame, source: DataFrame, keys, order: str) -> DataFrame:
-    """Recover the key columns from ``_part`` (keys joined as text, with their original types)."""
-    base = F.split(F.split("_part", "\u0002").getItem(0), "\u0001")
-    cols = []
-    for i, k in enumerate(keys):
-        text = base.getItem(i)
-        cols.append(F.when(text == "\u0000", F.lit(None)).otherwise(text).cast(source.schema[k].dataType).alias(k))
-    return scanned.select(*cols, F.col("seq").alias(order), "k", "running")
+    """Recover the key columns from ``_part``, whose text escapes control characters."""
+    key = F.from_json(F.split_part("_part", F.lit("\u0002"), F.lit(1)), source.select(*keys).schema)
+    return scanned.withColumn("_key", key).select(*[F.col("_key")[k].alias(k) for k in keys], F.col("seq").alias(order), "k", "running")
 
 
 __all__ = ["running_pairwise"]
@@ -197,7 +192,7 @@ def running_pairwise_from(rows: DataFrame, keys, start: DataFrame, order: str =
     spark = rows.sparkSession
     ship_package(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    part = F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000")) for k in keys])
+    part = group_text(keys)
     renamed = start.select(*[F.col(k).alias(f"_s_{k}") for k in keys], "acc0", "k0")
     cond = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys]
     joined = rows.select(*keys, order, value).join(renamed, cond, "left")

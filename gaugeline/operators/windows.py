@@ -11,20 +11,20 @@
   on the group's size.
 * :func:`window_reduce` -- a caller's two-argument reducer (a ``Column``
   lambda) applied in arrival order.  When the caller declares it
-  associative, the reduction runs in two levels over ranges of the order
-  column, so a busy group is never held by one task.
+  associative, the reduction runs in two levels over runs of bounded size
+  (:mod:`runs`), so a busy group is never held by one task.
 * :func:`window_apply` -- a caller's pandas function given every reading of one
   group, in arrival order; it may emit any number of rows.
-* :func:`dense_order` -- a long arrival order from ``(file_name, line_no)``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root, ship_package
+from ..session import ship_package
 from .fold import Extra, _order_struct, first_by
+from .runs import group_text, number_runs
 
 INT_MIN = -2147483648.0
 INT_MAX = 2147483647.0
@@ -106,7 +106,7 @@ def window_int_mean(rows: DataFrame, keys, order=("seq",), value: str = "value",
     if not has_hot:
         return ordinary
     ship_package(rows.sparkSession)
-    part = F.concat_ws("\u0001", *[F.coalesce(F.col(k).cast("string"), F.lit("\u0000")) for k in keys])
+    part = group_text(keys)
     hot_rows_df = rows.join(F.broadcast(hot) if hot.count() <= 100_000 else hot, keys)
     prepared = hot_rows_df.select(part.alias("_part"), F.col(order[0]).alias("seq"), F.col(value).alias("value"),
                                   F.col(first_of).alias("ts"))
@@ -129,8 +129,7 @@ def window_reduce(rows: DataFrame, keys, reducer, order=("seq",), value: str = "
 
     Groups are reduced over their arrival-ordered list.  With
     ``associative=True``, groups of at least ``hot_rows`` readings are first
-    reduced per contiguous range of ``order[0]`` (sized to about ``run_rows``
-    readings from the group's density) and the partial results are reduced
+    reduced in runs of at most ``run_rows`` and the partial results are reduced
     again in order, which is exact for associative reducers and keeps every
     list bounded.
     """
@@ -152,17 +151,15 @@ def window_reduce(rows: DataFrame, keys, reducer, order=("seq",), value: str = "
 
     if not associative:
         return plain(rows)
-    stats = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min(order[0]).alias("_lo"), F.max(order[0]).alias("_hi")
-    ).where(F.col("_cnt") >= hot_rows)
-    if stats.limit(1).count() == 0:
+    hot = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt")).where(F.col("_cnt") >= hot_rows)
+    found = hot.agg(F.count(F.lit(1)).alias("groups"), F.sum("_cnt").alias("total")).first()
+    if not found["groups"]:
         return plain(rows)
-    span = (F.col("_hi") - F.col("_lo") + 1).cast("double")
-    shift = F.greatest(F.lit(0), F.floor(F.log2(span * run_rows / F.col("_cnt")))).cast("int")
-    hot = stats.select(*keys, shift.alias("_shift"))
-    ordinary = plain(rows.join(hot.select(*keys), keys, "left_anti"))
-    runs = rows.join(F.broadcast(hot) if hot.count() <= 100_000 else hot, keys).withColumn(
-        "_run", F.expr(f"shiftright(`{order[0]}`, _shift)"))
+    hot = hot.select(*[F.col(k).alias(f"_h_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_h_{k}")) for k in keys]
+    few = F.broadcast(hot) if found["groups"] <= 100_000 else hot
+    ordinary = plain(rows.join(few, same, "left_anti"))
+    runs, _ = number_runs(rows.join(few, same, "left_semi"), keys, [*order, value], run_rows, found["total"])
     partial = runs.groupBy(*keys, "_run").agg(
         F.sort_array(F.collect_list(_order_struct(order, value))).alias("_xs"), F.count(F.lit(1)).alias("_n")
     ).select(*keys, "_run", reduce_sorted(F.col("_xs")).alias("_r"), "_n")
@@ -194,28 +191,4 @@ def window_apply(rows: DataFrame, keys, func, schema, order=("seq",)) -> DataFra
     return rows.repartition(parts, *keys).groupBy(*keys).applyInPandas(ordered, schema)
 
 
-def dense_order(rows: DataFrame, major: str = "file_name", minor: str = "line_no", name: str = "seq") -> DataFrame:
-    """Add a long ``name`` ordering rows by ``(major, minor)``; ``minor`` must be a non-negative int.
-
-    The distinct ``major`` values are range-partitioned and sorted; each gets
-    its rank from the sizes of the partitions before it (a table with one row
-    per partition) plus its position inside its partition.  The rank is joined
-    back on ``major`` and combined with ``minor`` in the low 31 bits.
-    """
-    majors = rows.select(major).distinct().repartitionByRange(major).sortWithinPartitions(major)
-    numbered = majors.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id())
-    numbered = numbered.withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33))
-    # Range bounds come from sampling; pin the numbering before it is used twice.
-    checkpoint_root(rows.sparkSession)
-    numbered = numbered.checkpoint(eager=True)
-    sizes = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
-    ranks = numbered.join(F.broadcast(offsets), "_pid").select(major, (F.col("_offset") + F.col("_pos")).alias("_rank"))
-    joined = rows.join(ranks, major)
-    return joined.withColumn(name, F.shiftleft(F.col("_rank"), 31) + F.col(minor).cast("bigint")).drop("_rank")
-
-
-__all__ = ["Extra", "window_mean", "window_int_mean", "window_reduce", "window_apply", "dense_order", "int_mean_step"]
+__all__ = ["Extra", "window_mean", "window_int_mean", "window_reduce", "window_apply", "int_mean_step"]

@@ -144,7 +144,7 @@ def test_running_fold_matches_the_sequential_scan(spark, hot_rows):
     rng = random.Random(11)
     rows = [(urn, 5 if urn != "" else None, seq, v) for urn, seq, v in _odd_groups(rng)]
     df = spark.createDataFrame(rows, "urn string, w long, seq long, value double").repartition(5)
-    got = {r.seq: (r.urn, r.w, r.k, r.running) for r in running_pairwise(df, ["urn", "w"], hot_rows=hot_rows, max_runs=7).collect()}
+    got = {r.seq: (r.urn, r.w, r.k, r.running) for r in running_pairwise(df, ["urn", "w"], hot_rows=hot_rows, run_rows=7).collect()}
     assert len(got) == len(rows)
     for urn in {r[0] for r in rows}:
         state, k = None, 0
@@ -178,3 +178,28 @@ def test_int_mean_hot_groups_stream_through_one_scan(spark):
     a = {r.urn: (r.value, r.n, r.ts_ms) for r in window_int_mean(df, ["urn"]).collect()}
     b = {r.urn: (r.value, r.n, r.ts_ms) for r in window_int_mean(df, ["urn"], hot_rows=500).collect()}
     assert a == b and len(a) == 3
+
+
+def test_one_late_reading_does_not_widen_runs(spark):
+    from gaugeline.operators.runs import number_runs
+
+    rng = random.Random(12)
+    # a burst of readings and one that arrives far later
+    rows = [("a", seq, rng.uniform(-9, 9)) for seq in [*range(4000), 1 << 60]]
+    df = spark.createDataFrame(rows, "urn string, seq long, value double").repartition(5)
+    runs, _ = number_runs(df, ["urn"], ["seq"], 16, len(rows))
+    sizes = runs.groupBy("_run").agg(F.count("*").alias("n"), F.min("seq").alias("lo"), F.max("seq").alias("hi")).orderBy("_run").collect()
+    assert max(r.n for r in sizes) <= 16 and sum(r.n for r in sizes) == len(rows)
+    assert all(a.hi < b.lo for a, b in zip(sizes, sizes[1:]))
+    got = pairwise_average(df, ["urn"], hot_rows=100, chunk_rows=16).first()
+    assert (got.value, got.n) == (fs.fold([v for _, _, v in rows]), len(rows))
+
+
+@pytest.mark.parametrize("hot_rows", [1 << 20, 2])
+def test_running_fold_keeps_control_characters_in_keys(spark, hot_rows):
+    from gaugeline.operators.running import running_pairwise
+
+    names = ["a\x01b", "a\x02", "\x00", "", 'q"\\', None]
+    df = spark.createDataFrame([(u, i * 10 + j, float(j)) for i, u in enumerate(names) for j in range(3)], "urn string, seq long, value double")
+    got = running_pairwise(df, ["urn"], hot_rows=hot_rows, run_rows=2).orderBy("seq").collect()
+    assert [(r.urn, r.k, r.running) for r in got] == [(u, k, v) for u in names for k, v in ((1, 0.0), (2, 0.5), (3, 1.25))]
