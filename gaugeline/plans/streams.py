@@ -90,7 +90,8 @@ def window_etl_mean_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Outbound messages of the 5-minute arithmetic mean; the last one per device window."""
     root = scratch_dir(spark, "etl-mean-publish")
     publisher = FilePublisher(f"{root}/published", RESULTS_EXCHANGE)
-    J.await_all(J.start_window_mean(spark, _source(folder), f"{root}/results", f"{root}/cp", publisher=publisher))
+    J.await_all(J.start_window_average(spark, _source(folder), f"{root}/results", f"{root}/cp",
+                                       kind="mean", publisher=publisher, require_sink=True))
     return _published(spark, root).select("exchange", "routing_key", "urn", "ts_ms", "value", "body")
 
 

@@ -45,7 +45,7 @@ _STATE_COLS = ["acc", "n", "min_ts", "first_seq", "first_ts"]
 class WindowSpec:
     """How readings are windowed and aggregated."""
 
-    kind: str = "pairwise"  # or "int_mean"
+    kind: str = "pairwise"  # or "mean" or "int_mean"
     window_ms: int = 300_000
     lateness_ms: int | None = 864_000_000_000  # None: nothing is dropped
     clock: str = "event"  # "event" (ts_ms) or "arrival" (arrival_time)
@@ -120,15 +120,33 @@ def _fold_pairwise(rows: DataFrame, old: DataFrame | None, bound: DataFrame | No
     )
 
 
-def _pairwise_step(acc, x):
-    return (acc + x["_v"]) / 2
+def _add_sums(rows: DataFrame, old: DataFrame | None) -> DataFrame:
+    """Sum and count of each touched window, for the arithmetic mean; partial sums merge before the shuffle."""
+    keys = ["urn", "window_start"]
+    fresh = rows.groupBy(*keys).agg(
+        F.sum("value").alias("acc"),
+        F.count(F.lit(1)).alias("n"),
+        F.min("ts_ms").alias("min_ts"),
+        F.min("seq").alias("first_seq"),
+        first_by("ts_ms", ["seq"]).alias("first_ts"),
+    )
+    if old is None:
+        return fresh
+    touched = old.join(fresh.select(*keys), keys, "left_semi")
+    return touched.unionByName(fresh).groupBy(*keys).agg(
+        F.sum("acc").alias("acc"),
+        F.sum("n").alias("n"),
+        F.min("min_ts").alias("min_ts"),
+        F.min_by("first_ts", "first_seq").alias("first_ts"),
+        F.min("first_seq").alias("first_seq"),
+    )
 
 
 def _int_step(acc, x):
     return int_mean_step(acc, x["_v"])
 
 
-def _fold_continued(rows: DataFrame, old: DataFrame | None, spec: WindowSpec) -> DataFrame:
+def _fold_int_mean(rows: DataFrame, old: DataFrame | None) -> DataFrame:
     """Continue each touched window's accumulator with the batch's readings in seq order.
 
     Used for the integer mean, whose step does not compress, so a window's
@@ -148,13 +166,8 @@ def _fold_continued(rows: DataFrame, old: DataFrame | None, spec: WindowSpec) ->
         )
     joined = grouped.join(old, keys, "left")
     has_old = F.col("n").isNotNull()
-    if spec.kind == "pairwise":
-        rest = F.slice("_xs", 2, F.greatest(F.size("_xs") - 1, F.lit(0)))
-        fresh = F.aggregate(rest, F.element_at("_xs", 1)["_v"], _pairwise_step)
-        cont = F.aggregate("_xs", F.col("acc"), _pairwise_step)
-    else:
-        fresh = F.aggregate("_xs", F.lit(0).cast("int"), _int_step).cast("double")
-        cont = F.aggregate("_xs", F.col("acc").cast("int"), _int_step).cast("double")
+    fresh = F.aggregate("_xs", F.lit(0).cast("int"), _int_step).cast("double")
+    cont = F.aggregate("_xs", F.col("acc").cast("int"), _int_step).cast("double")
     return joined.select(
         *keys,
         F.when(has_old, cont).otherwise(fresh).alias("acc"),
@@ -181,9 +194,11 @@ def _write_log(revisions: DataFrame, log: str, days: int) -> None:
 
 
 def result_value(spec: WindowSpec) -> F.Column:
-    """The window's value from its accumulator: the fold itself, or sum / n truncated."""
+    """The window's value from its accumulator: the fold itself, sum / n, or for the integer mean sum / n truncated."""
     if spec.kind == "pairwise":
         return F.col("acc")
+    if spec.kind == "mean":
+        return F.col("acc") / F.col("n")
     return F.expr("cast(cast(acc as bigint) div n as double)")
 
 
@@ -210,8 +225,10 @@ def merge_batch(batch: DataFrame, batch_id: int, spec: WindowSpec, log: str, pro
                 old = None
         if spec.kind == "pairwise":
             merged = _fold_pairwise(rows, old, bound)
+        elif spec.kind == "mean":
+            merged = _add_sums(rows, old)
         else:
-            merged = _fold_continued(rows, old, spec)
+            merged = _fold_int_mean(rows, old)
         merged = merged.withColumn("day", window_day()).withColumn("batch_id", F.lit(batch_id))
         merged = merged.select("urn", "window_start", *_STATE_COLS, "day", "batch_id")
         _write_log(merged, log, len(days))

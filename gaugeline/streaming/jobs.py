@@ -15,11 +15,9 @@ Jobs:
 * :func:`start_quarantine` -- deliveries that cannot become readings.
 * :func:`start_listen` -- every reading, unaggregated, to a results table, the
   printer and optionally a publisher.
-* :func:`start_window_average` -- the pairwise average (or another
-  order-dependent aggregate) per device and tumbling window of event or
+* :func:`start_window_average` -- the pairwise average, the mean or
+  the integer mean per device and tumbling window of event or
   arrival time, revised in update mode as late readings join.
-* :func:`start_window_mean` -- the arithmetic mean per device and event-time
-  window with Spark's own streaming aggregation.
 * :func:`start_running_average` -- the revision stream: one row per reading
   with its window's running result.
 * :func:`start_final_average` -- one final row per window once the watermark
@@ -36,7 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.text import message_body, printed_line
-from ..functions.timefns import floor_to, ms_to_timestamp
+from ..functions.timefns import ms_to_timestamp
 from ..operators import parse as P
 from ..operators.lateness import FIVE_MINUTES_MS, LATENESS_10000_DAYS_MS
 from ..schema import MESSAGE
@@ -99,9 +97,9 @@ def start_window_average(spark: SparkSession, source: str, results: str, checkpo
                          time: str = "event", printed: str | None = None, publisher=None, require_sink=False,
                          trigger=None, dedupe: bool = False,
                          files_per_trigger: int | None = None):
-    """Per device and tumbling window, the order-dependent aggregate revised as readings arrive.
+    """Per device and tumbling window, an aggregate revised as readings arrive.
 
-    ``time='event'`` windows device time and drops readings whose window closed
+    ``kind`` is ``pairwise``, ``mean`` or ``int_mean``.  ``time='event'`` windows device time and drops readings whose window closed
     more than ``lateness_ms`` before the watermark; ``time='arrival'`` windows
     arrival time and drops nothing.  Each batch's revised windows go to the
     results table (``ts_ms`` is the window start for event time, the smallest
@@ -152,33 +150,6 @@ def current_windows(spark: SparkSession, results: str, kind: str = "pairwise", w
     return _revision_rows(I.latest_windows(spark, f"{results}/_windows", spec), spec).drop("printed")
 
 
-def _event_keyed(readings: DataFrame, window_ms: int, lateness_ms: int) -> DataFrame:
-    """Key readings by event-time window for Spark's streaming aggregation.
-
-    The watermark runs on the window end: a reading is late only when its whole
-    window closed more than ``lateness_ms`` before the latest window end, and
-    a zeroed device clock is not taken for late data before any watermark
-    exists.
-    """
-    keyed = readings.withColumn("window_start", floor_to("ts_ms", window_ms))
-    keyed = keyed.withColumn("event_time", ms_to_timestamp(F.col("window_start") + F.lit(window_ms)))
-    return keyed.withWatermark("event_time", f"{lateness_ms} milliseconds")
-
-
-def start_window_mean(spark: SparkSession, source: str, results: str, checkpoint: str, publisher=None,
-                      window_ms: int = FIVE_MINUTES_MS, lateness_ms: int = LATENESS_10000_DAYS_MS,
-                      require_sink=True, trigger=None):
-    """Arithmetic mean per device and event-time window with Spark's streaming aggregation."""
-    if require_sink and publisher is None:
-        raise ValueError("this job publishes its results and needs a publisher sink")
-    readings = readings_stream(message_stream(spark, source))
-    keyed = _event_keyed(readings, window_ms, lateness_ms)
-    agg = keyed.groupBy("urn", "window_start").agg(F.avg("value").alias("value"), F.count(F.lit(1)).alias("n"))
-    out = agg.select("urn", F.col("window_start").alias("ts_ms"), "value", "n")
-    sinks = [TableSink(results), publisher]
-    return _writer(out, checkpoint, trigger, "update").foreachBatch(fan_out(sinks)).start()
-
-
 def start_running_average(spark: SparkSession, source: str, results: str, checkpoint: str,
                           window_ms: int = FIVE_MINUTES_MS, trigger=None, files_per_trigger: int | None = None):
     """One row per reading: its window's running aggregate after it (seq, urn, window_start, k, running).

@@ -71,6 +71,17 @@ def test_late_reading_revises_its_window_and_restart_resumes(spark, tmp_path):
     assert final[T0 + 600000] == (7.5, 3)
 
 
+@pytest.mark.parametrize("files", [None, 1])
+def test_mean_ignores_readings_past_the_lateness(spark, tmp_path, files):
+    src, root = str(tmp_path / "src"), str(tmp_path / "job")
+    for i in range(4):
+        _land(spark, src, i)
+    J.await_all(J.start_window_average(spark, _source_glob(src), f"{root}/res", f"{root}/cp", kind="mean",
+                                       lateness_ms=60_000, files_per_trigger=files))
+    got = {r.ts_ms: (r.value, r.n) for r in J.current_windows(spark, f"{root}/res", kind="mean").collect()}
+    assert got == {T0: (15.0, 2), T0 + 600000: ((7.0 + 9.0 + 7.0) / 3, 3)}
+
+
 def test_dedupe_stage_removes_the_redelivery(spark, tmp_path):
     src = str(tmp_path / "src")
     root = str(tmp_path / "job")
