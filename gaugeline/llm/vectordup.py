@@ -3,13 +3,11 @@
 Vectors are scaled to length one, so a cosine limit is a distance limit.  A
 coarse quantiser deals them to lists; residuals are stored as subspace codes
 together with the exact error of each code.  A vector probes the lists whose
-boundary with its own list is near.  Of two partners in different lists, the
-one closer to the boundary is at most half their difference along its normal
-away from it, and finds the other.  In many dimensions that part of a
-difference is small, so few lists are probed; ``Settings.spread`` says how
-unusual a difference must be to be missed.  Within a list, distances come from
-lookup tables; a pair whose table distance exceeds the limit by more than the
-code's error cannot link.  All others are compared by exact cosine.
+boundary with its own list is within half the distance limit.  Of two partners
+in different lists, the one closer to the boundary is never farther from it,
+and finds the other.  Within a list, distances come from lookup tables; a pair
+whose table distance exceeds the limit by more than the code's error cannot
+link.  All others are compared by exact cosine, so the index loses no link.
 
 Equal vectors are one class with a multiplicity.  Tasks return counts of links
 and one connecting edge for each vector, never the pairs of a group.
@@ -38,8 +36,6 @@ class Settings:
     #: Lists hold about this many vectors, until there are ``most_lists``.
     list_size: int = 300
     most_lists: int = 4096
-    #: Probes cover differences of up to so many standard deviations along a boundary's normal.
-    spread: float = 3.0
     subspaces: int = 8
     #: Lists are compared in blocks of this many vectors.
     block: int = 2000
@@ -78,7 +74,6 @@ class Index:
     books: list[np.ndarray]
     cuts: list[slice]
     radius: float
-    margin: float
 
     def encode(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """List, subspace codes and code error of every vector."""
@@ -89,11 +84,11 @@ class Index:
         return own, codes.astype(np.uint8), np.linalg.norm(rest - decoded, axis=1)
 
     def probes(self, x: np.ndarray, own: np.ndarray) -> list[np.ndarray]:
-        """Every list whose boundary with the own list is within the margin, the own list included."""
+        """Every list whose boundary with the own list is within half the radius, the own list included."""
         far = squares(x, self.centres)
         gap = np.sqrt(squares(self.centres[own], self.centres))
         beyond = (far - far[np.arange(len(x)), own][:, None]) / 2
-        return [np.flatnonzero(row) for row in beyond <= (self.margin + 1e-6) * gap + 1e-9]
+        return [np.flatnonzero(row) for row in beyond <= (self.radius / 2 + 1e-6) * gap + 1e-9]
 
     def possible(self, queries: np.ndarray, at: int, codes: np.ndarray, errors: np.ndarray) -> np.ndarray:
         """Which pairs of queries and coded vectors of one list may be within the radius."""
@@ -111,10 +106,7 @@ def fit_index(sample: np.ndarray, rows: int, settings: Settings) -> Index:
     edges = np.linspace(0, sample.shape[1], min(settings.subspaces, sample.shape[1]) + 1).astype(int)
     cuts = [slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
     books = [cluster(rest[:, c], 256) for c in cuts]
-    radius = float(np.sqrt(2 - 2 * settings.cosine))
-    # dimensions that the vectors really fill: 1 if all are parallel, all of them if no direction is preferred
-    filled = 1 / np.square(sample.T @ sample / len(sample)).sum()
-    return Index(centres, books, cuts, radius, radius / 2 * min(1.0, settings.spread / np.sqrt(filled)))
+    return Index(centres, books, cuts, float(np.sqrt(2 - 2 * settings.cosine)))
 
 
 def _joined(a: np.ndarray, b: np.ndarray, ids: np.ndarray) -> np.ndarray:

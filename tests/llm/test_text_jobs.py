@@ -96,8 +96,7 @@ def test_near_vectors_match_brute_force(spark):
     low = np.arange(len(x))
     for _ in x:
         low = np.array([min(low[i], *low[linked[i]]) if linked[i].any() else low[i] for i in range(len(x))])
-    # a wide spread probes every list that could hold a partner
-    settings = vectordup.Settings(block=7, list_size=5, spread=100)
+    settings = vectordup.Settings(block=7, list_size=5)
     got = {r.vec_id: r for r in vectordup.near_vectors(table, settings).collect()}
     assert [got[i].n_links for i in range(len(x))] == linked.sum(axis=1).tolist()
     assert [got[i].component_id for i in range(len(x))] == low.tolist()
@@ -113,8 +112,19 @@ def test_near_vectors_find_links_across_many_lists(spark):
     linked = (unit @ unit.T >= 0.95).sum(axis=1) - 1
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
     found = vectordup.near_vectors(table, vectordup.Settings(list_size=20)).orderBy("vec_id").toPandas()
-    assert (found.n_links <= linked).all()
-    assert found.n_links.sum() >= 0.98 * linked.sum() > 0
+    assert found.n_links.tolist() == linked.tolist() and linked.sum() > 0
+
+
+def test_near_vectors_find_all_links_of_a_group_that_drifts_in_one_direction(spark):
+    rng = np.random.default_rng(9)
+    start, way = rng.normal(size=(2, 64))
+    drift = start + np.linspace(0, 3, 400)[:, None] * way + rng.normal(size=(400, 64)) * 0.02
+    x = np.vstack([rng.normal(size=(3000, 64)), drift])
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, embedding array<double>")
+    found = vectordup.near_vectors(table, vectordup.Settings(list_size=20)).orderBy("vec_id").toPandas()
+    assert found.n_links.tolist() == linked.tolist()
 
 
 def test_packing_is_gapless_and_close_to_the_bound(spark, odd_texts):
