@@ -31,8 +31,8 @@ class Settings:
     sample: int = 6000
     hidden: int = 32
     rounds: int = 60
-    #: Documents below this score are rejected by a filter; low, so that clean documents stay.
-    cutoff: float = 0.1
+    #: Documents below this score are rejected by a filter; the highest that keeps 99 % of clean documents.
+    cutoff: float = 0.2
 
 
 def _index(word: np.ndarray, dimensions: int) -> list[tuple[np.ndarray, np.ndarray]]:

@@ -7,6 +7,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from gaugeline.llm import neardup, packing, pieces, qualityrules, vectordup
 from gaugeline.llm.chatformat import conversation_digests
 from gaugeline.llm.components import components
@@ -249,6 +250,14 @@ def test_classifiers_on_held_out_documents(spark, data_dir):
     assert (marks.found == (marks.toxic == 1)).mean() > 0.9
 
 
+def test_low_quality_documents_are_dropped(spark, small, monkeypatch):
+    # the texts stand for their scores
+    monkeypatch.setattr(corpus_pipeline, "score_quality", lambda docs, model: docs.withColumn("score", docs["text"].cast("double")))
+    monkeypatch.setattr(corpus_pipeline, "fit_quality", lambda docs, labels: None)
+    docs = spark.createDataFrame([(1, "0.05"), (2, "0.15"), (3, "0.25"), (4, "0.9")], "doc_id bigint, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_low_quality(spark, docs, small).collect()) == [3, 4]
+
+
 def test_classifiers_on_odd_rows(spark, odd_texts):
     docs = documents(spark, odd_texts)
     labels = spark.createDataFrame([(0, 1, 0), (1, None, None)], "doc_id bigint, quality int, toxic int")
