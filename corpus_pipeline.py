@@ -9,13 +9,14 @@ a lost executor never repeats more than one stage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeline.llm.jobs import tokenizer_file
 from gaugeline.llm.neardup import near_duplicates
 from gaugeline.llm.packing import pack_documents
 from gaugeline.llm.quality import Settings as QualitySettings
 from gaugeline.llm.quality import fit_quality, score_quality
-from gaugeline.llm.store import read_table, stored
+from gaugeline.llm.store import read_table, rows_with, stored
 from gaugeline.llm.toxicity import fit_toxicity, grade_toxicity
 
 
@@ -32,8 +33,16 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of near-duplicates, the one with the smallest ``doc_id``.
+
+    A ``doc_id`` can be null or repeated, so every row gets a key of its own.
+    The keys are stored, as they would differ if they were computed again.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    groups = near_duplicates(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "group_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = groups.join(rows.select("row", "doc.doc_id"), "row").groupBy("group_id").agg(F.min(order).alias("first"))
+    return rows_with(rows, stored(first.select("first.row"), "kept"), "row").select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

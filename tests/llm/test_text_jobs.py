@@ -61,6 +61,17 @@ def test_near_duplicates_match_brute_force(spark, odd_texts):
     assert neardup.near_duplicates(documents(spark, [])).count() == 0
 
 
+def test_repeated_rows_and_null_ids_are_deduplicated(spark, small):
+    rng = np.random.default_rng(10)
+    a, b, c, d = (phrase(rng, 40) for _ in range(4))
+    rows = [(1, a), (1, a), (None, b), (None, c), (None, c), (None, d), (5, d), (4, d), (4, "other"), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, small)
+    assert kept.columns == docs.columns
+    want = [(1, a), (None, b), (None, c), (4, d), (4, "other"), (6, None)]
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(want, key=str)
+
+
 def test_texts_far_from_the_first_of_their_group_are_still_linked(spark):
     """A chain of edits: neighbours are similar, the ends are not."""
     rng = np.random.default_rng(4)
