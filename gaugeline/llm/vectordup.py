@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -128,9 +129,9 @@ def near_vectors(vectors: DataFrame, settings: Settings = Settings()) -> DataFra
     ``n_links`` counts the other vectors with a cosine of at least
     ``settings.cosine``; a component is named by its smallest ``vec_id``,
     which is the one kept.  Vectors that are null, empty, zero or hold null or
-    non-finite values link with nothing, and neither do vectors whose length
-    is not the most common one.  ``vec_id`` must be unique; other columns are
-    ignored.
+    non-finite values link with nothing.  Vectors of different lengths have no
+    cosine, so each length is searched on its own.  ``vec_id`` must be unique;
+    other columns are ignored.
     """
     ship_package(vectors.sparkSession)
     sound = F.expr(
@@ -138,17 +139,17 @@ def near_vectors(vectors: DataFrame, settings: Settings = Settings()) -> DataFra
         " AND exists(embedding, x -> x <> 0)"
     )
     rows = vectors.select("vec_id", "embedding", F.coalesce(sound, F.lit(False)).alias("sound"))
-    lengths = rows.where("sound").groupBy(F.size("embedding").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    width = lengths["d"] if lengths else 0
-    rows = rows.withColumn("sound", F.col("sound") & (F.size("embedding") == width))
     prints = [F.xxhash64("embedding").alias("h1"), F.xxhash64(F.lit(7), "embedding").alias("h2")]
-    marked = rows.where("sound").select("vec_id", *prints)
-    classes = stored(marked.groupBy("h1", "h2").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "classes")
-    members = marked.join(classes, ["h1", "h2"]).select("vec_id", "id", "copies")
+    marked = rows.where("sound").select("vec_id", F.size("embedding").alias("length"), *prints)
+    classes = marked.groupBy("length", "h1", "h2").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
+    classes = stored(classes, "classes")
+    members = marked.join(classes, ["length", "h1", "h2"]).select("vec_id", "id", "copies")
     alone = rows.where("NOT sound").select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))
-    n = classes.count()
-    if n:
-        found = _search(rows.join(classes.select(F.col("id").alias("vec_id"), "copies"), "vec_id"), n, settings)
+    lengths = classes.groupBy("length").count().collect()
+    if lengths:
+        distinct = rows.join(classes.select(F.col("id").alias("vec_id"), "copies"), "vec_id")
+        parts = [_search(distinct.where(F.size("embedding") == length), n, settings) for length, n in lengths]
+        found = reduce(DataFrame.unionByName, parts)
         counts = found.groupBy("id").agg(F.sum("links").alias("links"))
         groups = components(found.select(F.col("id").alias("a"), F.col("low").alias("b")))
         linked = members.join(counts, "id", "left").join(groups, "id", "left")

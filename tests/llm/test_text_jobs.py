@@ -139,6 +139,14 @@ def test_near_vectors_find_all_links_of_a_group_that_drifts_in_one_direction(spa
     assert found.n_links.tolist() == linked.tolist()
 
 
+def test_near_vectors_of_every_length_are_linked(spark):
+    rows = [(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.1]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.0, 0.0]), (5, [2.0, 0.1, 0.0]), (6, [3.0])]
+    rows += [(7, [0.0, 2.0]), (8, [0.0, 0.0, 0.0])]
+    found = vectordup.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"))
+    got = {r.vec_id: (r.n_links, r.component_id) for r in found.collect()}
+    assert got == {0: (1, 0), 1: (1, 1), 2: (1, 0), 3: (2, 3), 4: (2, 3), 5: (2, 3), 6: (0, 6), 7: (1, 1), 8: (0, 8)}
+
+
 def test_packing_is_gapless_and_close_to_the_bound(spark, odd_texts):
     from tokenizers import Tokenizer
 
