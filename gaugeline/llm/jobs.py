@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .exactdup import exact_duplicates
 from .language import fit_language, predict_language
 from .neardup import near_duplicates
 from .packing import pack_documents
@@ -97,3 +98,8 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def link_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Links and component of every embedding at a cosine of 0.95 or more."""
     return near_vectors(read_table(spark, folder, "embeddings"))
+
+
+def group_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of equal texts of every document, and whether it is the one kept."""
+    return exact_duplicates(read_table(spark, folder, "documents"))
