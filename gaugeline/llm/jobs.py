@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .collocations import collocations
 from .exactdup import exact_duplicates
 from .language import fit_language, predict_language
 from .neardup import near_duplicates
@@ -103,3 +104,8 @@ def link_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def group_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group of equal texts of every document, and whether it is the one kept."""
     return exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def mine_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language of the documents."""
+    return collocations(read_table(spark, folder, "documents"))
