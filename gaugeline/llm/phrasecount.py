@@ -34,15 +34,18 @@ LONGEST = 4
 #: Share of the documents in the sample, and the share of the threshold that counts there.
 SAMPLE, LOWERED = 0.2, 0.5
 #: Documents are worked on in slices of about this many characters.
-SLICE_CHARS = 1 << 19
+SLICE_CHARS = 1 << 18
 #: Keys that a task gathers before it adds them up.
-HELD_KEYS = 1 << 21
+HELD_KEYS = 1 << 20
 _MAP_BITS = 27
 _BLOCK_BITS = 20
 
 COUNTS = "key bigint, lang string, phrase string, n bigint"
 _COUNTS = pa.schema([("key", pa.int64()), ("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 _ENDS = re.compile(r"[.,;:!?\n-\r]")
+WORD, SPACE, CUT = range(3)
+#: Kind of each ASCII character; all others belong to words.
+_KINDS = np.array([CUT if _ENDS.match(chr(i)) else SPACE if chr(i) in " \t" else WORD for i in range(128)], np.uint8)
 
 
 class PhraseSet:
@@ -96,9 +99,9 @@ def _slice(texts: list[str], langs: list[int], seeds: np.ndarray) -> Slice:
     codes = code_points("\n".join(texts))
     codes = codes + np.uint32(32) * ((codes >= ord("A")) & (codes <= ord("Z")))
     lengths = np.array([len(t) + 1 for t in texts])
-    cut = (codes >= 10) & (codes <= 13) | np.isin(codes, [ord(c) for c in ".,;:!?"])
-    starts, ends = runs(~cut & (codes != 32) & (codes != 9))
-    piece = np.cumsum(cut)[starts] if len(starts) else starts
+    kinds = _KINDS[np.minimum(codes, 127)]
+    starts, ends = runs(kinds == WORD)
+    piece = np.cumsum(kinds == CUT, dtype=np.int32)[starts]
     lang = np.array(langs)[np.searchsorted(np.cumsum(lengths), starts, side="right")]
     words = span_hashes(codes, starts, ends)
     keys, whole, total = [], [], seeds[lang]
@@ -130,6 +133,25 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[list[str], list[str]]]:
         yield texts, langs
 
 
+class Spelling:
+    """Language and words of keys, looked up in the text once for each key."""
+
+    def __init__(self):
+        self.known: dict[int, tuple[str, str]] = {}
+        self.recent = np.zeros(1 << 18, np.uint64)
+
+    def learn(self, s: Slice, length: int, at: np.ndarray, names: list[str]) -> None:
+        """Spell the phrases of ``length`` words that begin at the given words."""
+        keys = s.keys[length - 1][at]
+        slots = (keys >> np.uint64(40)) & np.uint64(len(self.recent) - 1)
+        new = self.recent[slots] != keys
+        keys, first = np.unique(keys[new], return_index=True)
+        for key, word in zip(keys.tolist(), at[new][first].tolist(), strict=True):
+            if key not in self.known:
+                self.known[key] = names[s.lang[word]], s.phrase(word, length)
+        self.recent[(keys >> np.uint64(40)) & np.uint64(len(self.recent) - 1)] = keys
+
+
 class Tally:
     """Counts of keys, added up whenever many have been gathered."""
 
@@ -162,18 +184,21 @@ def _count_pass(docs: DataFrame, known: PhraseSet | None, before: PhraseSet | No
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, before = sets.value
-        border, proposed, spelled, words = Tally(), Tally(), {}, Counter()
+        border, proposed, spelling, words = Tally(), Tally(), Spelling(), Counter()
 
         def told(final: bool) -> Iterator[pa.RecordBatch]:
+            nonlocal spelling
             if border.size and (final or border.size > HELD_KEYS):
                 keys, counts = border.take()
+                if known is None:  # proposals may be incomplete, so leave out what is rare here
+                    keys, counts = keys[counts > 1], counts[counts > 1]
                 none = pa.nulls(len(keys), pa.string())
                 yield pa.record_batch([pa.array(keys.view(np.int64)), none, none, pa.array(counts)], schema=_COUNTS)
             if proposed.size and (final or proposed.size > HELD_KEYS):
                 keys, counts = proposed.take()
-                names = [spelled[x] for x in keys.tolist()]
+                names = [spelling.known[x] for x in keys.tolist()]
                 lang, phrase = ([x[i] for x in names] for i in (0, 1))
-                spelled.clear()
+                spelling = Spelling()
                 yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(lang), pa.array(phrase), pa.array(counts)], schema=_COUNTS)
 
         for batch in batches:
@@ -196,10 +221,7 @@ def _count_pass(docs: DataFrame, known: PhraseSet | None, before: PhraseSet | No
                     border.add(keys[edge])
                     at = np.flatnonzero(mine)
                     proposed.add(keys[at])
-                    distinct, first = np.unique(keys[at], return_index=True)
-                    for key, word in zip(distinct.tolist(), at[first].tolist(), strict=True):
-                        if key not in spelled:
-                            spelled[key] = names[s.lang[word]], s.phrase(word, k + 1)
+                    spelling.learn(s, k + 1, at, names)
                 yield from told(False)
         yield from told(True)
         if not before:
