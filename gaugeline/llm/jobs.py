@@ -87,8 +87,8 @@ def grade_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's pieces with their place in training sequences of 1024 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    """Every document's pieces with their place in training sequences of 1024 tokens, encoded as the tokenizer does by default."""
+    return pack_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), control=True)
 
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

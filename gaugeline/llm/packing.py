@@ -15,9 +15,10 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,15 +53,15 @@ class WordEncoder:
     A byte-level BPE never merges across the start of a space-led word, so a
     text is cut before single spaces and each distinct word is encoded once.
     Texts with runs of white space around a space are encoded whole.  Strings
-    of special tokens are ordinary text.
+    of special tokens are ordinary text unless ``control`` is set.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, control: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not control
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -81,7 +82,13 @@ class WordEncoder:
         return b"".join([known[x] for x in parts])
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+@cache
+def worker_encoder(path: str, control: bool) -> WordEncoder:
+    """This process's encoder, which keeps its words from one task to the next."""
+    return WordEncoder(path, control)
+
+
+def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, control: bool = False) -> DataFrame:
     """Tokenise every document and cut the ones longer than ``capacity``.
 
     A null text is empty and still gives its end token.  The first piece takes
@@ -89,20 +96,22 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -
     """
     ship_package(docs.sparkSession)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode, end = WordEncoder(tokenizer), np.array([end_id], "<u4").tobytes()
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, end = worker_encoder(tokenizer, control), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
+            for row, text in enumerate(batch.column("text").to_pylist()):
                 ids = encode(text or "") + end
                 n, start, piece = len(ids) // 4, 0, 0
                 while start < n:
                     stop = start + ((n - start) % capacity or capacity)
-                    rows.append((doc, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
+                    rows.append((row, piece, start, stop - start, zlib.crc32(ids[4 * start : 4 * stop])))
                     start, piece = stop, piece + 1
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            row, piece, *others = np.array(rows, np.int64).reshape(-1, 5).T
+            columns = [batch.column("doc_id").take(pa.array(row)), piece.astype(np.int32), *others]
+            yield pa.record_batch([pa.array(c) for c in columns], names=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select("doc_id", "text").mapInPandas(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, PIECES)
 
 
 def plan_bins(counts: dict[int, int], limit: Capacity) -> np.ndarray:
@@ -168,7 +177,7 @@ def pack(pieces: DataFrame, limit: Capacity) -> DataFrame:
     # one row for each length, so at most limit.tokens rows
     blocks = pieces.groupBy("length").agg((F.count("*") / BLOCK_ROWS + 1).cast("long").alias("blocks"))
     dealt = pieces.join(F.broadcast(blocks), "length")
-    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece", "start"), "blocks")).drop("blocks")
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece", "start", "ids_crc32"), "blocks")).drop("blocks")
     sizes = dealt.groupBy("length", "block").count()
     before = stored(
         sizes.selectExpr(
@@ -178,25 +187,28 @@ def pack(pieces: DataFrame, limit: Capacity) -> DataFrame:
     )
     ranked = dealt.join(before, ["length", "block"])
 
-    def place(keys: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        own = plan[plan[:, 0] == keys[0]]
-        rows = rows.sort_values(["doc_id", "piece", "ids_crc32"], kind="stable")
+    def place(keys: tuple, rows: pa.Table) -> pa.Table:
+        length = keys[0].as_py()
+        own = plan[plan[:, 0] == length]
+        rows = rows.sort_by([(c, "ascending") for c in ("doc_id", "piece", "ids_crc32")])
         rank = rows["block_start"].to_numpy() + np.arange(len(rows))
         step = own[np.searchsorted(own[:, 1], rank, side="right") - 1]
         bins, slot = np.divmod(rank - step[:, 1], step[:, 3])
-        placed = rows.assign(sequence_id=step[:, 2] + bins, offset=step[:, 4] + slot * keys[0])
-        return placed[["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]]
+        placed = rows.select(["doc_id", "piece", "start", "length", "ids_crc32"])
+        placed = placed.append_column("sequence_id", pa.array(step[:, 2] + bins))
+        return placed.append_column("offset", pa.array(step[:, 4] + slot * length))
 
-    return ranked.groupBy("length", "block").applyInPandas(place, PLACED)
+    return ranked.groupBy("length", "block").applyInArrow(place, PLACED)
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, end_id: int = 2, limit: Capacity = Capacity()
+    docs: DataFrame, tokenizer: str, end_id: int = 2, limit: Capacity = Capacity(), control: bool = False
 ) -> DataFrame:
     """Pack whole documents into as few sequences as best fit finds.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  An
     empty or null text is one end token.  Repeated rows are packed like any
-    others.  An empty table gives an empty result.
+    others.  An empty table gives an empty result.  With ``control``, strings
+    of special tokens in a text become these tokens.
     """
-    return pack(cut_documents(docs, tokenizer, end_id, limit.tokens), limit)
+    return pack(cut_documents(docs, tokenizer, end_id, limit.tokens, control), limit)
