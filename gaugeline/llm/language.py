@@ -39,8 +39,8 @@ def grams(text: str, features: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashed sequences of one to three lower-cased letters and their logarithmic counts."""
     codes = code_points(text.lower()).copy()
     codes[character_classes()[codes] != WORD] = 32
-    codes = codes[np.flatnonzero((codes[1:] != 32) | (codes[:-1] != 32))] if len(codes) > 1 else codes
     codes = np.concatenate(([32], codes, [32])).astype(np.uint32)
+    codes = codes[np.append((codes[1:] != 32) | (codes[:-1] != 32), True)]
     one, two, three = np.uint32(0x9E3779B1), np.uint32(0x85EBCA77), np.uint32(0xC2B2AE3D)
     single = codes * one
     pair = single[:-1] ^ (codes[1:] * two + np.uint32(1))
@@ -175,10 +175,10 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pd.DataFrame(out, columns=["lang", "score"])
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    guess = docs.drop("lang_pred", "score").withColumn("_guess", predict("text"))
+    guess = docs.drop("lang_pred", "score").withColumn("score", predict("text"))
     return guess.withColumns(
         {
-            "lang_pred": F.when(letters, F.col("_guess.lang")).otherwise(F.lit(UNDETERMINED)),
-            "score": F.when(letters, F.col("_guess.score")).otherwise(F.lit(0.0)),
+            "lang_pred": F.when(letters, F.col("score.lang")).otherwise(F.lit(UNDETERMINED)),
+            "score": F.when(letters, F.col("score.score")).otherwise(F.lit(0.0)),
         }
-    ).drop("_guess")
+    )

@@ -157,8 +157,8 @@ def grade_toxicity(docs: DataFrame, model: OrdinalModel, settings: Settings = Se
         for batch in texts:
             yield pd.Series([model.score(t) if t else -30.0 for t in batch], dtype="float64")
 
-    reach = [1 / (1 + F.exp(float(x) - F.col("_score"))) for x in model.thresholds]
-    severity = sum(reach[1:], reach[0])
-    graded = plain.withColumn("_score", score("text")).withColumn("severity", severity)
+    reach = [1 / (1 + F.exp(float(x) - F.col("grade"))) for x in model.thresholds]
+    # "grade" holds the model's score until the grade is known
+    graded = plain.withColumn("grade", score("text")).withColumn("severity", sum(reach[1:], reach[0]))
     likely = sum([(x >= 0.5).cast("int") for x in reach[1:]], (reach[0] >= 0.5).cast("int"))
-    return graded.withColumn("grade", likely).withColumn("toxic", F.col("severity") >= cutoff).drop("_score")
+    return graded.withColumn("grade", likely).withColumn("toxic", F.col("severity") >= cutoff)

@@ -89,7 +89,8 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: tuple[Rule, ...], set
     ``labels`` has ``(page_id, blocked)``.  Explicit rules come first; a page
     that none fits is blocked if a mined rule matches and allowed otherwise.
     A null URL, or one without ``://``, has an empty host and path and is
-    allowed.  ``page_id`` must be unique; other columns are ignored.
+    allowed.  Pages with the same URL have the same verdict, whatever their
+    ``page_id``; other columns are ignored.
     """
     read = pages.select("page_id", "url", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
     known = labels.where("blocked IS NOT NULL").groupBy("page_id").agg(F.max("blocked").alias("blocked"))
@@ -97,9 +98,9 @@ def judge_urls(pages: DataFrame, labels: DataFrame, rules: tuple[Rule, ...], set
     split = read.select("page_id", "host", "path", tokens.alias("tokens"))
     mined = stored(mine_rules(split.join(known, "page_id"), settings), "mined")
     indexed = mined.select(F.col("anchor").alias("token"), F.col("tokens").alias("needed"))
-    open_pages = read.where(matching_rule(F.col("host"), F.col("path"), rules).isNull()).select("page_id", tokens.alias("tokens"))
-    met = open_pages.select("page_id", "tokens", F.explode("tokens").alias("token")).join(indexed, "token")
-    blocked = met.where(F.size(F.array_except("needed", "tokens")) == 0).select("page_id", F.lit(True).alias("mined")).distinct()
-    judged = read.withColumn("own", matching_rule(F.col("host"), F.col("path"), rules)).join(blocked, "page_id", "left")
+    open_pages = read.where(matching_rule(F.col("host"), F.col("path"), rules).isNull()).select("url", tokens.alias("tokens")).distinct()
+    met = open_pages.select("url", "tokens", F.explode("tokens").alias("token")).join(indexed, "token")
+    blocked = met.where(F.size(F.array_except("needed", "tokens")) == 0).select("url", F.lit(True).alias("mined")).distinct()
+    judged = read.withColumn("own", matching_rule(F.col("host"), F.col("path"), rules)).join(blocked, "url", "left")
     by_method = F.when(F.col("mined"), "block").otherwise("allow")
     return judged.select("page_id", "host", "path", F.col("own.rule").alias("rule"), F.coalesce("own.verdict", by_method).alias("verdict"))

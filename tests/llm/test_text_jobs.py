@@ -6,13 +6,14 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gaugeline.llm import neardup, packing, pieces, qualityrules, vectordup
 from gaugeline.llm.chatformat import conversation_digests
 from gaugeline.llm.components import components
 from gaugeline.llm.jobs import URL_RULES
-from gaugeline.llm.language import fit_language, predict_language
+from gaugeline.llm.language import fit_language, grams, predict_language
 from gaugeline.llm.quality import fit_quality, score_quality
 from gaugeline.llm.store import bounded_sample, fold_of, read_table
 from gaugeline.llm.toxicity import fit_toxicity, grade_toxicity
@@ -169,6 +170,19 @@ def test_packing_is_gapless_and_close_to_the_bound(spark, odd_texts):
     assert rows.sequence_id.nunique() <= total / 1024 * 1.02 + 1
 
 
+def test_packing_keeps_large_and_missing_ids(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    large = (1 << 60) + 1
+    docs = spark.createDataFrame([(large, "a b"), (None, "a b"), (None, "a b"), (7, "x <|endoftext|>y")], "doc_id bigint, text string")
+    got = packing.pack_documents(docs, path).collect()
+    assert sorted(str(r.doc_id) for r in got) == sorted(["None", "None", str(large), "7"])
+    assert {r.sequence_id for r in got} == {0} and sorted(r.offset for r in got)[:4] == [0, *np.cumsum(sorted((r.length for r in got), reverse=True))[:3]]
+    plain = packing.WordEncoder(path, control=True).tokenizer.encode("x <|endoftext|>y", add_special_tokens=False).ids
+    as_tokens = {r.doc_id: r.length for r in packing.pack_documents(docs, path, control=True).collect()}
+    assert 50256 in plain and as_tokens[7] == len(plain) + 1 < {r.doc_id: r.length for r in got}[7]
+    assert packing.pack_documents(docs.limit(0), path).count() == 0
+
+
 def test_packing_keeps_every_limit():
     limit = packing.Capacity(tokens=100, documents=3, attention=5000)
     counts = {70: 5, 40: 9, 20: 30, 1: 50}
@@ -231,11 +245,13 @@ def test_url_rules_and_mined_rules(spark):
     }
     rows = [(k, v[0]) for k, v in urls.items()]
     rows += [(100 + i, f"http://{'pills' if i % 2 else 'news'}.net/en/{i}") for i in range(80)]
+    rows += [(None, "http://pills.net/en/99")]
     labels = spark.createDataFrame([(100 + i, bool(i % 2)) for i in range(60)], "page_id bigint, blocked boolean")
     pages = spark.createDataFrame(rows, "page_id bigint, url string")
     got = {r.page_id: tuple(r)[1:] for r in judge_urls(pages, labels, URL_RULES).collect()}
     assert {k: got[k] for k in urls} == {k: v[1:] for k, v in urls.items()}
     assert all(got[100 + i][3] == ("block" if i % 2 else "allow") for i in range(80))
+    assert got[None][3] == "block"
 
 
 def test_text_counts():
@@ -277,6 +293,27 @@ def test_low_quality_documents_are_dropped(spark, small, monkeypatch):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_low_quality(spark, docs, small).collect()) == [3, 4]
 
 
+def test_stages_leave_columns_of_the_caller_alone(spark, small):
+    docs = read_table(spark, small, "documents").withColumns({c: F.lit("own") for c in ("score", "grade", "severity", "toxic", "_score", "doc")})
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_low_quality):
+        kept = stage(spark, docs, small)
+        assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
+        assert kept.where("score = 'own' AND grade = 'own' AND severity = 'own' AND toxic = 'own' AND _score = 'own' AND doc = 'own'").count() == kept.count()
+
+
+def test_pipeline_packs_what_the_filters_keep(spark, small):
+    packed = corpus_pipeline.run(spark, small).toPandas()
+    ids = {r.doc_id for r in read_table(spark, small, "documents").select("doc_id").collect()}
+    assert set(packed.doc_id) < ids and len(packed)
+    assert packed.groupby("sequence_id").length.sum().max() <= 1024
+
+
+def test_every_character_counts_for_the_language():
+    found = {t: tuple(grams(t, 1 << 15)[0]) for t in ("ab", "ac", "abc", "abd", "a", "b", "ab cd", "")}
+    assert len(set(found.values())) == len(found)
+    assert tuple(grams(" ab  cd. ", 1 << 15)[0]) == found["ab cd"]
+
+
 def test_classifiers_on_odd_rows(spark, odd_texts):
     docs = documents(spark, odd_texts)
     labels = spark.createDataFrame([(0, 1, 0), (1, None, None)], "doc_id bigint, quality int, toxic int")
