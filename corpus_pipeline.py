@@ -20,16 +20,21 @@ from gaugeline.llm.store import read_table, rows_with, stored
 from gaugeline.llm.toxicity import fit_toxicity, grade_toxicity
 
 
+def _wrapped(docs: DataFrame) -> DataFrame:
+    """Texts with their whole row beside them, so that columns added by a model replace none of its own."""
+    return docs.select(F.struct("*").alias("doc"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not toxic."""
-    graded = grade_toxicity(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
-    return graded.where("NOT toxic").select(docs.columns)
+    graded = grade_toxicity(_wrapped(docs), fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
+    return graded.where("NOT toxic").select("doc.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score reaches the cutoff."""
-    scored = score_quality(docs, fit_quality(docs, read_table(spark, sf_dir, "labels")))
-    return scored.where(scored["score"] >= QualitySettings().cutoff).select(docs.columns)
+    scored = score_quality(_wrapped(docs), fit_quality(docs, read_table(spark, sf_dir, "labels")))
+    return scored.where(scored["score"] >= QualitySettings().cutoff).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
