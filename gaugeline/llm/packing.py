@@ -29,6 +29,8 @@ PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigin
 PLACED = PIECES + ", sequence_id bigint, offset bigint"
 #: A space before or after which a text can't be cut without changing its tokens.
 _JOINED_SPACE = re.compile(r" (?:\s|\Z)")
+#: How a byte-level vocabulary writes a space.
+SPACE = "Ġ"
 CACHED_WORDS = 400_000
 BLOCK_ROWS = 20_000
 
@@ -52,8 +54,10 @@ class WordEncoder:
 
     A byte-level BPE never merges across the start of a space-led word, so a
     text is cut before single spaces and each distinct word is encoded once.
-    Texts with runs of white space around a space are encoded whole.  Strings
-    of special tokens are ordinary text unless ``control`` is set.
+    New words are encoded together: the only token of a word that begins with
+    a space is its first.  Texts with runs of white space around a space are
+    encoded whole.  Strings of special tokens are ordinary text unless
+    ``control`` is set.
     """
 
     def __init__(self, path: str, control: bool = False):
@@ -63,23 +67,26 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = not control
         self.known: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.leads = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.leads[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def __call__(self, text: str) -> bytes:
         if _JOINED_SPACE.search(text):
-            return self._encode([text])[0]
-        first, *rest = text.split(" ")
-        parts = [first, *[" " + x for x in rest]]
+            return self._encode(text).tobytes()
+        first, *words = text.split(" ")
         known = self.known
-        if new := list({x for x in parts if x not in known}):
-            if len(known) > CACHED_WORDS:
-                known.clear()
-                new = list(set(parts))
-            known.update(zip(new, self._encode(new), strict=True))
-        return b"".join([known[x] for x in parts])
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        new = list(set(words).difference(known))
+        ids = self._encode(" ".join([first, *new]))
+        starts = (4 * np.flatnonzero(self.leads[ids])).tolist()
+        data, ends = ids.tobytes(), [*starts[1:], 4 * len(ids)]
+        known.update(zip(new, [data[a:b] for a, b in zip(starts, ends)], strict=True))
+        return data[: starts[0] if starts else None] + b"".join(map(known.__getitem__, words))
 
 
 @cache
