@@ -20,6 +20,8 @@ from ..operators.fold import Extra, pairwise_average
 from ..operators.lateness import FIVE_MINUTES_MS, LATENESS_10000_DAYS_MS, label_lateness
 from ..operators.profile import distinct_counts, slot_summary
 from ..operators.windows import window_apply, window_int_mean, window_mean, window_reduce
+from ..session import scratch_dir
+from ..sources.results import read_days, replace_days
 from ..sources.tables import read_archive
 
 TEN_SECONDS_US = 10_000_000
@@ -103,18 +105,23 @@ def archive_profile_counts(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_counts(rows)
 
 
-def archive_event_window_average(spark: SparkSession, folder: str, lateness_ms: int = LATENESS_10000_DAYS_MS) -> DataFrame:
+def archive_event_window_average(
+    spark: SparkSession, folder: str, lateness_ms: int = LATENESS_10000_DAYS_MS, results: str | None = None
+) -> DataFrame:
     """5-minute pairwise averages recomputed from stored rows with the stream's lateness rule.
 
     The watermark of each row is the largest device time among earlier rows;
     rows past the allowed lateness are dropped, as the streaming job drops
-    them, and the remaining rows are folded in arrival order.
+    them, and the remaining rows are folded in arrival order.  In the results
+    table, the recomputed days replace those stored before.
     """
     rows = read_archive(spark, folder, ["seq", "urn", "value", "ts_ms"])
     kept = label_lateness(rows, FIVE_MINUTES_MS, lateness_ms).where(F.col("status") != "dropped")
     every = rows.withColumn("window_start", floor_to("ts_ms", FIVE_MINUTES_MS))
     out = pairwise_average(kept, ["urn", "window_start"], bound=every)
-    return out.select("urn", F.col("window_start").alias("ts_ms"), "value", "n")
+    path = results or scratch_dir(spark, "event_window_average")
+    replace_days(out.select("urn", F.col("window_start").alias("ts_ms"), "value", "n"), path)
+    return read_days(spark, path)
 
 
 def archive_arrival_window_average(spark: SparkSession, folder: str) -> DataFrame:
