@@ -253,24 +253,6 @@ def latest_windows(spark: SparkSession, log: str, spec: WindowSpec) -> DataFrame
     return out.withColumn("value", result_value(spec))
 
 
-def dedupe_batch(batch: DataFrame, batch_id: int, ids_log: str) -> DataFrame:
-    """The batch without redeliveries: first delivery per correlation ID, across batches.
-
-    All IDs of earlier batches are kept, however long ago they came, in a log
-    partitioned by batch.  Deliveries without an ID all pass.
-    """
-    from ..operators.dedupe import first_per_key
-
-    spark = batch.sparkSession
-    firsts = first_per_key(batch.where(F.col("correlation_id").isNotNull()))
-    if _path_exists(spark, ids_log):
-        seen = spark.read.parquet(ids_log).where(F.col("batch_id") < batch_id).select("correlation_id")
-        firsts = firsts.join(seen, "correlation_id", "left_anti")
-    ids = firsts.select("correlation_id", F.lit(batch_id).alias("batch_id"))
-    ids.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(ids_log)
-    return firsts.unionByName(batch.where(F.col("correlation_id").isNull()))
-
-
 def running_batch(batch: DataFrame, batch_id: int, spec: WindowSpec, log: str) -> DataFrame:
     """Per reading, the running pairwise average of its window after it (seq, urn, window_start, k, running).
 
@@ -340,8 +322,3 @@ def closed_windows(spark: SparkSession, batch_id: int, spec: WindowSpec, log: st
     latest = history.groupBy(*keys).agg(F.max_by(F.struct(*_STATE_COLS), "batch_id").alias("_s"))
     out = latest.select(*keys, *[F.col("_s")[c].alias(c) for c in _STATE_COLS])
     return out.withColumn("value", result_value(spec))
-
-
-def deduped_batch_rows(batch: DataFrame, batch_id: int, target: str, ids_log: str) -> None:
-    """Write the batch without redeliveries to ``target/batch_id=<n>``."""
-    dedupe_batch(batch, batch_id, ids_log).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")

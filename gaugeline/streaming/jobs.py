@@ -40,6 +40,7 @@ from ..operators.lateness import FIVE_MINUTES_MS, LATENESS_10000_DAYS_MS
 from ..schema import MESSAGE
 from ..sources.tables import csv_file_stream, message_stream, spread
 from . import incremental as I
+from .deliveries import first_deliveries, on_disk_state
 from .sinks import FilePublisher, PrintSink, TableSink, fan_out
 
 TEN_SECONDS_MS = 10_000
@@ -105,20 +106,20 @@ def start_window_average(spark: SparkSession, source: str, results: str, checkpo
     results table (``ts_ms`` is the window start for event time, the smallest
     device time for arrival time), the printer and the publisher; the window
     state lives in ``<results>/_windows``.  With ``dedupe`` redeliveries are
-    removed first (first delivery per correlation ID).  Messages with too few
-    fields are set aside in ``<results>/quarantine``.
+    removed first (first delivery per correlation ID).  Of what is left,
+    messages with too few fields are set aside in ``<results>/quarantine``.
     """
     if require_sink and publisher is None:
         raise ValueError("this job publishes its results and needs a publisher sink")
     spec = I.WindowSpec(kind, window_ms, lateness_ms if time == "event" else None, time)
     messages = message_stream(spark, source, files_per_trigger)
+    if dedupe:
+        messages = first_deliveries(messages)
     log, progress = f"{results}/_windows", f"{results}/_progress"
     sinks = [TableSink(f"{results}/revisions"), PrintSink(printed) if printed else None, publisher]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         raw = spread(batch)
-        if dedupe:
-            raw = I.dedupe_batch(raw, batch_id, f"{results}/_ids")
         short = P.quarantine_messages(batch.drop("batch_id"))
         short.write.mode("overwrite").parquet(f"{results}/quarantine/batch_id={batch_id}")
         rows = readings_stream(raw).persist()
@@ -129,7 +130,8 @@ def start_window_average(spark: SparkSession, source: str, results: str, checkpo
         finally:
             rows.unpersist()
 
-    return _writer(messages, checkpoint, trigger).foreachBatch(handle).start()
+    with on_disk_state(spark):
+        return _writer(messages, checkpoint, trigger, "update" if dedupe else "append").foreachBatch(handle).start()
 
 
 def _revision_rows(revised: DataFrame, spec) -> DataFrame:
@@ -207,21 +209,16 @@ def start_dedupe(spark: SparkSession, source: str, target: str, checkpoint: str,
                  trigger=None):
     """Deliveries without redeliveries, one folder per batch under ``target`` (envelope schema).
 
-    The lowest-seq delivery of each correlation ID is kept; IDs seen by
-    earlier batches are remembered in
-    ``<target>/../<name>_ids``; deliveries without an ID all pass.
+    The lowest-seq delivery of each correlation ID is kept; IDs are remembered
+    in the stream's state, however long ago they came.  Deliveries without an
+    ID all pass.
     """
-    msgs = message_stream(spark, source)
-    ids_log = target.rstrip("/") + "_ids"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            I.deduped_batch_rows(batch, batch_id, target, ids_log)
-        finally:
-            batch.unpersist()
+        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
 
-    return _writer(msgs, checkpoint, trigger).foreachBatch(handle).start()
+    with on_disk_state(spark):
+        return _writer(first_deliveries(message_stream(spark, source)), checkpoint, trigger, "update").foreachBatch(handle).start()
 
 
 def start_csv_ingest(spark: SparkSession, source: str, target: str, checkpoint: str, trigger=None,

@@ -94,6 +94,19 @@ def test_dedupe_stage_removes_the_redelivery(spark, tmp_path):
     assert final[T0] == (27.5, 3) and final[T0 + 600000] == (8.0, 2)
 
 
+def test_a_batch_looks_up_only_its_own_ids(spark, tmp_path):
+    src, root = str(tmp_path / "src"), str(tmp_path / "job")
+    schema = "seq long, queue string, correlation_id string, redelivered boolean, payload string, arrival_time timestamp"
+    for batch, ids in enumerate(([f"old{i}" for i in range(500)], ["new", "old7", "new"])):
+        rows = [(1000 * batch + i, "q", name, False, "a,1,1", None) for i, name in enumerate(ids)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        query = J.start_dedupe(spark, src, f"{root}/deduped", f"{root}/cp")
+        query.awaitTermination()
+    state = query.lastProgress["stateOperators"][0]
+    assert (state["numRowsUpdated"], state["numRowsTotal"]) == (2, 501)
+    assert [r.seq for r in spark.read.parquet(f"{root}/deduped/batch_id=1").collect()] == [1000]
+
+
 def test_dedupe_inside_the_window_job_across_batches(spark, tmp_path):
     src = str(tmp_path / "src")
     root = str(tmp_path / "job")
