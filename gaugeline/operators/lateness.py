@@ -7,11 +7,12 @@ running maximum over the whole table in arrival order, computed without a
 single-partition window:
 
 1. ``seq`` is cut into contiguous ranges of about ``bucket_rows`` rows using
-   approximate quantiles (so bursts of arrivals do not overload a range; at
-   most 4,096 ranges, so a range holds ``rows / 4096`` rows beyond 4 billion);
+   approximate quantiles (so bursts of arrivals do not overload a range).
+   Beyond 4,096 ranges, each is cut further into parts of equal width, so
+   their number grows with the table and not their size;
 2. the maximum of each range is taken (partial aggregation) and turned into an
-   exclusive prefix maximum over ranges -- a table of at most 4,096 rows,
-   broadcast;
+   exclusive prefix maximum over ranges -- a table with one row for each
+   ``bucket_rows`` readings, broadcast;
 3. inside each range, an ordered window gives the running maximum of earlier
    rows, and the larger of the two is ``wm``.
 
@@ -64,31 +65,43 @@ def with_watermark(rows: DataFrame, order: str = "seq", event: str = "ts_ms", bu
 _MAX_RANGES = 4096
 
 
-def _range_bounds(rows: DataFrame, order: str, bucket_rows: int) -> list:
-    """Inner boundaries of contiguous ``order`` ranges of about ``bucket_rows`` rows.
+def _range_bounds(rows: DataFrame, order: str, bucket_rows: int) -> tuple[list, int, int, int]:
+    """Inner boundaries of contiguous ``order`` ranges of about ``bucket_rows`` rows, the extremes, and parts per range.
 
     The ranges only balance the work; any boundaries give the same result.
     One aggregation yields the count and the extremes.  Up to ``bucket_rows``
     rows per core, ranges of equal width (one per core) are cheap and good
     enough; beyond that, approximate quantiles keep bursts of arrivals from
-    overloading a range (at most 4,096 ranges).
+    overloading a range.  There are at most ``_MAX_RANGES``, as the plan holds
+    them all; beyond that, ranges are to be cut into parts.
     """
     stats = rows.agg(F.count(F.lit(1)).alias("n"), F.min(order).alias("lo"), F.max(order).alias("hi")).first()
     total, lo, hi = stats["n"] or 0, stats["lo"], stats["hi"]
     if not total or lo is None or lo == hi:
-        return []
+        return [], lo, hi, 1
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if total <= cores * bucket_rows:
         width = (hi - lo) / cores
-        return sorted(set(int(lo + width * i) + 1 for i in range(1, cores)))
+        return sorted(set(int(lo + width * i) + 1 for i in range(1, cores))), lo, hi, 1
     ranges = min(_MAX_RANGES, math.ceil(total / bucket_rows))
     probs = [i / ranges for i in range(1, ranges)]
-    return sorted(set(int(b) for b in rows.approxQuantile(order, probs, 1.0 / (4 * ranges))))
+    bounds = sorted(set(int(b) for b in rows.approxQuantile(order, probs, 1.0 / (4 * ranges))))
+    return bounds, lo, hi, math.ceil(total / bucket_rows / ranges)
+
+
+def _bucket(order: Column, bounds: list, lo: int, hi: int, parts: int) -> Column:
+    """Number of the range that holds ``order``, or of its part of the range."""
+    top = _range_bucket(order, bounds)
+    if parts == 1:
+        return top
+    edges = F.array(*[F.lit(x).cast("bigint") for x in (lo, *bounds, hi + 1)])
+    start, end = F.get(edges, top), F.get(edges, top + 1)
+    part = F.floor((order - start).cast("double") / (end - start) * parts)
+    return top.cast("bigint") * parts + F.least(part, F.lit(parts - 1))
 
 
 def _ordered_watermark(rows: DataFrame, order: str, event: str, bucket_rows: int) -> DataFrame:
-    bounds = _range_bounds(rows, order, bucket_rows)
-    bucketed = rows.withColumn("_bucket", _range_bucket(F.col(order), bounds))
+    bucketed = rows.withColumn("_bucket", _bucket(F.col(order), *_range_bounds(rows, order, bucket_rows)))
     per_range = bucketed.groupBy("_bucket").agg(F.max(event).alias("_bmax"))
     before = per_range.withColumn(
         "_prior", F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))

@@ -28,10 +28,11 @@ def _source(folder: str) -> str:
 
 
 def listen_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Every parsed reading of the stream, with its outbound body and printed line."""
+    """Every parsed reading of the stream, sent to the printer and the publisher, with its outbound body and printed line."""
     root = scratch_dir(spark, "listen")
+    publisher = FilePublisher(f"{root}/published", RESULTS_EXCHANGE)
     J.await_all(
-        J.start_listen(spark, _source(folder), f"{root}/readings", f"{root}/printed", f"{root}/cp"),
+        J.start_listen(spark, _source(folder), f"{root}/readings", f"{root}/printed", f"{root}/cp", publisher=publisher),
         J.start_quarantine(spark, _source(folder), f"{root}/quarantine", f"{root}/cp-quarantine"),
     )
     return read_batches(spark, f"{root}/readings").drop("batch_id")

@@ -6,7 +6,7 @@ parquet scan to them, and leaves filtering to the caller so filters push down.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..schema import ARCHIVED_READING, EXPORT_LINE, MESSAGE
@@ -70,18 +70,33 @@ def message_stream(spark: SparkSession, path: str, files_per_trigger: int | None
 
 
 def csv_file_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Raw CSV files under ``path`` as a stream of (file_name, line_no, line) rows.
+    """Lines of raw CSV files under ``path`` as a stream, to be numbered by :func:`number_lines`.
 
-    Each file is read whole and cut at line feeds, so line numbers are exact
-    whatever the file size; a carriage return stays in its line and a final
-    line feed ends the last line rather than starting an empty one.  The file
-    source records processed files in the checkpoint, so a restart does not
-    load a file twice.
+    Large files are read in blocks by several tasks.  Lines end at line feeds;
+    a carriage return stays in its line, and a final line feed starts no empty
+    line.  The file source records processed files in the checkpoint, so a
+    restart does not load a file twice.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    files = reader.load(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("text"))
-    body = F.regexp_replace("text", "\n\\z", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line"))
-    return lines.select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
+    meta = [F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block")]
+    return reader.load(path).select(*meta, F.col("value").alias("line"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, line)`` of a batch of :func:`csv_file_stream`.
+
+    A block's lines lie together in one partition.  So a line's number follows
+    from its distance to the block's first line and from the sizes of the
+    file's earlier blocks; the lines themselves are not moved.  The batch must
+    be as it was read, and should be persisted.
+    """
+    lines = lines.withColumn("at", F.monotonically_increasing_id())
+    blocks = lines.groupBy("file_name", "block").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+    # one row for each block of a file, so a few for each gigabyte
+    placed = lines.join(F.broadcast(blocks.drop("n")), ["file_name", "block"])
+    number = F.col("before") + F.col("at") - F.col("first") + 1
+    return placed.select("file_name", number.cast("int").alias("line_no"), "line")

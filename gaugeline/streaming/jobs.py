@@ -38,7 +38,7 @@ from ..functions.timefns import ms_to_timestamp
 from ..operators import parse as P
 from ..operators.lateness import FIVE_MINUTES_MS, LATENESS_10000_DAYS_MS
 from ..schema import MESSAGE
-from ..sources.tables import csv_file_stream, message_stream, spread
+from ..sources.tables import csv_file_stream, message_stream, number_lines, spread
 from . import incremental as I
 from .deliveries import first_deliveries, on_disk_state
 from .sinks import FilePublisher, PrintSink, TableSink, fan_out
@@ -235,8 +235,9 @@ def start_csv_ingest(spark: SparkSession, source: str, target: str, checkpoint:
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            P.ingest_csv_lines(batch).write.mode("overwrite").parquet(f"{target}/readings/batch_id={batch_id}")
-            P.quarantine_csv_lines(batch).write.mode("overwrite").parquet(f"{target}/quarantine/batch_id={batch_id}")
+            numbered = number_lines(batch)
+            P.ingest_csv_lines(numbered).write.mode("overwrite").parquet(f"{target}/readings/batch_id={batch_id}")
+            P.quarantine_csv_lines(numbered).write.mode("overwrite").parquet(f"{target}/quarantine/batch_id={batch_id}")
         finally:
             batch.unpersist()
 

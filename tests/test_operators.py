@@ -101,3 +101,23 @@ def test_command_line_runs_a_job(spark, small, tmp_path):
     out = str(tmp_path / "out")
     assert main(["run", "archive_profile_counts", "--tables", small, "--out", out]) == 0
     assert spark.read.parquet(out).count() == 1
+
+
+def test_watermarks_of_many_ranges(spark, monkeypatch):
+    """More ranges than the plan may hold: each is cut into parts."""
+    from gaugeline.operators import lateness
+
+    monkeypatch.setattr(lateness, "_MAX_RANGES", 4)
+    seen, want, rows = None, {}, []
+    for i in range(2000):
+        seq, ts = i * i // 7, (i * 7919) % 1000 + i
+        rows.append((seq, ts))
+    for seq in sorted({s for s, _ in rows}):
+        want[seq] = seen
+        seen = max([t for s, t in rows if s == seq] + ([seen] if seen is not None else []))
+    table = spark.createDataFrame(rows, "seq bigint, ts_ms bigint")
+    marked = lateness.with_watermark(table, bucket_rows=20)
+    got = marked.collect()
+    assert len(got) == 2000 and all(r.wm == want[r.seq] for r in got)
+    parts = table.withColumn("b", lateness._bucket(table.seq, *lateness._range_bounds(table, "seq", 20))).groupBy("b").count()
+    assert parts.count() > 60 and parts.agg({"count": "max"}).first()[0] < 250  # a range holds 500

@@ -252,6 +252,22 @@ def test_csv_files_load_once_with_line_numbers(spark, tmp_path):
     assert bad == [("a.csv", 1), ("a.csv", 4)]
 
 
+def test_lines_of_large_files_are_numbered_across_blocks(spark, tmp_path):
+    src, root = tmp_path / "csv", str(tmp_path / "job")
+    src.mkdir()
+    for name, n in (("a.csv", 3000), ("b.csv", 1), ("c.csv", 700)):
+        (src / name).write_text("".join(f"{name}-{'x' * (i % 50)},{i + 1},1\n" for i in range(n)))
+    (src / "empty.csv").write_text("")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        J.await_all(J.start_csv_ingest(spark, str(src), root, f"{root}/cp"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    rows = read_batches(spark, f"{root}/readings").collect()
+    assert len(rows) == 3701 and all(r.line_no == r.ts_ms and r.urn.startswith(os.path.basename(r.file_name)) for r in rows)
+
+
 def test_listen_and_landing_resume_without_loss_or_duplicates(spark, tmp_path):
     src = str(tmp_path / "src")
     root = str(tmp_path / "job")
