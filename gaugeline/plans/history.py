@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.names import SPACES
 from ..functions.timefns import DAY_MS, timestamp_to_ms, utc_date
 from ..operators import parse as P
 from ..operators.dedupe import first_per_key
+from ..operators.recognise import recognise_kinds
 from ..operators.refresh import changes_of_load, refresh_window_averages
 from ..operators.series import hourly_weighted_means, longest_unchanged_runs
 from ..session import scratch_dir
@@ -74,6 +76,14 @@ def stuck_sensors(spark: SparkSession, folder: str) -> DataFrame:
     return longest_unchanged_runs(_timed(spark, folder))
 
 
+def sensor_kind_check(spark: SparkSession, folder: str) -> DataFrame:
+    """What each device measures by its name, and by its values; a difference marks a suspect name."""
+    rows = first_per_key(read_archive(spark, folder, ["seq", "correlation_id", "urn", "value"]))
+    rows = rows.where("contains(urn, '/') AND NOT isnan(value) AND abs(value) < double('Infinity')")
+    kind = F.lower(F.btrim(F.substring_index("urn", "/", -1), F.lit(SPACES)))
+    return recognise_kinds(rows.select("urn", kind.alias("kind"), "value"))
+
+
 SECONDS_BELOW = 100_000_000_000
 #: A clock counts as wrong from this far off, if a device has this many readings on the day.
 WRONG_MS, LEAST_READINGS = 1_800_000, 5

@@ -4,9 +4,10 @@ import glob
 
 import pytest
 
+from gaugeline.operators.recognise import recognise_kinds
 from gaugeline.operators.refresh import changes_of_load, refresh_window_averages
 from gaugeline.operators.series import hourly_weighted_means, longest_unchanged_runs
-from gaugeline.plans.history import merge_histories
+from gaugeline.plans.history import merge_histories, sensor_kind_check
 from gaugeline.session import scratch_dir
 from gaugeline.sources.results import read_days, replace_days
 
@@ -95,3 +96,18 @@ def test_equal_readings_of_several_sources_are_one(spark):
 @pytest.mark.parametrize("operator", [longest_unchanged_runs, hourly_weighted_means])
 def test_empty_series(spark, operator):
     assert operator(spark.createDataFrame([], READING)).count() == 0
+
+
+def test_kinds_are_recognised_by_value(spark):
+    rows = [(f"{kind}{i}", kind, level + (7 * i + k) % 5) for kind, level in (("warm", 20.0), ("loud", 60.0)) for i in range(4) for k in range(30)]
+    rows += [("mislabelled", "loud", 20.0 + k % 5) for k in range(30)] + [("alone", "odd", -1e9)]
+    found = {r.urn: (r.kind, r.guess, r.n) for r in recognise_kinds(spark.createDataFrame(rows, "urn string, kind string, value double")).collect()}
+    assert found.pop("mislabelled") == ("loud", "warm", 30)
+    assert found.pop("alone") == ("odd", "loud", 1)  # the most common kind, as nothing is like it
+    assert len(found) == 8 and all(guess == kind and n == 30 for kind, guess, n in found.values())
+    assert recognise_kinds(spark.createDataFrame([], "urn string, kind string, value double")).count() == 0
+
+
+def test_most_devices_are_what_their_name_says(spark, data_dir):
+    found = sensor_kind_check(spark, f"{data_dir}/sf0.1").where("n >= 100").toPandas()
+    assert len(found) > 50 and (found.kind == found.guess).mean() >= 0.9
