@@ -21,20 +21,24 @@ from gaugeline.llm.toxicity import fit_toxicity, grade_toxicity
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
-    """Texts with their whole row beside them, so that columns added by a model replace none of its own."""
-    return docs.select(F.struct("*").alias("doc"), "text")
+    """Texts with their other columns in a struct, so that columns added by a model replace none of them."""
+    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("doc"), "text")
+
+
+def _unwrapped(rows: DataFrame, columns: list[str]) -> DataFrame:
+    return rows.select([F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are not toxic."""
     graded = grade_toxicity(_wrapped(docs), fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
-    return graded.where("NOT toxic").select("doc.*")
+    return _unwrapped(graded.where("NOT toxic"), docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose quality score reaches the cutoff."""
     scored = score_quality(_wrapped(docs), fit_quality(docs, read_table(spark, sf_dir, "labels")))
-    return scored.where(scored["score"] >= QualitySettings().cutoff).select("doc.*")
+    return _unwrapped(scored.where(scored["score"] >= QualitySettings().cutoff), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
