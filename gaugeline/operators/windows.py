@@ -4,11 +4,9 @@
   timestamp.  Fully algebraic: Spark merges partial sums before the shuffle.
 * :func:`window_int_mean` -- the integer mean used by the ETL jobs: a
   32-bit sum, truncated toward zero and saturated at each step (NaN resets it
-  to 0), then integer division by the count.  The step is order dependent and
-  not contracting (runs of it do not compress), so ordinary groups are folded
-  over their arrival-ordered list in the JVM, and groups above ``hot_rows``
-  stream through a sorted partition in one task whose memory does not depend
-  on the group's size.
+  to 0), then integer division by the count.  The step is order dependent:
+  ordinary groups are folded over their arrival-ordered list in the JVM, and
+  groups above ``hot_rows`` are summed up in runs (:mod:`intsum`).
 * :func:`window_reduce` -- a caller's two-argument reducer (a ``Column``
   lambda) applied in arrival order.  When the caller declares it
   associative, the reduction runs in two levels over runs of bounded size
@@ -24,7 +22,8 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .fold import Extra, _order_struct, first_by
-from .runs import group_text, number_runs
+from .intsum import busy_sums
+from .runs import number_runs
 
 INT_MIN = -2147483648.0
 INT_MAX = 2147483647.0
@@ -50,73 +49,42 @@ def int_mean_step(acc: Column, x: Column) -> Column:
 INT_MEAN_HOT_ROWS = 1 << 21
 
 
-def _int_mean_scan(keys):
-    """mapInPandas: rows sorted by (_part, seq) -> one integer-mean row per group."""
-    import math
-
-    import pandas as pd
-
-    def step(s, x):
-        total = s + x
-        if math.isnan(total):
-            return 0
-        if math.isinf(total):
-            return 2147483647 if total > 0 else -2147483648
-        return max(-2147483648, min(2147483647, math.trunc(total)))
-
-    def scan(batches):
-        part, s, n, first = None, 0, 0, None
-        done = []
-        for pdf in batches:
-            for p, seq, value, ts in zip(pdf["_part"], pdf["seq"], pdf["value"], pdf["ts"]):
-                if p != part:
-                    if part is not None:
-                        done.append((part, s, n, first))
-                    part, s, n, first = p, 0, 0, ts
-                s = step(s, float(value))
-                n += 1
-            if done:
-                yield pd.DataFrame(done, columns=["_part", "_sum", "n", "_first"])
-                done = []
-        if part is not None:
-            yield pd.DataFrame([(part, s, n, first)], columns=["_part", "_sum", "n", "_first"])
-
-    return scan
+def int_totals(rows: DataFrame, keys, aggregates, order=("seq",), value: str = "value",
+               hot_rows: int = INT_MEAN_HOT_ROWS, initial: DataFrame | None = None) -> DataFrame:
+    """keys + ``_total`` (the saturating 32-bit sum of ``value`` in ``order``) + ``aggregates``.
+
+    ``initial`` (keys + ``acc0``) continues the sums of the listed groups.
+    Groups of at least ``hot_rows`` readings are cut into runs (:mod:`intsum`).
+    """
+    order, keys = list(order), list(keys)
+    hot = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt")).where(F.col("_cnt") >= hot_rows)
+    groups = hot.count()
+    ordinary = rows
+    if groups:
+        few = F.broadcast(hot.select(*keys)) if groups <= 100_000 else hot.select(*keys)
+        ordinary = rows.join(few, keys, "left_anti")
+        busy = rows.join(few, keys, "left_semi")
+    grouped = ordinary.groupBy(*keys).agg(F.sort_array(F.collect_list(_order_struct(order, value))).alias("_xs"), *aggregates)
+    start = F.lit(0)
+    if initial is not None:
+        grouped = grouped.join(initial.select(*keys, "acc0"), keys, "left")
+        start = F.coalesce("acc0", F.lit(0.0))
+    total = F.aggregate("_xs", start.cast("int"), lambda acc, x: int_mean_step(acc, x["_v"])).cast("bigint")
+    totals = grouped.withColumn("_total", total).drop("_xs", "acc0")
+    if not groups:
+        return totals
+    return totals.unionByName(
+        busy.groupBy(*keys).agg(*aggregates).join(busy_sums(busy, keys, order, value, initial), keys))
 
 
 def window_int_mean(rows: DataFrame, keys, order=("seq",), value: str = "value", first_of: str = "ts_ms",
                     hot_rows: int = INT_MEAN_HOT_ROWS) -> DataFrame:
     """keys + value (integer mean as double), n and ``first_of`` at the smallest order."""
     order = list(order)
-    keys = list(keys)
-    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
-    hot = counts.where(F.col("_cnt") >= hot_rows).select(*keys)
-    has_hot = hot.limit(1).count() > 0
-    ordinary_rows = rows.join(hot, keys, "left_anti") if has_hot else rows
-    xs = F.sort_array(F.collect_list(_order_struct(order, value)))
-    agg = ordinary_rows.groupBy(*keys).agg(
-        xs.alias("_xs"),
-        F.count(F.lit(1)).alias("n"),
-        first_by(first_of, order).alias("_first"),
-    )
-    total = F.aggregate("_xs", F.lit(0).cast("int"), lambda acc, x: int_mean_step(acc, x["_v"]))
-    with_total = agg.withColumn("_total", total.cast("bigint"))
+    aggregates = [F.count(F.lit(1)).alias("n"), first_by(first_of, order).alias("_first")]
+    totals = int_totals(rows, keys, aggregates, order, value, hot_rows)
     mean = F.expr("_total div n")  # integral division truncates toward zero
-    ordinary = with_total.select(*keys, mean.cast("double").alias("value"), "n", F.col("_first").alias(first_of))
-    if not has_hot:
-        return ordinary
-    ship_package(rows.sparkSession)
-    part = group_text(keys)
-    hot_rows_df = rows.join(F.broadcast(hot) if hot.count() <= 100_000 else hot, keys)
-    prepared = hot_rows_df.select(part.alias("_part"), F.col(order[0]).alias("seq"), F.col(value).alias("value"),
-                                  F.col(first_of).alias("ts"))
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    scanned = prepared.repartition(parts, "_part").sortWithinPartitions("_part", "seq").mapInPandas(
-        _int_mean_scan(keys), "_part string, _sum long, n long, _first long")
-    names = hot_rows_df.select(part.alias("_part"), *keys).distinct()
-    hot_out = scanned.join(names, "_part").select(
-        *keys, F.expr("_sum div n").cast("double").alias("value"), "n", F.col("_first").alias(first_of))
-    return ordinary.unionByName(hot_out)
+    return totals.select(*keys, mean.cast("double").alias("value"), "n", F.col("_first").alias(first_of))
 
 
 REDUCE_HOT_ROWS = 1 << 21
@@ -191,4 +159,4 @@ def window_apply(rows: DataFrame, keys, func, schema, order=("seq",)) -> DataFra
     return rows.repartition(parts, *keys).groupBy(*keys).applyInPandas(ordered, schema)
 
 
-__all__ = ["Extra", "window_mean", "window_int_mean", "window_reduce", "window_apply", "int_mean_step"]
+__all__ = ["Extra", "window_mean", "window_int_mean", "window_reduce", "window_apply", "int_mean_step", "int_totals"]
