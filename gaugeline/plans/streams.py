@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.lateness import FIVE_MINUTES_MS, LATENESS_10000_DAYS_MS, LATENESS_90_MIN_MS
+from ..operators.lateness import LATENESS_10000_DAYS_MS, LATENESS_90_MIN_MS
 from ..session import scratch_dir, table_path
 from ..sources.tables import MESSAGES
 from ..streaming import jobs as J
@@ -108,7 +108,8 @@ def window_etl_int_mean_publish(spark: SparkSession, folder: str) -> DataFrame:
 def running_pairwise_average(spark: SparkSession, folder: str) -> DataFrame:
     """For every parsed reading, the running pairwise average of its device window after it."""
     root = scratch_dir(spark, "running-average")
-    J.await_all(J.start_running_average(spark, _source(folder), f"{root}/results", f"{root}/cp"))
+    J.await_all(J.start_running_average(spark, _source(folder), f"{root}/results", f"{root}/cp",
+                                        lateness_ms=LATENESS_10000_DAYS_MS))
     return read_batches(spark, f"{root}/results/rows").select("seq", "urn", "window_start", "k", "running")
 
 

@@ -3,42 +3,36 @@
 Each micro-batch is computed with the same DataFrame operators as the batch
 jobs, then merged with the results of earlier batches:
 
-* **Watermark.**  The largest device time of all earlier batches is kept in a
-  small progress table; inside the batch the running maximum in ``seq`` order
+* **Watermark.**  The largest device time of all earlier batches is kept with
+  the state; inside the batch the running maximum in ``seq`` order
   continues from it, so every reading sees exactly the watermark of the
   readings before it, wherever the batch boundaries fall.
-* **State.**  The current result of every window is its latest revision.
-  Revisions are appended to a log partitioned by the window's UTC day and the
-  batch id, so a batch reads back only the days it touches (partition
-  pruning), never the whole history.
+* **State.**  Every open window has one current row (:mod:`windowstate`).
+  A batch reads and rewrites the days it touches, never the whole history.
 * **Merge.**  Touched windows continue the fold from their previous
   accumulator with the batch's readings in ``seq`` order; new windows start
-  from their first reading.  When no earlier state exists (the first batch,
-  or a backfill over a whole table) the batch is folded with the skew-safe
-  operator directly.
-* **Retries.**  Batch ``n`` reads only state written by batches below ``n``
-  and overwrites its own partitions, so re-running a batch after a failure
-  writes the same rows again.
+  from their first reading.  Busy windows are split either way.
 
 A window whose end plus the allowed lateness lies below the watermark can no
-longer change; readings for it are dropped and its revisions stay as the
-final result.
+longer change: readings for it are dropped and its last revision is final.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.timefns import DAY_MS, floor_to
-from ..operators.fold import Extra, _order_struct, first_by, pairwise_average
+from ..functions.timefns import floor_to
+from ..operators.fold import Extra, first_by, pairwise_average
 from ..operators.lateness import lateness_status, with_watermark
 from ..operators.running import running_pairwise, running_pairwise_from
-from ..operators.windows import int_mean_step
+from ..operators.windows import int_totals
+from .windowstate import WindowState
 
 _STATE_COLS = ["acc", "n", "min_ts", "first_seq", "first_ts"]
+_STATE_DDL = "acc double, n long, min_ts long, first_seq long, first_ts long"
 
 
 @dataclass(frozen=True)
@@ -51,28 +45,9 @@ class WindowSpec:
     clock: str = "event"  # "event" (ts_ms) or "arrival" (arrival_time)
 
 
-#: Log partition of windows before 1970, after 2100 or without a start: faulty clocks can't make a folder each.
-OTHER_DAYS = -1
-
-
-def window_day() -> F.Column:
-    """Log partition of a window: the number of its UTC day since 1970."""
-    start = F.col("window_start")
-    plausible = start.between(0, 47_482 * DAY_MS)
-    return F.when(plausible, F.floor(start / F.lit(DAY_MS)).cast("int")).otherwise(F.lit(OTHER_DAYS))
-
-
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _prior_max(spark: SparkSession, progress: str, batch_id: int):
-    if not _path_exists(spark, progress):
-        return None
-    prior = spark.read.parquet(progress).where(F.col("batch_id") < batch_id)
-    return prior.agg(F.max("max_ts")).first()[0]
+def window_state(spec: WindowSpec, folder: str) -> WindowState:
+    """State of a window average, kept under ``folder``."""
+    return WindowState(folder, _STATE_DDL, spec.window_ms, spec.lateness_ms)
 
 
 def _window_start(spec: WindowSpec) -> F.Column:
@@ -83,7 +58,7 @@ def _window_start(spec: WindowSpec) -> F.Column:
 
 
 def counted_readings(batch: DataFrame, spec: WindowSpec, prior_max) -> DataFrame:
-    """The batch's readings that count, with ``window_start`` (ms) and ``day``."""
+    """The batch's readings that count, with ``window_start`` (ms)."""
     rows = batch
     if spec.clock == "event" and spec.lateness_ms is not None:
         marked = with_watermark(batch)
@@ -91,13 +66,12 @@ def counted_readings(batch: DataFrame, spec: WindowSpec, prior_max) -> DataFrame
             marked = marked.withColumn("wm", F.greatest(F.col("wm"), F.lit(prior_max)))
         status = lateness_status(F.col("ts_ms"), F.col("wm"), spec.window_ms, spec.lateness_ms)
         rows = marked.where(status != "dropped").drop("wm")
-    rows = rows.withColumn("window_start", _window_start(spec))
-    return rows.withColumn("day", window_day())
+    return rows.withColumn("window_start", _window_start(spec))
 
 
 def _fold_pairwise(rows: DataFrame, old: DataFrame | None, bound: DataFrame | None) -> DataFrame:
     """Window accumulators for the pairwise average: new windows start from their
-    first reading, touched windows continue from their logged accumulator; hot
+    first reading, touched windows continue from their stored accumulator; hot
     windows are split either way (:func:`pairwise_average`)."""
     keys = ["urn", "window_start"]
     extras = [Extra("_min_ts", "min", "ts_ms"), Extra("_first_ts", "first", "ts_ms"), Extra("_first_seq", "min", "seq")]
@@ -142,57 +116,27 @@ def _add_sums(rows: DataFrame, old: DataFrame | None) -> DataFrame:
     )
 
 
-def _int_step(acc, x):
-    return int_mean_step(acc, x["_v"])
-
-
 def _fold_int_mean(rows: DataFrame, old: DataFrame | None) -> DataFrame:
-    """Continue each touched window's accumulator with the batch's readings in seq order.
-
-    Used for the integer mean, whose step does not compress, so a window's
-    readings of one batch are folded in one task.
-    """
+    """Continue each touched window's 32-bit sum with the batch's readings in seq order."""
     keys = ["urn", "window_start"]
-    grouped = rows.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(_order_struct(["seq"], "value"))).alias("_xs"),
-        F.count(F.lit(1)).alias("_n"),
-        F.min("ts_ms").alias("_min_ts"),
-        F.min("seq").alias("_first_seq"),
-        first_by("ts_ms", ["seq"]).alias("_first_ts"),
-    )
+    fresh = [F.count(F.lit(1)).alias("_n"), F.min("ts_ms").alias("_min_ts"), F.min("seq").alias("_first_seq"),
+             first_by("ts_ms", ["seq"]).alias("_first_ts")]
+    initial = None if old is None else old.select(*keys, F.col("acc").alias("acc0"))
+    totals = int_totals(rows, keys, fresh, initial=initial)
+    acc = F.col("_total").cast("double").alias("acc")
     if old is None:
-        old = rows.sparkSession.createDataFrame(
-            [], "urn string, window_start bigint, acc double, n bigint, min_ts bigint, first_seq bigint, first_ts bigint"
-        )
-    joined = grouped.join(old, keys, "left")
-    has_old = F.col("n").isNotNull()
-    fresh = F.aggregate("_xs", F.lit(0).cast("int"), _int_step).cast("double")
-    cont = F.aggregate("_xs", F.col("acc").cast("int"), _int_step).cast("double")
+        return totals.select(*keys, acc, *[F.col(f"_{c}").alias(c) for c in _STATE_COLS[1:]])
+    joined = totals.join(old.drop("acc"), keys, "left")
     return joined.select(
         *keys,
-        F.when(has_old, cont).otherwise(fresh).alias("acc"),
+        acc,
         (F.coalesce(F.col("n"), F.lit(0)) + F.col("_n")).alias("n"),
         F.least(F.col("min_ts"), F.col("_min_ts")).alias("min_ts"),
-        F.when(has_old, F.col("first_seq")).otherwise(F.col("_first_seq")).alias("first_seq"),
-        F.when(has_old, F.col("first_ts")).otherwise(F.col("_first_ts")).alias("first_ts"),
+        F.when(F.col("n").isNotNull(), F.col("first_seq")).otherwise(F.col("_first_seq")).alias("first_seq"),
+        F.when(F.col("n").isNotNull(), F.col("first_ts")).otherwise(F.col("_first_ts")).alias("first_ts"),
     )
 
 
-def _write_log(revisions: DataFrame, log: str, days: int) -> None:
-    """Write a batch's revisions into its (day, batch_id) partitions of the log.
-
-    Rows are first hash-partitioned on the day and a bucket of the device
-    hash, with as many buckets per day as leave every task one slice of one
-    day: a few files per day when a batch touches many days (a backfill), wide
-    parallelism when it touches one or two (a live stream).
-    """
-    parts = int(revisions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(1, parts // max(1, days))
-    spread = revisions.repartition(parts, "day", F.pmod(F.xxhash64("urn"), F.lit(buckets)))
-    (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day", "batch_id").parquet(log))
-
-
 def result_value(spec: WindowSpec) -> F.Column:
     """The window's value from its accumulator: the fold itself, sum / n, or for the integer mean sum / n truncated."""
     if spec.kind == "pairwise":
@@ -202,123 +146,51 @@ def result_value(spec: WindowSpec) -> F.Column:
     return F.expr("cast(cast(acc as bigint) div n as double)")
 
 
-def merge_batch(batch: DataFrame, batch_id: int, spec: WindowSpec, log: str, progress: str) -> DataFrame:
-    """Fold one micro-batch into the revision log; return this batch's revisions.
+def merge_batch(batch: DataFrame, batch_id: int, spec: WindowSpec, state: WindowState) -> tuple[DataFrame, DataFrame | None]:
+    """Fold one micro-batch into the state; return the windows it revised and those it closed (None: none can close).
 
-    Returned columns: urn, window_start (ms), day, acc, n, min_ts, first_seq,
+    Returned columns: urn, window_start (ms), acc, n, min_ts, first_seq,
     first_ts, value.
     """
-    spark = batch.sparkSession
-    prior = _prior_max(spark, progress, batch_id)
-    rows = counted_readings(batch, spec, prior).persist()
+    bound = batch.withColumn("window_start", _window_start(spec))
+    step = state.begin(bound, batch_id)
+    rows = counted_readings(batch, spec, step.top_before).persist()
     try:
-        bound = batch.withColumn("window_start", _window_start(spec))
-        # the touched days, from all readings of the batch (a superset of the counted ones)
-        days = [r.day for r in bound.select(window_day().alias("day")).distinct().collect()]
-        old = None
-        if days and _path_exists(spark, log):
-            history = spark.read.parquet(log).where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
-            keys = ["urn", "window_start"]
-            latest = history.groupBy(*keys).agg(F.max_by(F.struct(*_STATE_COLS), "batch_id").alias("_s"))
-            old = latest.select(*keys, *[F.col("_s")[c].alias(c) for c in _STATE_COLS])
-            if old.limit(1).count() == 0:
-                old = None
         if spec.kind == "pairwise":
-            merged = _fold_pairwise(rows, old, bound)
+            merged = _fold_pairwise(rows, step.open, bound)
         elif spec.kind == "mean":
-            merged = _add_sums(rows, old)
+            merged = _add_sums(rows, step.open)
         else:
-            merged = _fold_int_mean(rows, old)
-        merged = merged.withColumn("day", window_day()).withColumn("batch_id", F.lit(batch_id))
-        merged = merged.select("urn", "window_start", *_STATE_COLS, "day", "batch_id")
-        _write_log(merged, log, len(days))
+            merged = _fold_int_mean(rows, step.open)
+        written = state.finish(step, merged, rows)
     finally:
         rows.unpersist()
-    batch_max = batch.agg(F.max("ts_ms")).first()[0]
-    top = max([v for v in (prior, batch_max) if v is not None], default=None)
-    spark.createDataFrame([(batch_id, top)], "batch_id long, max_ts long").write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(progress)
-    if not days:
-        return merged.where(F.lit(False)).withColumn("value", result_value(spec))
-    written = spark.read.parquet(log).where((F.col("batch_id") == batch_id) & F.col("day").isin(days))
-    return written.withColumn("value", result_value(spec))
-
-
-def latest_windows(spark: SparkSession, log: str, spec: WindowSpec) -> DataFrame:
-    """Current result per window: its latest revision in the log."""
-    keys = ["urn", "window_start"]
-    df = spark.read.parquet(log)
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*_STATE_COLS), "batch_id").alias("_s"))
-    out = latest.select(*keys, *[F.col("_s")[c].alias(c) for c in _STATE_COLS])
-    return out.withColumn("value", result_value(spec))
+    written = written.withColumn("value", result_value(spec)).drop("day")
+    closed = state.closed_to(step.top)
+    final = None if closed is None else written.where(F.col("window_start") <= closed).drop("revised")
+    return written.where("revised").drop("revised"), final
+
+
+def running_state(spec: WindowSpec, folder: str) -> WindowState:
+    """State of a running average: its last value and count."""
+    return WindowState(folder, "acc double, n long", spec.window_ms, spec.lateness_ms)
 
 
-def running_batch(batch: DataFrame, batch_id: int, spec: WindowSpec, log: str) -> DataFrame:
-    """Per reading, the running pairwise average of its window after it (seq, urn, window_start, k, running).
+def running_batch(batch: DataFrame, batch_id: int, spec: WindowSpec, state: WindowState, target: str) -> None:
+    """Write, per reading, the running pairwise average of its window after it (seq, urn, window_start, k, running).
 
-    Windows seen by earlier batches continue from their logged accumulator and
+    Windows seen by earlier batches continue from their stored accumulator and
     count; with no earlier state (a first batch or a backfill) hot windows are
     spread over many tasks (:func:`running_pairwise`).
     """
-    spark = batch.sparkSession
     keys = ["urn", "window_start"]
-    rows = batch.withColumn("window_start", _window_start(spec)).withColumn("day", window_day())
-    days = [r.day for r in rows.select("day").distinct().collect()]
-    old = None
-    if days and _path_exists(spark, log):
-        history = spark.read.parquet(log).where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
-        latest = history.groupBy(*keys).agg(F.max_by(F.struct("acc", "n"), "batch_id").alias("_s"))
-        old = latest.select(*keys, F.col("_s.acc").alias("acc0"), F.col("_s.n").alias("k0"))
-        if old.limit(1).count() == 0:
-            old = None
-    if old is None:
+    rows = batch.withColumn("window_start", _window_start(spec))
+    step = state.begin(rows, batch_id)
+    if step.open is None:
         out = running_pairwise(rows, keys)
     else:
-        out = running_pairwise_from(rows, keys, old)
-    return out.select("seq", "urn", "window_start", "k", "running")
-
-
-def save_running_state(out: DataFrame, batch_id: int, spec: WindowSpec, log: str) -> None:
-    """Record each touched window's last running value (as accumulator) and count."""
-    keys = ["urn", "window_start"]
-    last = out.groupBy(*keys).agg(F.max_by(F.struct("k", "running"), "seq").alias("_l"))
-    state = last.select(*keys, F.col("_l.running").alias("acc"), F.col("_l.k").alias("n"),
-                        window_day().alias("day"), F.lit(batch_id).alias("batch_id"))
-    state.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(log)
-
-
-def current_watermark(spark: SparkSession, progress: str, batch_id: int, include: bool):
-    """Largest device time seen by batches before ``batch_id`` (and by it, with ``include``)."""
-    if not _path_exists(spark, progress):
-        return None
-    cond = F.col("batch_id") <= batch_id if include else F.col("batch_id") < batch_id
-    return spark.read.parquet(progress).where(cond).agg(F.max("max_ts")).first()[0]
-
-
-def closed_windows(spark: SparkSession, batch_id: int, spec: WindowSpec, log: str, progress: str) -> DataFrame | None:
-    """Windows that the watermark closed during batch ``batch_id``, with their final value.
-
-    A window closes when the watermark reaches ``window_end - 1 + lateness``:
-    no later reading can join it.  Only the log days that can hold such
-    windows are read.
-    """
-    before = current_watermark(spark, progress, batch_id, include=False)
-    now = current_watermark(spark, progress, batch_id, include=True)
-    if now is None or not _path_exists(spark, log):
-        return None
-    w, lateness = spec.window_ms, spec.lateness_ms or 0
-    hi = now - lateness - w + 1  # windows starting at or below hi are closed now
-    lo = None if before is None else before - lateness - w + 1  # ... and these were closed already
-    if lo is not None and hi <= lo:
-        return None
-    cond = F.col("window_start") <= F.lit(hi)
-    day_cond = F.col("day") <= hi // DAY_MS
-    if lo is not None:
-        cond = cond & (F.col("window_start") > F.lit(lo))
-        day_cond = day_cond & (F.col("day") >= lo // DAY_MS)
-    day_cond = day_cond | (F.col("day") == OTHER_DAYS)
-    history = spark.read.parquet(log).where(day_cond & (F.col("batch_id") <= batch_id)).where(cond)
-    keys = ["urn", "window_start"]
-    latest = history.groupBy(*keys).agg(F.max_by(F.struct(*_STATE_COLS), "batch_id").alias("_s"))
-    out = latest.select(*keys, *[F.col("_s")[c].alias(c) for c in _STATE_COLS])
-    return out.withColumn("value", result_value(spec))
+        out = running_pairwise_from(rows, keys, step.open.select(*keys, F.col("acc").alias("acc0"), F.col("n").alias("k0")))
+    out.select("seq", *keys, "k", "running").write.mode("overwrite").parquet(target)
+    written = batch.sparkSession.read.parquet(target)
+    last = written.groupBy(*keys).agg(F.max_by(F.struct("k", "running"), "seq").alias("_l"))
+    state.finish(step, last.select(*keys, F.col("_l.running").alias("acc"), F.col("_l.k").alias("n")), written)

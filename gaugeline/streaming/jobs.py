@@ -41,7 +41,7 @@ from ..schema import MESSAGE
 from ..sources.tables import csv_file_stream, message_stream, number_lines, spread
 from . import incremental as I
 from .deliveries import first_deliveries, on_disk_state
-from .sinks import FilePublisher, PrintSink, TableSink, fan_out
+from .sinks import FilePublisher, PrintSink, TableSink, fan_out, latest_per_key
 
 TEN_SECONDS_MS = 10_000
 ARRIVAL_SLACK_MS = 600_000
@@ -115,7 +115,7 @@ def start_window_average(spark: SparkSession, source: str, results: str, checkpo
     messages = message_stream(spark, source, files_per_trigger)
     if dedupe:
         messages = first_deliveries(messages)
-    log, progress = f"{results}/_windows", f"{results}/_progress"
+    state = I.window_state(spec, f"{results}/_windows")
     sinks = [TableSink(f"{results}/revisions"), PrintSink(printed) if printed else None, publisher]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -124,7 +124,7 @@ def start_window_average(spark: SparkSession, source: str, results: str, checkpo
         short.write.mode("overwrite").parquet(f"{results}/quarantine/batch_id={batch_id}")
         rows = readings_stream(raw).persist()
         try:
-            revised = I.merge_batch(rows, batch_id, spec, log, progress)
+            revised, _ = I.merge_batch(rows, batch_id, spec, state)
             out = _revision_rows(revised, spec)
             fan_out(sinks)(out, batch_id)
         finally:
@@ -145,31 +145,30 @@ def _revision_rows(revised: DataFrame, spec) -> DataFrame:
     ).withColumn("printed", printed_line("urn", "value", "ts_ms"))
 
 
-def current_windows(spark: SparkSession, results: str, kind: str = "pairwise", window_ms: int = FIVE_MINUTES_MS,
-                    time: str = "event") -> DataFrame:
+def current_windows(spark: SparkSession, results: str) -> DataFrame:
     """The current result of every window of a window-average job (latest revision)."""
-    spec = I.WindowSpec(kind, window_ms, None, time)
-    return _revision_rows(I.latest_windows(spark, f"{results}/_windows", spec), spec).drop("printed")
+    return latest_per_key(spark, f"{results}/revisions", ["urn", "window_start"]).drop("printed")
 
 
 def start_running_average(spark: SparkSession, source: str, results: str, checkpoint: str,
-                          window_ms: int = FIVE_MINUTES_MS, trigger=None, files_per_trigger: int | None = None):
+                          window_ms: int = FIVE_MINUTES_MS, trigger=None, files_per_trigger: int | None = None,
+                          lateness_ms: int | None = None):
     """One row per reading: its window's running aggregate after it (seq, urn, window_start, k, running).
 
     Each window keeps one accumulator and count between batches (in
     ``<results>/_windows``); within a batch the readings of a window are
-    scanned in seq order from that accumulator.  No reading is dropped.
+    scanned in seq order from that accumulator.  No reading is dropped.  With
+    ``lateness_ms``, a window is forgotten once it is that far behind the
+    largest device time; a reading that comes even later starts it anew.
     """
-    spec = I.WindowSpec("pairwise", window_ms, None, "event")
+    spec = I.WindowSpec("pairwise", window_ms, lateness_ms, "event")
     messages = message_stream(spark, source, files_per_trigger)
-    log = f"{results}/_windows"
+    state = I.running_state(spec, f"{results}/_windows")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = readings_stream(spread(batch), keep=("seq",)).persist()
         try:
-            out = I.running_batch(rows, batch_id, spec, log)
-            out.write.mode("overwrite").parquet(f"{results}/rows/batch_id={batch_id}")
-            I.save_running_state(spark.read.parquet(f"{results}/rows/batch_id={batch_id}"), batch_id, spec, log)
+            I.running_batch(rows, batch_id, spec, state, f"{results}/rows/batch_id={batch_id}")
         finally:
             rows.unpersist()
 
@@ -181,7 +180,7 @@ def start_final_average(spark: SparkSession, source: str, results: str, checkpoi
                         files_per_trigger: int | None = None):
     """One final row per device window (urn, ts_ms, value, n), emitted once the watermark closes it.
 
-    Readings merge into the window log as in :func:`start_window_average`
+    Readings merge into the window state as in :func:`start_window_average`
     (late ones beyond ``lateness_ms`` are dropped); after each batch the
     windows whose end plus the lateness the watermark has passed are appended
     to ``<results>/final``.  Windows still open when the input ends stay
@@ -189,13 +188,12 @@ def start_final_average(spark: SparkSession, source: str, results: str, checkpoi
     """
     spec = I.WindowSpec(kind, window_ms, lateness_ms, "event")
     messages = message_stream(spark, source, files_per_trigger)
-    log, progress = f"{results}/_windows", f"{results}/_progress"
+    state = I.window_state(spec, f"{results}/_windows")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = readings_stream(spread(batch)).persist()
         try:
-            I.merge_batch(rows, batch_id, spec, log, progress)
-            closed = I.closed_windows(spark, batch_id, spec, log, progress)
+            _, closed = I.merge_batch(rows, batch_id, spec, state)
             if closed is not None:
                 closed.select("urn", F.col("window_start").alias("ts_ms"), "value", "n").write.mode("overwrite").parquet(
                     f"{results}/final/batch_id={batch_id}")

@@ -53,6 +53,43 @@ def _run_event_average(spark, root, source, **kw):
     return got
 
 
+def test_only_open_windows_are_remembered(spark, tmp_path):
+    """Many small batches with a short lateness, stopped and resumed on the way: the state holds open windows alone."""
+    import datetime as dt
+    import random
+
+    from gaugeline.operators.fold import pairwise_average
+    from gaugeline.operators.lateness import label_lateness
+    from gaugeline.streaming import incremental as I
+
+    src, root, rng = str(tmp_path / "src"), str(tmp_path / "job"), random.Random(4)
+    hour, n = 3_600_000, 12
+    rows = [(20 * b + i, f"d{i % 3}", float(rng.randint(0, 99)), T0 + b * 2 * hour + rng.randint(-2 * hour, hour))
+            for b in range(n) for i in range(20)]
+    spec = I.WindowSpec("pairwise", 300_000, hour)
+    readings = spark.createDataFrame(rows, "seq long, urn string, value double, ts_ms long").cache()
+    sizes, final, revised = [], {}, {}
+    for b in range(n):
+        if b in (0, 5):  # a restart remembers what is on disk
+            state = I.window_state(spec, root)
+        batch = readings.where(F.col("seq").between(20 * b, 20 * b + 19))
+        changed, closed = I.merge_batch(batch, b, spec, state)
+        revised |= {(r.urn, r.window_start): (r.value, r.n) for r in changed.collect()}
+        done = {(r.urn, r.window_start): (r.value, r.n) for r in closed.collect()}
+        assert not done.keys() & final.keys()
+        final |= done
+        sizes.append(state.open_windows(spark, b).count())
+    top = max(r[3] for r in rows)
+    counted = label_lateness(readings, lateness_ms=hour).where(F.col("status") != "dropped")
+    counted = counted.withColumn("w", F.col("ts_ms") - F.pmod("ts_ms", F.lit(300_000)))
+    whole = {(r.urn, r.w): (r.value, r.n) for r in pairwise_average(counted, ["urn", "w"]).collect()}
+    assert revised == whole
+    assert final == {k: v for k, v in whole.items() if k[1] <= top - hour - 300_000 + 1}
+    assert sizes[-1] == len(whole) - len(final) and max(sizes) <= 60
+    kept = [d for d in os.listdir(f"{root}/rows") if any("day=" in x for x in os.listdir(f"{root}/rows/{d}"))]
+    assert len(kept) <= 5  # the last two batches, and two from before the restart
+
+
 def _source_glob(folder):
     return f"{folder}/b*"
 
@@ -78,7 +115,7 @@ def test_mean_ignores_readings_past_the_lateness(spark, tmp_path, files):
         _land(spark, src, i)
     J.await_all(J.start_window_average(spark, _source_glob(src), f"{root}/res", f"{root}/cp", kind="mean",
                                        lateness_ms=60_000, files_per_trigger=files))
-    got = {r.ts_ms: (r.value, r.n) for r in J.current_windows(spark, f"{root}/res", kind="mean").collect()}
+    got = {r.ts_ms: (r.value, r.n) for r in J.current_windows(spark, f"{root}/res").collect()}
     assert got == {T0: (15.0, 2), T0 + 600000: ((7.0 + 9.0 + 7.0) / 3, 3)}
 
 
