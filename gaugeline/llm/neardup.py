@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .components import components
-from .store import rows_with, stored
+from .store import grouped_by_row, rows_with, stored
 from .texthash import mix, shingles, words
 
 
@@ -238,10 +238,15 @@ def near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFra
 
     A group is named by its smallest ``doc_id``, which is the one kept.  Equal
     texts, empty ones included, are in one group.  A null text, and a text
-    without words that equals no other, is a group of its own.  ``doc_id``
-    must be unique; other columns of ``docs`` are ignored.
+    without words that equals no other, is a group of its own.  Where a
+    ``doc_id`` is null or repeated, each of its rows counts as a document
+    (:func:`grouped_by_row`).  Other columns of ``docs`` are ignored.
     """
     ship_package(docs.sparkSession)
+    return grouped_by_row(docs.select("doc_id", "text"), "doc_id", "group_id", lambda rows: _groups(rows, settings))
+
+
+def _groups(docs: DataFrame, settings: Settings) -> DataFrame:
     texts = docs.select(F.col("doc_id").alias("id"), "text").where("text IS NOT NULL")
     prints = {"h1": F.xxhash64("text"), "h2": F.xxhash64(F.lit(7), "text")}
     every = stored(sketch(texts.withColumns(prints), settings), "sketches")

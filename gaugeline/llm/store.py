@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +54,27 @@ def rows_with(table: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     return table.join(F.broadcast(ids) if few else ids, key, "left_semi")
 
 
+def grouped_by_row(rows: DataFrame, key: str, group: str, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``search(rows)``, also where values of ``key`` are null or repeated.
+
+    ``search`` needs unique keys and returns each with ``group``, the smallest
+    key of its group, and ``kept``.  If keys are not unique, every row is
+    searched under a number of its own.  Groups are then named by their
+    smallest key that is not null, and one row that has it is kept.
+    """
+    if rows.select(F.count(F.lit(1)) == F.count_distinct(key)).first()[0]:
+        return search(rows)
+    others = [c for c in rows.columns if c != key]
+    # stored, as the numbers would differ if they were computed again
+    numbered = stored(rows.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("name"), F.struct(*others).alias("rest")), "rows")
+    found = search(numbered.select(F.col("row").alias(key), "rest.*"))
+    named = found.join(numbered.select(F.col("row").alias(key), "name"), key)
+    order = F.struct(F.col("name").isNull(), F.col("name").alias("name"), F.col(key).alias("row"))
+    first = named.groupBy(group).agg(F.min(order).alias("first"))
+    renamed = {key: F.col("name"), group: F.col("first.name"), "kept": F.col(key) == F.col("first.row")}
+    return named.join(first, group).select([renamed.get(c, F.col(c)).alias(c) for c in found.columns])
+
+
 def fold_of(key: str, folds: int) -> F.Column:
     """Fold number of a row: CRC-32 of the key's text modulo ``folds``."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .components import components
-from .store import stored
+from .store import grouped_by_row, stored
 
 
 @dataclass(frozen=True)
@@ -130,10 +130,15 @@ def near_vectors(vectors: DataFrame, settings: Settings = Settings()) -> DataFra
     ``settings.cosine``; a component is named by its smallest ``vec_id``,
     which is the one kept.  Vectors that are null, empty, zero or hold null or
     non-finite values link with nothing.  Vectors of different lengths have no
-    cosine, so each length is searched on its own.  ``vec_id`` must be unique;
-    other columns are ignored.
+    cosine, so each length is searched on its own.  Where a ``vec_id`` is null
+    or repeated, each of its rows counts as a vector (:func:`grouped_by_row`).
+    Other columns are ignored.
     """
     ship_package(vectors.sparkSession)
+    return grouped_by_row(vectors.select("vec_id", "embedding"), "vec_id", "component_id", lambda rows: _links(rows, settings))
+
+
+def _links(vectors: DataFrame, settings: Settings) -> DataFrame:
     sound = F.expr(
         "embedding IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('Infinity'))"
         " AND exists(embedding, x -> x <> 0)"

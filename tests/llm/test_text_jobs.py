@@ -117,6 +117,22 @@ def test_near_vectors_match_brute_force(spark):
     assert vectordup.near_vectors(table.limit(0)).count() == 0
 
 
+def test_rows_with_clashing_ids_are_searched_one_by_one(spark):
+    same, other = [1.0, 2.0], [2.0, -1.0]
+    rows = [(1, same), (1, [2.0, 4.0]), (2, same), (None, [3.0, 6.0]), (2, other), (None, None)]
+    found = vectordup.near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
+    linked = [r for r in found if r.n_links]
+    assert sorted((str(r.vec_id), r.n_links, r.component_id) for r in linked) == [("1", 3, 1), ("1", 3, 1), ("2", 3, 1), ("None", 3, 1)]
+    assert sorted((str(r.vec_id), str(r.component_id), r.kept) for r in found if not r.n_links) == [("2", "2", True), ("None", "None", True)]
+    assert [r.vec_id for r in linked if r.kept] == [1]
+
+    copy = "a text that stands in the table more than once under several numbers"
+    texts = [(5, copy), (5, "an unrelated text that only shares its number with a copy"), (7, copy), (None, copy), (None, None)]
+    groups = neardup.near_duplicates(spark.createDataFrame(texts, "doc_id bigint, text string")).collect()
+    assert sorted((str(r.doc_id), str(r.group_id), r.kept) for r in groups) == [
+        ("5", "5", True), ("5", "5", True), ("7", "5", False), ("None", "5", False), ("None", "None", True)]
+
+
 def test_near_vectors_find_links_across_many_lists(spark):
     rng = np.random.default_rng(8)
     base = rng.normal(size=(400, 64))
