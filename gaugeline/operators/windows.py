@@ -11,19 +11,27 @@
   lambda) applied in arrival order.  When the caller declares it
   associative, the reduction runs in two levels over runs of bounded size
   (:mod:`runs`), so a busy group is never held by one task.
-* :func:`window_apply` -- a caller's pandas function given every reading of one
+* :func:`window_apply` -- a caller's Python function given every reading of one
   group, in arrival order; it may emit any number of rows.
 """
 
 from __future__ import annotations
 
+from collections import namedtuple
+from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from ..session import ship_package
 from .fold import Extra, _order_struct, first_by
 from .intsum import busy_sums
-from .runs import number_runs
+from .runs import group_text, number_runs
 
 INT_MIN = -2147483648.0
 INT_MAX = 2147483647.0
@@ -89,6 +97,7 @@ def window_int_mean(rows: DataFrame, keys, order=("seq",), value: str = "value",
 
 REDUCE_HOT_ROWS = 1 << 21
 REDUCE_RUN_ROWS = 1 << 18
+APPLY_BATCH_ROWS = 10_000
 
 
 def window_reduce(rows: DataFrame, keys, reducer, order=("seq",), value: str = "value",
@@ -138,25 +147,32 @@ def window_reduce(rows: DataFrame, keys, reducer, order=("seq",), value: str = "
     return ordinary.unionByName(merged.select(*keys, reduce_sorted(F.col("_xs")).alias("value"), "n"))
 
 
-def window_apply(rows: DataFrame, keys, func, schema, order=("seq",)) -> DataFrame:
-    """Call ``func(pandas.DataFrame) -> pandas.DataFrame`` once per group, rows in ``order``.
+def window_apply(rows: DataFrame, keys, func, schema: str, order=("seq",)) -> DataFrame:
+    """Call ``func(readings)`` once per group; it yields any number of output rows.
 
-    ``schema`` is the output schema (DDL string or StructType).  The function
-    sees the whole group.  On the way back Arrow reads a pandas NaN as null, so
-    a function that must keep NaN apart from a missing value returns a flag
-    column for it.
+    ``readings`` iterates over the group's rows in ``order``, each a named
+    tuple of the columns of ``rows``; ``func`` yields tuples in the order of
+    ``schema`` (a DDL string).  A task reads its groups one after the other from
+    sorted rows, so neither many small groups nor a very large one cost more
+    than their rows.  Missing values are None, apart from not-a-number.
     """
-    order = list(order)
-
-    def ordered(pdf):
-        return func(pdf.sort_values(order, kind="stable").reset_index(drop=True))
-
-    # An explicit hash partitioning on the keys is kept as is (AQE does not
-    # coalesce it), so small inputs still spread their groups over all Python
-    # workers; the grouping then needs no further shuffle.
-    ship_package(rows.sparkSession)
-    parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(parts, *keys).groupBy(*keys).applyInPandas(ordered, schema)
+    spark, order, columns = rows.sparkSession, list(order), rows.columns
+    out = StructType.fromDDL(schema)
+    arrow = to_arrow_schema(out)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reading = namedtuple("Reading", columns, rename=True)
+        every = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        groups = groupby(every, key=itemgetter(-1))
+        results = (found for _, group in groups for found in func(reading._make(row[:-1]) for row in group))
+        while some := list(islice(results, APPLY_BATCH_ROWS)):
+            values = zip(*some, strict=True)
+            yield pa.record_batch([pa.array(v, f.type) for v, f in zip(values, arrow, strict=True)], schema=arrow)
+
+    ship_package(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    grouped = rows.withColumn("_group", group_text(keys)).repartition(parts, "_group")
+    return grouped.sortWithinPartitions("_group", *order).mapInArrow(apply, out)
 
 
 __all__ = ["Extra", "window_mean", "window_int_mean", "window_reduce", "window_apply", "int_mean_step", "int_totals"]
