@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.timefns import floor_to
+from ..operators.dedupe import first_per_key
 from ..operators.fold import Extra, first_by, pairwise_average
 from ..operators.lateness import lateness_status, with_watermark
 from ..operators.running import running_pairwise, running_pairwise_from
@@ -171,6 +172,21 @@ def merge_batch(batch: DataFrame, batch_id: int, spec: WindowSpec, state: Window
     return written.where("revised").drop("revised"), final
 
 
+def dedupe_batch(batch: DataFrame, batch_id: int, ids_log: str) -> DataFrame:
+    """The batch without redeliveries: first delivery per correlation ID, across batches.
+
+    For callers that process batches themselves.  All IDs of earlier batches
+    are kept in ``ids_log``, one folder per batch, however long ago they came.
+    Deliveries without an ID all pass.
+    """
+    firsts = first_per_key(batch.where(F.col("correlation_id").isNotNull()))
+    if batch_id > 0:
+        earlier = batch.sparkSession.read.schema("correlation_id string, batch_id long").parquet(ids_log)
+        firsts = firsts.join(earlier.where(F.col("batch_id") < batch_id), "correlation_id", "left_anti").select(*batch.columns)
+    firsts.select("correlation_id").write.mode("overwrite").parquet(f"{ids_log}/batch_id={batch_id}")
+    return firsts.unionByName(batch.where(F.col("correlation_id").isNull()))
+
+
 def running_state(spec: WindowSpec, folder: str) -> WindowState:
     """State of a running average: its last value and count."""
     return WindowState(folder, "acc double, n long", spec.window_ms, spec.lateness_ms)
