@@ -36,3 +36,17 @@ def test_listeners_read_small_splits_and_keep_nothing_in_memory(spark, folder, t
     out = str(tmp_path / "out")
     jobs.await_all(jobs.start_listen(spark, f"{folder}/sensor_messages.parquet", f"{out}/rows", f"{out}/printed", f"{out}/cp", publisher=publish))
     assert seen == [("32m", False, 4)] and spark.conf.get(SPLIT) == before
+
+
+def test_windows_look_up_redeliveries_once(spark, folder, tmp_path, monkeypatch):
+    kept, quarantine = [], jobs.P.quarantine_messages
+
+    def watch(rows):
+        files = rows.inputFiles()
+        kept.append(len(files) > 0 and all("/deliveries/" in file for file in files))
+        return quarantine(rows)
+
+    monkeypatch.setattr(jobs.P, "quarantine_messages", watch)
+    out = str(tmp_path / "out")
+    jobs.await_all(jobs.start_window_average(spark, f"{folder}/sensor_messages.parquet", f"{out}/rows", f"{out}/cp", dedupe=True))
+    assert kept == [True]
