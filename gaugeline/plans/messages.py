@@ -22,6 +22,7 @@ from ..operators.lateness import (
 )
 from ..operators.profile import distinct_counts
 from ..operators.quantiles import HOT_GROUP_ROWS, lower_median
+from ..sources.results import stored_table
 from ..sources.tables import read_messages
 
 ANCIENT_BEFORE_MS = 1_577_836_800_000  # 2020-01-01T00:00:00Z
@@ -143,15 +144,17 @@ def device_clock_offset(spark: SparkSession, folder: str) -> DataFrame:
 
     When no device has more readings than one task sorts comfortably, one
     aggregation computes everything; otherwise the busy devices' medians come
-    from the radix selection and are joined to the per-device counts.
+    from the radix selection and are joined to the per-device counts.  Both
+    read the delays several times, so messages are parsed once and stored.
     """
-    readings = _with_arrival_ms(_readings(spark, folder)).withColumn("delay", _delay())
+    delays = _with_arrival_ms(_readings(spark, folder)).withColumn("delay", _delay())
+    readings = stored_table(delays.select("urn", "ts_ms", "delay"), "delays")
     counts = [
         F.count(F.lit(1)).alias("n"),
         count_if(F.col("delay") < 0).alias("future"),
         count_if(F.col("ts_ms") < ANCIENT_BEFORE_MS).alias("ancient"),
     ]
-    per_device = readings.groupBy("urn").agg(*counts)
+    per_device = stored_table(readings.groupBy("urn").agg(*counts), "devices")
     if per_device.where(F.col("n") > HOT_GROUP_ROWS).limit(1).count() == 0:
         xs = F.sort_array(F.collect_list("delay"))
         one = readings.groupBy("urn").agg(*counts, F.element_at(xs, ((F.size(xs) + 1) / 2).cast("int")).alias("median_delay"))

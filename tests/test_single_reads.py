@@ -26,6 +26,17 @@ def rereads(result) -> bool:
     return any("sensor_messages" in file for file in result.inputFiles())
 
 
+@pytest.mark.parametrize("busy", [1, 1000])
+def test_clock_offsets_parse_messages_once(spark, folder, busy, monkeypatch):
+    usual = messages.lower_median
+    monkeypatch.setattr(messages, "HOT_GROUP_ROWS", busy)
+    monkeypatch.setattr(messages, "lower_median", lambda *a: usual(*a, hot_rows=busy))
+    found = messages.device_clock_offset(spark, folder)
+    arrival = int(START.timestamp() * 1000)
+    assert {r.urn: (r.n, arrival - r.median_delay - 1_741_000_000_000) for r in found.collect()} == {"p:gw/noise": (3, 8), "p:gw/co2": (1, 6)}
+    assert not rereads(found)
+
+
 def test_listeners_read_small_splits_and_keep_nothing_in_memory(spark, folder, tmp_path):
     seen = []
 
