@@ -79,12 +79,16 @@ def place_conditions(spark: SparkSession, folder: str) -> DataFrame:
     ship_package(spark)
     first = first_per_key(read_messages(spark, folder, ["seq", "correlation_id", "payload"]))
     rows = parsed_readings(first, keep=()).where("ts_ms > 0 AND NOT isnan(value) AND abs(value) < double('Infinity')")
+    # one row per urn and hour serves both the names and the means
+    hour = floor_to("ts_ms", HOUR_MS).alias("hour_start")
+    hours = stored_table(rows.groupBy("urn", hour).agg(F.sum("value").alias("total"), F.count("*").alias("n")), "hours")
     device = F.col("device")
-    names = spellings(rows).where(device.contains(":") & device.contains("/")).select(
+    names = spellings(hours).where(device.contains(":") & device.contains("/")).select(
         "urn", "device", F.expr("left(device, length(device) - length(substring_index(device, ':', -1)) - 1)").alias("place"),
         F.substring_index("device", "/", -1).alias("kind"),
     )
     known = _small(stored_table(names.where(F.col("kind").isin(*KINDS)), "names"))
-    placed = rows.join(known, "urn").withColumn("hour_start", floor_to("ts_ms", HOUR_MS))
-    means = [F.avg(F.when(F.col("kind") == kind, F.col("value"))).alias(kind) for kind in KINDS]
-    return placed.groupBy("place", "hour_start").agg(F.countDistinct("device").alias("devices"), F.count("*").alias("readings"), *means)
+    placed = hours.join(known, "urn")
+    of = lambda kind, column: F.sum(F.when(F.col("kind") == kind, F.col(column)))
+    means = [(of(kind, "total") / of(kind, "n")).alias(kind) for kind in KINDS]
+    return placed.groupBy("place", "hour_start").agg(F.countDistinct("device").alias("devices"), F.sum("n").alias("readings"), *means)

@@ -37,6 +37,13 @@ def test_clock_offsets_parse_messages_once(spark, folder, busy, monkeypatch):
     assert not rereads(found)
 
 
+def test_places_parse_messages_once(spark, folder):
+    found = devices.place_conditions(spark, folder)
+    row = found.first()
+    assert (row.place, row.devices, row.readings, row.noise, row.co2, row.power) == ("p", 2, 4, 7.0, 6.0, None)
+    assert not rereads(found)
+
+
 def test_listeners_read_small_splits_and_keep_nothing_in_memory(spark, folder, tmp_path):
     seen = []
 
