@@ -37,6 +37,10 @@ SAMPLE, LOWERED = 0.2, 0.5
 SLICE_CHARS = 1 << 18
 #: Keys that a task gathers before it adds them up.
 HELD_KEYS = 1 << 20
+#: The same for proposals, whose words are held as well.
+HELD_PROPOSALS = 1 << 19
+#: Rows whose texts a task unpacks together.
+ROWS_AT_ONCE = 256
 _MAP_BITS = 27
 _BLOCK_BITS = 20
 
@@ -116,7 +120,10 @@ def _slice(texts: list[str], langs: list[int], seeds: np.ndarray) -> Slice:
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[list[str], list[str]]]:
     """Texts and languages in slices of about ``SLICE_CHARS``; longer texts are cut where a piece ends."""
     texts, langs, size = [], [], 0
-    for text, lang in zip(batch.column("text").to_pylist(), batch.column("lang").to_pylist(), strict=True):
+    # a few rows at a time, or all texts of a batch would be held twice
+    few = (batch.slice(at, ROWS_AT_ONCE) for at in range(0, len(batch), ROWS_AT_ONCE))
+    rows = (row for part in few for row in zip(part.column("text").to_pylist(), part.column("lang").to_pylist(), strict=True))
+    for text, lang in rows:
         at = 0
         while at < len(text):
             end = len(text)
@@ -194,7 +201,7 @@ def _count_pass(docs: DataFrame, known: PhraseSet | None, before: PhraseSet | No
                     keys, counts = keys[counts > 1], counts[counts > 1]
                 none = pa.nulls(len(keys), pa.string())
                 yield pa.record_batch([pa.array(keys.view(np.int64)), none, none, pa.array(counts)], schema=_COUNTS)
-            if proposed.size and (final or proposed.size > HELD_KEYS):
+            if proposed.size and (final or proposed.size > HELD_PROPOSALS):
                 keys, counts = proposed.take()
                 names = [spelling.known[x] for x in keys.tolist()]
                 lang, phrase = ([x[i] for x in names] for i in (0, 1))

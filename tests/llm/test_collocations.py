@@ -1,13 +1,16 @@
 """Collocations against plain counting of every phrase."""
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from gaugeline.llm import phrasecount
 from gaugeline.llm.collocations import collocations
+from gaugeline.llm.phrasecount import _slices
 
 DOCS = "text string, lang string, n int, score string, phrase string"
 
@@ -72,3 +75,13 @@ def test_phrases_that_the_sample_misses_are_found(spark, rows, monkeypatch):
 
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
+
+
+def test_long_batches_are_unpacked_in_parts():
+    batch = pa.record_batch({"text": ["word " * 1000] * 4000, "lang": ["en"] * 4000})
+    tracemalloc.start()
+    try:
+        assert sum(len(texts) for texts, _ in _slices(batch)) == 4000
+        assert tracemalloc.get_traced_memory()[1] < 5_000_000
+    finally:
+        tracemalloc.stop()
