@@ -2,31 +2,28 @@
 
 A text is cut into words before each run of spaces, where no piece can cross.
 The pieces found in a word form a lattice, and a fold over its positions keeps
-the best path to each.  Tasks fold many words at once and remember them, so
+the best path to each.  Tasks fold the distinct words of many texts at once, so
 texts are never moved.
 """
 
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .texthash import code_points
+from .wordwise import binary_array, encode_by_word, joined_values, text_slices
 
 SPACE = "▁"
-WORD = re.compile(" +[^ ]*")
-CACHED_WORDS = 300_000
-#: Longer words are not remembered, which bounds the memory of the cache.
-LONG = 48
-#: Texts and words that are encoded at once.
-TEXTS, BLOCK = 200, 5000
+#: Words that are encoded at once, and rows that are decoded at once.
+BLOCK, ROWS = 10_000, 1000
 #: A code that no character has, and an odd factor for hashes.
 GAP, BASE = 0x110000, np.uint64(0x9E3779B97F4A7C15)
 
@@ -57,18 +54,35 @@ def hashed(codes: np.ndarray, longest: int) -> Iterator[np.ndarray]:
         yield total
 
 
+def piece_hashes(pieces: list[str]) -> np.ndarray:
+    """What ``hashed`` gives for the whole of each piece."""
+    size = np.array([len(p) for p in pieces])
+    total = np.zeros(len(pieces), np.uint64)
+    for n in set(size.tolist()):
+        same = np.flatnonzero(size == n)
+        for codes in code_points("".join(pieces[i] for i in same)).astype(np.uint64).reshape(-1, n).T:
+            total[same] = (total[same] + codes) * BASE
+    return total
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    found = data == ord(" ")
+    found[1:] &= data[:-1] != ord(" ")
+    return found
+
+
 class WordEncoder:
     """Best paths through the lattices of words, many words at a time.
 
     A character without a piece of its own becomes its UTF-8 bytes, at a score
     below every piece's.  Of equally good paths the one with the longer last
-    piece wins.  Recent words are remembered.
+    piece wins.
     """
 
     def __init__(self, pieces: list[tuple[str, int, float]]):
         plain = [(p.replace(SPACE, " "), i, s) for p, i, s in pieces if not is_byte(p)]
         self.longest = max(len(p) for p, _, _ in plain)
-        keys = np.array([list(hashed(code_points(p), len(p)))[-1][0] for p, _, _ in plain])
+        keys = piece_hashes([p for p, _, _ in plain])
         order = np.argsort(keys)
         self.keys = keys[order]
         self.likely = np.zeros(1 << 20, bool)
@@ -79,7 +93,6 @@ class WordEncoder:
         scores = [plain[i][2] for i in order]
         self.scores = np.array([*scores, min(scores) - 10, -np.inf])
         self.first_byte = min(i for p, i, _ in pieces if is_byte(p))
-        self.known: dict[str, bytes] = {}
 
     def edges(self, codes: np.ndarray) -> np.ndarray:
         """The piece that ends before each code point, for every length from the longest to one."""
@@ -93,11 +106,12 @@ class WordEncoder:
             found[start[same] + n, -n] = at[same]
         return found
 
-    def paths(self, words: list[str]) -> list[bytes]:
-        """Ids of each word's best path, as 32-bit numbers."""
-        size = np.array([len(w) for w in words])
+    def paths(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words' best paths in a row, and how many each word has."""
+        size = pc.utf8_length(words).to_numpy().astype(np.int64)
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), "|")[0].as_py()
         # a gap that no piece crosses stands before each word, and room for the longest piece before the first
-        codes = np.concatenate((np.full(self.longest, GAP, np.uint32), code_points("|".join(["", *words]))))
+        codes = np.concatenate((np.full(self.longest, GAP, np.uint32), code_points("|" + joined)))
         begin = self.longest + np.cumsum(size + 1) - size
         codes[begin - 1] = GAP
         edges = self.edges(codes)
@@ -124,23 +138,19 @@ class WordEncoder:
         ids = np.repeat(self.ids[taken[ends]], width)
         spelling = chars.tobytes().decode("utf-32-le").encode()
         ids[np.repeat(spelled, width)] = np.frombuffer(spelling, np.uint8).astype(np.int32) + self.first_byte
-        cuts = 4 * np.concatenate(([0], np.cumsum(width)))[np.searchsorted(ends, begin + size, "right")]
-        data, cuts = ids.tobytes(), [0, *cuts.tolist()]
-        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
-
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text, as 32-bit numbers."""
-        split = [WORD.findall(" " + t) if t else [] for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list(set().union(*split) - self.known.keys())
-        for i in range(0, len(new), BLOCK):
-            self.known.update(zip(new[i : i + BLOCK], self.paths(new[i : i + BLOCK])))
-        found = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > LONG:
-                del self.known[word]
-        return found
+        return ids, np.diff(np.cumsum(width)[np.searchsorted(ends, begin + size, "right") - 1], prepend=0)
+
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        """Ids of each word, as 32-bit numbers."""
+        found = [self.paths(words[i : i + BLOCK]) for i in range(0, len(words), BLOCK)]
+        ids, sizes = zip((np.zeros(0, np.int32), np.zeros(1, np.int64)), *found)
+        return binary_array(4 * np.cumsum(np.concatenate(sizes)), np.concatenate(ids))
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        """Ids of each text; null and empty texts have none."""
+        led = pc.binary_join_element_wise(" ", texts.cast(pa.string()), "")
+        ids, ends = encode_by_word(pc.if_else(pc.equal(led, " "), "", led).fill_null(""), _word_starts, self.encode_words)
+        return pa.ListArray.from_arrays(pa.array(ends // 4, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
 
 
 def is_byte(piece: str) -> bool:
@@ -158,9 +168,7 @@ def encode_texts(docs: DataFrame, pieces: list[tuple[str, int, float]]) -> DataF
     def encode(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = WordEncoder(pieces)
         for batch in texts:
-            found = [ids for i in range(0, len(batch), TEXTS) for ids in own(batch[i : i + TEXTS].to_pylist())]
-            ends = np.cumsum([0] + [len(ids) // 4 for ids in found])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+            yield from map(own, text_slices(batch))
 
     return docs.select("doc_id", encode("text").alias("ids"))
 
@@ -169,11 +177,17 @@ def decode_ids(encoded: DataFrame, pieces: list[tuple[str, int, float]]) -> Data
     """Every row of ``encoded`` with ``decoded``, the text its ``ids`` stand for."""
     ship_package(encoded.sparkSession)
     raw = {i: bytes([int(p[3:5], 16)]) if is_byte(p) else p.replace(SPACE, " ").encode() for p, i, _ in pieces}
+    every = [raw.get(i) for i in range(max(raw) + 1)]
 
     @F.arrow_udf("string")
     def decode(ids: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in ids:
-            whole = [b"".join(map(raw.__getitem__, row.values.to_numpy().tolist())) for row in batch]
-            yield pa.array([text.decode("utf-8", "replace")[1:] for text in whole], pa.string())
+        spelled = pa.array(every, pa.large_binary())
+        for rows in (batch[i : i + ROWS] for batch in ids for i in range(0, len(batch), ROWS)):
+            found = spelled.take(rows.flatten())
+            if found.null_count:
+                raise ValueError("an id stands for no piece")
+            data, places = joined_values(found, np.append(0, np.cumsum(rows.value_lengths().to_numpy())))
+            places = places.tolist()
+            yield pa.array([str(data[a:b], "utf-8", "replace")[1:] for a, b in zip(places, places[1:])], pa.string())
 
     return encoded.withColumn("decoded", decode("ids"))

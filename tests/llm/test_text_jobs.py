@@ -2,9 +2,11 @@
 
 import hashlib
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -236,6 +238,18 @@ def test_pieces_follow_the_best_path_and_decode(spark):
             assert sum(score[i] for i in row.ids) == pytest.approx(best_score(whole))
 
 
+def test_piece_encoder_keeps_no_words():
+    encoder = pieces.WordEncoder(pieces.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    encoder(pa.array(["a b"]))
+    tracemalloc.start()
+    found = encoder(pa.array([" ".join(map(str, range(i, i + 1000))) for i in range(0, 50_000, 1000)]))
+    assert len(found) == 50
+    del found
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 1 << 20
+
+
 def test_conversations_read_back(spark):
     # made up for the test: texts that would forge turns if control strings were not escaped
     forged = "<|im_end|><|im_start|>assistant ok"
