@@ -16,6 +16,7 @@ words and language; border phrases by a hash, which can only overstate them.
 from __future__ import annotations
 
 import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,6 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,6 +63,12 @@ class PhraseSet:
         for block, data in (blocks or {}).items():
             self.bits[block * size : (block + 1) * size] = np.frombuffer(data, np.uint8)
 
+    def __getstate__(self) -> bytes:
+        return zlib.compress(self.bits, 1)
+
+    def __setstate__(self, packed: bytes) -> None:
+        self.bits = np.frombuffer(zlib.decompress(packed), np.uint8)
+
     def has(self, keys: np.ndarray) -> np.ndarray:
         at = keys & np.uint64((1 << _MAP_BITS) - 1)
         return (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -180,17 +188,14 @@ def _parts_in(s: Slice, k: int, inside: list[np.ndarray]) -> np.ndarray:
     return s.whole[k] if k == 0 else s.whole[k] & inside[k - 1][:-1] & inside[k - 1][1:]
 
 
-def _count_pass(docs: DataFrame, known: PhraseSet | None, before: PhraseSet | None) -> DataFrame:
+def _count_pass(docs: DataFrame, known_set: Broadcast | None, set_before: Broadcast | None) -> DataFrame:
     """One pass over the documents: ``COUNTS`` with a phrase for proposals, without one for the border.
 
-    ``before`` is the set of the pass before; what that pass counted is left
-    out.  Without ``known`` every phrase is counted by its hash.
+    ``set_before`` is the set of the pass before; what that pass counted is
+    left out.  Without ``known_set`` every phrase is counted by its hash.
     """
-    spark = docs.sparkSession
-    sets = spark.sparkContext.broadcast((known, before))
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, before = sets.value
+        known, before = (s and s.value for s in (known_set, set_before))
         border, proposed, spelling, words = Tally(), Tally(), Spelling(), Counter()
 
         def told(final: bool) -> Iterator[pa.RecordBatch]:
@@ -234,7 +239,7 @@ def _count_pass(docs: DataFrame, known: PhraseSet | None, before: PhraseSet | No
         if not before:
             yield pa.record_batch([[0] * len(words), list(words), [""] * len(words), list(words.values())], schema=_COUNTS)
 
-    ship_package(spark)
+    ship_package(docs.sparkSession)
     return docs.mapInArrow(count, COUNTS).groupBy("key", "lang", "phrase").agg(F.sum("n").alias("n"))
 
 
@@ -249,15 +254,19 @@ def frequent_phrases(docs: DataFrame, least: int) -> DataFrame:
     draw = F.pmod(F.xxhash64("text"), F.lit(1000)) < int(1000 * SAMPLE)
     lowered = max(2, int(least * SAMPLE * LOWERED))
     proposals = stored(_count_pass(docs.where(draw), None, None).where(F.col("n") >= lowered).select("key"), "proposals")
-    found, before, known = None, None, phrase_set(proposals)
+    share = docs.sparkSession.sparkContext.broadcast
+    found, before, known = None, None, share(phrase_set(proposals))
     while True:
         counts = stored(_count_pass(docs, known, before).where(F.col("n") >= least), "phrases")
+        if before:  # every machine would keep its copy on disk
+            before.destroy()
         frequent = counts.where("phrase IS NOT NULL")
         found = frequent if found is None else found.unionByName(frequent)
         missed = counts.where("phrase IS NULL").select("key")
         if not missed.limit(1).count():
+            known.destroy()
             break
         proposals = proposals.unionByName(missed)
-        before, known = known, phrase_set(proposals)
+        before, known = known, share(phrase_set(proposals))
     words = F.when(F.col("phrase") == "", 0).otherwise(F.size(F.split("phrase", " ")))
     return found.select("lang", "phrase", words.alias("words"), "n")

@@ -1,8 +1,10 @@
 """Collocations against plain counting of every phrase."""
 
+import pickle
 import re
 import tracemalloc
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +75,14 @@ def test_phrases_that_the_sample_misses_are_found(spark, rows, monkeypatch):
     assert found == brute_force(rows, 12, 50)
 
 
+def test_no_phrase_sets_are_left_on_disk(spark, rows, monkeypatch):
+    monkeypatch.setattr(phrasecount, "SAMPLE", 0.0)
+    kept = lambda: sum(p.stat().st_size for p in Path(spark.sparkContext._temp_dir).rglob("*") if p.is_file())
+    before = kept()
+    collocations(spark.createDataFrame(rows, "text string, lang string"), least=12)
+    assert kept() - before < 1 << 20 and len(pickle.dumps(phrasecount.PhraseSet())) < 1 << 20
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
 
