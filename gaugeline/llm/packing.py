@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,19 +20,22 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .store import stored
+from .wordwise import binary_array, encode_by_word, text_slices
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PLACED = PIECES + ", sequence_id bigint, offset bigint"
 #: A space before or after which a text can't be cut without changing its tokens.
-_JOINED_SPACE = re.compile(r" (?:\s|\Z)")
+JOINED_SPACE = r" (?:[\s\x0b\x1c-\x1f\x{85}\pZ]|\z)"
 #: How a byte-level vocabulary writes a space.
 SPACE = "Ġ"
-CACHED_WORDS = 400_000
+_LETTER, _MARK = (np.isin(np.arange(256), np.frombuffer(x, np.uint8)) for x in (string.ascii_letters.encode(), b".,;:!?\n"))
+WORDS_AT_ONCE = 20_000
 BLOCK_ROWS = 20_000
 
 
@@ -49,15 +53,21 @@ class Capacity:
         return np.array([self.tokens, self.documents, self.attention], np.int64)
 
 
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    found = data == ord(" ")
+    found[1:] |= _LETTER[data[:-1]] & _MARK[data[1:]]
+    return found
+
+
 class WordEncoder:
-    """Token ids of texts as little-endian 32-bit bytes, with a cache of encoded words.
-
-    A byte-level BPE never merges across the start of a space-led word, so a
-    text is cut before single spaces and each distinct word is encoded once.
-    New words are encoded together: the only token of a word that begins with
-    a space is its first.  Texts with runs of white space around a space are
-    encoded whole.  Strings of special tokens are ordinary text unless
-    ``control`` is set.
+    """Token ids of texts as little-endian 32-bit bytes; each distinct word of many texts is encoded once.
+
+    A byte-level BPE never merges across the start of a space-led word, nor a
+    letter with a punctuation mark after it, so texts are cut at both.
+    Space-led words are encoded together: the only token of such a word that
+    begins with a space is its first.  Texts with runs of white space around a
+    space are encoded whole.  Strings of special tokens are ordinary text
+    unless ``control`` is set; texts that hold them are then encoded whole too.
     """
 
     def __init__(self, path: str, control: bool = False):
@@ -66,32 +76,46 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = not control
-        self.known: dict[str, bytes] = {}
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.uncut = "|".join([JOINED_SPACE, *(special if control else [])])
         vocabulary = self.tokenizer.get_vocab()
         self.leads = np.zeros(max(vocabulary.values()) + 1, bool)
         self.leads[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
 
-    def _encode(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def __call__(self, text: str) -> bytes:
-        if _JOINED_SPACE.search(text):
-            return self._encode(text).tobytes()
-        first, *words = text.split(" ")
-        known = self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = list(set(words).difference(known))
-        ids = self._encode(" ".join([first, *new]))
-        starts = (4 * np.flatnonzero(self.leads[ids])).tolist()
-        data, ends = ids.tobytes(), [*starts[1:], 4 * len(ids)]
-        known.update(zip(new, [data[a:b] for a, b in zip(starts, ends)], strict=True))
-        return data[: starts[0] if starts else None] + b"".join(map(known.__getitem__, words))
+    def _encode(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(x.ids, "<u4") for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Ids of distinct words, none of which has a space after its start."""
+        led = pc.starts_with(words, " ")
+        ids, sizes = [], []
+        joined, others = words.filter(led), words.filter(pc.invert(led))
+        blocks = pa.array([*range(0, len(joined), WORDS_AT_ONCE), len(joined)], pa.int32())
+        for block in pc.binary_join(pa.ListArray.from_arrays(blocks, joined), ""):
+            ids += self._encode([block.as_py()])
+            sizes.append(np.diff(np.flatnonzero(self.leads[ids[-1]]), append=len(ids[-1])))
+        for at in range(0, len(others), WORDS_AT_ONCE):
+            found = self._encode(others[at : at + WORDS_AT_ONCE].to_pylist())
+            ids += found
+            sizes.append(np.array([len(x) for x in found]))
+        ends = 4 * np.cumsum(np.concatenate([[0], *sizes]), dtype=np.int64)
+        encoded = binary_array(ends, np.concatenate([np.zeros(0, "<u4"), *ids]))
+        led = led.to_numpy(zero_copy_only=False)
+        return encoded.take(pa.array(np.where(led, np.cumsum(led), len(joined) + np.cumsum(~led)) - 1))
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text; a null text has none."""
+        texts = texts.cast(pa.string()).fill_null("")
+        uncut = pc.match_substring_regex(texts, self.uncut)
+        whole = iter(self._encode(texts.filter(uncut).to_pylist()))
+        ids, places = encode_by_word(pc.if_else(uncut, "", texts), _word_starts, self._encode_words)
+        places = places.tolist()
+        return [next(whole).tobytes() if w else bytes(ids[a:b]) for w, a, b in zip(uncut.to_pylist(), places, places[1:])]
 
 
 @cache
 def worker_encoder(path: str, control: bool) -> WordEncoder:
-    """This process's encoder, which keeps its words from one task to the next."""
+    """This process's encoder, which is read once for all its tasks."""
     return WordEncoder(path, control)
 
 
@@ -107,8 +131,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, c
         encode, end = worker_encoder(tokenizer, control), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            for row, text in enumerate(batch.column("text").to_pylist()):
-                ids = encode(text or "") + end
+            for row, ids in enumerate(ids + end for part in text_slices(batch.column("text")) for ids in encode(part)):
                 n, start, piece = len(ids) // 4, 0, 0
                 while start < n:
                     stop = start + ((n - start) % capacity or capacity)

@@ -201,6 +201,18 @@ def test_packing_keeps_large_and_missing_ids(spark):
     assert packing.pack_documents(docs.limit(0), path).count() == 0
 
 
+def test_tokens_are_those_of_whole_texts_and_words_are_encoded_once():
+    encoder = packing.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), control=True)
+    encode, given = encoder._encode, []
+    encoder._encode = lambda texts: given.extend(texts) or encode(texts)
+    # made up for the test: marks, line ends and a special string where a wrong cut changes tokens
+    texts = ["a\n <|endoftext|> b", "it's,so \u00e9!\n\n Yes;no\t x", " \u00a0y ", "", None, "1.5 <|endoftext|>"]
+    same = ["some wonderful, wonderful. wonderful! " * 50 + "end"] * 20
+    found = encoder(pa.array(texts + same))
+    assert [np.frombuffer(x, "<u4").tolist() for x in found] == [encoder.tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts + same]
+    assert "".join(given).count("wonderful") == 1
+
+
 def test_packing_keeps_every_limit():
     limit = packing.Capacity(tokens=100, documents=3, attention=5000)
     counts = {70: 5, 40: 9, 20: 30, 1: 50}
