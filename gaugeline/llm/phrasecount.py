@@ -20,6 +20,7 @@ import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -101,9 +102,24 @@ class Slice:
     keys: list[np.ndarray]
     whole: list[np.ndarray]
 
-    def phrase(self, word: int, length: int) -> str:
-        spans = zip(self.starts[word : word + length], self.ends[word : word + length], strict=True)
-        return " ".join(self.codes[a:b].tobytes().decode("utf-32-le", "surrogatepass") for a, b in spans)
+    @cached_property
+    def _joined(self) -> tuple[np.ndarray, np.ndarray]:
+        """UTF-8 bytes of all words, each followed by one space, and where those spaces are."""
+        codes, kept = np.append(self.codes, np.uint32(0)), np.zeros(len(self.codes) + 2, np.int8)
+        codes[self.ends] = ord(" ")
+        kept[self.starts] = 1
+        kept[self.ends + 1] -= 1
+        flat = codes[np.cumsum(kept[:-1], dtype=np.int8) == 1]
+        data = np.frombuffer(flat.tobytes().decode("utf-32-le").encode(), np.uint8)
+        return data, np.flatnonzero(data == ord(" "))
+
+    def phrases(self, at: np.ndarray, length: int) -> pa.Array:
+        """The phrases of ``length`` words that begin at the given words."""
+        data, spaces = self._joined
+        first = np.where(at > 0, spaces[at - 1] + 1, 0)
+        ends = np.cumsum(np.append(0, spaces[at + length - 1] - first))
+        place = np.repeat(first - ends[:-1], np.diff(ends)) + np.arange(ends[-1])
+        return pa.StringArray.from_buffers(len(at), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data[place]))
 
 
 def _slice(texts: list[str], langs: list[int], seeds: np.ndarray) -> Slice:
@@ -149,10 +165,10 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[list[str], list[str]]]:
 
 
 class Spelling:
-    """Language and words of keys, looked up in the text once for each key."""
+    """Language and words of keys, copied from the text about once for each key."""
 
     def __init__(self):
-        self.known: dict[int, tuple[str, str]] = {}
+        self.keys, self.langs, self.phrases = [], [], []
         self.recent = np.zeros(1 << 18, np.uint64)
 
     def learn(self, s: Slice, length: int, at: np.ndarray, names: list[str]) -> None:
@@ -161,10 +177,18 @@ class Spelling:
         slots = (keys >> np.uint64(40)) & np.uint64(len(self.recent) - 1)
         new = self.recent[slots] != keys
         keys, first = np.unique(keys[new], return_index=True)
-        for key, word in zip(keys.tolist(), at[new][first].tolist(), strict=True):
-            if key not in self.known:
-                self.known[key] = names[s.lang[word]], s.phrase(word, length)
-        self.recent[(keys >> np.uint64(40)) & np.uint64(len(self.recent) - 1)] = keys
+        if len(keys):
+            at = at[new][first]
+            self.keys.append(keys)
+            self.langs.append(pa.array(names).take(pa.array(s.lang[at])))
+            self.phrases.append(s.phrases(at, length))
+            self.recent[(keys >> np.uint64(40)) & np.uint64(len(self.recent) - 1)] = keys
+
+    def look_up(self, keys: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        """Languages and phrases of keys that were learnt."""
+        known, first = np.unique(np.concatenate(self.keys), return_index=True)
+        at = pa.array(first[np.searchsorted(known, keys)])
+        return pa.concat_arrays(self.langs).take(at), pa.concat_arrays(self.phrases).take(at)
 
 
 class Tally:
@@ -208,10 +232,9 @@ def _count_pass(docs: DataFrame, known_set: Broadcast | None, set_before: Broadc
                 yield pa.record_batch([pa.array(keys.view(np.int64)), none, none, pa.array(counts)], schema=_COUNTS)
             if proposed.size and (final or proposed.size > HELD_PROPOSALS):
                 keys, counts = proposed.take()
-                names = [spelling.known[x] for x in keys.tolist()]
-                lang, phrase = ([x[i] for x in names] for i in (0, 1))
+                lang, phrase = spelling.look_up(keys)
                 spelling = Spelling()
-                yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(lang), pa.array(phrase), pa.array(counts)], schema=_COUNTS)
+                yield pa.record_batch([pa.array(keys.view(np.int64)), lang, phrase, pa.array(counts)], schema=_COUNTS)
 
         for batch in batches:
             for texts, langs in _slices(batch):

@@ -1,5 +1,6 @@
 """Collocations against plain counting of every phrase."""
 
+import cProfile
 import pickle
 import re
 import tracemalloc
@@ -12,7 +13,7 @@ import pytest
 
 from gaugeline.llm import phrasecount
 from gaugeline.llm.collocations import collocations
-from gaugeline.llm.phrasecount import _slices
+from gaugeline.llm.phrasecount import Spelling, _slice, _slices
 
 DOCS = "text string, lang string, n int, score string, phrase string"
 
@@ -95,3 +96,12 @@ def test_long_batches_are_unpacked_in_parts():
         assert tracemalloc.get_traced_memory()[1] < 5_000_000
     finally:
         tracemalloc.stop()
+
+
+def test_phrases_are_spelled_many_at_once():
+    words = [f"é{i}" for i in range(5000)]
+    part, spelling, profile = _slice(["\t ".join(words)], [0], np.ones(1, np.uint64)), Spelling(), cProfile.Profile()
+    profile.runcall(spelling.learn, part, 2, np.arange(4999), ["fr"])
+    assert sum(entry.callcount for entry in profile.getstats()) < 1000
+    langs, phrases = spelling.look_up(part.keys[1][[4998, 0]])
+    assert langs.to_pylist() == ["fr", "fr"] and phrases.to_pylist() == ["é4998 é4999", "é0 é1"]
