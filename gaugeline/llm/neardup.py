@@ -24,6 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,24 +104,26 @@ def sketch(texts: DataFrame, settings: Settings) -> DataFrame:
     """``(id, h1, h2, bands array<bigint>, marks binary)`` of every text.
 
     ``h1`` and ``h2`` pass through.  ``marks`` holds one byte of each signature
-    component.  A text without words has no bands.
+    component.  A text without words has no bands.  Texts are unpacked one by
+    one, so a task holds those of a batch once.
     """
     bands, rows, size = settings.bands, settings.rows, settings.shingle_words
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         salt = np.arange(bands, dtype=np.uint64)
         for batch in batches:
             found, marks = [], []
             for text in batch["text"]:
-                items, times = weighted_shingles(text, size)
+                items, times = weighted_shingles(text.as_py(), size)
                 own = signature(items, times, bands * rows)
                 band = shingles_of_rows(own.reshape(bands, rows), salt) if len(items) else own[:0]
                 found.append(band.view(np.int64))
                 marks.append((own >> np.uint64(40)).astype(np.uint8).tobytes())
-            yield batch[["id", "h1", "h2"]].assign(bands=found, marks=marks)
+            columns = [batch["id"], batch["h1"], batch["h2"], pa.array(found, pa.list_(pa.int64())), pa.array(marks, pa.binary())]
+            yield pa.record_batch(columns, names=["id", "h1", "h2", "bands", "marks"])
 
     schema = "id bigint, h1 bigint, h2 bigint, bands array<bigint>, marks binary"
-    return texts.select("id", "h1", "h2", "text").mapInPandas(run, schema)
+    return texts.select("id", "h1", "h2", "text").mapInArrow(run, schema)
 
 
 def shingles_of_rows(parts: np.ndarray, salt: np.ndarray) -> np.ndarray:
@@ -137,17 +140,17 @@ def verified(pairs: DataFrame, texts: DataFrame, settings: Settings) -> DataFram
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
 
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, other = None, None
         for batch in batches:
             keep = []
-            for a, b, text_a, text_b in zip(*(batch[c] for c in ("a", "b", "text_a", "text_b")), strict=True):
+            for b, text_a, text_b in zip(batch["b"].to_pylist(), batch["text_a"], batch["text_b"], strict=True):
                 if b != last:
-                    last, other = b, weighted_shingles(text_b, size)
-                keep.append(probability_jaccard(weighted_shingles(text_a, size), other) >= least)
-            yield batch.loc[keep, ["a", "b"]]
+                    last, other = b, weighted_shingles(text_b.as_py(), size)
+                keep.append(probability_jaccard(weighted_shingles(text_a.as_py(), size), other) >= least)
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return pairs.join(left, "a").join(right, "b").mapInPandas(check, "a bigint, b bigint")
+    return pairs.join(left, "a").join(right, "b").mapInArrow(check, "a bigint, b bigint")
 
 
 def _dealt(members: DataFrame, block: int) -> DataFrame:

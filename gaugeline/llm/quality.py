@@ -13,7 +13,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +51,7 @@ def word_vectors(docs: DataFrame, settings: Settings = Settings()) -> np.ndarray
     size, dims = settings.buckets, settings.dimensions
     names = [f"v{i}" for i in range(dims)]
 
-    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size * dims)
 
         def add(parts: list[np.ndarray]) -> None:
@@ -70,7 +70,7 @@ def word_vectors(docs: DataFrame, settings: Settings = Settings()) -> np.ndarray
         waiting, held = [], 0
         for batch in batches:
             for text in batch["text"]:
-                waiting.append(tokens(text))
+                waiting.append(tokens(text.as_py()))
                 held += len(waiting[-1])
                 if held > 500_000:
                     add(waiting)
@@ -78,10 +78,10 @@ def word_vectors(docs: DataFrame, settings: Settings = Settings()) -> np.ndarray
         add(waiting)
         table = total.reshape(size, dims)
         used = np.flatnonzero(table.any(axis=1))
-        yield pd.DataFrame(table[used], columns=names).assign(bucket=used)
+        yield pa.record_batch([*map(pa.array, table[used].T), pa.array(used)], names=[*names, "bucket"])
 
     schema = ", ".join(f"{n} double" for n in names) + ", bucket bigint"
-    parts = docs.select("text").where("text IS NOT NULL").mapInPandas(add_up, schema)
+    parts = docs.select("text").where("text IS NOT NULL").mapInArrow(add_up, schema)
     summed = parts.groupBy("bucket").agg(*[F.sum(n).alias(n) for n in names]).toArrow()
     vectors = np.zeros((size, dims), np.float32)
     if summed.num_rows:
@@ -175,12 +175,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: Settings = Setting
     chosen = bounded_sample(marks, "quality", "doc_id", settings.sample)
     rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").select("text", "quality")
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [pooled(t, vectors) for t in batch["text"]]
-            yield pd.DataFrame({"x": found, "y": batch["quality"].astype("int32")})
+            found = [pooled(t.as_py(), vectors) for t in batch["text"]]
+            yield pa.record_batch([pa.array(found, pa.list_(pa.float32())), batch["quality"].cast(pa.int32())], names=["x", "y"])
 
-    table = rows.mapInPandas(extract, "x array<float>, y int").toArrow()
+    table = rows.mapInArrow(extract, "x array<float>, y int").toArrow()
     x = np.array([r.values.to_numpy() for r in table["x"]], np.float64).reshape(-1, 2 * settings.dimensions)
     prior = counts.get(1, 0) / max(1, sum(counts.values()))
     return QualityModel(vectors, fit_network(x, table["y"].to_numpy().astype(int), settings, prior))
@@ -195,10 +195,10 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     ship_package(docs.sparkSession)
     vectors, network = model.vectors, model.network
 
-    @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            found = [pooled(t, vectors) for t in batch]
-            yield pd.Series(network.probability(np.array(found)) if found else [], dtype="float64")
+            found = [pooled(t.as_py(), vectors) for t in batch]
+            yield pa.array(network.probability(np.array(found)) if found else [], pa.float64())
 
     return docs.withColumn("score", score("text"))

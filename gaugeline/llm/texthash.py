@@ -19,10 +19,11 @@ _UNBASE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 @cache
 def character_classes() -> np.ndarray:
     """Class of every code point: white space, letter or digit, or symbol."""
-    chars = [chr(i) for i in range(0x110000)]
-    classes = np.full(len(chars), SYMBOL, np.uint8)
-    classes[np.fromiter(map(str.isalnum, chars), bool, len(chars))] = WORD
-    classes[np.fromiter(map(str.isspace, chars), bool, len(chars))] = SPACE
+    # one character at a time: a list of all takes 100 MB
+    codes = range(0x110000)
+    classes = np.full(len(codes), SYMBOL, np.uint8)
+    classes[np.fromiter(map(str.isalnum, map(chr, codes)), bool, len(codes))] = WORD
+    classes[np.fromiter(map(str.isspace, map(chr, codes)), bool, len(codes))] = SPACE
     return classes
 
 

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,11 +132,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: Settings = Settin
     chosen = bounded_sample(marks, "toxic", "doc_id", settings.sample)
     rows = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pd.DataFrame({"found": [features(t) for t in batch["text"]], "toxic": batch["toxic"].astype("int32")})
+            found = [features(t.as_py()) for t in batch["text"]]
+            yield pa.record_batch([pa.array(found, pa.list_(pa.int64())), batch["toxic"].cast(pa.int32())], names=["found", "toxic"])
 
-    table = rows.mapInPandas(extract, "found array<bigint>, toxic int").toArrow()
+    table = rows.mapInArrow(extract, "found array<bigint>, toxic int").toArrow()
     found = [x.values.to_numpy() for x in table["found"]]
     return fit_ordinal(found, table["toxic"].to_numpy().astype(int), settings)
 
@@ -152,10 +153,10 @@ def grade_toxicity(docs: DataFrame, model: OrdinalModel, settings: Settings = Se
     plain = docs.drop("severity", "grade", "toxic")
     cutoff = settings.cutoff
 
-    @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            yield pd.Series([model.score(t) if t else -30.0 for t in batch], dtype="float64")
+            yield pa.array((model.score(t) if t else -30.0 for t in (x.as_py() for x in batch)), pa.float64())
 
     reach = [1 / (1 + F.exp(float(x) - F.col("grade"))) for x in model.thresholds]
     # "grade" holds the model's score until the grade is known

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from gaugeline.llm import neardup, packing, pieces, qualityrules, vectordup
+from gaugeline.llm import neardup, packing, pieces, qualityrules, texthash, vectordup
 from gaugeline.llm.chatformat import conversation_digests
 from gaugeline.llm.components import components
 from gaugeline.llm.jobs import URL_RULES
@@ -99,6 +99,22 @@ def test_signatures_estimate_the_probability_jaccard_index():
     assert abs(np.mean(miss)) < 0.02
 
 
+def test_tasks_do_not_hold_all_texts_of_a_batch_twice():
+    class Table:
+        select = lambda self, *columns: self
+        mapInArrow = lambda self, run, schema: run
+
+    ids = pa.array(range(1000))
+    batch = pa.record_batch([ids, ids, ids, pa.array(["twenty letters long " * 1000] * 1000)], names=["id", "h1", "h2", "text"])
+    tracemalloc.start()
+    try:
+        texthash.character_classes.__wrapped__()
+        assert sum(len(part) for part in neardup.sketch(Table(), neardup.Settings())(iter([batch]))) == 1000
+        assert tracemalloc.get_traced_memory()[1] < 15_000_000
+    finally:
+        tracemalloc.stop()
+
+
 def test_near_vectors_match_brute_force(spark):
     rng = np.random.default_rng(6)
     base = rng.normal(size=(40, 16))
